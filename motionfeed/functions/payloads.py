@@ -42,6 +42,11 @@ def is_json_object(text: Column) -> Column:
     return parsed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(CORRUPT_RECORD)))
 
 
+def parse_variant(payload: Column) -> Column:
+    """Parse text or bytes without a schema; null unless they are UTF-8 and well-formed JSON."""
+    return F.try_parse_json(F.try_validate_utf8(payload.cast("string")))
+
+
 def json_members(value: Column) -> Column:
     """The keys and values of a ``variant`` as a map; null unless it is an object."""
     return F.try_variant_get(value, "$", "map<string, variant>")

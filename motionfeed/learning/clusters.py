@@ -37,7 +37,7 @@ def cluster_windows(windows: DataFrame, clusters: int = 6, seed: int = 1) -> Dat
     points = points.withColumn("features", array_to_vector(F.col("point")))
     # Seeding draws by position. A layout that depends on the rows alone makes it repeatable.
     laid_out = points.repartition(math.ceil(count / _WINDOWS_PER_TASK), *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_id").fit(laid_out)
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="cluster_id").fit(laid_out)
 
     assigned = model.transform(points)
     axes = range(len(scores))

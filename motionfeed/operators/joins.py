@@ -46,10 +46,10 @@ class Lookup:
     def is_empty(self) -> bool:
         return self._bytes == 0
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Inner-join the table to a batch or stream, splitting hot keys by the columns ``spread_by``."""
+    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join the table, inner or left, to a batch or stream, splitting hot keys by ``spread_by``."""
         if self._is_small:
-            return rows.join(F.broadcast(self.table), self._keys)
+            return rows.join(F.broadcast(self.table), self._keys, how)
         # Any other key weighs less than each of these, so it holds a tiny share of the rows.
         heaviest = self.table.orderBy(F.desc(self._weight), *self._keys).limit(_MOST_SALTED_KEYS)
         shares = F.ceil(F.col(self._weight) / self._rows_per_task).alias("_shares")
@@ -59,7 +59,7 @@ class Lookup:
         copies = self.table.join(hot, self._keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )
-        return salted.join(copies, [*self._keys, "_salt"]).drop("_shares", "_salt")
+        return salted.join(copies, [*self._keys, "_salt"], how).drop("_shares", "_salt")
 
 
 def join_as_of(

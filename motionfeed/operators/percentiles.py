@@ -10,11 +10,11 @@ _COARSER_LEVELS = 2
 
 
 def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
-    """Return, per ``key`` and ``percent``, the ``value`` at position ceil(percent * n / 100).
+    """Return per ``key`` its ``total`` n, and as ``p50`` and so on the values at ceil(percent * n / 100).
 
-    ``counts`` has one row per non-null key and value, with its ``count``. The result gives n as
-    ``total``. Counts are rolled up into ever wider bins, and each percentile is followed from the
-    widest bin that holds it down to a single value, choosing among at most 65,536 bins at a step.
+    ``counts`` has one row per non-null key and ``value``, with its ``count``. Counts are rolled up
+    into ever wider bins, each of 65,536 narrower ones, and a percentile is followed from the widest
+    bin that holds it down to a single value.
     """
     parent = F.shiftright("_bin", _BIN_BITS)
     levels = [counts.select(key, F.col(value).alias("_bin"), "count")]
@@ -30,7 +30,8 @@ def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequenc
     found = _bin_holding_rank(widest, key)
     for level in reversed(levels):
         found = _bin_holding_rank(level.withColumn("_parent", parent).join(found, [key, "_parent"]), key)
-    return found.select(key, "total", "percent", F.col("_parent").alias(value))
+    columns = [F.max(F.when(F.col("percent") == p, F.col("_parent"))).alias(f"p{p}") for p in percents]
+    return found.groupBy(key, "total").agg(*columns)
 
 
 def _bin_holding_rank(bins: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ from motionfeed.sources.datasets import read_dataset, stream_dataset
 from motionfeed.sources.positions import EARLIEST, StartPosition
 from motionfeed.sources.replay import captured_topic, replay_topic
 from motionfeed.sources.topics import DEFAULT_MAX_EVENTS, Topic, subscribe
-from motionfeed.streaming.control import LiveTable, StreamSettings, active_streams, stop_streams
+from motionfeed.streaming.control import LiveTable, StreamSettings, active_streams, batch_progress, stop_streams
 from motionfeed.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -85,12 +85,14 @@ def consume_resume_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     last_position = topic.read(spark).agg(F.max_by(position, delivery_order)).first()[0]
     messages = subscribe(spark, topic, settings.checkpoint, max_events=max_events)
     doomed = messages.where(F.assert_true(position != F.lit(last_position), _DRILL_FAILURE).isNull())
+    first_run = sink_table(decode_messages(doomed, keep=MESSAGE_POSITION), dest, settings)
     try:
-        sink_table(decode_messages(doomed, keep=MESSAGE_POSITION), dest, settings).finish()
+        first_run.finish()
     except StreamingQueryException as failure:
         if _DRILL_FAILURE not in str(failure):
             raise
-        log.warning("%s stopped on the %s; restarting it on its checkpoint", settings.name, _DRILL_FAILURE)
+        committed = len(batch_progress(first_run.query))
+        log.warning("%s after %d committed batches; restarting %s", _DRILL_FAILURE, committed, settings.name)
     return consume_activity(spark, topic, dest, settings, max_events=max_events, keep=MESSAGE_POSITION).finish()
 
 

@@ -23,7 +23,8 @@ def upsert_messages(messages: DataFrame, history: DataFrame, dest: str, settings
     the stream ``inserted`` or ``updated`` a row, or left it ``unchanged``.
     """
     table = UpsertTable(messages.sparkSession, dest, CURRENT_READING, ["id"])
-    table.upsert(current_versions(history).withColumn("outcome", F.lit("unchanged")), "history")
+    if table.is_new():
+        table.upsert(current_versions(history).withColumn("outcome", F.lit("unchanged")))
 
     def merge(batch: DataFrame, token: str) -> None:
         with cached(current_versions(batch)) as incoming:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionfeed.functions.payloads import is_blank, json_members, json_type
+from motionfeed.functions.payloads import is_blank, json_members, json_type, parse_variant
 from motionfeed.schemas import CORRUPT_RECORD, MESSAGE_RECORD
 from motionfeed.sources.datasets import read_dataset
 from motionfeed.workspace import materialize
@@ -22,38 +22,46 @@ _FITTING_JSON_TYPES = {
 }
 
 
+def _shapes(records: DataFrame, value: Column, *aggregates: Column) -> DataFrame:
+    """Count the records that have the same keys and types throughout, keeping one's ``members``.
+
+    Feeds have few shapes, so only a handful of records needs to be taken apart field by field.
+    """
+    alike = records.withColumn("record", value).groupBy(F.schema_of_variant("record"))
+    example = F.any_value(F.col("record"))
+    return alike.agg(json_members(example).alias("members"), F.count("*").alias("records"), *aggregates)
+
+
 def infer_fields(texts: DataFrame, column: str) -> DataFrame:
     """List each ``field_path`` of JSON lines, with its ``data_type`` and the lines that fill it.
 
-    Fields are followed into nested objects to any depth, one pass per level, as long as every
-    value is an object. Lines that are no JSON object count under ``_corrupt_record``.
+    Fields are followed into nested objects to any depth, as long as every value is an object.
+    Lines that are no JSON object count under ``_corrupt_record``.
     """
-    text = F.col(column)
+    shapes = _shapes(texts.where(~is_blank(F.col(column))), parse_variant(F.col(column)))
     wrapped = F.create_map(F.lit(CORRUPT_RECORD), F.lit("").cast("variant"))
-    objects = texts.where(~is_blank(text)).select(
-        F.array().cast("array<string>").alias("parent"),
-        F.coalesce(json_members(F.try_parse_json(text)), wrapped).alias("members"),
-    )
-    levels, structs = [], None
-    while structs is None or not structs.isEmpty():
-        fields = objects.select("parent", F.explode_outer("members")).where(F.col("key").isNotNull())
-        level = _summarize(fields)
-        levels.append(materialize(level if structs is None else level.join(structs, "parent", "semi"), "fields"))
-        path = F.array_append("parent", F.col("key")).alias("parent")
-        structs = levels[-1].where(F.col("data_type") == "struct").select(path)
-        objects = fields.select(path, json_members(F.col("value")).alias("members"))
-    field_path = F.concat_ws(".", "parent", "key").alias("field_path")
-    return reduce(DataFrame.unionByName, levels).select(field_path, "data_type", "filled_lines")
+    objects = shapes.withColumns({"members": F.coalesce("members", wrapped), "field_path": F.lit(None).cast("string")})
+    levels = []
+    while not levels or not objects.isEmpty():
+        members = objects.select("field_path", "records", F.explode("members"))
+        fields = materialize(members.withColumn("field_path", F.concat_ws(".", "field_path", "key")), "fields")
+        levels.append(_summarize(fields))
+        structs = levels[-1].where(F.col("data_type") == "struct")
+        objects = fields.join(structs, "field_path", "semi").withColumn("members", json_members(F.col("value")))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _summarize(fields: DataFrame) -> DataFrame:
     """Give each field the narrowest type that fits all of its non-null values, else ``string``."""
-    counted = fields.groupBy("parent", "key", json_type(F.col("value")).alias("json_type")).count()
     kind = F.col("json_type")
     fits = [F.when(F.bool_and(kind.isin("null", *kinds)), name) for name, kinds in _FITTING_JSON_TYPES.items()]
-    return counted.groupBy("parent", "key").agg(
-        F.coalesce(*fits, F.lit("string")).alias("data_type"),
-        F.sum(F.when(kind != "null", F.col("count")).otherwise(0)).alias("filled_lines"),
+    return (
+        fields.withColumn("json_type", json_type(F.col("value")))
+        .groupBy("field_path")
+        .agg(
+            F.coalesce(*fits, F.lit("string")).alias("data_type"),
+            F.sum(F.when(kind != "null", F.col("records")).otherwise(0)).alias("filled_lines"),
+        )
     )
 
 
@@ -64,21 +72,21 @@ def find_drift(messages: DataFrame, schema: StructType = MESSAGE_RECORD) -> Data
     null or convert (``wrong_type``). The keys of declared structs are reported too.
     """
     structs = {field.name: field.dataType for field in schema if isinstance(field.dataType, StructType)}
-    text = F.col("body").cast("string")
-    fields = messages.where(F.is_valid_utf8(text)).select(
-        "enqueued_time", F.explode(json_members(F.try_parse_json(text)))
-    )
+    span = [F.min("enqueued_time").alias("first_seen"), F.max("enqueued_time").alias("last_seen")]
+    figures = ["records", "first_seen", "last_seen"]
+    shapes = _shapes(messages, parse_variant(F.col("body")), *span)
+    fields = shapes.select(*figures, F.explode("members"))
     key, value = F.col("key"), F.col("value")
     nested = F.transform(
         F.map_entries(F.when(key.isin(*structs), json_members(value))),
         lambda entry: entry.withField("key", F.concat(key, F.lit("."), entry["key"])),
     )
     itself = F.array(F.struct(key, value))
-    typed = fields.select("enqueued_time", F.inline(F.coalesce(F.concat(itself, nested), itself)))
+    typed = fields.select(*figures, F.inline(F.coalesce(F.concat(itself, nested), itself)))
     seen = typed.groupBy(key.alias("field_path"), json_type(value).alias("json_type")).agg(
-        F.count("*").alias("messages"),
-        F.min("enqueued_time").alias("first_seen"),
-        F.max("enqueued_time").alias("last_seen"),
+        F.sum("records").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     return seen.select(
         "field_path", "json_type", _status(schema, structs).alias("status"), "messages", "first_seen", "last_seen"

@@ -1,14 +1,33 @@
-"""Faults of single devices: lost samples and frozen sensors."""
+"""How single devices behave: sampling rates, lost samples and frozen sensors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.functions.motion import RECORDING_GAP, is_finite
 from motionfeed.functions.rows import all_of, present
-from motionfeed.functions.times import from_micros, to_micros
+from motionfeed.functions.times import SECOND, from_micros, to_micros
+from motionfeed.operators.percentiles import exact_percentiles
 from motionfeed.operators.timeline import find_runs, with_previous
 from motionfeed.schemas import AXES
 from motionfeed.sources.datasets import read_dataset
+from motionfeed.workspace import materialize
+
+
+def sampling_rates(readings: DataFrame) -> DataFrame:
+    """Give each device's real sampling rate, from the median interval inside its recordings.
+
+    The median ignores lost samples. ``jitter_us`` is the interquartile range of the intervals.
+    """
+    times = readings.select("device", to_micros(F.col("creation_time")).alias("time")).dropna().distinct()
+    steps = with_previous(times, ["device"], "time", [], RECORDING_GAP).where(present("previous"))
+    counts = steps.groupBy("device", (F.col("time") - F.col("previous.time")).alias("step")).count()
+    return exact_percentiles(materialize(counts, "intervals"), "device", "step", [25, 50, 75]).select(
+        "device",
+        F.col("total").alias("intervals"),
+        F.col("p50").alias("median_interval_us"),
+        (F.col("p75") - F.col("p25")).alias("jitter_us"),
+        (SECOND / F.col("p50")).alias("rate_hz"),
+    )
 
 
 def lost_samples(readings: DataFrame) -> DataFrame:
@@ -55,6 +74,11 @@ def frozen_runs(readings: DataFrame, min_samples: int = 5) -> DataFrame:
     )
 
 
+def device_sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure from the stored readings how fast and how evenly each device samples."""
+    return sampling_rates(read_dataset(spark, data_dir, "readings"))
+
+
 def lost_samples_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the samples that never reached the stored table, per device."""
     return lost_samples(read_dataset(spark, data_dir, "readings"))

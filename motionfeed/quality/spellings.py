@@ -1,0 +1,50 @@
+"""Inconsistent text in the stored table: corrected labels, and cities spelled in several ways."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from motionfeed.functions.rows import present
+from motionfeed.functions.times import to_micros
+from motionfeed.sources.datasets import read_dataset
+
+
+def count_corrections(readings: DataFrame) -> DataFrame:
+    """Count how often the label that a reading first arrived with is later replaced by another.
+
+    ``share`` relates that to all readings that first arrived with ``from_gt``, which tells how far
+    the label can be trusted. Of labels that arrive together, the smallest counts.
+    """
+    arrived = F.col("arrival_time")
+    per_id = (
+        readings.where(present("id", "arrival_time", "gt"))
+        .groupBy("id")
+        .agg(
+            F.min(F.struct(arrived, "gt"))["gt"].alias("from_gt"),
+            F.min(F.struct(-to_micros(arrived), "gt"))["gt"].alias("to_gt"),
+        )
+    )
+    pairs = per_id.groupBy("from_gt", "to_gt").agg(F.count("*").alias("corrections"))
+    share = F.col("corrections") / F.sum("corrections").over(Window.partitionBy("from_gt"))
+    return pairs.withColumn("share", share).where(F.col("from_gt") != F.col("to_gt"))
+
+
+def standard_cities(readings: DataFrame) -> DataFrame:
+    """Map each spelling of a city to ``standard_city``, the commonest spelling in the same state.
+
+    Spellings are of one city if they differ only in case, in padding or in Unicode form. Accents
+    matter. Ties go to the smallest spelling by code point.
+    """
+    spellings = readings.where(present("city")).groupBy("country", "state_province", "city").count()
+    same_city = Window.partitionBy("country", "state_province", F.collate(F.trim("city"), "UNICODE_CI"))
+    commonest = F.first("city").over(same_city.orderBy(F.desc("count"), "city"))
+    return spellings.withColumn("standard_city", F.trim(commonest)).withColumnRenamed("count", "row_count")
+
+
+def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report which activity labels in the stored table were corrected, and to what."""
+    return count_corrections(read_dataset(spark, data_dir, "readings"))
+
+
+def standardize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table that maps every stored spelling of a city to one standard name."""
+    return standard_cities(read_dataset(spark, data_dir, "readings"))

@@ -1,8 +1,9 @@
 """Checks on the stored table and the warehouse, before and after an export."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.functions.motion import is_finite
@@ -13,37 +14,37 @@ from motionfeed.sources.datasets import read_dataset
 def profile_columns(table: DataFrame) -> DataFrame:
     """Give each column's nulls, exact distinct values, largest group, widest text and non-finite numbers.
 
-    The table is read once. Its cells are stacked, each in a slot of its own type so that no value
-    is converted, and counted by value before the shuffle.
+    Columns of one type are stacked and counted by value together, so each is read once, no value
+    is converted, and a value that fills most rows is combined before the shuffle.
     """
-    types = dict(table.dtypes)
-    slots = sorted({*types.values(), "string", "double"})
-
-    def cells(value_of: Callable[[str], Column]) -> Column:
-        def cell(name: str) -> Column:
-            values = [(value_of(name) if slot == types[name] else F.lit(None)).cast(slot).alias(slot) for slot in slots]
-            return F.struct(F.lit(name).alias("column_name"), value_of(name).isNull().alias("is_null"), *values)
-
-        return F.inline(F.array(*map(cell, types)))
+    by_type = defaultdict(list)
+    for name, data_type in table.dtypes:
+        by_type[data_type].append(name)
+    values = reduce(DataFrame.unionByName, [_value_counts(table, names, kind) for kind, names in by_type.items()])
+    rows, is_null = F.col("count"), F.col("is_null")
+    return values.groupBy("column_name").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(is_null, rows).otherwise(0)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.max(F.when(~is_null, rows).otherwise(0)).alias("top_count"),
+        F.max("bytes").alias("max_bytes"),
+        F.sum("non_finite").alias("non_finite_count"),
+    )
 
-    def only_for(data_type: str, figure: Column) -> Column:
-        return F.when(F.col("column_name").isin([name for name in types if types[name] == data_type]), figure)
 
-    stacked = table.select(cells(F.col))
+def _value_counts(table: DataFrame, names: list[str], data_type: str) -> DataFrame:
+    counts = table.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
     # Rows that count for nothing, so that every column is reported even if the table is empty.
-    every_column = table.sparkSession.range(1).select(cells(lambda name: F.lit(None)), F.lit(0))
-    counts = stacked.groupBy(stacked.columns).count().union(every_column)
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("count")).otherwise(0)
-
-    return counts.groupBy("column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(rows_where(F.col("is_null"))).alias("null_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_count"),
-        F.max(rows_where(~F.col("is_null"))).alias("top_count"),
-        F.max(F.octet_length("string")).cast("long").alias("max_bytes"),
-        only_for("double", F.sum(rows_where(~is_finite(F.col("double"))))).alias("non_finite_count"),
+    every_column = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)), F.lit(None), F.lit(0))
+    value, nothing = F.col("value"), F.lit(None)
+    width = F.octet_length(value) if data_type == "string" else nothing
+    non_finite = F.when(~is_finite(value), F.col("count")).otherwise(0) if data_type == "double" else nothing
+    return counts.union(every_column).select(
+        "column_name",
+        "count",
+        value.isNull().alias("is_null"),
+        width.cast("long").alias("bytes"),
+        non_finite.cast("long").alias("non_finite"),
     )
 
 

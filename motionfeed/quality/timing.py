@@ -29,31 +29,46 @@ def delay_percentiles(readings: DataFrame, percents: Sequence[int] = (50, 95, 99
     slow = counts.groupBy("key").agg(
         F.sum(F.when(F.col("delay") > MINUTE, F.col("count")).otherwise(0)).alias("over_one_minute")
     )
-    columns = [F.max(F.when(F.col("percent") == p, F.col("delay"))).alias(f"p{p}_us") for p in percents]
-    found = exact_percentiles(counts, "key", "delay", percents)
-    return (
-        found.unionByName(slow, allowMissingColumns=True)
-        .groupBy("key.model")
-        .agg(F.max("total").alias("row_count"), *columns, F.max("over_one_minute").alias("over_one_minute"))
-    )
+    found = exact_percentiles(counts, "key", "delay", percents).join(slow, "key")
+    percentiles = [F.col(f"p{percent}").alias(f"p{percent}_us") for percent in percents]
+    return found.select("key.model", F.col("total").alias("row_count"), *percentiles, "over_one_minute")
 
 
-def clock_skew(readings: DataFrame) -> DataFrame:
-    """Judge each device's clock by its median delay, and count readings over an hour from that."""
+def _device_delays(readings: DataFrame) -> DataFrame:
+    """Count each device's delays, with the retries of a reading counted once."""
     samples = readings.select("device", "arrival_time", "creation_time").dropna().distinct()
-    counts = materialize(samples.groupBy("device", _delay()).count(), "delays")
-    medians = exact_percentiles(counts, "device", "delay", [50]).select(
-        "device", F.col("total").alias("samples"), F.col("delay").alias("median_lag_us")
-    )
-    median = F.col("median_lag_us")
+    return materialize(samples.groupBy("device", _delay()).count(), "delays")
+
+
+def _clocks(delays: DataFrame) -> Lookup:
+    median = F.col("p50")
     state = F.when(median < -_CLOCK_TOLERANCE, "fast").when(median > _CLOCK_TOLERANCE, "slow").otherwise("ok")
-    strays = F.when(F.abs(F.col("delay") - median) > HOUR, F.col("count")).otherwise(0)
-    return (
-        Lookup(medians, ["device"], weight="samples")
-        .attach(counts, spread_by=["delay"])
-        .groupBy("device", "samples", median)
-        .agg(state.alias("clock_state"), F.sum(strays).alias("stray_samples"))
+    clocks = exact_percentiles(delays, "device", "delay", [50]).select(
+        "device", F.col("total").alias("samples"), median.alias("median_lag_us"), state.alias("clock_state")
     )
+    return Lookup(clocks, ["device"], weight="samples")
+
+
+def clock_skew(readings: DataFrame) -> DataFrame:
+    """Rate each device's clock by its median delay, and count readings over an hour from that."""
+    delays = _device_delays(readings)
+    clocks = _clocks(delays)
+    strays = F.when(F.abs(F.col("delay") - F.col("median_lag_us")) > HOUR, F.col("count")).otherwise(0)
+    compared = clocks.attach(delays, spread_by=["delay"])
+    return compared.groupBy(clocks.table.columns).agg(F.sum(strays).alias("stray_samples"))
+
+
+def correct_clocks(readings: DataFrame) -> DataFrame:
+    """Add ``corrected_time``: the creation time, moved by the median delay if the device's clock is off.
+
+    A reading that would then be measured more than a minute after it arrived was taken while the
+    clock was set differently. It keeps its time, as does one without an arrival time.
+    """
+    offset, created = F.col("median_lag_us"), F.col("creation_time")
+    applies = (F.col("clock_state") != "ok") & (_delay() - offset >= -_CLOCK_TOLERANCE)
+    corrected = F.when(applies, F.timestamp_add("MICROSECOND", offset, created)).otherwise(created)
+    compared = _clocks(_device_delays(readings)).attach(readings, spread_by=["creation_time"], how="left")
+    return compared.select(*readings.columns, corrected.alias("corrected_time"))
 
 
 def lateness(readings: DataFrame, allowances: Sequence[int] = ALLOWANCES_IN_SECONDS) -> DataFrame:
@@ -99,6 +114,11 @@ def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_skew(read_dataset(spark, data_dir, "readings"))
 
 
+def correct_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the stored readings with their creation times brought onto the gateways' clock."""
+    return correct_clocks(read_dataset(spark, data_dir, "readings"))
+
+
 def lateness_by_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each choice of watermark would have cost on the stored readings."""
     return lateness(read_dataset(spark, data_dir, "readings"))

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from motionfeed.functions.times import DAY, HOUR, MINUTE, floor_to, from_micros, to_micros
+from motionfeed.operators.readings import decode_messages
+from motionfeed.operators.timeline import merge_spans
 from motionfeed.sources.datasets import read_dataset
 
 _BLOCK_BITS = 16
@@ -50,6 +53,43 @@ def hourly_throughput(messages: DataFrame) -> DataFrame:
     return hours.withColumn("hour_share", F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start")))
 
 
+def find_outages(messages: DataFrame, min_pause: int = 5 * MINUTE, usual_wait: int = MINUTE) -> DataFrame:
+    """Find the pauses in which the broker took nothing while gateways had readings for it.
+
+    A quiet night is no outage. A pause longer than ``min_pause`` counts only if it held up a
+    message: one that reached its gateway during the pause, at least ``usual_wait`` before the end.
+    ``cleared_at`` is when the last of those was enqueued. Lengths are in microseconds.
+    """
+    enqueued = to_micros(F.col("enqueued_time"))
+    slots = messages.groupBy(floor_to(enqueued, min_pause))
+    spans = slots.agg(F.min(enqueued).alias("first"), F.max(enqueued).alias("last"))
+    start, end, arrived = F.col("last"), F.col("next_first"), to_micros(F.col("arrival_time"))
+    # Joining on the hour gives a message just the few pauses of its hour to be compared with.
+    pauses = merge_spans(spans, [], [], min_pause, {}, width=DAY).select(
+        start, end, F.explode(F.sequence(floor_to(start, HOUR), end, F.lit(HOUR))).alias("hour")
+    )
+    waiting = (
+        decode_messages(messages, ["arrival_time", "device"], keep=["enqueued_time"])
+        .where(enqueued - arrived >= usual_wait)
+        .withColumn("hour", floor_to(arrived, HOUR))
+    )
+    return (
+        waiting.join(pauses, "hour")
+        .where(arrived.between(start, end - usual_wait) & (enqueued >= end))
+        .groupBy(from_micros(start).alias("outage_start"), from_micros(end).alias("outage_end"))
+        .agg(
+            F.count("*").alias("held_messages"),
+            F.count_distinct("device").alias("held_devices"),
+            F.max("enqueued_time").alias("cleared_at"),
+        )
+    )
+
+
+def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the captured topic's outages, with the messages that each held up."""
+    return find_outages(read_dataset(spark, data_dir, "topic_messages"))
+
+
 def topic_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages that are missing from the captured topic."""
     return sequence_gaps(read_dataset(spark, data_dir, "topic_messages"))

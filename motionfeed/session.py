@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on this machine, for development and tests."""
     defaults = {
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
@@ -34,6 +35,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run on this machine, in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_slots(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -18,8 +18,8 @@ COMMIT = "commit"
 class BatchTable:
     """A Parquet table with one folder, ``commit=NUMBER-TOKEN``, for each append.
 
-    A folder appears only when it is complete, and an append whose token is already there is
-    skipped. One writer at a time is assumed.
+    A folder appears only when it is complete, and an append whose token is already there writes
+    nothing. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -36,6 +36,8 @@ class BatchTable:
     def append(self, df: DataFrame, token: str | None = None, max_file_rows: int | None = None) -> None:
         token = token or uuid4().hex
         if self.last_number(token) >= 0:
+            # A stateful stream saves its state only while a batch is computed, so that cannot be skipped.
+            df.write.format("noop").mode("append").save()
             return
         writer = df.select(*self.schema.names).write.option("maxRecordsPerFile", max_file_rows or 0)
         self.folder.publish(f"{COMMIT}={_padded(self.last_number() + 1)}-{token}", writer.parquet)

@@ -28,6 +28,9 @@ class UpsertTable:
         self._keys = list(keys)
         self._compact_every = compact_every
 
+    def is_new(self) -> bool:
+        return self._log.last_number() < 0
+
     def upsert(self, df: DataFrame, token: str | None = None) -> None:
         """Insert or replace rows, at most one per key. A repeated ``token`` changes nothing."""
         self._log.append(df, token)

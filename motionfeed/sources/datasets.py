@@ -47,8 +47,7 @@ def stream_dataset(
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a table that is too small to be split among all cores. Larger ones pass as they are."""
+    """Deal out a table so small that its splits would leave most cores idle. Others pass as they are."""
     slots = task_slots(rows.sparkSession)
-    if Folder(rows.sparkSession, path).size() >= slots * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(slots)
+    splits = Folder(rows.sparkSession, path).size() // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(slots) if splits < slots / 2 else rows

@@ -22,6 +22,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._new_path(self.path))
 

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from motionfeed.session import session_settings
+from motionfeed.session import is_local, session_settings, task_slots
+from motionfeed.storage import Folder
 
 ONCE = "once"
 AVAILABLE_NOW = "available_now"
 
-# Unless the session says otherwise, state lives in RocksDB, where it can outgrow the executors'
-# heaps, and each batch uploads only its changes to the checkpoint.
+# State lives in RocksDB, where it can outgrow the executors' heaps, and each batch uploads only
+# its changes to the checkpoint.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +23,13 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted disk, Spark's default manager starts several processes for each file that it renames.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -107,11 +115,22 @@ def start_stream(
     )
     if settings.name:
         writer = writer.queryName(settings.name)
-    unset = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}
+    defaults = _stream_defaults(spark, settings.checkpoint)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, unset):
         return writer.start()
 
 
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Return the SQL settings that a stream gets unless the session has its own."""
+    defaults = dict(_STATE_STORE)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(task_slots(spark))
+    if Folder(spark, checkpoint).scheme() == "file":
+        defaults |= _MOUNTED_CHECKPOINTS
+    return defaults
+
+
 def drain(*queries: StreamingQuery, timeout: float | None = None) -> bool:
     """Let queries catch up with their sources, in the order given, and stop them all.
 

@@ -20,13 +20,17 @@ def store_distinct_readings(messages: DataFrame, dest: str, settings: StreamSett
     time of each reading, and the reading is new while the two are equal. Copies can be any time
     apart, so the state never expires.
     """
-    readings = decode_messages(messages).where(~all_null(*READING_COLUMNS))
+    readings = decode_messages(messages)
     stamped = readings.withColumns(
         {"batch_time": F.current_timestamp(), **{axis: without_negative_zero(F.col(axis)) for axis in AXES}}
     )
     seen = stamped.groupBy(*READING_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     table = BatchTable(messages.sparkSession, dest, readings.schema)
-    return LiveTable(for_each_batch(seen.where("is_new"), table.append, settings, mode="update"), table.read)
+
+    def append_new(batch: DataFrame, token: str) -> None:
+        table.append(batch.where(F.col("is_new") & ~all_null(*READING_COLUMNS)), token)
+
+    return LiveTable(for_each_batch(seen, append_new, settings, mode="update"), table.read)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:

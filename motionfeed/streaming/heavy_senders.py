@@ -39,8 +39,8 @@ def track_heavy_senders(
 
     def report(summary: DataFrame) -> DataFrame:
         estimate, total = F.col("messages"), F.max("messages").over(Window.partitionBy("field_name"))
-        judged = summary.withColumn("is_heavy", present("field_value") & (estimate / total + error >= share))
-        return judged.where("is_heavy").select("field_name", "field_value", estimate.alias("approx_messages"))
+        marked = summary.withColumn("is_heavy", present("field_value") & (estimate / total + error >= share))
+        return marked.where("is_heavy").select("field_name", "field_value", estimate.alias("approx_messages"))
 
     query = for_each_batch(decode_messages(messages, FIELDS), merge, settings)
     return LiveTable(query, summaries.read_last_commit).viewed(report)

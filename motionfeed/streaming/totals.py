@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from motionfeed.functions.motion import magnitude
 from motionfeed.functions.times import from_instant, to_instant
 from motionfeed.operators.readings import clean_sensor_lines, decode_messages
+from motionfeed.session import session_settings
 from motionfeed.sinks.batches import cached, for_each_batch
 from motionfeed.sinks.tables import sink_table
 from motionfeed.sinks.upserts import UpsertTable, sink_upserts
@@ -67,7 +68,9 @@ def keep_hourly_activity(
             devices.upsert(changed, token)
             hours.upsert(_sum_devices(devices.read(matching=changed.select(*_HOUR_KEY).distinct())), token)
 
-    return LiveTable(for_each_batch(per_device, refresh_changed_hours, settings, mode="update"), hours.read)
+    # No row waits for the watermark, so old state can go with the next batch that has data.
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return LiveTable(for_each_batch(per_device, refresh_changed_hours, settings, mode="update"), hours.read)
 
 
 def _sum_devices(device_hours: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from motionfeed.plans import (
     upsert,
     validate,
 )
-from motionfeed.quality import files, json_fields, sensors, tables, timing, topic
+from motionfeed.quality import files, json_fields, sensors, spellings, tables, timing, topic
 from motionfeed.streaming import baselines, dedupe, device_state, impacts, matching, silence, totals, windows
 
 SQL_CASES = {
@@ -73,4 +73,9 @@ SQL_CASES = {
     impacts.stream_impact_alerts: "impact_alerts",
     sharing.linked_user_groups: "user_groups",
     calibration.robust_device_baselines: "rest_baselines",
+    topic.topic_outages: "outages",
+    timing.correct_device_clocks: "corrected_readings",
+    sensors.device_sampling_rates: "sampling_rates",
+    spellings.label_corrections: "label_corrections",
+    spellings.standardize_city_names: "standard_cities",
 }
