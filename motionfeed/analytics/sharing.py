@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from motionfeed.functions.rows import present
 from motionfeed.operators.components import connected_components
+from motionfeed.operators.joins import join_per_key
 from motionfeed.sources.datasets import read_dataset
 from motionfeed.workspace import materialize
 
@@ -17,15 +18,14 @@ def user_groups(readings: DataFrame) -> DataFrame:
     """
     uses = materialize(readings.where(present("user_name")).select("user_name", "device").distinct(), "uses")
     keepers = uses.where(present("device")).groupBy("device").agg(F.min("user_name").alias("keeper"))
-    # Adaptive execution splits the joins here for a device or a group with a vast number of users.
-    links = uses.join(keepers, "device", "left")
+    links = join_per_key(uses, keepers, ["device"], "left")
     roots = connected_components(links, "user_name", "keeper").toDF("user_name", "root")
 
     # A device has exactly one keeper, so counting kept devices counts each once.
     users = links.groupBy("user_name").agg(F.count_if(F.col("user_name") == F.col("keeper")).alias("kept"))
     members = users.join(roots, "user_name", "left").withColumn("group_name", F.coalesce("root", "user_name"))
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_users"), F.sum("kept").alias("group_devices"))
-    return members.join(sizes, "group_name").select("user_name", "group_name", "group_users", "group_devices")
+    return join_per_key(members, sizes, ["group_name"]).select("user_name", *sizes.columns)
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:

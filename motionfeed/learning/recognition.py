@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from motionfeed.analytics.motion import SAMPLE_COLUMNS, WINDOW_KEY, WINDOW_LENGTH, motion_samples, motion_windows
 from motionfeed.functions.rows import present
 from motionfeed.learning.classifier import ActivityClassifier, label_sums, predict_by_group
+from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.readings import decode_messages
 from motionfeed.schemas import AXES
 from motionfeed.sinks.batches import for_each_batch
 from motionfeed.sinks.upserts import UpsertTable
 from motionfeed.sources.datasets import read_dataset, stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.windows import with_event_time
+from motionfeed.streaming.state import with_event_time
 from motionfeed.workspace import Workspace, materialize
 
 
@@ -33,8 +34,7 @@ def leave_one_model_out(readings: DataFrame) -> DataFrame:
     One pass over the windows trains all the classifiers, and one more tests them.
     """
     models = readings.where(present("model")).groupBy("device").agg(F.min("model").alias("model"))
-    # Adaptive execution splits this join for a device with a vast number of windows.
-    windows = materialize(motion_windows(readings).where(present("gt")).join(models, "device"), "windows")
+    windows = materialize(join_per_key(motion_windows(readings).where(present("gt")), models, ["device"]), "windows")
     sums = label_sums(windows, "model")
     classifiers = {
         held_out: ActivityClassifier.fit(row for row in sums if row.model != held_out)

@@ -7,6 +7,7 @@ grows with the logarithm of a chain's length, and the number of edges never grow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionfeed.operators.joins import join_per_key
 from motionfeed.workspace import materialize
 
 
@@ -25,12 +26,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``least``, the smallest neighbour below one end of each edge, null if it has none.
-
-    The minimum is combined before the shuffle, and adaptive execution splits the join for a hub.
-    """
+    """Add ``least``, the smallest neighbour below one end of each edge, null if it has none."""
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return edges.join(least, end, "left")
+    return join_per_key(edges, least, [end], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

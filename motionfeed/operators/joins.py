@@ -21,6 +21,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a frame with one row per key, such that adaptive execution can split the hot keys of ``rows``.
+
+    It does so only if both sides come straight from the join's own shuffles. An aggregate by the
+    same keys would be joined where it lies, so that side is dealt out anew first.
+    """
+    return rows.join(per_key.hint("rebalance"), list(keys), how)
+
+
 class Lookup:
     """A table with one row per key, measured once so that it can be joined to many rows safely.
 

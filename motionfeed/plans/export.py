@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.functions.rows import all_null
+from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.ordering import current_versions
 from motionfeed.schemas import READING, READING_COLUMNS
 from motionfeed.sinks.versioned import VersionedTable
@@ -27,8 +28,7 @@ def merge_readings(readings: DataFrame, warehouse: Warehouse, without_id: str) -
     Rows without an id cannot be matched, and become the contents of the table ``without_id``.
     """
     VersionedTable(readings.sparkSession, without_id, READING).replace(readings.where(F.col("id").isNull()))
-    # Adaptive execution splits this join if the warehouse has a vast number of rows for one id.
-    untouched = warehouse.read().join(readings.select("id").distinct(), "id", "anti")
+    untouched = join_per_key(warehouse.read(), readings.select("id").distinct(), ["id"], "anti")
     warehouse.replace(current_versions(readings).unionByName(untouched))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from motionfeed.functions.payloads import is_blank
 from motionfeed.functions.times import from_instant
 from motionfeed.operators.codecs import parse_json
+from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.running import sum_before
 from motionfeed.schemas import SENSOR_RECORD
 from motionfeed.sources.datasets import read_dataset
@@ -36,7 +37,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
     files = materialize(files, "file_facts")
     originals = files.groupBy("content").agg(F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original"))
-    audited = files.join(originals, "content").withColumn("copy_of", F.nullif("original", "file_name"))
+    audited = join_per_key(files, originals, ["content"]).withColumn("copy_of", F.nullif("original", "file_name"))
     return audited.drop("content", "original")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motionfeed.functions.payloads import is_blank, json_members, json_type, parse_variant
+from motionfeed.operators.joins import join_per_key
 from motionfeed.schemas import CORRUPT_RECORD, MESSAGE_RECORD
 from motionfeed.sources.datasets import read_dataset
 from motionfeed.workspace import materialize
@@ -47,7 +48,8 @@ def infer_fields(texts: DataFrame, column: str) -> DataFrame:
         fields = materialize(members.withColumn("field_path", F.concat_ws(".", "field_path", "key")), "fields")
         levels.append(_summarize(fields))
         structs = levels[-1].where(F.col("data_type") == "struct")
-        objects = fields.join(structs, "field_path", "semi").withColumn("members", json_members(F.col("value")))
+        objects = join_per_key(fields, structs, ["field_path"], "semi")
+        objects = objects.withColumn("members", json_members(F.col("value")))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -1,8 +1,10 @@
-"""Creating a Spark session, and changing its settings for the length of one step."""
+"""Creating a Spark session, and adapting to the one that the caller brings."""
 
-from collections.abc import Iterator, Mapping
+import sys
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,9 @@ def is_local(spark: SparkSession) -> bool:
 def task_slots(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def runs_on_executors(function: Callable) -> Callable:
+    """Send the code of a function's module along with its tasks, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -42,12 +42,13 @@ class BatchTable:
         writer = df.select(*self.schema.names).write.option("maxRecordsPerFile", max_file_rows or 0)
         self.folder.publish(f"{COMMIT}={_padded(self.last_number() + 1)}-{token}", writer.parquet)
 
-    def read(self) -> DataFrame:
-        return self.read_commits(0, self.last_number()).drop(COMMIT)
+    def read(self, before: int | None = None) -> DataFrame:
+        """Read all commits, or those with a number below ``before``."""
+        return self.read_commits(0, self.last_number() if before is None else before - 1).drop(COMMIT)
 
     def read_last_commit(self) -> DataFrame:
-        last = self.last_number()
-        return self.read_commits(last, last).drop(COMMIT)
+        name = self.folder.last_name(f"{COMMIT}=*")
+        return self.spark.read.schema(self.schema).parquet(self.folder.child(name)) if name else self.read()
 
     def read_commits(self, first: int, last: int) -> DataFrame:
         """Read only the folders of a range of commits, with a ``commit`` column that sorts by age."""
@@ -65,13 +66,13 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and a token that is the same when the batch is retried.
 
-    The token holds the query's id, which lives in the checkpoint. So the batches of a new
-    checkpoint are never mistaken for those of an old one.
+    The token holds an id that is saved in the checkpoint, so the batches of a new checkpoint are
+    never mistaken for those of an old one.
     """
+    writer_id = Folder(df.sparkSession, settings.checkpoint).remember("writer_id", uuid4().hex)
 
     def handle_with_token(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}.{batch_id}")
+        handle(batch, f"{writer_id}.{batch_id}")
 
     return start_stream(df, lambda writer: writer.foreachBatch(handle_with_token), settings, mode)
 

@@ -6,6 +6,9 @@ from motionfeed.sources.tables import read_table
 from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings, start_stream
 
+# Where a file stream lists the batches that it has committed to a folder.
+_STREAM_LOG = "_spark_metadata"
+
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's contents. See ``VersionedTable`` for files that must stay readable meanwhile."""
@@ -14,16 +17,16 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Add rows to a table in one batch, creating it if need be."""
-    if Folder(df.sparkSession, path).has("_spark_metadata"):
+    if Folder(df.sparkSession, path).has(_STREAM_LOG):
         raise ValueError(f"{path} belongs to a file stream, whose readers would not see appended rows")
     df.write.format(fmt).mode("append").save(path)
 
 
 def sink_table(df: DataFrame, path: str, settings: StreamSettings, fmt: str = "parquet") -> LiveTable:
-    """Append a stream to a table, exactly once. Readers see committed batches only.
-
-    The table records the checkpoint's batch numbers, so start a new table with a new checkpoint.
-    """
+    """Append a stream to a table, exactly once. Readers see committed batches only."""
+    has_batches = Folder(df.sparkSession, path).last_name(f"{_STREAM_LOG}/*")
+    if has_batches and not Folder(df.sparkSession, settings.checkpoint).has("offsets"):
+        raise ValueError(f"{path} was filled from another checkpoint, and would skip a new one's first batches")
     query = start_stream(df, lambda writer: writer.format(fmt).option("path", path), settings)
     return LiveTable(query, lambda: read_table(df.sparkSession, path, fmt, df.schema))
 

@@ -32,17 +32,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     return _spread(rows, path) if spread else rows
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = False, one_batch: bool = False
-) -> DataFrame:
-    """Stream a table from where it lies, in batches sized to the cluster.
-
-    Its files are in no order of time. A job with a watermark therefore asks for ``one_batch``,
-    within which no row can be late.
-    """
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Stream a table from where it lies, in batches sized to the cluster and in no order of time."""
     path = dataset_path(data_dir, name)
-    max_bytes = None if one_batch else task_slots(spark) * _BATCH_BYTES_PER_TASK
-    rows = stream_table(spark, path, max_bytes=max_bytes, schema=TABLES[name])
+    rows = stream_table(spark, path, max_bytes=task_slots(spark) * _BATCH_BYTES_PER_TASK, schema=TABLES[name])
     return _spread(rows, path) if spread else rows
 
 

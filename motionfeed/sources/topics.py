@@ -20,7 +20,6 @@ from motionfeed.sources.tables import rate_limit, streamable_path
 from motionfeed.storage import Folder
 
 DEFAULT_MAX_EVENTS = 100
-_START_FILE = "start_position.json"
 
 
 @dataclass(frozen=True)
@@ -157,8 +156,5 @@ def subscribe(
     ``start`` applies only to a new subscription. It is saved with the checkpoint, so a restart
     that asks for another position neither skips nor repeats messages.
     """
-    folder = Folder(spark, checkpoint)
-    if not folder.has(_START_FILE):
-        folder.write_text(_START_FILE, json.dumps(asdict(start)))
-    saved = StartPosition(**json.loads(folder.read_text(_START_FILE)))
-    return stream_messages(spark, topic, saved, max_events)
+    saved = Folder(spark, checkpoint).remember("start_position.json", json.dumps(asdict(start)))
+    return stream_messages(spark, topic, StartPosition(**json.loads(saved)), max_events)

@@ -92,6 +92,12 @@ class Folder:
         finally:
             stream.close()
 
+    def remember(self, name: str, text: str) -> str:
+        """Store a short text under ``name`` unless one is there, and return the stored text."""
+        if not self.has(name):
+            self.write_text(name, text)
+        return self.read_text(name)
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time, or fail if the file system ignores the request."""
         entry = self._entry(name)

@@ -1,32 +1,24 @@
 """Alerts on hard knocks, with a quiet period after each alert."""
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from motionfeed.functions.motion import magnitude
 from motionfeed.functions.rows import present
 from motionfeed.functions.times import from_micros, to_micros
+from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.readings import decode_messages
+from motionfeed.operators.throttle import throttle
 from motionfeed.schemas import AXES, ENQUEUE_ORDER, MESSAGE_POSITION
-from motionfeed.sinks.upserts import sink_upserts
-from motionfeed.sources.datasets import read_dataset
-from motionfeed.sources.replay import backlog_batch_size, replay_topic
-from motionfeed.sources.topics import stream_messages
+from motionfeed.sinks.batches import BatchTable, for_each_batch
+from motionfeed.sinks.upserts import UpsertTable
+from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import MAX_LAG, runs_on_executors, without_withdrawn
+from motionfeed.streaming.state import without_withdrawn
 from motionfeed.workspace import Workspace
 
-# A knock, and the number of knocks that it stands for. Tuples of these fields sort in enqueue order.
-_KNOCK = {"time": "long", "partition_id": "long", "sequence_number": "long", "magnitude": "double", "knocks": "long"}
-_KNOCK_FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in _KNOCK.items())
-Knock = tuple[int, int, int, float, int]
-
 
 def alert_on_impacts(
     messages: DataFrame,
@@ -34,77 +26,63 @@ def alert_on_impacts(
     settings: StreamSettings,
     threshold: float = 25,
     quiet: timedelta = timedelta(seconds=10),
-    max_lag: timedelta = MAX_LAG,
 ) -> LiveTable:
     """Start raising an alert for each knock of at least ``threshold`` m/s², except in a quiet period.
 
-    Knocks within ``quiet`` of the device's last alert are counted under it as ``held_back``. Only
-    knocks are shuffled. A device's state is those of its last ``max_lag``, so that a knock from a
-    lagging partition still finds its place and corrects the alerts after it.
+    Knocks within ``quiet`` of the device's last alert are counted under it as ``held_back``. They
+    are kept in a table in the checkpoint, and each batch decides anew from its earliest knock on.
+    So a knock from a lagging partition still finds its place, and corrects the alerts after it.
     """
-    readings = decode_messages(messages, ["device", *AXES], keep=ENQUEUE_ORDER)
-    knocks = (
-        readings.withColumns({"time": to_micros(F.col("enqueued_time")), "magnitude": magnitude(), "knocks": F.lit(1)})
-        .where(present("device") & (F.col("magnitude") >= threshold))
-        .select("device", *_KNOCK)
+    readings = decode_messages(messages, ["device", *AXES], keep=ENQUEUE_ORDER).withColumn("magnitude", magnitude())
+    knocks = readings.where(present("device") & (F.col("magnitude") >= threshold)).select(
+        *MESSAGE_POSITION, "device", to_micros(F.col("enqueued_time")).alias("time"), "magnitude"
     )
-    microsecond = timedelta(microseconds=1)
-    changes = knocks.groupBy("device").applyInPandasWithState(
-        partial(_update, quiet // microsecond, max_lag // microsecond),
-        outputStructType=f"device string, {_KNOCK_FIELDS}, withdrawn boolean",
-        stateStructType=f"recent array<struct<{_KNOCK_FIELDS}>>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    spark = messages.sparkSession
+    seen = BatchTable(spark, f"{settings.checkpoint}/knocks", knocks.schema)
+    alert = knocks.withColumns({"knocks": F.lit(1).cast("long"), "withdrawn": F.lit(False)}).schema
+    alerts = UpsertTable(spark, dest, alert, ["time", *MESSAGE_POSITION])
+
+    def decide(batch: DataFrame, token: str) -> None:
+        seen.append(batch, token)
+        since = seen.read_last_commit().agg(F.min("time")).first()[0]
+        if since is not None:
+            standing = without_withdrawn(alerts.read())
+            alerts.upsert(_revisions(seen.read(), standing, since, quiet // timedelta(microseconds=1)), token)
+
+    return LiveTable(for_each_batch(knocks, decide, settings), alerts.read).viewed(_report)
+
+
+def _revisions(knocks: DataFrame, standing: DataFrame, since: int, quiet: int) -> DataFrame:
+    """Work out again the alerts that knocks from ``since`` on can affect, and withdraw those that fall."""
+    time = F.col("time")
+    still_quiet = standing.where(time.between(since - quiet, since - 1)).select("device", time.alias("alerted"))
+    recent = join_per_key(knocks.where(time >= since - quiet), still_quiet, ["device"], "left")
+    instants = (
+        recent.where(time >= F.coalesce("alerted", F.lit(since)))
+        .groupBy("device", "time")
+        .agg(F.min(F.struct(*MESSAGE_POSITION, "magnitude")).alias("first"), F.count("*").alias("knocks"))
+    )
+    raised = throttle(instants.select("device", "time", "first.*", "knocks"), ["device"], "time", "knocks", quiet)
+    # A standing alert stays withdrawn unless it has been raised again.
+    versions = raised.withColumn("withdrawn", F.lit(False)).unionByName(
+        standing.where(time >= since).withColumn("withdrawn", F.lit(True))
     )
-    alerts = changes.select(
+    details = F.struct("withdrawn", "device", "time", "magnitude", "knocks")
+    return versions.groupBy(*MESSAGE_POSITION).agg(F.min(details).alias("alert")).select(*MESSAGE_POSITION, "alert.*")
+
+
+def _report(alerts: DataFrame) -> DataFrame:
+    return without_withdrawn(alerts).select(
         *MESSAGE_POSITION,
         "device",
         from_micros(F.col("time")).alias("enqueued_time"),
         "magnitude",
         (F.col("knocks") - 1).alias("held_back"),
-        "withdrawn",
     )
-    return sink_upserts(alerts, dest, MESSAGE_POSITION, settings).viewed(without_withdrawn)
-
-
-@runs_on_executors
-def _update(
-    quiet: int, max_lag: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take in a device's new knocks, and emit the alerts that changed."""
-    old = [tuple(knock) for knock in state.get[0]] if state.exists else []
-    new = [knock for chunk in chunks for knock in zip(*(chunk[name].tolist() for name in _KNOCK))]
-    knocks = sorted(old + new)
-    before, after = _alerts(old, quiet), _alerts(knocks, quiet)
-
-    # The state starts at an alert, because what came before one has no bearing on what follows.
-    horizon = knocks[-1][0] - max_lag
-    anchor = max((time for time, *_ in after if time <= horizon), default=knocks[0][0])
-    state.update(([knock for knock in _alerts(knocks, quiet=0) if knock[0] >= anchor],))
-
-    standing = {alert[:-1] for alert in after}
-    changed = [(*key, *alert, False) for alert in set(after) - set(before)]
-    changed += [(*key, *alert, True) for alert in before if alert[:-1] not in standing]
-    if changed:
-        yield pd.DataFrame(changed, columns=["device", *_KNOCK, "withdrawn"])
-
-
-def _alerts(knocks: list[Knock], quiet: int) -> list[Knock]:
-    """Fold each of the sorted knocks into the alert before it, if that is at most ``quiet`` older."""
-    alerts = []
-    for knock in knocks:
-        if alerts and knock[0] - alerts[-1][0] <= quiet:
-            alerts[-1] = (*alerts[-1][:-1], alerts[-1][-1] + knock[-1])
-        else:
-            alerts.append(knock)
-    return alerts
 
 
 def stream_impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the captured topic in enqueue order and bounded batches, and return the final alerts."""
+    """Stream the captured topic, and return the final alerts on its knocks."""
     work = Workspace(spark, "impact_alerts")
-    captured = read_dataset(spark, data_dir, "topic_messages")
-    max_events = backlog_batch_size(spark, captured.count())
-    topic = replay_topic(captured, work.path("topic"), max_events, order=ENQUEUE_ORDER)
-    messages = stream_messages(spark, topic, max_events=max_events)
-    return alert_on_impacts(messages, work.path("alerts"), work.stream("impacts"), max_lag=timedelta(0)).finish()
+    messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
+    return alert_on_impacts(messages, work.path("alerts"), work.stream("impact_alerts")).finish()

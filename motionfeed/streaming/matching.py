@@ -1,118 +1,102 @@
-"""Joining the file feed with the topic, to see which readings came both ways."""
+"""Joining the file feed with the topic, to see which readings came both ways.
 
-from datetime import datetime, timedelta
+Spark's stream-stream join keeps all copies of a reading in one task, and holds back a line without
+a match until both feeds have moved on. Here the feeds' keys are kept in a table in the checkpoint
+instead. Each batch is joined with the part of it that is near in time, by ordinary joins whose hot
+keys adaptive execution splits. Either feed may run any distance ahead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from motionfeed.functions.rows import all_of, present
-from motionfeed.functions.times import HOUR, SECOND, datetime_to_micros, floor_to, to_micros
+from motionfeed.functions.rows import present
+from motionfeed.functions.times import HOUR, SECOND, floor_to, to_micros
 from motionfeed.operators.readings import clean_sensor_lines, decode_messages
 from motionfeed.schemas import ENQUEUE_ORDER, LINE_POSITION, MESSAGE_POSITION
-from motionfeed.sinks.tables import append_table, sink_table
+from motionfeed.sinks.batches import BatchTable, cached, for_each_batch
 from motionfeed.sources.datasets import stream_dataset
-from motionfeed.sources.tables import stream_table
-from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import MAX_LAG, with_watermark
 from motionfeed.workspace import Workspace
 
 # How far apart the feeds may put the measuring of one reading, and may deliver it.
 _MEASURED_WITHIN = SECOND
 _DELIVERED_WITHIN = 72 * HOUR
-_SLOT = 16 * SECOND
-
-_HEARTBEAT = StructType().add("delivered_micros", "long")
-END_OF_FEEDS = datetime(9999, 1, 1)
 
-
-def declare_feeds_complete(spark: SparkSession, heartbeats: str, until: datetime = END_OF_FEEDS) -> None:
-    """Tell the join that both feeds have reached ``until``, so that an idle one does not hold it up."""
-    beat = F.lit(datetime_to_micros(until)).cast("long").alias("delivered_micros")
-    append_table(spark.range(1, numPartitions=1).select(beat), heartbeats)
+# The index starts again in every recording, so a slot of time is part of the join key.
+_SLOT = 16 * SECOND
+_KEY = ("device", "reading_index")
+_FROM_LINE = (*LINE_POSITION, *_KEY, "recorded_at")
+_FROM_MESSAGE = (*MESSAGE_POSITION, "id")
 
 
-def match_feeds(
-    lines: DataFrame,
-    messages: DataFrame,
-    heartbeats: str,
-    dest: str,
-    settings: StreamSettings,
-    max_lag: timedelta = MAX_LAG,
-) -> LiveTable:
+def match_feeds(lines: DataFrame, messages: DataFrame, dest: str, settings: StreamSettings) -> LiveTable:
     """Start appending each sensor line with every message that carries the same reading.
 
     The two agree in device and index, were measured within a second and were delivered within 72
-    hours of each other. A line without a match is appended once both feeds, or the ``heartbeats``
-    folder, are ``max_lag`` past those 72 hours. That is also when rows leave the state.
+    hours of each other. A line without a match is appended with nulls, and that row is hidden
+    from readers if a later batch brings one.
     """
-    Folder(lines.sparkSession, heartbeats).create()
-    beats = stream_table(lines.sparkSession, heartbeats, schema=_HEARTBEAT)
-    filed = _with_heartbeats(_filed_readings(lines), beats, 1, max_lag).alias("filed")
-    sent = _with_heartbeats(_sent_readings(messages), beats, 2, max_lag).alias("sent")
-
-    same_key = all_of(F.col(f"filed.{key}") == F.col(f"sent.{key}") for key in ("device", "reading_index", "slot"))
-    landed, enqueued = F.col("filed.delivered"), F.col("sent.delivered")
-    # Spark takes the state's lifetime from the interval condition. Intervals follow local clocks,
-    # so it is two hours too wide, and the exact test is on microseconds.
-    lifetime = F.expr(f"INTERVAL {_DELIVERED_WITHIN // HOUR + 2} HOURS")
-    matches = (
-        same_key
-        & (F.abs(F.col("filed.measured") - F.col("sent.measured")) <= _MEASURED_WITHIN)
-        & enqueued.between(landed - lifetime, landed + lifetime)
-        & (F.abs(F.col("filed.delivered_micros") - F.col("sent.delivered_micros")) <= _DELIVERED_WITHIN)
-    )
-    # Naming both sides keeps this filter above the join, so the watermark still sees the heartbeats.
-    is_reading = present("file_name") | present("partition_id")
-    columns = [*LINE_POSITION, "filed.device", "filed.reading_index", "recorded_at", *MESSAGE_POSITION, "id"]
-    return sink_table(filed.join(sent, matches, "left").where(is_reading).select(columns), dest, settings)
+    spark = lines.sparkSession
+    feeds = _filed_readings(lines).unionByName(_sent_readings(messages), allowMissingColumns=True)
+    seen = BatchTable(spark, f"{settings.checkpoint}/seen", feeds.schema)
+    results = BatchTable(spark, dest, _matches(feeds, feeds, belated=False).schema)
+
+    def join_batch(batch: DataFrame, token: str) -> None:
+        seen.append(batch, token)
+        new = seen.read_last_commit()
+        first, last = new.agg(F.min("delivered") - _DELIVERED_WITHIN, F.max("delivered") + _DELIVERED_WITHIN).first()
+        old = seen.read(before=seen.last_number()).where(F.col("delivered").between(first, last))
+        with cached(_matches(new, new.union(old), belated=False)) as matches:
+            unmatched = _without(new.where(present("file_name")).select(*_FROM_LINE), matches)
+            rows = matches.union(_matches(old, new, belated=True)).unionByName(unmatched, allowMissingColumns=True)
+            results.append(rows, token)
+
+    return LiveTable(for_each_batch(feeds, join_batch, settings), results.read).viewed(_standing)
 
 
 def _filed_readings(lines: DataFrame) -> DataFrame:
-    """The index restarts in every recording, so a slot of time joins the key to keep groups small."""
     readings = clean_sensor_lines(lines, keep=[*LINE_POSITION, "landed_at"])
-    measured = to_micros(F.col("recorded_at"))
-    return readings.where(present("device", "user_id", "recorded_at")).select(
-        *LINE_POSITION,
-        "device",
-        F.col("user_id").alias("reading_index"),
-        "recorded_at",
-        measured.alias("measured"),
-        floor_to(measured, _SLOT).alias("slot"),
-        to_micros(F.col("landed_at")).alias("delivered_micros"),
-    )
+    return _timed(readings.withColumnRenamed("user_id", "reading_index"), _FROM_LINE, "recorded_at", "landed_at")
 
 
 def _sent_readings(messages: DataFrame) -> DataFrame:
-    """A message near the edge of its slot is offered to the neighbouring slot as well."""
-    key = ["device", "reading_index", "creation_time"]
-    readings = decode_messages(messages, [*key, "id"], keep=ENQUEUE_ORDER).where(present(*key))
-    measured = F.col("measured")
-    slots = F.sequence(floor_to(measured - _MEASURED_WITHIN, _SLOT), measured + _MEASURED_WITHIN, F.lit(_SLOT))
-    return readings.withColumn("measured", to_micros(F.col("creation_time"))).select(
-        *MESSAGE_POSITION,
-        "device",
-        "reading_index",
-        "id",
-        measured,
-        F.explode(slots).alias("slot"),
-        to_micros(F.col("enqueued_time")).alias("delivered_micros"),
+    readings = decode_messages(messages, [*_KEY, "creation_time", "id"], keep=ENQUEUE_ORDER)
+    return _timed(readings, (*_FROM_MESSAGE, *_KEY), "creation_time", "enqueued_time")
+
+
+def _timed(readings: DataFrame, columns: tuple[str, ...], measured: str, delivered: str) -> DataFrame:
+    times = [to_micros(F.col(measured)).alias("measured"), to_micros(F.col(delivered)).alias("delivered")]
+    return readings.where(present(*_KEY, measured)).select(*columns, *times)
+
+
+def _matches(with_lines: DataFrame, with_messages: DataFrame, belated: bool) -> DataFrame:
+    """Pair the lines among the first rows with the messages among the second."""
+    measured, delivered = F.col("measured"), F.col("delivered")
+    lines = with_lines.where(present("file_name")).drop(*_FROM_MESSAGE).withColumn("slot", floor_to(measured, _SLOT))
+    near_slots = F.sequence(floor_to(measured - _MEASURED_WITHIN, _SLOT), measured + _MEASURED_WITHIN, F.lit(_SLOT))
+    messages = with_messages.where(present("partition_id")).select(
+        *_KEY, *_FROM_MESSAGE, F.explode(near_slots).alias("slot"), F.struct(measured, delivered).alias("message")
     )
+    return (
+        lines.join(messages, [*_KEY, "slot"])
+        .where(F.abs(measured - F.col("message.measured")) <= _MEASURED_WITHIN)
+        .where(F.abs(delivered - F.col("message.delivered")) <= _DELIVERED_WITHIN)
+        .select(*_FROM_LINE, *_FROM_MESSAGE, F.lit(belated).alias("belated"))
+    )
+
+
+def _without(lines: DataFrame, matches: DataFrame) -> DataFrame:
+    return lines.join(matches.select(*LINE_POSITION).distinct(), list(LINE_POSITION), "anti")
 
 
-def _with_heartbeats(readings: DataFrame, beats: DataFrame, unused_slot: int, max_lag: timedelta) -> DataFrame:
-    """Watermark a feed by its delivery times and the heartbeats, which get a key that matches nothing."""
-    key = {"device": "", "reading_index": 0, "measured": 0, "slot": unused_slot}
-    keyed = beats.withColumns({name: F.lit(value) for name, value in key.items()})
-    feed = readings.unionByName(keyed, allowMissingColumns=True)
-    return with_watermark(feed.withColumn("delivered", F.timestamp_micros("delivered_micros")), "delivered", max_lag)
+def _standing(results: DataFrame) -> DataFrame:
+    is_match = present("partition_id")
+    return results.where(is_match).union(_without(results.where(~is_match), results.where("belated"))).drop("belated")
 
 
 def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the captured sensor lines with the captured topic, and return every line's matches."""
     work = Workspace(spark, "match_feeds")
-    lines = stream_dataset(spark, data_dir, "sensor_lines", spread=True, one_batch=True)
-    messages = stream_dataset(spark, data_dir, "topic_messages", spread=True, one_batch=True)
-    declare_feeds_complete(spark, work.path("heartbeats"))
-    return match_feeds(lines, messages, work.path("heartbeats"), work.path("matches"), work.stream("match")).finish()
+    lines = stream_dataset(spark, data_dir, "sensor_lines", spread=True)
+    messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
+    return match_feeds(lines, messages, work.path("matches"), work.stream("match_feeds")).finish()

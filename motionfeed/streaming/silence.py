@@ -15,10 +15,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from motionfeed.functions.times import MILLISECOND, from_micros, to_micros
 from motionfeed.operators.readings import decode_messages
+from motionfeed.session import runs_on_executors
 from motionfeed.sinks.upserts import sink_upserts
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import runs_on_executors, with_watermark, without_withdrawn
+from motionfeed.streaming.state import without_withdrawn
 from motionfeed.workspace import Workspace
 
 Span = tuple[int, int]
@@ -39,9 +40,11 @@ def alert_on_silence(
     )
     spans = heard.mapInPandas(partial(_combine, limit), "device string, first long, last long")
     # Only the rows without a device carry the clock, so the watermark drops no device's span as late.
+    # It counts whole milliseconds, so the clock is moved up to the next one.
     clock = F.when(F.col("device").isNull(), F.timestamp_micros(F.col("last") + (MILLISECOND - 1)))
     changes = (
-        with_watermark(spans.withColumn("clock", clock), "clock", timedelta(0))
+        spans.withColumn("clock", clock)
+        .withWatermark("clock", "0 seconds")
         .groupBy("device")
         .applyInPandasWithState(
             partial(_update, limit),

@@ -1,29 +1,25 @@
 """What the stateful jobs have in common."""
 
-import sys
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# How far one partition or feed may run behind another before the jobs forget what it needs.
-MAX_LAG = timedelta(days=1)
+from motionfeed.functions.times import to_instant
 
 
-def with_watermark(df: DataFrame, column: str, delay: timedelta | None) -> DataFrame:
-    """Let state expire ``delay`` behind the greatest time seen. With None, all state is kept."""
-    if delay is None:
-        return df
-    return df.withWatermark(column, f"{delay // timedelta(milliseconds=1)} milliseconds")
+def with_event_time(readings: DataFrame, allowed_lateness: timedelta | None) -> DataFrame:
+    """Add the creation time as the event time ``measured``.
 
-
-def runs_on_executors(function: Callable) -> Callable:
-    """Send a function's code along with its tasks, so that executors need not have this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+    State expires ``allowed_lateness`` behind the greatest such time, and readings older than that
+    are dropped. With None, all state is kept and every reading counts.
+    """
+    timed = readings.withColumn("measured", to_instant(F.col("creation_time")))
+    if allowed_lateness is None:
+        return timed
+    return timed.withWatermark("measured", f"{allowed_lateness // timedelta(milliseconds=1)} milliseconds")
 
 
 def without_withdrawn(alerts: DataFrame) -> DataFrame:
     """Hide the alerts that a message out of order has since proved wrong."""
-    return alerts.where(~alerts["withdrawn"]).drop("withdrawn")
+    return alerts.where(~F.col("withdrawn")).drop("withdrawn")

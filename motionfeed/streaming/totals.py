@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.functions.motion import magnitude
-from motionfeed.functions.times import from_instant, to_instant
+from motionfeed.functions.times import from_instant
 from motionfeed.operators.readings import clean_sensor_lines, decode_messages
-from motionfeed.session import session_settings
 from motionfeed.sinks.batches import cached, for_each_batch
 from motionfeed.sinks.tables import sink_table
 from motionfeed.sinks.upserts import UpsertTable, sink_upserts
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import MAX_LAG, with_watermark
+from motionfeed.streaming.state import with_event_time
 from motionfeed.workspace import Workspace
 
 # A message is on time if it was enqueued within this span of being measured.
@@ -42,18 +41,18 @@ def _is_on_time() -> Column:
 
 
 def keep_hourly_activity(
-    messages: DataFrame, dest: str, settings: StreamSettings, max_lag: timedelta = MAX_LAG
+    messages: DataFrame, dest: str, settings: StreamSettings, max_lag: timedelta | None = None
 ) -> LiveTable:
     """Start counting on-time messages, and their exact devices, per event hour, country and activity.
 
     State has one row per device, so it holds no large set and spreads a busy country over all
-    tasks. An hour's state is dropped once no on-time message can follow, given ``max_lag``.
+    tasks. Given ``max_lag``, the most that one partition may run behind another, an hour's state
+    is dropped once no on-time message can follow.
     """
     columns = ["creation_time", "device", "gt", "x", "y", "z", "country"]
     on_time = decode_messages(messages, columns, keep=["enqueued_time"]).where(_is_on_time())
-    timed = on_time.withColumn("measured", to_instant(F.col("creation_time")))
     per_device = (
-        with_watermark(timed, "measured", max_lag + _LATEST - _EARLIEST)
+        with_event_time(on_time, None if max_lag is None else max_lag + _LATEST - _EARLIEST)
         .groupBy(F.window("measured", "1 hour"), "country", "gt", "device")
         .agg(F.count("*").alias("rows"), F.count(magnitude()).alias("finite"), F.sum(magnitude()).alias("total"))
         .withColumn("hour_start", from_instant(F.col("window.start")))
@@ -68,9 +67,7 @@ def keep_hourly_activity(
             devices.upsert(changed, token)
             hours.upsert(_sum_devices(devices.read(matching=changed.select(*_HOUR_KEY).distinct())), token)
 
-    # No row waits for the watermark, so old state can go with the next batch that has data.
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return LiveTable(for_each_batch(per_device, refresh_changed_hours, settings, mode="update"), hours.read)
+    return LiveTable(for_each_batch(per_device, refresh_changed_hours, settings, mode="update"), hours.read)
 
 
 def _sum_devices(device_hours: DataFrame) -> DataFrame:
@@ -97,6 +94,6 @@ def stream_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captured topic, set its late messages aside and return the hourly table."""
     work = Workspace(spark, "hourly_activity")
-    messages = stream_dataset(spark, data_dir, "topic_messages", spread=True, one_batch=True)
+    messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
     with set_aside_late_messages(messages, work.path("late"), work.stream("late_messages")):
         return keep_hourly_activity(messages, work.path("hours"), work.stream("hourly_activity")).finish()

@@ -12,21 +12,15 @@ from pyspark.sql import functions as F
 from motionfeed.analytics.motion import motion_samples
 from motionfeed.functions.motion import RECORDING_GAP, magnitude
 from motionfeed.functions.rows import present
-from motionfeed.functions.times import from_instant, from_micros, to_instant
+from motionfeed.functions.times import from_instant, from_micros
 from motionfeed.operators.timeline import merge_spans
 from motionfeed.sinks.upserts import sink_upserts
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import with_watermark
+from motionfeed.streaming.state import with_event_time
 from motionfeed.workspace import Workspace
 
 
-def with_event_time(readings: DataFrame, allowed_lateness: timedelta | None) -> DataFrame:
-    """Add the creation time as the event time ``measured``."""
-    timed = readings.withColumn("measured", to_instant(F.col("creation_time")))
-    return with_watermark(timed, "measured", allowed_lateness)
-
-
 def keep_sliding_motion(
     readings: DataFrame, dest: str, settings: StreamSettings, allowed_lateness: timedelta | None = None
 ) -> LiveTable:

@@ -13,6 +13,7 @@ from motionfeed.operators.joins import Lookup, join_as_of
 from motionfeed.operators.ordering import preview, sort_latest_first
 from motionfeed.operators.percentiles import exact_percentiles
 from motionfeed.operators.running import max_before, sum_before
+from motionfeed.operators.throttle import throttle
 from motionfeed.operators.timeline import find_runs, with_previous, with_trailing_stats
 from motionfeed.sources.datasets import read_dataset, stream_dataset
 from tests.builders import frame
@@ -78,6 +79,17 @@ def test_trailing_statistics_are_not_spoiled_by_a_huge_value_that_has_passed(spa
     assert_same_rows(result.select("key", "time", "history.*"), expected)
 
 
+@pytest.mark.parametrize(("quiet", "width"), [(7, 50), (7, 3), (0, 20)])
+def test_throttle(spark, points, quiet, width):
+    kept = []
+    for key, time, value in points:
+        if kept and kept[-1][0] == key and time - kept[-1][1] <= quiet:
+            kept[-1][2] += value
+        else:
+            kept.append([key, time, value])
+    assert_same_rows(throttle(table(spark, points), ["key"], "time", "value", quiet, width), kept)
+
+
 def test_percentiles_of_values_of_any_size(spark):
     rng = random.Random(2)
     groups = {

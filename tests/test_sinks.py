@@ -115,3 +115,11 @@ def test_settings_are_put_back(spark):
     with session_settings(spark, changed):
         assert [spark.conf.get(key) for key in changed] == list(changed.values())
     assert [spark.conf.get(key, None) for key in changed] == before
+
+
+def test_a_new_checkpoint_over_an_old_table_is_refused(spark, tmp_path, settings):
+    feed, dest = Feed(spark, tmp_path, "readings"), str(tmp_path / "out")
+    feed.deliver(reading())
+    sink_table(feed.stream, dest, settings).finish()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        sink_table(feed.stream, dest, replace(settings, checkpoint=str(tmp_path / "new")))

@@ -3,10 +3,10 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from motionfeed.expected import expected_sql
 from motionfeed.operators.readings import clean_sensor_lines
@@ -18,7 +18,7 @@ from motionfeed.streaming.dedupe import store_distinct_readings
 from motionfeed.streaming.device_state import keep_latest_readings
 from motionfeed.streaming.heavy_senders import FIELDS, approx_heavy_senders, track_heavy_senders
 from motionfeed.streaming.impacts import alert_on_impacts
-from motionfeed.streaming.matching import declare_feeds_complete, match_feeds
+from motionfeed.streaming.matching import match_feeds
 from motionfeed.streaming.silence import alert_on_silence
 from motionfeed.streaming.totals import keep_activity_totals, keep_hourly_activity, set_aside_late_messages
 from motionfeed.streaming.windows import keep_device_sessions, keep_sliding_motion
@@ -63,8 +63,9 @@ def run_with_restarts(start, feed, deliveries, settings):
         (store_distinct_readings, "topic_messages", None, "distinct_readings"),
         (keep_latest_readings, "topic_messages", None, "latest_device_readings"),
         (alert_on_silence, "topic_messages", None, "silence_alerts"),
-        (alert_on_impacts, "topic_messages", "enqueued_time", "impact_alerts"),
-        (keep_hourly_activity, "topic_messages", "enqueued_time", "hourly_activity"),
+        (alert_on_impacts, "topic_messages", None, "impact_alerts"),
+        (keep_hourly_activity, "topic_messages", None, "hourly_activity"),
+        (partial(keep_hourly_activity, max_lag=timedelta(0)), "topic_messages", "enqueued_time", "hourly_activity"),
     ],
 )
 def test_batches_restarts_and_retries_do_not_change_the_result(
@@ -138,7 +139,8 @@ def test_a_silence_is_raised_by_the_clock_then_ended_then_withdrawn(spark, tmp_p
 
 def test_a_knock_from_a_lagging_partition_corrects_the_alerts(spark, tmp_path, settings):
     feed = Feed(spark, tmp_path, "topic_messages")
-    for partition, seconds, alerts in [(0, [5, 12, 15, 16], [(5, 2), (16, 0)]), (1, [0], [(0, 1), (12, 2)])]:
+    steps = [(0, [5, 12], [(5, 1)]), (0, [15, 16], [(5, 2), (16, 0)]), (1, [0], [(0, 1), (12, 2)])]
+    for partition, seconds, alerts in steps:
         feed.deliver(*[message(second, record(z=25), second, partition) for second in seconds])
         result = alert_on_impacts(feed.stream, str(tmp_path / "out"), settings).finish()
         assert_same_rows(result.select("sequence_number", "held_back"), alerts)
@@ -146,22 +148,15 @@ def test_a_knock_from_a_lagging_partition_corrects_the_alerts(spark, tmp_path, s
 
 @pytest.mark.parametrize("ahead", ["sensor_lines", "topic_messages"])
 def test_feeds_match_whichever_runs_ahead(spark, odd, odd_dir, tmp_path, settings, ahead):
-    orders = {"sensor_lines": "landed_at", "topic_messages": "enqueued_time"}
-    feeds = {name: Feed(spark, tmp_path, name) for name in orders}
-    heartbeats = str(tmp_path / "heartbeats")
-
-    def run():
-        streams = [feed.stream for feed in feeds.values()]
-        return match_feeds(*streams, heartbeats, str(tmp_path / "out"), settings).finish()
-
-    parts = {name: thirds(odd[name], order) for name, order in orders.items()}
-    for name, (first, second, _) in parts.items():
-        feeds[name].deliver(*first, *(second if name == ahead else []))
-    assert not run().where(F.col("partition_id").isNull()).isEmpty()
-    for name, (_, second, third) in parts.items():
-        feeds[name].deliver(*([] if name == ahead else second), *third)
-    declare_feeds_complete(spark, heartbeats)
-    assert_matches_sql(run(), expected_sql("matched_feeds"), odd_dir)
+    feeds = {name: Feed(spark, tmp_path, name) for name in ("sensor_lines", "topic_messages")}
+    (behind,) = feeds.keys() - {ahead}
+
+    def start():
+        return match_feeds(*[feed.stream for feed in feeds.values()], str(tmp_path / "out"), settings)
+
+    feeds[ahead].deliver(*odd[ahead])
+    result = run_with_restarts(start, feeds[behind], thirds(odd[behind]), settings)
+    assert_matches_sql(result, expected_sql("matched_feeds"), odd_dir)
 
 
 def assert_heavy_senders(report, field, counts):
