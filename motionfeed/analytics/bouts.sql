@@ -5,7 +5,7 @@ marked AS (
     WINDOW w AS (PARTITION BY device ORDER BY creation_time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY device ORDER BY creation_time) AS run
+    SELECT *, sum(if(goes_on, 0, 1)) OVER (PARTITION BY device ORDER BY creation_time) AS run
     FROM marked
 )
 SELECT device, min(creation_time) AS bout_start, max(creation_time) AS bout_end, gt, count(*) AS samples,

@@ -27,7 +27,7 @@ def rest_baselines(readings: DataFrame, max_samples_in_row: int = MAX_SAMPLES_IN
     """
     resting = readings.where(F.col("gt").isin(*RESTING)).select("device", magnitude().alias("magnitude")).dropna()
     sizes = Lookup(resting.groupBy("device").agg(F.count("*").alias("samples")), ["device"], weight="samples")
-    sized = sizes.attach(resting, spread_by=["magnitude"])
+    sized = sizes.attach(resting)
     is_busy = F.col("samples") > max_samples_in_row
     clipped = _clip_in_rows(sized.where(~is_busy))
     if not sizes.table.where(is_busy).isEmpty():
@@ -99,7 +99,7 @@ def _clip_by_scans(resting: DataFrame) -> DataFrame:
     states = [state.table]
     while len(states) <= MAX_PASSES and not state.is_empty():
         narrowed = (
-            state.attach(resting, spread_by=["magnitude"])
+            state.attach(resting)
             .withColumns({"low": F.greatest("low", mean - reach), "high": F.least("high", mean + reach)})
             .where(F.col("magnitude").between(F.col("low"), F.col("high")))
             .groupBy("device", "samples", "low", "high", kept.alias("before"))

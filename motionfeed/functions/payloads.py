@@ -42,6 +42,14 @@ def is_json_object(text: Column) -> Column:
     return parsed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(CORRUPT_RECORD)))
 
 
+def was_json_object(corrupt_record: Column) -> Column:
+    """Tell by a parsed record's corrupt-record column whether its text was a JSON object.
+
+    Spark salvages some fields from text that breaks inside a nested object, so the fields do not tell.
+    """
+    return corrupt_record.isNull() | is_json_object(corrupt_record)
+
+
 def parse_variant(payload: Column) -> Column:
     """Parse text or bytes without a schema; null unless they are UTF-8 and well-formed JSON."""
     return F.try_parse_json(F.try_validate_utf8(payload.cast("string")))

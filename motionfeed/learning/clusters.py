@@ -12,7 +12,8 @@ from motionfeed.functions.motion import without_noise
 from motionfeed.sources.datasets import read_dataset
 from motionfeed.workspace import materialize
 
-_WINDOWS_PER_TASK = 50_000
+_WINDOWS_PER_TASK = 250_000
+_FEWEST_TASKS = 8
 
 
 def cluster_windows(windows: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
@@ -36,8 +37,9 @@ def cluster_windows(windows: DataFrame, clusters: int = 6, seed: int = 1) -> Dat
     points = windows.select(*WINDOW_KEY, F.array(scores).alias("point"))
     points = points.withColumn("features", array_to_vector(F.col("point")))
     # Seeding draws by position. A layout that depends on the rows alone makes it repeatable.
-    laid_out = points.repartition(math.ceil(count / _WINDOWS_PER_TASK), *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="cluster_id").fit(laid_out)
+    tasks = max(_FEWEST_TASKS, math.ceil(count / _WINDOWS_PER_TASK))
+    laid_out = points.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
+    model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.0, solver="row", predictionCol="cluster_id").fit(laid_out)
 
     assigned = model.transform(points)
     axes = range(len(scores))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionfeed.functions.payloads import capture_corrupt, is_json_object, utf8_text
+from motionfeed.functions.payloads import capture_corrupt, utf8_text, was_json_object
 from motionfeed.schemas import CORRUPT_RECORD
 
 _ENCODING_OPTIONS = {
@@ -36,9 +36,7 @@ def parse_json(
     nulls only its own field, and leaves the whole text in the field ``_corrupt_record``.
     """
     parsed = F.from_json(F.col(column).cast("string"), *capture_corrupt(schema))
-    fault = F.col(out)[CORRUPT_RECORD]
-    # Spark can salvage fields from text that is broken inside a nested object; discard them.
-    record = F.when(fault.isNull() | is_json_object(fault), F.col(out))
+    record = F.when(was_json_object(F.col(out)[CORRUPT_RECORD]), F.col(out))
     return df.select(*keep, parsed.alias(out)).select(*keep, record.alias(out))
 
 

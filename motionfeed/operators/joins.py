@@ -55,8 +55,8 @@ class Lookup:
     def is_empty(self) -> bool:
         return self._bytes == 0
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the table, inner or left, to a batch or stream, splitting hot keys by ``spread_by``."""
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the table, inner or left, to a batch or stream."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
         # Any other key weighs less than each of these, so it holds a tiny share of the rows.
@@ -64,7 +64,8 @@ class Lookup:
         shares = F.ceil(F.col(self._weight) / self._rows_per_task).alias("_shares")
         hot = F.broadcast(heaviest.select(*self._keys, shares).where(F.col("_shares") > 1))
         salts = F.coalesce("_shares", F.lit(1))
-        salted = rows.join(hot, self._keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+        # Salting by input task also splits rows that are exact copies. Any salt finds the same match.
+        salted = rows.join(hot, self._keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
         copies = self.table.join(hot, self._keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )

@@ -5,31 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionfeed.operators.joins import Lookup
+
 _BIN_BITS = 16
-_COARSER_LEVELS = 2
 
 
-def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
     """Return per ``key`` its ``total`` n, and as ``p50`` and so on the values at ceil(percent * n / 100).
 
-    ``counts`` has one row per non-null key and ``value``, with its ``count``. Counts are rolled up
-    into ever wider bins, each of 65,536 narrower ones, and a percentile is followed from the widest
-    bin that holds it down to a single value.
+    Keys and values must not be null. A first pass counts the rows in bins of 65,536 values, and
+    those in wide bins of 65,536 bins, which locates the bin that holds each percentile. A second
+    pass counts single values in just these bins. Only counts are shuffled.
     """
     parent = F.shiftright("_bin", _BIN_BITS)
-    levels = [counts.select(key, F.col(value).alias("_bin"), "count")]
-    for _ in range(_COARSER_LEVELS):
-        levels.append(levels[-1].groupBy(key, parent.alias("_bin")).agg(F.sum("count").alias("count")))
-
-    widest = (
-        levels.pop()
+    # Known not to be null, the value gets no inferred filters, which would make each use a new scan.
+    values = rows.select(key, F.coalesce(value, F.lit(0)).alias("_bin")).withColumn("_parent", parent)
+    bins = values.groupBy(key, F.col("_parent").alias("_bin")).count().withColumn("_parent", parent)
+    wide_bins = (
+        bins.groupBy(key, F.col("_parent").alias("_bin"))
+        .agg(F.sum("count").alias("count"))
         .withColumn("total", F.sum("count").over(Window.partitionBy(key)))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("_rank", F.expr("(percent * total + 99) div 100"))
     )
-    found = _bin_holding_rank(widest, key)
-    for level in reversed(levels):
-        found = _bin_holding_rank(level.withColumn("_parent", parent).join(found, [key, "_parent"]), key)
+    located = _bin_holding_rank(bins.join(_bin_holding_rank(wide_bins, key), [key, "_parent"]), key)
+    candidates = Lookup(located, [key, "_parent"], weight="_rows").attach(values)
+    found = _bin_holding_rank(candidates.groupBy(key, "total", "percent", "_rank", "_bin").count(), key)
     columns = [F.max(F.when(F.col("percent") == p, F.col("_parent"))).alias(f"p{p}") for p in percents]
     return found.groupBy(key, "total").agg(*columns)
 
@@ -41,5 +42,5 @@ def _bin_holding_rank(bins: DataFrame, key: str) -> DataFrame:
     return (
         bins.withColumn("_rank", F.col("_rank") - below)
         .where(F.col("_rank").between(1, F.col("count")))
-        .select(key, "total", "percent", "_rank", F.col("_bin").alias("_parent"))
+        .select(key, "total", "percent", "_rank", F.col("_bin").alias("_parent"), F.col("count").alias("_rows"))
     )

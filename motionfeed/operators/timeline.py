@@ -6,6 +6,7 @@ here are epoch microseconds.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,11 +40,20 @@ def with_previous(
 
 
 def find_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, same: Sequence[str], max_gap: int | None, width: int = SLICE
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    same: Sequence[str],
+    max_gap: int | None,
+    width: int = SLICE,
+    min_samples: int = 1,
 ) -> DataFrame:
-    """Group rows, one per key and time, into runs as ``merge_spans`` does, counting ``samples``."""
+    """Group rows, one per key and time, as ``merge_spans`` does, into runs of at least ``min_samples``."""
     spans = rows.withColumns({"first": F.col(time), "last": F.col(time), "samples": F.lit(1)})
-    return merge_spans(spans, keys, same, max_gap, {"samples": F.sum}, width)
+    merger = _SpanMerger(keys, same, max_gap, {"samples": F.sum})
+    long_enough = F.col("samples") >= min_samples
+    pieces = merger.within_slices(spans, width).where(long_enough | F.col("_slice").isNull())
+    return merger.across_slices(pieces).where(long_enough)
 
 
 def merge_spans(
@@ -54,16 +64,36 @@ def merge_spans(
     A span lasts from ``first`` to ``last`` and overlaps no other of its key. ``totals`` maps
     further columns to aggregates that can be applied to their own results, such as a sum. The
     merged spans also get ``next_first``, the start of the key's next one.
-
-    Spans are merged inside each slice first. Only a slice's first and last piece can go on in
-    another slice, so just those two meet the other slices of their key.
     """
+    merger = _SpanMerger(keys, same, max_gap, totals)
+    return merger.across_slices(merger.within_slices(spans, width))
+
+
+@dataclass(frozen=True)
+class _SpanMerger:
+    """Merges spans in two steps. A piece is ``_open`` until it has been compared with the one before."""
+
+    keys: Sequence[str]
+    same: Sequence[str]
+    max_gap: int | None
+    totals: Totals
 
-    def merge(pieces: DataFrame, group: str) -> DataFrame:
-        in_order = Window.partitionBy(*keys, group).orderBy("first")
+    def within_slices(self, spans: DataFrame, width: int) -> DataFrame:
+        """Merge inside each slice. Only its first and last piece can go on elsewhere; they get a null slice."""
+        unmerged = {"_open": F.lit(True), "next_first": F.lit(None).cast("long")}
+        pieces = self._merge(spans.withColumns({"_slice": floor_to(F.col("first"), width), **unmerged}))
+        is_inner = ~F.col("_open") & F.col("next_first").isNotNull()
+        return pieces.withColumn("_slice", F.when(is_inner, F.col("_slice")))
+
+    def across_slices(self, pieces: DataFrame) -> DataFrame:
+        """Merge the pieces that meet in a key's null slice, which has at most two from each real one."""
+        return self._merge(pieces).drop("_slice", "_open")
+
+    def _merge(self, pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*self.keys, "_slice").orderBy("first")
         gap = F.col("first") - F.lag("last").over(in_order)
-        near = gap.isNotNull() if max_gap is None else gap <= max_gap
-        alike = [F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in same]
+        near = gap.isNotNull() if self.max_gap is None else gap <= self.max_gap
+        alike = [F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in self.same]
         marked = pieces.withColumns(
             {
                 "_start": F.when(all_of([F.col("_open"), near, *alike]), None).otherwise(F.col("first")),
@@ -71,26 +101,18 @@ def merge_spans(
                 "next_first": F.coalesce("next_first", F.lead("first").over(in_order)),
             }
         )
-        run = F.max("_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        run_start = F.max("_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         return (
-            marked.withColumn("first", run)
-            .groupBy(*keys, group, "first", *same)
+            marked.withColumn("first", run_start)
+            .groupBy(*self.keys, "_slice", "first", *self.same)
             .agg(
                 F.max("last").alias("last"),
                 F.max_by("next_first", "last").alias("next_first"),
                 F.bool_or("_leads").alias("_open"),
-                *[total(name).alias(name) for name, total in totals.items()],
+                *[total(name).alias(name) for name, total in self.totals.items()],
             )
         )
 
-    # A piece is "_open" until it has been compared with the one before it.
-    sliced = spans.withColumns(
-        {"_slice": floor_to(F.col("first"), width), "_open": F.lit(True), "next_first": F.lit(None).cast("long")}
-    )
-    is_inner = ~F.col("_open") & F.col("next_first").isNotNull()
-    pieces = merge(sliced, "_slice").withColumn("_lane", F.when(is_inner, F.col("_slice")))
-    return merge(pieces, "_lane").drop("_lane", "_open")
-
 
 def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str, length: int) -> DataFrame:
     """Add ``history``: count, mean and population deviation of ``value`` over ``[time - length, time)``.

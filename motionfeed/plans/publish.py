@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from motionfeed.functions.payloads import capture_corrupt
 from motionfeed.operators.codecs import decode_body, encode_json
-from motionfeed.schemas import CORRUPT_RECORD, MESSAGE_RECORD
+from motionfeed.schemas import CORRUPT_RECORD
 from motionfeed.session import session_settings, task_slots
 from motionfeed.sinks.tables import overwrite_table
 from motionfeed.sinks.topics import sink_messages
-from motionfeed.sources.files import read_json
+from motionfeed.sources.files import CASE_SENSITIVE, infer_schema, read_json
 from motionfeed.sources.replay import land_dataset
 from motionfeed.sources.tables import read_table, stream_table
 from motionfeed.sources.topics import FolderTopic, Topic
@@ -32,24 +33,12 @@ def stage_bodies(
     The schema is inferred from all lines, so unexpected keys survive; passing one saves that pass.
     A line that is no JSON object is wrapped under ``_corrupt_record``.
     """
-    # JSON keys that differ only in case are different fields.
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        if schema is None:
-            schema = _sorted_keys(read_json(spark, src).schema)
-        # Spark refuses to read nothing but corrupt records. Fields that no line has do no harm.
-        if set(schema.names) <= {CORRUPT_RECORD}:
-            schema = MESSAGE_RECORD
-        overwrite_table(encode_json(read_json(spark, src, schema)), staging, fmt)
-
-
-def _sorted_keys(data_type: DataType) -> DataType:
-    """Order the fields at every level by code point, so that equal records give equal bodies."""
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_sorted_keys(data_type.elementType))
-    if isinstance(data_type, StructType):
-        names = sorted(data_type.names)
-        return StructType([StructField(name, _sorted_keys(data_type[name].dataType)) for name in names])
-    return data_type
+    keys, _ = capture_corrupt(infer_schema(spark, src) if schema is None else schema)
+    with session_settings(spark, CASE_SENSITIVE):
+        # Faulty lines are captured under another name, so that a line may itself have the wrapping key.
+        records = read_json(spark, src, StructType(sorted(keys, key=lambda key: key.name)), corrupt="_faulty_line")
+        wrapped = records.withColumn(CORRUPT_RECORD, F.coalesce("_faulty_line", F.col(CORRUPT_RECORD).cast("string")))
+        overwrite_table(encode_json(wrapped.drop("_faulty_line")), staging, fmt)
 
 
 def publish_staged(
@@ -80,7 +69,10 @@ def publish_activity(
     fmt: str = "parquet",
     max_files: int | None = 1,
 ) -> None:
-    """Stage the JSON files in ``src``, publish all of them and stop."""
+    """Stage the JSON files in ``src``, publish all of them and stop.
+
+    Staging again makes every body new to the publisher. To resume a run, use ``publish_staged``.
+    """
     stage_bodies(spark, src, staging, fmt)
     drain(publish_staged(spark, staging, topic, settings, fmt, max_files))
 

@@ -20,8 +20,8 @@ def sampling_rates(readings: DataFrame) -> DataFrame:
     """
     times = readings.select("device", to_micros(F.col("creation_time")).alias("time")).dropna().distinct()
     steps = with_previous(times, ["device"], "time", [], RECORDING_GAP).where(present("previous"))
-    counts = steps.groupBy("device", (F.col("time") - F.col("previous.time")).alias("step")).count()
-    return exact_percentiles(materialize(counts, "intervals"), "device", "step", [25, 50, 75]).select(
+    intervals = steps.select("device", (F.col("time") - F.col("previous.time")).alias("step"))
+    return exact_percentiles(materialize(intervals, "intervals"), "device", "step", [25, 50, 75]).select(
         "device",
         F.col("total").alias("intervals"),
         F.col("p50").alias("median_interval_us"),
@@ -61,16 +61,12 @@ def frozen_runs(readings: DataFrame, min_samples: int = 5) -> DataFrame:
         .agg(F.min(F.struct(*AXES)).alias("axes"))
         .select("device", "time", "axes.*")
     )
-    return (
-        find_runs(samples, ["device"], "time", AXES, RECORDING_GAP)
-        .where(F.col("samples") >= min_samples)
-        .select(
-            "device",
-            from_micros(F.col("first")).alias("run_start"),
-            from_micros(F.col("last")).alias("run_end"),
-            "samples",
-            *AXES,
-        )
+    return find_runs(samples, ["device"], "time", AXES, RECORDING_GAP, min_samples=min_samples).select(
+        "device",
+        from_micros(F.col("first")).alias("run_start"),
+        from_micros(F.col("last")).alias("run_end"),
+        "samples",
+        *AXES,
     )
 
 

@@ -1,12 +1,13 @@
 """How late readings arrive, and how far the devices' clocks can be trusted."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.functions.rows import present
-from motionfeed.functions.times import HOUR, MINUTE, SECOND, interval_micros, to_micros
+from motionfeed.functions.times import HOUR, MINUTE, interval_micros, to_micros
 from motionfeed.operators.joins import Lookup
 from motionfeed.operators.percentiles import exact_percentiles
 from motionfeed.operators.running import max_before
@@ -25,19 +26,17 @@ def delay_percentiles(readings: DataFrame, percents: Sequence[int] = (50, 95, 99
     """Give exact percentiles, per device model, of the microseconds from measuring to arrival."""
     timed = readings.where(present("arrival_time", "creation_time"))
     # Inside a struct, a null model is a key like any other.
-    counts = timed.groupBy(F.struct("model").alias("key"), _delay()).count()
-    slow = counts.groupBy("key").agg(
-        F.sum(F.when(F.col("delay") > MINUTE, F.col("count")).otherwise(0)).alias("over_one_minute")
-    )
-    found = exact_percentiles(counts, "key", "delay", percents).join(slow, "key")
+    delays = timed.select(F.struct("model").alias("key"), _delay())
+    slow = delays.groupBy("key").agg(F.count_if(F.col("delay") > MINUTE).alias("over_one_minute"))
+    found = exact_percentiles(delays, "key", "delay", percents).join(slow, "key")
     percentiles = [F.col(f"p{percent}").alias(f"p{percent}_us") for percent in percents]
     return found.select("key.model", F.col("total").alias("row_count"), *percentiles, "over_one_minute")
 
 
 def _device_delays(readings: DataFrame) -> DataFrame:
-    """Count each device's delays, with the retries of a reading counted once."""
+    """List each device's delays, once for a reading and all its retries."""
     samples = readings.select("device", "arrival_time", "creation_time").dropna().distinct()
-    return materialize(samples.groupBy("device", _delay()).count(), "delays")
+    return materialize(samples.select("device", _delay()), "delays")
 
 
 def _clocks(delays: DataFrame) -> Lookup:
@@ -53,9 +52,8 @@ def clock_skew(readings: DataFrame) -> DataFrame:
     """Rate each device's clock by its median delay, and count readings over an hour from that."""
     delays = _device_delays(readings)
     clocks = _clocks(delays)
-    strays = F.when(F.abs(F.col("delay") - F.col("median_lag_us")) > HOUR, F.col("count")).otherwise(0)
-    compared = clocks.attach(delays, spread_by=["delay"])
-    return compared.groupBy(clocks.table.columns).agg(F.sum(strays).alias("stray_samples"))
+    strays = F.count_if(F.abs(F.col("delay") - F.col("median_lag_us")) > HOUR)
+    return clocks.attach(delays).groupBy(clocks.table.columns).agg(strays.alias("stray_samples"))
 
 
 def correct_clocks(readings: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def correct_clocks(readings: DataFrame) -> DataFrame:
     offset, created = F.col("median_lag_us"), F.col("creation_time")
     applies = (F.col("clock_state") != "ok") & (_delay() - offset >= -_CLOCK_TOLERANCE)
     corrected = F.when(applies, F.timestamp_add("MICROSECOND", offset, created)).otherwise(created)
-    compared = _clocks(_device_delays(readings)).attach(readings, spread_by=["creation_time"], how="left")
+    compared = _clocks(_device_delays(readings)).attach(readings, how="left")
     return compared.select(*readings.columns, corrected.alias("corrected_time"))
 
 
@@ -77,19 +75,17 @@ def lateness(readings: DataFrame, allowances: Sequence[int] = ALLOWANCES_IN_SECO
     The watermark follows the greatest creation time that arrived before a reading. Readings from
     clocks more than a minute fast are left out, since one of them would make all others late.
     """
-    timed = readings.where(present("arrival_time", "creation_time")).select(
-        "device", to_micros(F.col("arrival_time")).alias("arrived"), to_micros(F.col("creation_time")).alias("created")
-    )
-    timed = timed.where(F.col("created") <= F.col("arrived") + _CLOCK_TOLERANCE)
-    newest = timed.groupBy("arrived").agg(F.max("created").alias("newest"))
-    fronts = max_before(newest, [], "arrived", "newest", "front").select("arrived", "front")
+    arrived, created = F.col("arrival_time"), F.col("creation_time")
+    timed = readings.where(created <= arrived + F.lit(timedelta(microseconds=_CLOCK_TOLERANCE)))
+    newest = timed.groupBy(arrived).agg(F.max(created).alias("newest")).withColumn("position", to_micros(arrived))
+    fronts = max_before(materialize(newest, "arrivals"), [], "position", "newest", "front").select(arrived, "front")
 
     # Adaptive execution splits this join wherever a burst of readings shares an arrival time.
-    behind = timed.join(fronts, "arrived", "left").select("device", (F.col("front") - F.col("created")).alias("behind"))
+    behind = timed.join(fronts, "arrival_time").select("device", (F.col("front") - created).alias("behind"))
     late = {seconds: f"late_{seconds}" for seconds in allowances}
     per_device = behind.groupBy("device").agg(
         F.count("*").alias("rows"),
-        *[F.count_if(F.col("behind") > seconds * SECOND).alias(name) for seconds, name in late.items()],
+        *[F.count_if(F.col("behind") > timedelta(seconds=seconds)).alias(name) for seconds, name in late.items()],
     )
     reports = [
         F.struct(

@@ -1,40 +1,81 @@
-"""Folders of JSON-lines files."""
+"""Folders of JSON-lines files, with their subfolders."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from motionfeed.functions.payloads import capture_corrupt
+from motionfeed.functions.payloads import capture_corrupt, was_json_object
 from motionfeed.schemas import CORRUPT_RECORD
+from motionfeed.session import session_settings
 from motionfeed.sources.tables import rate_limit
 
+# JSON keys that differ only in case are different fields. Spark needs this setting to keep both.
+CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
+
 
 def read_json(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, corrupt: str = CORRUPT_RECORD
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, corrupt: str = CORRUPT_RECORD
 ) -> DataFrame:
     """Read JSON lines in batch, keeping the text of faulty lines in the column ``corrupt``.
 
     Without a schema, one is inferred from all lines, which costs one more pass over the files.
     """
-    if schema is None:
-        return spark.read.json(path, mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt)
-    schema, options = capture_corrupt(_as_struct(schema), corrupt)
-    return spark.read.schema(schema).options(**options).json(path)
+    schema, options = capture_corrupt(infer_schema(spark, path) if schema is None else _as_struct(schema), corrupt)
+    reader = spark.read.schema(schema).options(**options)
+    return _null_if_malformed(reader.json(path, recursiveFileLookup=True), corrupt)
 
 
 def stream_json(
     spark: SparkSession,
     path: str,
-    schema: StructType | str,
+    schema: T.StructType | str,
     max_files: int | None = None,
     corrupt: str = CORRUPT_RECORD,
 ) -> DataFrame:
-    """Stream the JSON-lines files that appear in a folder or below it, ``max_files`` at a time."""
+    """Stream the JSON-lines files that appear in a folder, ``max_files`` at a time."""
     if schema is None:
         raise ValueError("a file stream needs a declared schema")
     schema, options = capture_corrupt(_as_struct(schema), corrupt)
     reader = spark.readStream.schema(schema).options(**options, **rate_limit(max_files))
-    return reader.json(path, recursiveFileLookup=True)
+    return _null_if_malformed(reader.json(path, recursiveFileLookup=True), corrupt)
+
+
+def infer_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Return a schema that fits every JSON object in the files, with fields in code-point order.
+
+    Integers mixed with fractions are doubles, and any other mix is text. The JSON reader's own
+    inference overlooks empty text and empty objects, and so would lose such values.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"^\s*\{"))
+    with session_settings(spark, CASE_SENSITIVE):
+        described = lines.agg(F.schema_of_variant_agg(F.try_parse_json("value"))).first()[0]
+    # The description is DDL, except that it calls a struct an object. Quoted names stay as they are.
+    merged = T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described))
+    return _readable(merged) if isinstance(merged, T.StructType) else T.StructType()
+
+
+def _readable(data_type: T.DataType) -> T.DataType:
+    match data_type:
+        case T.StructType():
+            names = sorted(data_type.names)
+            return T.StructType([T.StructField(name, _readable(data_type[name].dataType)) for name in names])
+        case T.ArrayType():
+            return T.ArrayType(_readable(data_type.elementType))
+        case T.DecimalType():
+            return T.DoubleType()
+        case T.VariantType() | T.NullType():
+            return T.StringType()
+    return data_type
+
+
+def _null_if_malformed(records: DataFrame, corrupt: str) -> DataFrame:
+    """Leave nothing but its text of a line that is no JSON object."""
+    sound = F.when(was_json_object(F.col(corrupt)), F.struct("*"))
+    fields = records.select(sound.alias("record"), F.col(corrupt).alias("_text")).select("record.*", "_text")
+    return fields.withColumn(corrupt, F.col("_text")).drop("_text")
 
 
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def _as_struct(schema: T.StructType | str) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -37,7 +37,7 @@ def alert_on_outliers(
 ) -> LiveTable:
     """Start appending an alert for each message more than ``deviations`` from its baseline."""
     readings = decode_messages(messages, ["device", *_KEY, *AXES], keep=MESSAGE_POSITION)
-    compared = baselines.attach(readings.withColumn("magnitude", magnitude()), spread_by=MESSAGE_POSITION)
+    compared = baselines.attach(readings.withColumn("magnitude", magnitude()))
     is_outlier = F.abs(F.col("magnitude") - F.col("baseline_mean")) > deviations * F.col("baseline_std") + _MARGIN
     columns = [*MESSAGE_POSITION, "device", *_KEY, "magnitude", "baseline_mean", "baseline_std"]
     return sink_table(compared.where(is_outlier).select(columns), dest, settings)

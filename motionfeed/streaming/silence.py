@@ -9,11 +9,13 @@ from datetime import timedelta
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from motionfeed.functions.times import MILLISECOND, from_micros, to_micros
+from motionfeed.functions.times import MILLISECOND, floor_to, from_micros, to_micros
 from motionfeed.operators.readings import decode_messages
 from motionfeed.session import runs_on_executors
 from motionfeed.sinks.upserts import sink_upserts
@@ -38,7 +40,9 @@ def alert_on_silence(
     heard = decode_messages(messages, ["device"], keep=["enqueued_time"]).select(
         "device", to_micros(F.col("enqueued_time")).alias("time")
     )
-    spans = heard.mapInPandas(partial(_combine, limit), "device string, first long, last long")
+    # A slot is too short to hide a silence.
+    slotted = heard.withColumn("slot", floor_to(F.col("time"), limit))
+    spans = slotted.mapInArrow(_combine, "device string, first long, last long")
     # Only the rows without a device carry the clock, so the watermark drops no device's span as late.
     # It counts whole milliseconds, so the clock is moved up to the next one.
     clock = F.when(F.col("device").isNull(), F.timestamp_micros(F.col("last") + (MILLISECOND - 1)))
@@ -65,13 +69,13 @@ def alert_on_silence(
 
 
 @runs_on_executors
-def _combine(limit: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce messages to spans too short to hide a silence, and add the chunk's time without a device."""
+def _combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce messages to one span per device and slot, and add a span of them all without a device."""
     for chunk in chunks:
-        if not chunk.empty:
-            slots = chunk.groupby(["device", chunk["time"] // limit])["time"]
-            yield slots.agg(first="min", last="max").reset_index("device")
-            yield pd.DataFrame({"device": [None], "first": chunk["time"].min(), "last": chunk["time"].max()})
+        slots = pa.table(chunk).group_by(["device", "slot"], use_threads=False)
+        spans = slots.aggregate([("time", "min"), ("time", "max")]).select(["device", "time_min", "time_max"])
+        whole = pa.table([[None], [pc.min(chunk["time"])], [pc.max(chunk["time"])]], schema=spans.schema)
+        yield from pa.concat_tables([spans, whole]).rename_columns(["device", "first", "last"]).to_batches()
 
 
 @runs_on_executors

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from motionfeed.operators.ordering import preview
 from motionfeed.plans.ingest import ingest_activity, report_batch_progress, stream_sensor_files
 from motionfeed.sinks.views import query_view, sink_view
-from motionfeed.sources.files import read_json, stream_json
+from motionfeed.sources.files import infer_schema, read_json, stream_json
 from motionfeed.streaming.control import (
     AVAILABLE_NOW,
     ONCE,
@@ -77,7 +77,13 @@ def test_times_are_read_as_utc_or_not_at_all(spark, tmp_path):
 def test_faulty_lines_keep_their_text(spark, tmp_path):
     folder = write_lines(tmp_path, "a.json", {"a": 1}, "", "{oops", '{"a":"one"}')
     assert_same_rows(read_json(spark, folder, "a long", "bad"), [(1, None), (None, "{oops"), (None, '{"a":"one"}')])
-    assert read_json(spark, folder).dtypes == [("_corrupt_record", "string"), ("a", "string")]
+    assert read_json(spark, folder).dtypes == [("a", "string"), ("_corrupt_record", "string")]
+
+
+def test_inference_keeps_keys_of_any_spelling_apart(spark, tmp_path):
+    assert infer_schema(spark, write_lines(tmp_path / "case", "a.json", {"a": 1}, {"A": 1})).names == ["A", "a"]
+    keys = ["", "1e5", "OBJECT<", "a`b", "from", "ｚ", "\U0001d11e"]
+    assert infer_schema(spark, write_lines(tmp_path / "odd", "a.json", dict.fromkeys(keys, [1, "b"]))).names == keys
 
 
 def test_a_file_stream_needs_a_schema(spark, landing):

@@ -54,8 +54,8 @@ def test_previous_row(spark, points, reach, width):
     assert_same_rows(result.select("key", "time", "previous.*"), expected)
 
 
-@pytest.mark.parametrize(("max_gap", "width"), [(3, 2), (3, 40), (None, 15)])
-def test_runs(spark, points, max_gap, width):
+@pytest.mark.parametrize(("max_gap", "width", "min_samples"), [(3, 2, 1), (3, 40, 1), (None, 15, 1), (3, 15, 4)])
+def test_runs(spark, points, max_gap, width, min_samples):
     runs = []
     for key, time, value in points:
         if runs and runs[-1][:2] == [key, value] and time - runs[-1][3] <= (max_gap or math.inf):
@@ -64,8 +64,9 @@ def test_runs(spark, points, max_gap, width):
         if runs and runs[-1][0] == key:
             runs[-1][5] = time
         runs.append([key, value, time, time, 1, None])
-    result = find_runs(table(spark, points), ["key"], "time", ["value"], max_gap, width)
-    assert_same_rows(result.select("key", "value", "first", "last", "samples", "next_first"), runs)
+    result = find_runs(table(spark, points), ["key"], "time", ["value"], max_gap, width, min_samples)
+    expected = [run for run in runs if run[4] >= min_samples]
+    assert_same_rows(result.select("key", "value", "first", "last", "samples", "next_first"), expected)
 
 
 def test_trailing_statistics_are_not_spoiled_by_a_huge_value_that_has_passed(spark, points):
@@ -97,9 +98,9 @@ def test_percentiles_of_values_of_any_size(spark):
         "tied": [7] * 99 + [8],
         "single": [-1],
     }
-    rows = [{"key": key, "v": v, "count": n} for key, values in groups.items() for v, n in Counter(values).items()]
+    rows = [{"key": key, "v": v} for key, values in groups.items() for v in values]
     percents = [1, 30, 50, 75, 99, 100]
-    result = exact_percentiles(frame(spark, rows, "key string, v long, count long"), "key", "v", percents)
+    result = exact_percentiles(frame(spark, rows, "key string, v long"), "key", "v", percents)
     expected = [
         (key, len(values), *[sorted(values)[math.ceil(percent * len(values) / 100) - 1] for percent in percents])
         for key, values in groups.items()
@@ -113,7 +114,7 @@ def test_lookup_joins_every_row_once(spark, points, limits):
     lookup = Lookup(rows.groupBy("key").count().where("count > 1"), ["key"], "count", **limits)
     sizes = Counter(key for key, _, _ in points)
     expected = [(*point, sizes[point[0]]) for point in points if sizes[point[0]] > 1]
-    assert_same_rows(lookup.attach(rows, spread_by=["time"]), expected)
+    assert_same_rows(lookup.attach(rows), expected)
 
 
 def test_as_of_join(spark, points):

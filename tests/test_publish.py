@@ -59,8 +59,16 @@ def test_only_a_replay_publishes_again(spark, data_dir, expected_bodies):
         {'{"b":1,"B":{"z":null,"y":2}}': '{"B":{"y":2},"b":1.0}', '{ "b" : 1e7 }': '{"b":1.0E7}'},
         {'{"a.b":1}': '{"a.b":"1"}', '{"a.b":"\\u00e9"}': '{"a.b":"é"}', "{}": "{}"},
         {"{oops": '{"_corrupt_record":"{oops"}'},
+        {
+            '{"a":1,"b":{"c":2}}': '{"a":1,"b":{"c":2}}',
+            '{"a":1,"b":{"c":}}': '{"_corrupt_record":"{\\"a\\":1,\\"b\\":{\\"c\\":}}"}',
+            "7": '{"_corrupt_record":"7"}',
+            "null": '{"_corrupt_record":"null"}',
+        },
+        {'{"a":1}': '{"a":"1"}', '{"a":""}': '{"a":""}'},
+        {'{"a":{},"b":[]}': '{"a":{},"b":[]}', '{"_corrupt_record":"own"}': '{"_corrupt_record":"own"}'},
     ],
-    ids=["case_and_numbers", "mixed_types", "only_corrupt"],
+    ids=["case_and_numbers", "mixed_types", "only_corrupt", "broken_inside", "empty_text", "unusual_keys"],
 )
 def test_staging_twice_leaves_the_same_bodies(spark, tmp_path, bodies):
     landing, staging = write_lines(tmp_path / "landing", "a.json", *bodies, " "), str(tmp_path / "staging")
