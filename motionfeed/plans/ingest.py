@@ -1,5 +1,6 @@
 """Ingesting the JSON-lines files that gateways drop into a landing folder."""
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from motionfeed.operators.readings import clean_sensor_records
 from motionfeed.schemas import SENSOR_RECORD
 from motionfeed.session import task_slots
 from motionfeed.sinks.tables import append_table, sink_parquet
-from motionfeed.sinks.views import sink_view
+from motionfeed.sinks.views import query_view, sink_view
 from motionfeed.sources.datasets import read_dataset
 from motionfeed.sources.files import stream_json
 from motionfeed.sources.replay import land_dataset, land_lines
@@ -21,6 +22,8 @@ from motionfeed.storage import Folder
 from motionfeed.streaming.control import BatchProgress, StreamSettings, batch_progress, drain, run_for
 from motionfeed.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _REPLAY_INTERVAL = "100 milliseconds"
 
 _PROGRESS = pa.schema(
@@ -68,7 +71,10 @@ def ingest_activity(
     settings = StreamSettings(checkpoint, name, trigger)
     table = sink_parquet(stream_sensor_files(spark, src, max_files), dest, settings)
     caught_up = drain(table.query, timeout=timeout) if until_caught_up else run_for(table.query, timeout)
-    return IngestRun(caught_up, batch_progress(table.query), table.read())
+    progress = batch_progress(table.query)
+    for batch in progress:
+        log.info("%s: %s", name, batch)
+    return IngestRun(caught_up, progress, table.read())
 
 
 def ingest_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +103,13 @@ def ingest_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the captured sensor lines into a live view, and select all of it with SQL."""
+    """Stream the captured sensor lines into a live view, and select all of it while the stream runs."""
     work = Workspace(spark, "live_view")
     landing = land_dataset(spark, data_dir, "sensor_lines", work.path("landing"))
     readings = stream_sensor_files(spark, landing, task_slots(spark))
-    return sink_view(readings, work.stream("sensor_readings", trigger=None)).finish()
+    with sink_view(readings, work.stream("sensor_readings", trigger=None)) as view:
+        view.query.processAllAvailable()
+        return query_view(spark, f"SELECT * FROM {view.query.name}")
 
 
 def ingest_resume_after_stop(

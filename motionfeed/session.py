@@ -37,6 +37,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def hide_credentials(spark: SparkSession) -> None:
+    """From now on, mask connection strings and keys in the plan that a failed stream prints.
+
+    By itself Spark masks only the options named like a password, a secret, a token or a URL.
+    """
+    setting, hidden = "spark.sql.redaction.options.regex", "(?i)connection|credential|jaas|key"
+    if hidden not in spark.conf.get(setting):
+        spark.conf.set(setting, f"{spark.conf.get(setting)}|{hidden}")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run on this machine, in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionfeed.functions.times import from_instant
 from motionfeed.schemas import MESSAGE
+from motionfeed.session import hide_credentials
 from motionfeed.sinks.batches import BatchTable, for_each_batch
 from motionfeed.sources.topics import FolderTopic, Topic
 from motionfeed.streaming.control import StreamSettings, start_stream
@@ -21,6 +22,7 @@ def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> Stre
     """
     body = F.col("body").cast("binary")
     if not isinstance(topic, FolderTopic):
+        hide_credentials(df.sparkSession)
         payloads = df.select(body.alias(topic.payload_column))
         return start_stream(payloads, lambda writer: writer.format(topic.fmt).options(**topic.options), settings)
 

@@ -6,15 +6,18 @@ Options often hold credentials; they are handed to Spark and never printed or lo
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.functions.times import MILLISECOND, from_instant
 from motionfeed.schemas import MESSAGE
+from motionfeed.session import hide_credentials
 from motionfeed.sources.positions import EARLIEST, StartPosition
 from motionfeed.sources.tables import rate_limit, streamable_path
 from motionfeed.storage import Folder
@@ -49,11 +52,31 @@ class FolderTopic:
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
-    """A topic behind Spark's ``kafka`` connector. ``options`` names the servers and the ``topic``."""
+class BrokerTopic(ABC):
+    """A topic behind the Spark connector ``fmt``, which takes payloads in ``payload_column``."""
 
     options: Mapping[str, str] = field(repr=False)
 
+    fmt: ClassVar[str]
+    payload_column: ClassVar[str]
+
+    @abstractmethod
+    def source_options(self, start: StartPosition, max_events: int | None) -> dict[str, str]:
+        """Return options under which the connector begins at ``start``, or somewhat before it."""
+
+    @staticmethod
+    @abstractmethod
+    def to_messages(records: DataFrame) -> DataFrame:
+        """Convert the connector's rows to ``schemas.MESSAGE``."""
+
+    def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        hide_credentials(spark)
+        return self.to_messages(spark.readStream.format(self.fmt).options(**options).load())
+
+
+class KafkaTopic(BrokerTopic):
+    """A topic behind Spark's ``kafka`` connector. ``options`` names the servers and the ``topic``."""
+
     fmt = "kafka"
     payload_column = "value"
 
@@ -68,9 +91,6 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(max_events)
         return options
 
-    def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        return self.to_messages(spark.readStream.format(self.fmt).options(**options).load())
-
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
         """This broker has one position per message, which serves as both of ours."""
@@ -83,12 +103,9 @@ class KafkaTopic:
         )
 
 
-@dataclass(frozen=True)
-class HubTopic:
+class HubTopic(BrokerTopic):
     """A topic behind the ``eventhubs`` connector. ``options`` holds its connection string."""
 
-    options: Mapping[str, str] = field(repr=False)
-
     fmt = "eventhubs"
     payload_column = "body"
 
@@ -110,12 +127,9 @@ class HubTopic:
             options["maxEventsPerTrigger"] = str(max_events)
         return options
 
-    def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        return self.to_messages(spark.readStream.format(self.fmt).options(**options).load())
-
     @staticmethod
-    def to_messages(events: DataFrame) -> DataFrame:
-        return events.select(
+    def to_messages(records: DataFrame) -> DataFrame:
+        return records.select(
             F.col("partition").cast("long").alias("partition_id"),
             F.col("sequenceNumber").alias("sequence_number"),
             F.col("offset").try_cast("long").alias("byte_offset"),
@@ -124,7 +138,7 @@ class HubTopic:
         )
 
 
-Topic = FolderTopic | KafkaTopic | HubTopic
+Topic = FolderTopic | BrokerTopic
 
 
 def open_topic(fmt: str, options: Mapping[str, str]) -> Topic:

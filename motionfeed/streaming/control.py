@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from motionfeed.operators.ordering import PREVIEW_ROWS, preview
 from motionfeed.session import is_local, session_settings, task_slots
 from motionfeed.storage import Folder
 
@@ -77,6 +78,10 @@ class LiveTable:
         drain(self.query)
         return self.read()
 
+    def preview(self, n: int = PREVIEW_ROWS) -> DataFrame:
+        """Return any ``n`` of the rows committed so far."""
+        return preview(self.read(), n)
+
     def viewed(self, view: Callable[[DataFrame], DataFrame]) -> "LiveTable":
         """Return the same query, with ``view`` applied to its table whenever that is read."""
         return LiveTable(self.query, lambda: view(self.read()))

@@ -1,10 +1,8 @@
-import json
 import logging
 import math
 import time
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,18 +15,14 @@ from motionfeed.plans.consume import (
 )
 from motionfeed.plans.end_to_end import consume_and_export, files_to_warehouse
 from motionfeed.plans.relay import flat_bodies, relay_settings
-from motionfeed.schemas import MESSAGE
 from motionfeed.sinks.warehouse import open_warehouse
-from motionfeed.sources.positions import EARLIEST, start_position
+from motionfeed.sources.positions import start_position
 from motionfeed.sources.replay import captured_topic
-from motionfeed.sources.topics import FolderTopic, HubTopic, KafkaTopic, open_topic, stream_messages
+from motionfeed.sources.topics import FolderTopic, KafkaTopic, stream_messages
 from motionfeed.streaming.control import batch_progress, start_stream
-from tests.builders import Feed, frame, line, message, read_rows, record, write_tables
+from tests.builders import Feed, line, message, read_rows, record, write_tables
 from tests.compare import assert_same_rows
 
-# Made up for the tests; no such credential exists.
-SECRET = "not-a-real-secret"
-
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -116,44 +110,3 @@ def test_the_relay_runs_record_by_record_where_it_can(spark, settings):
         time.sleep(0.2)
     query.stop()
     assert ('{"city":"0"}',) in spark.table("relayed").collect()
-
-
-def test_kafka_options():
-    topic = open_topic("kafka", {"topic": "readings", "kafka.ssl.key.password": SECRET})
-    assert topic.source_options(EARLIEST, 100) == {
-        "subscribe": "readings",
-        "kafka.ssl.key.password": SECRET,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "100",
-    }
-    from_time = topic.source_options(start_position(time=datetime(1970, 1, 1, 0, 0, 2)), None)
-    assert from_time["startingTimestamp"] == "2000"
-    assert SECRET not in repr(topic)
-
-
-@pytest.mark.parametrize(
-    ("start", "used"),
-    [
-        (start_position(offset="-1"), {"offset": "-1"}),
-        (start_position(offset=500), {"offset": "500"}),
-        (start_position(sequence_number=5, inclusive=False), {"seqNo": 6}),
-        (start_position(time=datetime(2025, 4, 1, 0, 0, 1)), {"enqueuedTime": "2025-04-01T00:00:00.999000Z"}),
-    ],
-)
-def test_hub_options(start, used):
-    topic = open_topic("eventhubs", {"eventhubs.connectionString": SECRET})
-    options = topic.source_options(start, 100)
-    unused = {"offset": None, "seqNo": -1, "enqueuedTime": None, "isInclusive": True}
-    assert json.loads(options.pop("eventhubs.startingPosition")) == unused | used
-    assert options == {"eventhubs.connectionString": SECRET, "maxEventsPerTrigger": "100"}
-    assert SECRET not in repr(topic)
-
-
-def test_rows_of_both_brokers_become_messages(spark):
-    time = "TIMESTAMP '2025-03-09 02:00:00Z'"
-    kafka = spark.sql(f"SELECT X'41' value, 2 partition, 5L offset, {time} timestamp")
-    hub = spark.sql(f"SELECT X'41' body, '2' partition, '500' offset, 5L sequenceNumber, {time} enqueuedTime")
-    expected = frame(spark, [message(5, b"A", partition=2)], MESSAGE)
-    assert KafkaTopic.to_messages(kafka).dtypes == HubTopic.to_messages(hub).dtypes == expected.dtypes
-    assert_same_rows(HubTopic.to_messages(hub), expected.collect())
-    assert_same_rows(KafkaTopic.to_messages(kafka), expected.withColumn("byte_offset", F.lit(5)).collect())

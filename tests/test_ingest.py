@@ -8,7 +8,6 @@ from itertools import accumulate
 import pytest
 from pyspark.errors import PySparkException
 
-from motionfeed.operators.ordering import preview
 from motionfeed.plans.ingest import ingest_activity, report_batch_progress, stream_sensor_files
 from motionfeed.sinks.views import query_view, sink_view
 from motionfeed.sources.files import infer_schema, read_json, stream_json
@@ -110,7 +109,7 @@ def test_a_live_view_grows_while_its_stream_runs(spark, tmp_path):
     write_lines(landing, "a.json", *[{"Index": 1}] * 25)
     views[0].query.processAllAvailable()
     assert query_view(spark, "SELECT sum(user_id) FROM watched").first()[0] == 25
-    assert preview(views[0].read()).count() == 20
+    assert views[0].preview().count() == 20
 
     stop_streams(spark, "watched")
     assert active_streams(spark) == {views[1].query.id: "other"}

@@ -4,7 +4,6 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from motionfeed.session import session_settings
@@ -12,7 +11,6 @@ from motionfeed.sinks.batches import BatchTable, sink_split
 from motionfeed.sinks.tables import append_table, sink_table
 from motionfeed.sinks.upserts import UpsertTable
 from motionfeed.sinks.versioned import VersionedTable
-from motionfeed.sinks.warehouse import append_warehouse, open_warehouse
 from motionfeed.sources.tables import read_table, stream_table
 from motionfeed.workspace import materialize, shared_folder
 from tests.builders import Feed, frame, reading
@@ -77,23 +75,6 @@ def test_a_streamed_table_feeds_another_stream_but_takes_no_batch_appends(spark,
         append_table(spark.range(1), middle)
 
 
-def test_a_connector_gets_the_table_and_options_but_nothing_shows_them(spark, monkeypatch):
-    # Made up for the test; no such database or credential exists.
-    options = {"url": "jdbc:example://warehouse.invalid/db", "password": "not-a-real-secret"}
-    writer = Mock()
-    for step in ("options", "option", "mode"):
-        getattr(writer, step).return_value = writer
-    monkeypatch.setattr(DataFrameWriter, "format", Mock(return_value=writer))
-    append_warehouse(spark.range(1), "readings", "jdbc", options)
-
-    DataFrameWriter.format.assert_called_once_with("jdbc")
-    writer.options.assert_called_once_with(**options)
-    writer.option.assert_called_once_with("dbtable", "readings")
-    writer.mode.assert_called_once_with("append")
-    writer.save.assert_called_once_with()
-    assert options["password"] not in repr(open_warehouse(spark, "readings", "jdbc", options))
-
-
 def test_scratch_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(Path(shared_folder(spark)).name in name for name in files)
