@@ -16,8 +16,9 @@ from motionfeed.sinks.tables import sink_table
 from motionfeed.sinks.views import sink_view
 from motionfeed.sources.datasets import read_dataset, stream_dataset
 from motionfeed.sources.positions import EARLIEST, StartPosition
-from motionfeed.sources.replay import captured_topic, replay_topic
+from motionfeed.sources.replay import captured_topic, date_files_in_write_order, replay_topic
 from motionfeed.sources.topics import DEFAULT_MAX_EVENTS, Topic, subscribe
+from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings, active_streams, batch_progress, stop_streams
 from motionfeed.workspace import Workspace
 
@@ -79,6 +80,7 @@ def consume_resume_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     captured = read_dataset(spark, data_dir, "topic_messages")
     max_events = max(1, math.ceil(captured.count() / 2))
     topic = replay_topic(captured, work.path("topic"), max_events)
+    date_files_in_write_order(Folder(spark, topic.path))
 
     position = F.array(*MESSAGE_POSITION)
     delivery_order = F.struct("_metadata.file_modification_time", "_metadata.row_index")

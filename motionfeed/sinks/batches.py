@@ -1,6 +1,6 @@
 """Exactly-once appends for ``foreachBatch``, which may deliver a batch again after a failure."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -44,17 +44,23 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read all commits, or those with a number below ``before``."""
-        return self.read_commits(0, self.last_number() if before is None else before - 1).drop(COMMIT)
+        rows = self._load([self.folder.path])
+        return (rows if before is None else rows.where(F.col(COMMIT) < _padded(before))).drop(COMMIT)
 
     def read_last_commit(self) -> DataFrame:
-        name = self.folder.last_name(f"{COMMIT}=*")
-        return self.spark.read.schema(self.schema).parquet(self.folder.child(name)) if name else self.read()
+        return self.read_commits(self.recent_commits(1)).drop(COMMIT)
 
-    def read_commits(self, first: int, last: int) -> DataFrame:
-        """Read only the folders of a range of commits, with a ``commit`` column that sorts by age."""
+    def recent_commits(self, count: int) -> list[str]:
+        """Return the folder names of the newest commits, oldest first."""
+        return self.folder.names(f"{COMMIT}=*", last=count)
+
+    def read_commits(self, names: Sequence[str]) -> DataFrame:
+        """Read some commits without listing the others. The column ``commit`` sorts by age."""
+        return self._load([self.folder.child(name) for name in names])
+
+    def _load(self, paths: list[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(COMMIT, StringType())])
-        rows = self.spark.read.schema(schema).parquet(self.folder.path)
-        return rows.where((F.col(COMMIT) >= _padded(first)) & (F.col(COMMIT) < _padded(last + 1)))
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
 
 def _padded(number: int) -> str:

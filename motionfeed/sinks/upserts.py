@@ -34,30 +34,32 @@ class UpsertTable:
     def upsert(self, df: DataFrame, token: str | None = None) -> None:
         """Insert or replace rows, at most one per key. A repeated ``token`` changes nothing."""
         self._log.append(df, token)
-        if self._log.last_number() - self._base_number() >= self._compact_every:
+        if len(self._live_commits()) > self._compact_every:
             self._log.append(self.read(), f"{_SNAPSHOT}.{uuid4().hex}")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Read the current rows; only those that agree with a row of key columns in ``matching``."""
 
-        def commits(first: int, last: int) -> DataFrame:
-            rows = self._log.read_commits(first, last)
+        def rows_of(commits: list[str]) -> DataFrame:
+            rows = self._log.read_commits(commits)
             return rows if matching is None else join_null_safe(rows, matching, matching.columns, "semi")
 
-        base_number, last_number = self._base_number(), self._log.last_number()
-        base = commits(base_number, base_number).drop(COMMIT)
-        if last_number <= base_number:
+        live = self._live_commits()
+        base, later = rows_of(live[:1]).drop(COMMIT), live[1:]
+        if not later:
             return base
-        changes = commits(base_number + 1, last_number)
+        changes = rows_of(later)
         unchanged = join_null_safe(base, changes.select(self._keys), self._keys, "anti")
-        if last_number > base_number + 1:
+        if len(later) > 1:
             values = F.struct(*[name for name in base.columns if name not in self._keys])
             newest = changes.groupBy(self._keys).agg(F.max_by(values, COMMIT).alias("values"))
             changes = newest.select(*self._keys, "values.*")
         return unchanged.unionByName(changes.drop(COMMIT))
 
-    def _base_number(self) -> int:
-        return max(0, self._log.last_number(f"{_SNAPSHOT}.*"))
+    def _live_commits(self) -> list[str]:
+        """The last snapshot, or else the first commit, and all commits after it."""
+        base = max(0, self._log.last_number(f"{_SNAPSHOT}.*"))
+        return self._log.recent_commits(self._log.last_number() - base + 1)
 
 
 def sink_upserts(df: DataFrame, path: str, keys: Sequence[str], settings: StreamSettings) -> LiveTable:

@@ -48,7 +48,8 @@ def replay_topic(messages: DataFrame, path: str, max_events: int, order: Sequenc
     topic = FolderTopic(path, segment_size(spark, max_events))
     ordered = messages.orderBy(*order) if order else messages
     ordered.write.option("maxRecordsPerFile", topic.segment_messages).parquet(path)
-    _date_files_in_write_order(Folder(spark, path))
+    if order:
+        date_files_in_write_order(Folder(spark, path))
     return topic
 
 
@@ -66,8 +67,8 @@ def captured_topic(spark: SparkSession, data_dir: str, scratch: str) -> tuple[Fo
     return FolderTopic(dataset_path(data_dir, "topic_messages"), largest), max_events
 
 
-def _date_files_in_write_order(folder: Folder) -> None:
-    """A file stream takes the oldest file first, but parallel tasks finish in any order."""
+def date_files_in_write_order(folder: Folder) -> None:
+    """Make a stream, which takes the oldest file first, deliver the rows of one write in their order."""
 
     def task_and_file_number(name: str) -> tuple[int, ...]:
         return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))

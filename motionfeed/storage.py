@@ -35,14 +35,15 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._new_path(self.path))
 
-    def names(self, pattern: str) -> list[str]:
-        """Return the names of the entries that match a glob, in order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """Return the names of the entries that match a glob, in order; only the ``last`` few if given."""
+        found = self._fs.globStatus(self._entry(pattern)) or []
+        first = 0 if last is None else max(0, len(found) - last)
+        return [found[index].getPath().getName() for index in range(first, len(found))]
 
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches a glob, or None."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        return max(self.names(pattern, last=1), default=None)
 
     def last_generation(self) -> str | None:
         """Return the name of the newest of the folder's numbered generations."""
@@ -107,6 +108,3 @@ class Folder:
 
     def _entry(self, name: str):
         return self._new_path(self.child(name))
-
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._entry(pattern)) or []

@@ -55,3 +55,9 @@ def odd_dir(odd, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request):
+    """The sample tables, then the odd ones."""
+    return request.getfixturevalue(request.param)

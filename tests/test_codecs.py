@@ -68,9 +68,9 @@ def test_any_value_survives_encoding_and_parsing(spark, values):
     assert_same_rows(parsed.select("json.Creation_Time", "json.x", "json.geolocation.city"), values)
 
 
-def test_the_consumer_reads_back_the_encoded_archive(spark, data_dir):
-    flattened = flatten_archive(read_dataset(spark, data_dir, "archived_readings"))
-    assert_same_rows(decode_messages(encode_archive_as_messages(spark, data_dir)), flattened.collect())
+def test_the_consumer_reads_back_the_encoded_archive(spark, folder):
+    flattened = flatten_archive(read_dataset(spark, folder, "archived_readings"))
+    assert_same_rows(decode_messages(encode_archive_as_messages(spark, folder)), flattened.collect())
 
 
 @pytest.mark.parametrize("transform", [encode_archive, flatten_archive])

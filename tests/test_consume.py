@@ -79,10 +79,10 @@ def test_the_drill_fails_after_a_commit_and_loses_nothing(spark, tmp_path, caplo
     assert "after 1 committed batches" in caplog.text
 
 
-def test_payloads_are_shown_as_text(spark, data_dir):
-    bodies = [row["body"] for row in read_rows(data_dir, "topic_messages")]
+def test_payloads_are_shown_as_text(spark, folder):
+    bodies = [row["body"] for row in read_rows(folder, "topic_messages")]
     texts = [None if body is None else body.decode(errors="replace") for body in bodies]
-    assert_same_rows(decode_message_bodies(spark, data_dir), zip(texts))
+    assert_same_rows(decode_message_bodies(spark, folder), zip(texts))
 
 
 def test_previews_and_export_see_the_whole_topic(spark, feed, tmp_path, settings):

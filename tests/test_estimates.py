@@ -1,7 +1,6 @@
 """Sketches against exact answers, and the less usual paths of the batch analyses."""
 
 import math
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,33 +22,18 @@ from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_rows import DAY
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def close_to(count):
     return pytest.approx(count, rel=0.05, abs=2 if count else 0)
 
 
 def test_daily_distincts(spark, folder):
-    exact = """
-        SELECT CAST(arrival_time AS DATE), country, count(*),
-               count(DISTINCT id), count(DISTINCT device), count(DISTINCT user_name)
-        FROM readings GROUP BY 1, 2
-    """
+    exact = expected_sql("daily_distincts")
     expected = {row[:2]: (row[2], *map(close_to, row[3:])) for row in run_sql(exact, folder)}
     assert {row[:2]: row[2:] for row in approx_daily_distincts(spark, folder).collect()} == expected
 
 
 def test_weekly_active_devices(spark, folder):
-    pairs = run_sql("SELECT DISTINCT CAST(arrival_time AS DATE), device FROM readings", folder)
-    seen = [pair for pair in pairs if None not in pair]
-
-    def devices(last, days):
-        return close_to(len({device for day, device in seen if last - timedelta(days) < day <= last}))
-
-    expected = {day: (devices(day, 1), devices(day, 7)) for day in {day for day, _ in seen}}
+    expected = {day: tuple(map(close_to, counts)) for day, *counts in run_sql(expected_sql("active_devices"), folder)}
     assert {row[0]: row[1:] for row in approx_weekly_active_devices(spark, folder).collect()} == expected
 
 
@@ -66,10 +50,7 @@ def test_sketches_take_in_new_readings_without_the_old_and_stay_small(spark, tmp
 
 
 def test_magnitude_quantiles(spark, folder):
-    exact = f"""
-        SELECT model, gt, list(magnitude ORDER BY magnitude)
-        FROM ({expected_sql("measured_readings")}) WHERE magnitude IS NOT NULL GROUP BY 1, 2
-    """
+    exact = expected_sql("sorted_magnitudes")
     groups = {row[:2]: row[2] for row in run_sql(exact, folder)}
     result = approx_magnitude_quantiles(spark, folder).collect()
     assert {row[:2]: row.row_count for row in result} == {key: len(values) for key, values in groups.items()}

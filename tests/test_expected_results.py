@@ -7,17 +7,10 @@ from motionfeed.expected import expected_sql
 from tests.cases import SQL_CASES
 from tests.compare import assert_matches_sql
 
-each_job = pytest.mark.parametrize("job", SQL_CASES, ids=lambda job: job.__name__)
 
-
-@each_job
-def test_sample_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), expected_sql(SQL_CASES[job]), data_dir)
-
-
-@each_job
-def test_odd_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), expected_sql(SQL_CASES[job]), odd_dir)
+@pytest.mark.parametrize("job", SQL_CASES, ids=lambda job: job.__name__)
+def test_result_matches_its_sql(spark, folder, job):
+    assert_matches_sql(job(spark, folder), expected_sql(SQL_CASES[job]), folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)

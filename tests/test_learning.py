@@ -1,10 +1,12 @@
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from motionfeed.analytics.motion import WINDOW_KEY, WINDOW_STATISTICS, motion_windows
+from motionfeed.expected import expected_sql
 from motionfeed.learning.classifier import ActivityClassifier, label_sums
 from motionfeed.learning.clusters import cluster_motion_windows, cluster_windows
 from motionfeed.learning.recognition import (
@@ -20,7 +22,7 @@ from motionfeed.schemas import READING
 from motionfeed.sources.datasets import read_dataset
 from motionfeed.workspace import materialize
 from tests.builders import Feed, frame, reading
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +60,16 @@ def test_fewer_windows_than_clusters(spark, shakes):
     assert_same_rows(result.select("distance"), [(0.0,)] * len(shakes))
 
 
+def test_odd_rows_leave_no_window_without_a_cluster_or_a_prediction(spark, odd_dir):
+    windows = run_sql(expected_sql("motion_windows"), odd_dir)
+    clustered = cluster_motion_windows(spark, odd_dir).where("cluster_id BETWEEN 0 AND 5 AND distance < 1e9")
+    assert_same_rows(clustered.select(*WINDOW_KEY), [row[:2] for row in windows])
+
+    predicted = train_activity_classifier(spark, odd_dir).where("predicted_gt IS NOT NULL AND confidence <= 1")
+    others = [(device, start) for device, start, _, gt, *_ in windows if gt is None or start >= datetime(2025, 3, 24)]
+    assert_same_rows(predicted.select(*WINDOW_KEY), others)
+
+
 def test_the_last_week_is_recognized(spark, data_dir, windows):
     result = train_activity_classifier(spark, data_dir)
     others = windows.where("gt IS NULL OR window_start >= TIMESTAMP_NTZ '2025-03-24 00:00:00'")

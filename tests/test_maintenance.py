@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from motionfeed.expected import expected_sql
 from motionfeed.plans.archive import backfill
 from motionfeed.plans.daily import compact_by_day, compact_readings_by_day, daily_table, reload_changed_days
 from motionfeed.plans.export import merge_readings, remove_copies
@@ -13,7 +14,7 @@ from motionfeed.sinks.tables import append_table
 from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.sources.datasets import read_dataset
 from tests.builders import frame, reading
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_rows import DAY
 
 
@@ -66,12 +67,10 @@ def test_only_changed_days_are_written(spark, tmp_path):
     assert files() == after
 
 
-def test_compaction_describes_each_day(spark, odd_dir):
-    days = """
-        SELECT CAST(arrival_time AS DATE), count(*), count(DISTINCT device), min(arrival_time), max(arrival_time), 1
-        FROM readings GROUP BY 1
-    """
-    assert_same_rows(compact_readings_by_day(spark, odd_dir), run_sql(days, odd_dir))
+def test_compaction_describes_each_day(spark, folder):
+    report = compact_readings_by_day(spark, folder)
+    assert_matches_sql(report.drop("file_count"), expected_sql("compacted_days"), folder)
+    assert {row.file_count for row in report.collect()} == {1}
 
 
 def test_compacting_twice_keeps_rows_and_bounds_files(spark, tmp_path):

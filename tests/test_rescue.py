@@ -27,10 +27,10 @@ def undeclared(body: bytes | None) -> dict | None:
     return extras or None
 
 
-def test_every_undeclared_key_is_kept(spark, data_dir):
-    result = consume_keeping_extra_fields(spark, data_dir)
-    assert_matches_sql(result.drop("extra_fields"), expected_sql("positioned_readings"), data_dir)
-    messages = read_rows(data_dir, "topic_messages")
+def test_every_undeclared_key_is_kept(spark, folder):
+    result = consume_keeping_extra_fields(spark, folder)
+    assert_matches_sql(result.drop("extra_fields"), expected_sql("positioned_readings"), folder)
+    messages = read_rows(folder, "topic_messages")
     expected = {(row["partition_id"], row["sequence_number"]): undeclared(row["body"]) for row in messages}
     assert {row[:2]: json.loads(row.extra_fields or "null") for row in result.collect()} == expected
 

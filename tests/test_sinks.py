@@ -80,14 +80,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(Path(shared_folder(spark)).name in name for name in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+def test_only_a_local_session_may_lack_a_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    assert Path(shared_folder(session)).is_dir()
+    session.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-    cluster.conf.get.return_value = "hdfs:///scratch/"
-    assert shared_folder(cluster) == "hdfs:///scratch"
+        shared_folder(session)
+    session.conf.get.return_value = "hdfs:///scratch/"
+    assert shared_folder(session) == "hdfs:///scratch"
 
 
 def test_settings_are_put_back(spark):
