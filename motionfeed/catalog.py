@@ -12,6 +12,7 @@ from motionfeed.plans import (
     follow,
     ingest,
     publish,
+    recovery,
     relay,
     rescue,
     subscriptions,
@@ -41,14 +42,15 @@ _QUERIES = (
     publish.publish_readings_to_topic,
     publish.republish_after_reset,
     consume.consume_topic_to_table,
-    consume.consume_resume_after_failure,
     consume.decode_message_bodies,
     consume.consume_rate_limited,
     export.load_warehouse,
     export.merge_into_warehouse,
     export.dedupe_warehouse,
+    export.export_new_readings,
     end_to_end.topic_to_warehouse,
     end_to_end.files_to_warehouse,
+    recovery.consume_resume_after_failure,
     subscriptions.consume_from_start_positions,
     validate.quarantine_corrupt_lines,
     validate.dead_letter_messages,

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from motionfeed.catalog import QUERIES
 from motionfeed.config import Deployment
 from motionfeed.plans.consume import consume_activity
-from motionfeed.plans.export import export_table, merge_readings
+from motionfeed.plans.export import export_new_rows, export_table, merge_readings
 from motionfeed.plans.ingest import ingest_activity
 from motionfeed.plans.publish import publish_staged, stage_bodies
 from motionfeed.schemas import READING
@@ -18,7 +18,7 @@ from motionfeed.sources.tables import read_table
 from motionfeed.sources.topics import open_topic
 from motionfeed.streaming.control import run_for
 
-STAGES = ("ingest", "stage", "publish", "republish", "consume", "export", "merge")
+STAGES = ("ingest", "stage", "publish", "republish", "consume", "export", "export_new", "merge")
 
 
 class Stages:
@@ -72,6 +72,12 @@ class Stages:
         """Append the whole table of readings to the warehouse."""
         export_table(self._spark, self._site.readings_table, self._warehouse(), self._site.table_format)
 
+    def export_new(self) -> None:
+        """Append only the readings that this stage has not exported before, to an existing table."""
+        site = self._site
+        settings, fmt = site.stream("export"), site.table_format
+        run_for(export_new_rows(self._spark, site.readings_table, self._warehouse(), settings, fmt), self._timeout)
+
     def merge(self) -> None:
         """Merge the table of readings into the warehouse by id, which is safe to repeat."""
         readings = read_table(self._spark, self._site.readings_table, self._site.table_format, READING)

@@ -2,26 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from motionfeed.functions.rows import all_null
 from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.ordering import current_versions
 from motionfeed.schemas import READING, READING_COLUMNS
+from motionfeed.sinks.batches import for_each_batch
 from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.sinks.warehouse import Warehouse, open_warehouse
 from motionfeed.sources.datasets import dataset_path, read_dataset
-from motionfeed.sources.tables import read_table
+from motionfeed.sources.tables import read_table, stream_table
+from motionfeed.storage import Folder
+from motionfeed.streaming.control import StreamSettings, drain
 from motionfeed.workspace import Workspace, materialize
 
 
 def export_table(spark: SparkSession, src: str, warehouse: Warehouse, fmt: str = "parquet") -> None:
     """Append all committed rows of the stored table to the warehouse.
 
-    Every run appends them again. ``merge_readings`` is the export that can be repeated.
+    Every run appends them again, unlike ``export_new_rows`` and ``merge_readings``.
     """
     warehouse.append(read_table(spark, src, fmt, READING))
 
 
+def export_new_rows(
+    spark: SparkSession, src: str, warehouse: Warehouse, settings: StreamSettings, fmt: str = "parquet"
+) -> StreamingQuery:
+    """Start appending to the warehouse only what the stored table has gained since the last run.
+
+    An external table cannot record which batches it holds. So its size before each batch is noted
+    in the checkpoint, and a batch that is retried finds out from that whether it got through.
+    Nothing else may write to the table in between.
+    """
+    sizes = Folder(spark, f"{settings.checkpoint}/warehouse_sizes")
+
+    def append_once(batch: DataFrame, token: str) -> None:
+        size = warehouse.count()
+        loaded = size - int(sizes.remember(token, str(size)))
+        if loaded == 0:
+            warehouse.append(batch)
+        elif loaded != batch.count():
+            raise RuntimeError(f"an interrupted export left part of a batch, {loaded} rows, in the warehouse")
+
+    return for_each_batch(stream_table(spark, src, fmt, schema=READING), append_once, settings)
+
+
 def merge_readings(readings: DataFrame, warehouse: Warehouse, without_id: str) -> None:
     """Let the current row of each id replace all warehouse rows of that id.
 
@@ -54,6 +80,15 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read()
 
 
+def export_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored table to a copy of the warehouse in two runs, of which the second adds nothing."""
+    work = Workspace(spark, "incremental_export")
+    warehouse = warehouse_copy(spark, data_dir, work)
+    for _ in range(2):
+        drain(export_new_rows(spark, dataset_path(data_dir, "readings"), warehouse, work.stream("export")))
+    return warehouse.read()
+
+
 def merge_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored table by id into a copy of the warehouse, and return that."""
     work = Workspace(spark, "merge")

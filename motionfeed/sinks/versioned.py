@@ -27,6 +27,9 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self._load(self._current())
 
+    def count(self) -> int:
+        return self.read().count()
+
     def append(self, df: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self._writer(df).mode("append").save(self._current())

@@ -26,8 +26,11 @@ class ConnectorTable:
     options: Mapping[str, str] = field(repr=False)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format(self.fmt).options(**self.options).option("dbtable", self.table)
-        return reader.load().select(*self.schema.names)
+        return self._load(dbtable=self.table).select(*self.schema.names)
+
+    def count(self) -> int:
+        """Let the database count, so that no rows are fetched."""
+        return int(self._load(query=f"SELECT count(*) AS row_count FROM {self.table}").first()[0])
 
     def append(self, df: DataFrame) -> None:
         self._write(df, "append")
@@ -40,6 +43,9 @@ class ConnectorTable:
         """
         self._write(materialize(df, "warehouse_replacement"), "overwrite")
 
+    def _load(self, **source: str) -> DataFrame:
+        return self.spark.read.format(self.fmt).options(**self.options, **source).load()
+
     def _write(self, df: DataFrame, mode: str) -> None:
         writer = df.select(*self.schema.names).write.format(self.fmt).options(**self.options)
         writer.option("dbtable", self.table).mode(mode).save()

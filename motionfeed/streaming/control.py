@@ -136,32 +136,27 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     return defaults
 
 
-def drain(*queries: StreamingQuery, timeout: float | None = None) -> bool:
-    """Let queries catch up with their sources, in the order given, and stop them all.
+def drain(query: StreamingQuery, timeout: float | None = None) -> bool:
+    """Let a query catch up with its source, then stop it. Its failure, if any, is raised.
 
-    Returns False if ``timeout`` seconds ran out first. A query's failure is raised.
+    Returns False if ``timeout`` seconds ran out first. A source that never pauses is caught up
+    with only under the "available_now" trigger.
     """
     expired = threading.Event()
 
-    def stop_all() -> None:
-        for query in queries:
-            query.stop()
-
     def expire() -> None:
         expired.set()
-        stop_all()
+        query.stop()
 
     timer = threading.Timer(timeout, expire)
     if timeout is not None:
         timer.start()
     try:
-        for query in queries:
-            query.processAllAvailable()
+        query.processAllAvailable()
     finally:
         timer.cancel()
-        stop_all()
-    for query in queries:
-        query.awaitTermination()
+        query.stop()
+    query.awaitTermination()
     return not expired.is_set()
 
 

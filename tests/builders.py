@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from motionfeed.functions.times import datetime_to_micros
 from motionfeed.sources.datasets import TABLES, dataset_path
+from motionfeed.streaming.control import StreamSettings
 
 # Local clocks in the test session's zone skip the hour that begins at this time.
 START = datetime(2025, 3, 9, 2)
@@ -78,6 +79,14 @@ def write_lines(folder: Path, name: str, *lines: dict | str) -> str:
     return str(folder)
 
 
+def forget_last_commit(settings: StreamSettings) -> None:
+    """Leave the checkpoint as a crash just after the sink's write would, so the batch runs again."""
+    commits = Path(settings.checkpoint) / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 class Feed:
     """A table of a data folder that receives its rows in deliveries, one file each."""
 

@@ -10,6 +10,7 @@ from motionfeed.plans import (
     export,
     follow,
     ingest,
+    recovery,
     relay,
     subscriptions,
     upsert,
@@ -26,7 +27,7 @@ SQL_CASES = {
     end_to_end.topic_to_warehouse: "warehouse_after_topic",
     end_to_end.files_to_warehouse: "warehouse_after_files",
     ingest.ingest_resume_after_stop: "sensor_readings_by_run",
-    consume.consume_resume_after_failure: "positioned_readings",
+    recovery.consume_resume_after_failure: "positioned_readings",
     subscriptions.consume_from_start_positions: "subscription_deliveries",
     validate.quarantine_corrupt_lines: "quarantined_lines",
     browse.sorted_sensor_readings: "ranked_sensor_readings",
@@ -73,6 +74,7 @@ SQL_CASES = {
     impacts.stream_impact_alerts: "impact_alerts",
     sharing.linked_user_groups: "user_groups",
     calibration.robust_device_baselines: "rest_baselines",
+    export.export_new_readings: "appended_warehouse",
     topic.topic_outages: "outages",
     timing.correct_device_clocks: "corrected_readings",
     sensors.device_sampling_rates: "sampling_rates",

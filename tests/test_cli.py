@@ -34,6 +34,13 @@ def test_a_deployment_runs_from_files_to_warehouse(spark, tmp_path, config):
     assert_same_rows(warehouse.read().select("id"), zip("ab"))
 
 
+def test_a_deployment_exports_only_what_is_new(spark, tmp_path, config):
+    write_lines(tmp_path / "located_files", "a.json", record())
+    warehouse = open_warehouse(spark, "readings", "parquet", {"path": str(tmp_path / "warehouse")})
+    main(["run", config, "stage", "publish", "consume", "export_new", "republish", "consume", "export_new"])
+    assert warehouse.read().count() == 2
+
+
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     main(["query", "preview_latest_readings", odd_dir, "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20

@@ -7,13 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from motionfeed.plans.consume import (
-    consume_activity,
-    consume_rate_limited,
-    consume_resume_after_failure,
-    decode_message_bodies,
-)
+from motionfeed.plans.consume import consume_activity, consume_rate_limited, decode_message_bodies
 from motionfeed.plans.end_to_end import consume_and_export, files_to_warehouse
+from motionfeed.plans.recovery import consume_resume_after_failure
 from motionfeed.plans.relay import flat_bodies, relay_settings
 from motionfeed.sinks.warehouse import open_warehouse
 from motionfeed.sources.positions import start_position

@@ -3,17 +3,19 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from motionfeed.expected import expected_sql
 from motionfeed.plans.archive import backfill
 from motionfeed.plans.daily import compact_by_day, compact_readings_by_day, daily_table, reload_changed_days
-from motionfeed.plans.export import merge_readings, remove_copies
+from motionfeed.plans.export import export_new_rows, merge_readings, remove_copies
 from motionfeed.schemas import READING
 from motionfeed.sinks.tables import append_table
 from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.sources.datasets import read_dataset
-from tests.builders import frame, reading
+from motionfeed.streaming.control import drain
+from tests.builders import Feed, forget_last_commit, frame, reading
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_rows import DAY
 
@@ -25,6 +27,18 @@ def warehouse(spark, odd_dir, tmp_path):
     return table
 
 
+def test_an_incremental_export_repeats_nothing_and_notices_a_partial_load(spark, tmp_path, settings):
+    feed, warehouse = Feed(spark, tmp_path, "readings"), VersionedTable(spark, str(tmp_path / "warehouse"), READING)
+    for expected in (2, 4):
+        feed.deliver(reading(), reading())
+        drain(export_new_rows(spark, feed.path, warehouse, settings))
+        assert warehouse.read().count() == expected
+        forget_last_commit(settings)
+    warehouse.replace(warehouse.read().limit(3))
+    with pytest.raises(StreamingQueryException, match="part of a batch"):
+        drain(export_new_rows(spark, feed.path, warehouse, settings))
+
+
 def test_merging_twice(spark, odd_dir, warehouse, tmp_path):
     readings, without_id = read_dataset(spark, odd_dir, "readings"), str(tmp_path / "without_id")
     merge_readings(readings, warehouse, without_id)

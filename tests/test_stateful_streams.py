@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 
@@ -22,7 +21,7 @@ from motionfeed.streaming.matching import match_feeds
 from motionfeed.streaming.silence import alert_on_silence
 from motionfeed.streaming.totals import keep_activity_totals, keep_hourly_activity, set_aside_late_messages
 from motionfeed.streaming.windows import keep_device_sessions, keep_sliding_motion
-from tests.builders import Feed, at, message, reading, record
+from tests.builders import Feed, at, forget_last_commit, message, reading, record
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_rows import DAY, HOUR
 
@@ -36,14 +35,6 @@ def thirds(rows, order=None):
     return [rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3] for part in range(3)]
 
 
-def forget_last_commit(settings):
-    """Leave the checkpoint as a crash just after the sink's write would, so the batch runs again."""
-    commits = Path(settings.checkpoint) / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def run_with_restarts(start, feed, deliveries, settings):
     """Start the job anew for each delivery, with a crash before the last."""
     for rows in deliveries:
