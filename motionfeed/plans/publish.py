@@ -1,14 +1,13 @@
 """Staging JSON files as message bodies, and publishing those to a topic."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from motionfeed.functions.payloads import capture_corrupt
+from motionfeed.functions.payloads import capture_corrupt, utf8_text
 from motionfeed.operators.codecs import decode_body, encode_json
 from motionfeed.schemas import CORRUPT_RECORD
 from motionfeed.session import session_settings, task_slots
@@ -102,11 +101,10 @@ def republish_after_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     stage_bodies(spark, land_dataset(spark, data_dir, "geo_lines", work.path("landing")), staging)
     topic = FolderTopic(work.path("topic"), segment_messages=None)
 
-    runs = {"after_first": False, "after_restart": False, "after_reset": True}
-    snapshots = []
-    for run, replay in runs.items():
+    counts = []
+    for run, replay in {"after_first": False, "after_restart": False, "after_reset": True}.items():
         drain(publish_staged(spark, staging, topic, settings, max_files=task_slots(spark), replay=replay))
-        # A read lists the topic's files at once, so it keeps showing the topic as it is now.
-        snapshots.append(decode_body(topic.read(spark)).withColumn("run", F.lit(run)))
-    seen = reduce(DataFrame.unionByName, snapshots)
-    return seen.groupBy("body").agg(*[F.count_if(F.col("run") == run).alias(run) for run in runs])
+        # A folder topic numbers each batch above all earlier ones, in every partition.
+        topic_end = topic.read(spark).agg(F.max("sequence_number")).first()[0]
+        counts.append(F.count_if(F.col("sequence_number") <= topic_end).alias(run))
+    return topic.read(spark).groupBy(utf8_text(F.col("body")).alias("body")).agg(*counts)

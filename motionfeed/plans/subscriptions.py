@@ -1,20 +1,22 @@
 """Running named subscriptions from their start positions, and tallying what each receives."""
 
-from contextlib import ExitStack
-from functools import reduce
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.sinks.batches import sink_batches
-from motionfeed.sources.datasets import dataset_path, read_dataset
+from motionfeed.sources.datasets import read_dataset, stream_dataset
 from motionfeed.sources.positions import StartPosition, start_position
-from motionfeed.sources.topics import FolderTopic, Topic, subscribe
-from motionfeed.streaming.control import LiveTable, StreamSettings
+from motionfeed.storage import Folder
+from motionfeed.streaming.control import StreamSettings
 from motionfeed.workspace import Workspace
 
-# Each subscription is a streaming query of its own, and one session can run only so many.
-MAX_SUBSCRIPTIONS = 256
+# Subscriptions are settings, and become part of the query plan.
+MAX_SUBSCRIPTIONS = 10_000
 
 
 def subscription_start(subscription: Row) -> StartPosition:
@@ -27,53 +29,66 @@ def subscription_start(subscription: Row) -> StartPosition:
     )
 
 
-def tally_deliveries(
-    spark: SparkSession, topic: Topic, start: StartPosition, dest: str, settings: StreamSettings
-) -> LiveTable:
-    """Start a subscription that records, for each batch and partition, what it was delivered."""
+def run_subscriptions(
+    messages: DataFrame, starts: Mapping[str, StartPosition], dest: str, settings: StreamSettings
+) -> DataFrame:
+    """Let every subscription catch up with a topic, and total all its deliveries for each partition.
 
-    def tally(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("partition_id").agg(
-            F.count("*").alias("messages"),
+    Subscriptions that are new in the same run form a group, which shares one checkpoint and reads
+    the topic once. Their positions are saved, so a later run resumes them whatever ``starts`` says.
+    """
+    tallies = []
+    for group, members in _groups(Folder(messages.sparkSession, f"{settings.checkpoint}/groups"), starts).items():
+        own_checkpoint = replace(settings, checkpoint=f"{settings.checkpoint}/{group}")
+        tallies.append(sink_batches(messages, f"{dest}/{group}", own_checkpoint, partial(_tally, members)).finish())
+    return (
+        reduce(DataFrame.unionByName, tallies)
+        .groupBy("subscription_name", "partition_id")
+        .agg(
+            F.sum("messages").alias("messages"),
             F.sum("body_bytes").alias("body_bytes"),
-            F.min("sequence_number").alias("first_sequence"),
-            F.max("sequence_number").alias("last_sequence"),
+            F.min("first_sequence").alias("first_sequence"),
+            F.max("last_sequence").alias("last_sequence"),
         )
+        .fillna(0, ["messages", "body_bytes"])
+    )
+
+
+def _groups(folder: Folder, starts: Mapping[str, StartPosition]) -> dict[str, dict[str, StartPosition]]:
+    """Return the saved groups of subscriptions, after saving those that are in none as one more."""
+    groups = {}
+    for group in folder.generations():
+        groups[group] = {name: StartPosition(**start) for name, start in json.loads(folder.read_text(group)).items()}
+    new = {name: start for name, start in starts.items() if not any(name in members for members in groups.values())}
+    if new or not groups:
+        group = folder.next_generation()
+        folder.write_text(group, json.dumps({name: asdict(start) for name, start in new.items()}))
+        groups[group] = new
+    return groups
 
-    messages = subscribe(spark, topic, settings.checkpoint, start, max_events=None)
-    sizes = messages.select("partition_id", "sequence_number", F.octet_length("body").alias("body_bytes"))
-    return sink_batches(sizes, dest, settings, tally)
+
+def _tally(starts: Mapping[str, StartPosition], batch: DataFrame) -> DataFrame:
+    """Count messages by the set of subscriptions that get them, then credit each member of the set."""
+    figures = {
+        "messages": F.count("*"),
+        "body_bytes": F.sum(F.octet_length("body")),
+        "first_sequence": F.min("sequence_number"),
+        "last_sequence": F.max("sequence_number"),
+    }
+    receivers = F.array([start.delivers() for start in starts.values()]).cast("array<boolean>").alias("receivers")
+    counted = batch.groupBy("partition_id", receivers).agg(*[figure.alias(name) for name, figure in figures.items()])
+    by_name = F.map_from_arrays(F.lit(list(starts)).cast("array<string>"), "receivers")
+    return counted.select("*", F.explode(by_name).alias("subscription_name", "receives")).select(
+        "subscription_name", "partition_id", *[F.when(F.col("receives"), F.col(name)).alias(name) for name in figures]
+    )
 
 
 def consume_from_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all listed subscriptions side by side, and total their deliveries for every partition."""
+    """Run the listed subscriptions on the captured topic, and report what each gets from each partition."""
     subscriptions = read_dataset(spark, data_dir, "start_positions").take(MAX_SUBSCRIPTIONS + 1)
     if len(subscriptions) > MAX_SUBSCRIPTIONS:
         raise ValueError(f"one job runs at most {MAX_SUBSCRIPTIONS} subscriptions")
+    starts = {subscription.subscription_name: subscription_start(subscription) for subscription in subscriptions}
     work = Workspace(spark, "subscriptions")
-    topic = FolderTopic(dataset_path(data_dir, "topic_messages"), segment_messages=None)
-
-    tallies = {}
-    with ExitStack() as running:
-        for number, subscription in enumerate(subscriptions):
-            name, start = f"subscription_{number}", subscription_start(subscription)
-            tally = tally_deliveries(spark, topic, start, work.path(name), work.stream(name))
-            tallies[subscription.subscription_name] = running.enter_context(tally)
-
-    names = F.explode(F.lit(list(tallies)).cast("array<string>")).alias("subscription_name")
-    every_partition = topic.read(spark).select("partition_id").distinct().select(names, "partition_id")
-    delivered = [tally.read().withColumn("subscription_name", F.lit(name)) for name, tally in tallies.items()]
-    zero, none = F.lit(0).cast("long"), F.lit(None).cast("long")
-    nothing = every_partition.withColumns(
-        {"messages": zero, "body_bytes": zero, "first_sequence": none, "last_sequence": none}
-    )
-    return (
-        reduce(DataFrame.unionByName, delivered, nothing)
-        .groupBy("subscription_name", "partition_id")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("body_bytes").alias("body_bytes"),
-            F.min("first_sequence").alias("first_sequence"),
-            F.max("last_sequence").alias("last_sequence"),
-        )
-    )
+    messages = stream_dataset(spark, data_dir, "topic_messages")
+    return run_subscriptions(messages, starts, work.path("deliveries"), work.stream("subscriptions"))

@@ -45,9 +45,12 @@ class Folder:
         """Return the greatest name that matches a glob, or None."""
         return max(self.names(pattern, last=1), default=None)
 
+    def generations(self) -> list[str]:
+        """Return the names of the folder's numbered generations, oldest first."""
+        return self.names(f"{_GENERATION}*")
+
     def last_generation(self) -> str | None:
-        """Return the name of the newest of the folder's numbered generations."""
-        return self.last_name(f"{_GENERATION}*")
+        return max(self.generations(), default=None)
 
     def next_generation(self) -> str:
         last = self.last_generation()

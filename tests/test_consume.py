@@ -11,6 +11,7 @@ from motionfeed.plans.consume import consume_activity, consume_rate_limited, dec
 from motionfeed.plans.end_to_end import consume_and_export, files_to_warehouse
 from motionfeed.plans.recovery import consume_resume_after_failure
 from motionfeed.plans.relay import flat_bodies, relay_settings
+from motionfeed.plans.subscriptions import run_subscriptions
 from motionfeed.sinks.warehouse import open_warehouse
 from motionfeed.sources.positions import start_position
 from motionfeed.sources.replay import captured_topic
@@ -53,6 +54,17 @@ def test_a_restart_ignores_a_new_start_position(spark, feed, tmp_path, settings)
     assert_same_rows(consume(start_position(sequence_number=99)).select("reading_index"), [(4,), (5,), (6,)])
 
 
+def test_subscriptions_resume_and_a_new_one_starts_where_it_asks(feed, tmp_path, settings):
+    def run(**first_numbers):
+        starts = {name: start_position(sequence_number=number) for name, number in first_numbers.items()}
+        totals = run_subscriptions(feed.stream, starts, str(tmp_path / "deliveries"), settings)
+        return totals.select("subscription_name", "messages", "first_sequence")
+
+    assert_same_rows(run(old=4, idle=99), [("old", 2, 4), ("idle", 0, None)])
+    feed.deliver(message(6, None))
+    assert_same_rows(run(old=99, idle=0, new=1), [("old", 3, 4), ("idle", 0, None), ("new", 6, 1)])
+
+
 def test_a_backlog_is_worked_off_in_order(spark, odd, odd_dir):
     messages = odd["topic_messages"]
     result = consume_rate_limited(spark, odd_dir)
