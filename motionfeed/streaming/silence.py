@@ -7,6 +7,7 @@ it has seen. Messages may come in any order, and one that fills a silence withdr
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 import pandas as pd
 import pyarrow as pa
@@ -17,25 +18,42 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from motionfeed.functions.times import MILLISECOND, floor_to, from_micros, to_micros
 from motionfeed.operators.readings import decode_messages
-from motionfeed.session import runs_on_executors
+from motionfeed.session import runs_on_executors, task_slots
 from motionfeed.sinks.upserts import sink_upserts
 from motionfeed.sources.datasets import stream_dataset
+from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings
 from motionfeed.streaming.state import without_withdrawn
 from motionfeed.workspace import Workspace
 
-Span = tuple[int, int]
+_FEWEST_SHARDS = 128
+_SHARDS_PER_TASK = 16
+
+# A device, and the first and last microsecond of a stretch in which it never fell silent.
+Span = tuple[str, int, int]
+# When each device was next heard, by the device and the end of one of its spans; None if not yet.
+Pauses = dict[tuple[str, int], int | None]
 
 
 def alert_on_silence(
-    messages: DataFrame, dest: str, settings: StreamSettings, silence: timedelta = timedelta(hours=24)
+    messages: DataFrame,
+    dest: str,
+    settings: StreamSettings,
+    silence: timedelta = timedelta(hours=24),
+    shards: int | None = None,
 ) -> LiveTable:
     """Start raising an alert when a device is not heard for longer than ``silence``.
 
     A timer raises the alert, and the device's next message fills in ``resumed_at``. Messages are
     reduced to spans of time before the shuffle, so a busy device costs no more than a quiet one,
     and a device's state is one span for each time that it fell silent.
+
+    A call into Python costs milliseconds, so devices are hashed into ``shards`` that share a call
+    and a timer. Their number follows the cluster's size by default, and stays with the checkpoint.
     """
+    spark = messages.sparkSession
+    shards = shards or max(_FEWEST_SHARDS, _SHARDS_PER_TASK * task_slots(spark))
+    shards = int(Folder(spark, settings.checkpoint).remember("shards", str(shards)))
     limit = silence // timedelta(microseconds=1)
     heard = decode_messages(messages, ["device"], keep=["enqueued_time"]).select(
         "device", to_micros(F.col("enqueued_time")).alias("time")
@@ -47,13 +65,13 @@ def alert_on_silence(
     # It counts whole milliseconds, so the clock is moved up to the next one.
     clock = F.when(F.col("device").isNull(), F.timestamp_micros(F.col("last") + (MILLISECOND - 1)))
     changes = (
-        spans.withColumn("clock", clock)
+        spans.withColumns({"clock": clock, "shard": F.pmod(F.xxhash64("device"), F.lit(shards))})
         .withWatermark("clock", "0 seconds")
-        .groupBy("device")
+        .groupBy("shard")
         .applyInPandasWithState(
             partial(_update, limit),
             outputStructType="device string, last long, resumed long, withdrawn boolean",
-            stateStructType="firsts array<long>, lasts array<long>, silent boolean",
+            stateStructType="spans array<struct<device string, first long, last long>>, clock long",
             outputMode="update",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
@@ -79,46 +97,55 @@ def _combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @runs_on_executors
-def _update(limit: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a device's new spans, or its timer, and emit the alerts that changed."""
-    (device,) = key
-    new = [span for chunk in chunks for span in zip(chunk["first"].tolist(), chunk["last"].tolist())]
-    if device is None:
-        return
-    firsts, lasts, was_silent = state.get if state.exists else ([], [], False)
-    old = list(zip(firsts, lasts))
-    spans = _merged(old + new, limit)
-
-    deadline = max(1, (spans[-1][1] + limit) // MILLISECOND)
-    silent = deadline < state.getCurrentWatermarkMs()
-    state.update(([first for first, _ in spans], [last for _, last in spans], silent))
-    if not silent:
-        state.setTimeoutTimestamp(deadline)
-
-    before, after = _alerts(old, was_silent), _alerts(spans, silent)
-    changed = [(device, last, resumed, False) for last, resumed in after.items() - before.items()]
-    changed += [(device, last, None, True) for last in before.keys() - after.keys()]
+def _update(limit: int, _shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a shard's new spans, or its timer, and emit the alerts that changed."""
+    saved, then = state.get if state.exists else ([], 0)
+    old = [tuple(span) for span in saved]
+    new = [span for chunk in chunks for span in zip(chunk["device"], chunk["first"], chunk["last"])]
+    spans = _merged([span for span in old + new if span[0] is not None], limit)
+    now = state.getCurrentWatermarkMs()
+    state.update((spans, now))
+
+    pauses = _pauses(spans)
+    before, after = _alerts(_pauses(old), limit, then), _alerts(pauses, limit, now)
+    if pending := [_deadline(last, limit) for _, last in pauses.keys() - after.keys()]:
+        state.setTimeoutTimestamp(min(pending))
+    changed = [(*alert, resumed, False) for alert, resumed in after.items() - before.items()]
+    changed += [(*alert, None, True) for alert in before.keys() - after.keys()]
     if changed:
         yield pd.DataFrame(changed, columns=["device", "last", "resumed", "withdrawn"], dtype=object)
 
 
 def _merged(spans: Iterable[Span], limit: int) -> list[Span]:
-    """Join spans that no silence separates."""
+    """Sort spans, and join those of a device that no silence separates."""
     merged = []
-    for first, last in sorted(spans):
-        if merged and first - merged[-1][1] <= limit:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], last))
-        else:
-            merged.append((first, last))
+    for device, first, last in sorted(spans):
+        if merged and merged[-1][0] == device and first - merged[-1][2] <= limit:
+            _, first, earlier_last = merged.pop()
+            last = max(last, earlier_last)
+        merged.append((device, first, last))
     return merged
 
 
-def _alerts(spans: list[Span], silent: bool) -> dict[int, int | None]:
-    """Map the start of each silence to its end, which is None for one that lasts."""
-    alerts = {last: resumed for (_, last), (resumed, _) in zip(spans, spans[1:])}
-    if silent:
-        alerts[spans[-1][1]] = None
-    return alerts
+def _pauses(spans: list[Span]) -> Pauses:
+    return {
+        (device, last): resumed if next_device == device else None
+        for (device, _, last), (next_device, resumed, _) in pairwise([*spans, (None, None, None)])
+    }
+
+
+def _alerts(pauses: Pauses, limit: int, clock_millis: int) -> Pauses:
+    """Every pause between merged spans is a silence, but one that lasts only from its deadline on."""
+    return {
+        (device, last): resumed
+        for (device, last), resumed in pauses.items()
+        if resumed is not None or _deadline(last, limit) < clock_millis
+    }
+
+
+def _deadline(last: int, limit: int) -> int:
+    """The epoch millisecond after which a device is silent. Timers must be positive."""
+    return max(1, (last + limit) // MILLISECOND)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
