@@ -4,6 +4,7 @@ Outliers are removed by sigma clipping: each pass drops the magnitudes that lie
 deviations from the mean of those still kept.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,43 +50,43 @@ def _reach(std: Column) -> Column:
 
 
 def _clip_in_rows(resting: DataFrame) -> DataFrame:
-    def inliers(values: Column) -> Column:
-        def around(mean: Column) -> Column:
-            def within(squares: Column) -> Column:
-                return F.filter(values, lambda value: F.abs(value - mean) <= _reach(F.sqrt(squares / F.size(values))))
-
-            return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.pow(value - mean, 2), within)
-
-        return F.aggregate(values, F.lit(0.0), _add, lambda total: around(total / F.size(values)))
+    """Gather each device's magnitudes in an array, and fold the passes over it until one drops nothing."""
 
     def clip_once(state: Column, _: Column) -> Column:
         values = state["values"]
-        clipped = F.struct(
-            inliers(values).alias("values"), F.size(values).alias("before"), (state["passes"] + 1).alias("passes")
-        )
-        return F.when(F.size(values) == state["before"], state).otherwise(clipped)
+        inliers = _with_moments(values, lambda mean, std: F.filter(values, lambda v: F.abs(v - mean) <= _reach(std)))
+        clipped = _clipping_state(inliers, F.size(values), state["tried"] + 1)
+        return F.when(F.size(values) == state["size_before"], state).otherwise(clipped)
 
-    start = F.struct(F.collect_list("magnitude").alias("values"), F.lit(0).alias("before"), F.lit(0).alias("passes"))
+    start = _clipping_state(F.collect_list("magnitude"), F.lit(0), F.lit(0))
     devices = resting.groupBy("device", "samples").agg(start.alias("state"))
     final = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_PASSES)), F.col("state"), clip_once)
-    kept, mean = F.size("values"), F.col("mean")
-    squares = F.aggregate("values", F.lit(0.0), lambda total, value: total + F.pow(value - mean, 2))
-    return (
-        devices.select("device", "samples", F.inline(F.array(final)))
-        .withColumn("mean", F.aggregate("values", F.lit(0.0), _add) / kept)
-        .select(
-            "device",
-            "samples",
-            kept.cast("long").alias("kept"),
-            (F.col("passes") - (kept == F.col("before")).cast("int")).alias("passes"),
-            mean,
-            F.sqrt(squares / kept).alias("std"),
-        )
+    kept = F.size("values")
+    return devices.select("device", "samples", F.inline(F.array(final))).select(
+        "device",
+        "samples",
+        kept.cast("long").alias("kept"),
+        (F.col("tried") - (kept == F.col("size_before")).cast("int")).alias("passes"),
+        _with_moments(F.col("values"), lambda mean, std: mean).alias("mean"),
+        _with_moments(F.col("values"), lambda mean, std: std).alias("std"),
     )
 
 
-def _add(total: Column, value: Column) -> Column:
-    return total + value
+def _clipping_state(values: Column, size_before: Column, tried: Column) -> Column:
+    return F.struct(values.alias("values"), size_before.alias("size_before"), tried.alias("tried"))
+
+
+def _with_moments(values: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """Hand an array's mean and deviation to ``use``, bound so that each is computed only once."""
+
+    def with_average(term: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+        return F.transform(F.array(total / F.size(values)), then)[0]
+
+    def with_variance(mean: Column) -> Column:
+        return with_average(lambda value: (value - mean) ** 2, lambda variance: use(mean, F.sqrt(variance)))
+
+    return with_average(lambda value: value, with_variance)
 
 
 def _clip_by_scans(resting: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Each device's motion over time: in windows, on a grid of seconds, and where it jumps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionfeed.functions.motion import magnitude, without_noise
@@ -31,13 +31,33 @@ def motion_windows(readings: DataFrame) -> DataFrame:
     A window has the mean and deviation of each axis and of the magnitude, and its commonest label.
     """
     distinct = motion_samples(readings).select(*SAMPLE_COLUMNS).distinct().withColumn("magnitude", magnitude())
-    windows = distinct.groupBy("device", F.window("creation_time", WINDOW_LENGTH)["start"].alias("window_start")).agg(
+    window_start = F.window("creation_time", WINDOW_LENGTH)["start"].alias("window_start")
+    # Counting by label and pooling afterwards stays in generated code, which a mode would not.
+    by_label = distinct.groupBy("device", window_start, "gt").agg(
         F.count("*").alias("samples"),
-        F.mode("gt", deterministic=True).alias("gt"),
-        *[without_noise(F.avg(signal)).alias(f"mean_{signal}") for signal in SIGNALS],
-        *[without_noise(F.stddev_pop(signal)).alias(f"std_{signal}") for signal in SIGNALS],
+        *[F.struct(F.avg(signal).alias("mean"), F.var_pop(signal).alias("var")).alias(signal) for signal in SIGNALS],
+    )
+    samples, whole_window = F.col("samples"), Window.partitionBy(*WINDOW_KEY)
+    means = {
+        f"mean_{signal}": F.sum(samples * F.col(signal)["mean"]).over(whole_window) / F.sum(samples).over(whole_window)
+        for signal in SIGNALS
+    }
+
+    def pooled_deviation(signal: str) -> Column:
+        shift = F.col(signal)["mean"] - F.col(f"mean_{signal}")
+        return F.sqrt(F.sum(samples * (F.col(signal)["var"] + shift * shift)) / F.sum(samples))
+
+    return (
+        by_label.withColumns(means)
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            F.sum(samples).alias("samples"),
+            F.min(F.when(present("gt"), F.struct(-samples, "gt")))["gt"].alias("gt"),
+            *[without_noise(F.max(mean)).alias(mean) for mean in means],
+            *[without_noise(pooled_deviation(signal)).alias(f"std_{signal}") for signal in SIGNALS],
+        )
+        .where(samples >= _MIN_WINDOW_SAMPLES)
     )
-    return windows.where(F.col("samples") >= _MIN_WINDOW_SAMPLES)
 
 
 def resample(readings: DataFrame, max_gap_seconds: int = 10) -> DataFrame:

@@ -31,7 +31,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 
 
 class Lookup:
-    """A table with one row per key, measured once so that it can be joined to many rows safely.
+    """A table with a few rows per key, measured once so that it can be joined to many rows safely.
 
     If it is at most ``broadcast_bytes`` large it is broadcast. Otherwise the join is shuffled, and
     the heaviest keys are salted. The column ``weight`` says how many rows to expect for each key.
@@ -61,8 +61,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self._keys, how)
         # Any other key weighs less than each of these, so it holds a tiny share of the rows.
         heaviest = self.table.orderBy(F.desc(self._weight), *self._keys).limit(_MOST_SALTED_KEYS)
-        shares = F.ceil(F.col(self._weight) / self._rows_per_task).alias("_shares")
-        hot = F.broadcast(heaviest.select(*self._keys, shares).where(F.col("_shares") > 1))
+        shares = F.ceil(F.max(self._weight) / self._rows_per_task).alias("_shares")
+        hot = F.broadcast(heaviest.groupBy(self._keys).agg(shares).where(F.col("_shares") > 1))
         salts = F.coalesce("_shares", F.lit(1))
         # Salting by input task also splits rows that are exact copies. Any salt finds the same match.
         salted = rows.join(hot, self._keys, "left").withColumn("_salt", F.spark_partition_id() % salts)

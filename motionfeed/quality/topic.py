@@ -11,14 +11,14 @@ from motionfeed.sources.datasets import read_dataset
 _BLOCK_BITS = 16
 
 
-def sequence_gaps(messages: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:
+def sequence_gaps(messages: DataFrame) -> DataFrame:
     """Find the stretches of sequence numbers that are missing between a partition's messages.
 
     Neighbours are compared inside blocks of numbers. Only the first and the last message of each
     block go on to meet the other blocks, so no task sorts a whole partition.
     """
     message = F.struct("sequence_number", "enqueued_time")
-    block = F.shiftright("sequence_number", block_bits)
+    block = F.shiftright("sequence_number", _BLOCK_BITS)
     missing = F.col("next.sequence_number") - F.col("sequence_number") - 1
     is_edge = F.col("next").isNull() | F.col("opens")
     in_block = Window.partitionBy("partition_id", block).orderBy("sequence_number")

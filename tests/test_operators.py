@@ -109,11 +109,12 @@ def test_percentiles_of_values_of_any_size(spark):
 
 
 @pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "rows_per_task": 40}], ids=["broadcast", "salted"])
-def test_lookup_joins_every_row_once(spark, points, limits):
+def test_lookup_pairs_every_row_once_with_each_entry_of_its_key(spark, points, limits):
     rows = table(spark, points)
-    lookup = Lookup(rows.groupBy("key").count().where("count > 1"), ["key"], "count", **limits)
+    entries = rows.groupBy("key").count().where("count > 1").selectExpr("*", "explode(array(1, 2)) AS entry")
+    lookup = Lookup(entries, ["key"], "count", **limits)
     sizes = Counter(key for key, _, _ in points)
-    expected = [(*point, sizes[point[0]]) for point in points if sizes[point[0]] > 1]
+    expected = [(*point, sizes[point[0]], entry) for point in points if sizes[point[0]] > 1 for entry in (1, 2)]
     assert_same_rows(lookup.attach(rows), expected)
 
 
