@@ -116,6 +116,7 @@ _QUERIES = (
     recognition.train_activity_classifier,
     recognition.evaluate_across_device_models,
     recognition.stream_score_activity,
+    recognition.find_mislabelled_windows,
 )
 
 QUERIES = {query.__name__: query for query in _QUERIES}

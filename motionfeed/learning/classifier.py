@@ -7,7 +7,7 @@ expression that works on streams too.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.analytics.motion import SIGNALS, WINDOW_STATISTICS
+from motionfeed.operators.projections import evaluate_once
 from motionfeed.storage import Folder
 
 # Statistics are held within the range of any real sensor, so that a wild value cannot swamp the
@@ -90,17 +91,28 @@ class ActivityClassifier:
         folder.write_text(folder.next_generation(), json.dumps({"features": FEATURES, "weights": self.weights}))
 
     def predict(self, windows: DataFrame) -> DataFrame:
-        """Add ``predicted_gt`` and its probability, ``confidence``. Both are null if nothing was learned."""
+        """Add ``predicted_gt``, its probability ``confidence``, and that of the window's own label.
+
+        All three are null if there was nothing to learn from.
+        """
         return _predict(windows, F.from_json(F.lit(json.dumps(self.classes())), _CLASSES))
 
     def classes(self) -> list[dict]:
         return [{"label": label, "weights": weights} for label, weights in self.weights.items()]
 
 
-def predict_by_group(windows: DataFrame, group: str, classifiers: Mapping[str, ActivityClassifier]) -> DataFrame:
-    """Predict each window with the classifier meant for its value of ``group``, all in one pass."""
-    classes = json.dumps({value: classifier.classes() for value, classifier in classifiers.items()})
-    return _predict(windows, F.from_json(F.lit(classes), f"map<string, {_CLASSES}>")[F.col(group)])
+def predict_held_out(windows: DataFrame, group: str) -> DataFrame:
+    """Predict each window with a classifier trained only on the windows of other values of ``group``.
+
+    One pass over the windows trains all the classifiers, and one more applies them.
+    """
+    sums = label_sums(windows, group)
+    classes = {
+        held_out: ActivityClassifier.fit(row for row in sums if row[group] != held_out).classes()
+        for held_out in {row[group] for row in sums}
+    }
+    by_group = F.from_json(F.lit(json.dumps(classes)), f"map<string, {_CLASSES}>")
+    return _predict(windows, by_group[F.col(group).cast("string")])
 
 
 def _predict(windows: DataFrame, classes: Column) -> DataFrame:
@@ -109,11 +121,19 @@ def _predict(windows: DataFrame, classes: Column) -> DataFrame:
         score = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return F.struct(score.alias("score"), candidate["label"].alias("label"))
 
+    # Each step is used inside the next one's loop, into which Spark would otherwise copy it.
+    steps = {"_inputs": _inputs(), "_scores": F.transform(classes, scored), "_best": F.array_max("_scores")}
+    for name, step in steps.items():
+        windows = evaluate_once(windows.withColumn(name, step), name)
     best = F.col("_best")
-    odds = F.aggregate("_scores", F.lit(0.0), lambda total, other: total + F.exp(other["score"] - best["score"]))
-    return (
-        windows.withColumn("_inputs", _inputs())
-        .withColumn("_scores", F.transform(classes, scored))
-        .withColumn("_best", F.array_max("_scores"))
-        .select(*windows.columns, best["label"].alias("predicted_gt"), F.try_divide(F.lit(1), odds).alias("confidence"))
-    )
+
+    def odds(scores: Column) -> Column:
+        return F.aggregate(scores, F.lit(0.0), lambda total, other: total + F.exp(other["score"] - best["score"]))
+
+    own_score = F.filter("_scores", lambda candidate: candidate["label"] == F.col("gt"))
+    outcome = {
+        "predicted_gt": best["label"],
+        "confidence": F.try_divide(F.lit(1), odds(F.col("_scores"))),
+        "gt_probability": F.try_divide(odds(own_score), odds(F.col("_scores"))),
+    }
+    return windows.withColumns(outcome).drop(*steps)

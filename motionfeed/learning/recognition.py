@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motionfeed.analytics.motion import SAMPLE_COLUMNS, WINDOW_KEY, WINDOW_LENGTH, motion_samples, motion_windows
 from motionfeed.functions.rows import present
-from motionfeed.learning.classifier import ActivityClassifier, label_sums, predict_by_group
+from motionfeed.learning.classifier import ActivityClassifier, label_sums, predict_held_out
 from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.readings import decode_messages
 from motionfeed.schemas import AXES
@@ -29,23 +29,15 @@ def train_and_label(readings: DataFrame, model_path: str, train_before: str) ->
 
 
 def leave_one_model_out(readings: DataFrame) -> DataFrame:
-    """Test, for each device model, a classifier trained only on the windows of all other models.
-
-    One pass over the windows trains all the classifiers, and one more tests them.
-    """
+    """Test, for each device model, a classifier trained only on the windows of all other models."""
     models = readings.where(present("model")).groupBy("device").agg(F.min("model").alias("model"))
     windows = materialize(join_per_key(motion_windows(readings).where(present("gt")), models, ["device"]), "windows")
-    sums = label_sums(windows, "model")
-    classifiers = {
-        held_out: ActivityClassifier.fit(row for row in sums if row.model != held_out)
-        for held_out in {row.model for row in sums}
-    }
     tested, correct = F.count("*"), F.count_if(F.col("predicted_gt") == F.col("gt"))
     return (
-        predict_by_group(windows, "model", classifiers)
+        predict_held_out(windows, "model")
         .groupBy("model")
         .agg(
-            (sum(row.windows for row in sums) - tested).alias("train_windows"),
+            (windows.count() - tested).alias("train_windows"),
             tested.alias("test_windows"),
             correct.alias("correct"),
             (correct / tested).alias("accuracy"),
@@ -53,6 +45,18 @@ def leave_one_model_out(readings: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_labels(readings: DataFrame, max_probability: float = 0.001, folds: int = 5) -> DataFrame:
+    """List the windows whose motion gives their own label at most ``max_probability``, with a likelier one.
+
+    Devices are dealt into ``folds``, and each is predicted from the others. So a device that is
+    always labelled wrongly cannot teach its classifier to agree.
+    """
+    labelled = motion_windows(readings).where(present("gt"))
+    windows = materialize(labelled.withColumn("fold", F.pmod(F.xxhash64("device"), F.lit(folds))), "windows")
+    predictions = predict_held_out(windows, "fold").where(F.col("gt_probability") <= max_probability)
+    return predictions.select(*WINDOW_KEY, "gt", "gt_probability", "predicted_gt", "confidence")
+
+
 def score_messages(
     messages: DataFrame, model_path: str, dest: str, settings: StreamSettings, allowed_lateness: timedelta | None = None
 ) -> LiveTable:
@@ -87,6 +91,11 @@ def evaluate_across_device_models(spark: SparkSession, data_dir: str) -> DataFra
     return leave_one_model_out(read_dataset(spark, data_dir, "readings"))
 
 
+def find_mislabelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored windows whose reported activity is most likely wrong."""
+    return doubtful_labels(read_dataset(spark, data_dir, "readings"))
+
+
 def stream_score_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stored readings, stream the captured topic and return its windows' predictions."""
     work = Workspace(spark, "score")

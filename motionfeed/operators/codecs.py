@@ -38,12 +38,3 @@ def parse_json(
     parsed = F.from_json(F.col(column).cast("string"), *capture_corrupt(schema))
     record = F.when(was_json_object(F.col(out)[CORRUPT_RECORD]), F.col(out))
     return df.select(*keep, parsed.alias(out)).select(*keep, record.alias(out))
-
-
-def evaluate_once(df: DataFrame, column: str) -> DataFrame:
-    """Keep later filters from being pushed below a costly column.
-
-    A pushed filter gets its own copy of the column's expression, so parsed JSON would be parsed
-    again for each field that it mentions. No filter passes a generator, even one of a single row.
-    """
-    return df.withColumn(column, F.explode(F.array(column)))

@@ -31,3 +31,12 @@ def flatten_struct(df: DataFrame, paths: Sequence[str]) -> DataFrame:
     structs = {path.partition(".")[0] for path in paths}
     others = [name for name in df.columns if name not in structs]
     return df.select(*others, *[F.col(path).alias(path.rpartition(".")[2]) for path in paths])
+
+
+def evaluate_once(df: DataFrame, column: str) -> DataFrame:
+    """Keep Spark from copying a costly column's expression into the filters and loops that use it.
+
+    Parsed JSON, say, would be parsed again for each field that a later filter mentions. Nothing is
+    copied across a generator, even one of a single row.
+    """
+    return df.withColumn(column, F.explode(F.array(column)))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from motionfeed.functions.payloads import is_blank
 from motionfeed.functions.times import epoch_millis_to_timestamp, epoch_nanos_to_timestamp, from_instant
-from motionfeed.operators.codecs import encode_json, evaluate_once, parse_json
-from motionfeed.operators.projections import drop_columns, flatten_struct, project, rename_columns
+from motionfeed.operators.codecs import encode_json, parse_json
+from motionfeed.operators.projections import drop_columns, evaluate_once, flatten_struct, project, rename_columns
 from motionfeed.schemas import (
     ARCHIVED_READING,
     CORRUPT_RECORD,

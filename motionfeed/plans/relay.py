@@ -9,7 +9,7 @@ from motionfeed.operators.codecs import encode_json, parse_json
 from motionfeed.operators.readings import flatten_records
 from motionfeed.schemas import MESSAGE_RECORD, READING, READING_COLUMNS
 from motionfeed.sinks.topics import sink_messages
-from motionfeed.sources.datasets import dataset_path
+from motionfeed.sources.replay import captured_topic
 from motionfeed.sources.topics import FolderTopic, KafkaTopic, Topic, stream_messages
 from motionfeed.streaming.control import StreamSettings, drain
 from motionfeed.workspace import Workspace
@@ -31,17 +31,25 @@ def relay_settings(source: Topic, target: Topic, settings: StreamSettings, inter
 
 
 def relay_topic(
-    spark: SparkSession, source: Topic, target: Topic, settings: StreamSettings, interval: str = "1 second"
+    spark: SparkSession,
+    source: Topic,
+    target: Topic,
+    settings: StreamSettings,
+    interval: str = "1 second",
+    max_events: int | None = None,
 ) -> StreamingQuery:
-    """Start relaying ``source`` to ``target``, with a checkpoint every ``interval`` if continuous."""
-    bodies = flat_bodies(stream_messages(spark, source))
+    """Start relaying ``source`` to ``target``, with a checkpoint every ``interval`` if continuous.
+
+    Where batches are needed, ``max_events`` keeps a backlog from holding up its first records.
+    """
+    bodies = flat_bodies(stream_messages(spark, source, max_events=max_events))
     return sink_messages(bodies, target, relay_settings(source, target, settings, interval))
 
 
 def relay_topic_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the captured topic to a new one, and return the readings that arrive there."""
     work = Workspace(spark, "relay")
-    source = FolderTopic(dataset_path(data_dir, "topic_messages"), segment_messages=None)
+    source, max_events = captured_topic(spark, data_dir, work.path("topic"))
     target = FolderTopic(work.path("flat_topic"), segment_messages=None)
-    drain(relay_topic(spark, source, target, work.stream("relay")))
+    drain(relay_topic(spark, source, target, work.stream("relay"), max_events=max_events))
     return parse_json(target.read(spark), READING).select(*[f"json.{name}" for name in READING_COLUMNS])

@@ -17,7 +17,7 @@ TABLES = {
     "archived_readings": schemas.ARCHIVED_READING,
 }
 
-_BATCH_BYTES_PER_TASK = 256 * 2**20
+_BATCH_BYTES_PER_TASK = 128 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 

@@ -10,7 +10,9 @@ from motionfeed.expected import expected_sql
 from motionfeed.learning.classifier import ActivityClassifier, label_sums
 from motionfeed.learning.clusters import cluster_motion_windows, cluster_windows
 from motionfeed.learning.recognition import (
+    doubtful_labels,
     evaluate_across_device_models,
+    find_mislabelled_windows,
     leave_one_model_out,
     score_messages,
     stream_score_activity,
@@ -21,7 +23,7 @@ from motionfeed.operators.readings import decode_messages
 from motionfeed.schemas import READING
 from motionfeed.sources.datasets import read_dataset
 from motionfeed.workspace import materialize
-from tests.builders import Feed, frame, reading
+from tests.builders import Feed, frame, reading, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -106,6 +108,27 @@ def test_a_held_out_model_teaches_its_classifier_nothing(spark):
     assert_same_rows(leave_one_model_out(both), [("m1", 1, 1, 0, 0.0), ("m2", 1, 1, 0, 0.0)])
 
 
+def test_a_device_that_is_always_mislabelled_is_found(spark, tmp_path):
+    rows = [{}, reading(z=float("nan")), *window(9, 5, gt=None)]
+    for number in range(100):
+        device, jitter = f"honest{number}", number / 1000
+        rows += window(0, jitter, device=device, gt="still") + window(1, 5 + jitter, device=device, gt="shaken")
+    rows += window(0, 5, device="wrong", gt="still") + window(1, 5, device="wrong", gt="still")
+    found = find_mislabelled_windows(spark, write_tables(tmp_path, readings=rows))
+    assert_same_rows(found.select("device", "gt", "predicted_gt"), [("wrong", "still", "shaken")] * 2)
+
+
+def test_swapped_labels_are_doubted_and_few_others(spark, data_dir, windows):
+    # The labels of one device's walks are deliberately made wrong.
+    readings = read_dataset(spark, data_dir, "readings")
+    walker = windows.where("gt = 'walking'").groupBy("device").count().where("count >= 5").agg(F.min("device")).first()
+    is_swapped = (F.col("device") == walker[0]) & (F.col("gt") == "walking")
+    doubted = doubtful_labels(readings.withColumn("gt", F.when(is_swapped, "sitting").otherwise(F.col("gt"))))
+    found, swapped = (set(rows.select(*WINDOW_KEY).collect()) for rows in (doubted, windows.where(is_swapped)))
+    assert len(found & swapped) >= 0.8 * len(swapped)
+    assert len(found - swapped) <= 0.05 * windows.count()
+
+
 def test_the_topic_is_recognized(spark, data_dir):
     result = stream_score_activity(spark, data_dir)
     expected = motion_windows(decode_messages(read_dataset(spark, data_dir, "topic_messages")))
