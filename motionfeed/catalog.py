@@ -19,7 +19,7 @@ from motionfeed.plans import (
     upsert,
     validate,
 )
-from motionfeed.quality import files, json_fields, sensors, spellings, tables, timing, topic
+from motionfeed.quality import consistency, files, json_fields, sensors, tables, timing, topic
 from motionfeed.streaming import (
     baselines,
     dedupe,
@@ -82,8 +82,8 @@ _QUERIES = (
     sensors.lost_samples_by_device,
     sensors.stuck_sensor_runs,
     sensors.device_sampling_rates,
-    spellings.label_corrections,
-    spellings.standardize_city_names,
+    consistency.label_corrections,
+    consistency.standardize_city_names,
     # Analytics
     activity.activity_summary,
     activity.activity_bouts,

@@ -84,8 +84,8 @@ class Stages:
         merge_readings(readings, self._warehouse(), self._site.unmatched_table)
 
     def _warehouse(self) -> Warehouse:
-        connection = self._site.warehouse
-        return open_warehouse(self._spark, self._site.warehouse_table, connection.format, connection.options)
+        table, connection, columns = self._site.warehouse_table, self._site.warehouse, self._site.warehouse_columns
+        return open_warehouse(self._spark, table, connection.format, connection.options, column_names=columns)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

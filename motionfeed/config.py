@@ -33,6 +33,7 @@ class Deployment:
     checkpoints: str
     topic: Connection
     warehouse: Connection
+    warehouse_columns: Mapping[str, str] = field(default_factory=dict)
     table_format: str = "parquet"
     trigger: str = AVAILABLE_NOW
     max_files: int = 1

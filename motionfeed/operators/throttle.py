@@ -4,6 +4,8 @@ Each choice depends on the one before, yet a busy key need not pass through one
 event let through in a slice of time is one of the few at its start. So every slice works out, on
 its own, where the chain from each of those ends. A short pass over these paths finds the one that
 is really taken, and the slices then follow it, again on their own.
+
+With a millisecond clock and ten quiet seconds, an hour has at most 3.6 million events and 10,001 paths.
 """
 
 from collections.abc import Callable, Iterator, Sequence

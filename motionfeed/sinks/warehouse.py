@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from motionfeed.operators.projections import project, rename_columns
 from motionfeed.schemas import READING
 from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.sources.tables import FILE_FORMATS
@@ -17,16 +18,21 @@ from motionfeed.workspace import materialize
 
 @dataclass(frozen=True)
 class ConnectorTable:
-    """A table behind ``jdbc``, or behind any other connector that takes a ``dbtable`` option."""
+    """A table behind ``jdbc``, or behind any other connector that takes a ``dbtable`` option.
+
+    ``column_names`` gives the table's own name for each column that it calls differently.
+    """
 
     spark: SparkSession
     table: str
     schema: StructType
     fmt: str
     options: Mapping[str, str] = field(repr=False)
+    column_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return self._load(dbtable=self.table).select(*self.schema.names)
+        columns = {name: self.column_names.get(name, name) for name in self.schema.names}
+        return project(self._load(dbtable=self.table), columns)
 
     def count(self) -> int:
         """Let the database count, so that no rows are fetched."""
@@ -47,19 +53,26 @@ class ConnectorTable:
         return self.spark.read.format(self.fmt).options(**self.options, **source).load()
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        writer = df.select(*self.schema.names).write.format(self.fmt).options(**self.options)
-        writer.option("dbtable", self.table).mode(mode).save()
+        rows = rename_columns(df.select(*self.schema.names), self.column_names)
+        rows.write.format(self.fmt).options(**self.options).option("dbtable", self.table).mode(mode).save()
 
 
 Warehouse = VersionedTable | ConnectorTable
 
 
 def open_warehouse(
-    spark: SparkSession, table: str, fmt: str, options: Mapping[str, str], schema: StructType = READING
+    spark: SparkSession,
+    table: str,
+    fmt: str,
+    options: Mapping[str, str],
+    schema: StructType = READING,
+    column_names: Mapping[str, str] | None = None,
 ) -> Warehouse:
     """Name a warehouse table. For a file format, it is the folder ``table`` below the option ``path``."""
     if fmt not in FILE_FORMATS:
-        return ConnectorTable(spark, table, schema, fmt, options)
+        return ConnectorTable(spark, table, schema, fmt, options, column_names or {})
+    if column_names:
+        raise ValueError("only a table behind a connector can have column names of its own")
     others = {key: value for key, value in options.items() if key != "path"}
     return VersionedTable(spark, f"{options['path']}/{table}", schema, fmt, others)
 

@@ -29,10 +29,10 @@ def land_dataset(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     return land_lines(read_dataset(spark, data_dir, name, spread=True), folder)
 
 
-def backlog_batch_size(spark: SparkSession, messages: int, batches: int = 2) -> int:
-    """Return a message limit that works off a backlog in ``batches``, or more if it is large."""
+def backlog_batch_size(spark: SparkSession, messages: int) -> int:
+    """Return a message limit that works off a backlog in two batches, or more if it is large."""
     slots = task_slots(spark)
-    per_task = min(math.ceil(messages / (batches * slots)), _MOST_SEGMENT_MESSAGES)
+    per_task = min(math.ceil(messages / (2 * slots)), _MOST_SEGMENT_MESSAGES)
     return max(DEFAULT_MAX_EVENTS, per_task * slots)
 
 

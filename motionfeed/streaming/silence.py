@@ -100,9 +100,10 @@ def _combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _update(limit: int, _shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take in a shard's new spans, or its timer, and emit the alerts that changed."""
     saved, then = state.get if state.exists else ([], 0)
-    old = [tuple(span) for span in saved]
-    new = [span for chunk in chunks for span in zip(chunk["device"], chunk["first"], chunk["last"])]
-    spans = _merged([span for span in old + new if span[0] is not None], limit)
+    spans = old = [tuple(span) for span in saved]
+    for chunk in chunks:
+        new = [span for span in zip(chunk["device"], chunk["first"], chunk["last"]) if span[0] is not None]
+        spans = _merged(spans + new, limit)
     now = state.getCurrentWatermarkMs()
     state.update((spans, now))
 
@@ -135,7 +136,7 @@ def _pauses(spans: list[Span]) -> Pauses:
 
 
 def _alerts(pauses: Pauses, limit: int, clock_millis: int) -> Pauses:
-    """Every pause between merged spans is a silence, but one that lasts only from its deadline on."""
+    """A pause between merged spans is a silence. One that goes on becomes a silence after its deadline."""
     return {
         (device, last): resumed
         for (device, last), resumed in pauses.items()

@@ -16,7 +16,7 @@ from motionfeed.plans import (
     upsert,
     validate,
 )
-from motionfeed.quality import files, json_fields, sensors, spellings, tables, timing, topic
+from motionfeed.quality import consistency, files, json_fields, sensors, tables, timing, topic
 from motionfeed.streaming import baselines, dedupe, device_state, impacts, matching, silence, totals, windows
 
 SQL_CASES = {
@@ -78,6 +78,6 @@ SQL_CASES = {
     topic.topic_outages: "outages",
     timing.correct_device_clocks: "corrected_readings",
     sensors.device_sampling_rates: "sampling_rates",
-    spellings.label_corrections: "label_corrections",
-    spellings.standardize_city_names: "standard_cities",
+    consistency.label_corrections: "label_corrections",
+    consistency.standardize_city_names: "standard_cities",
 }

@@ -134,8 +134,9 @@ def test_a_connector_gets_the_table_and_options_but_nothing_shows_them(spark, mo
     assert SECRET not in repr(open_warehouse(spark, "readings", "jdbc", options))
 
 
-def test_a_connector_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
-    table = ConnectorTable(spark, "numbers", spark.range(0).schema, "json", {"path": str(tmp_path)})
+def test_a_connector_table_with_its_own_column_names_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
+    table = ConnectorTable(spark, "numbers", spark.range(0).schema, "json", {"path": str(tmp_path)}, {"id": "Number"})
     table.append(spark.range(3))
     table.replace(table.read().where("id > 0"))
     assert_same_rows(table.read(), [(1,), (2,)])
+    assert spark.read.json(str(tmp_path)).columns == ["Number"]
