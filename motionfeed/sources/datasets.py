@@ -43,4 +43,5 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out a table so small that its splits would leave most cores idle. Others pass as they are."""
     slots = task_slots(rows.sparkSession)
     splits = Folder(rows.sparkSession, path).size() // _SMALLEST_SPLIT_BYTES + 1
-    return rows.repartition(slots) if splits < slots / 2 else rows
+    # Hashing the leading columns, a position or a time, saves the sort that dealing in turn needs.
+    return rows.repartition(slots, *rows.columns[:2]) if splits < slots / 2 else rows
