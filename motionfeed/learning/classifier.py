@@ -25,6 +25,7 @@ FEATURES = (
     *[f"ln(least(std_{signal}, 200D) + 0.1D)" for signal in SIGNALS],
 )
 
+# Bounds the sums that are gathered in one place, and the weights that go out with each task.
 MAX_LABEL_GROUPS = 20_000
 _RIDGE = 1e-3
 _PAIRS = np.triu_indices(len(FEATURES) + 1)
@@ -107,9 +108,12 @@ def predict_held_out(windows: DataFrame, group: str) -> DataFrame:
     One pass over the windows trains all the classifiers, and one more applies them.
     """
     sums = label_sums(windows, group)
+    groups, labels = {row[group] for row in sums}, {row.gt for row in sums}
+    if len(groups) * len(labels) > MAX_LABEL_GROUPS:
+        raise ValueError(f"{len(groups)} classifiers of {len(labels)} labels are too large to send to every task")
     classes = {
         held_out: ActivityClassifier.fit(row for row in sums if row[group] != held_out).classes()
-        for held_out in {row[group] for row in sums}
+        for held_out in groups
     }
     by_group = F.from_json(F.lit(json.dumps(classes)), f"map<string, {_CLASSES}>")
     return _predict(windows, by_group[F.col(group).cast("string")])

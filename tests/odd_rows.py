@@ -75,6 +75,8 @@ def _readings(rng: random.Random) -> list[dict]:
                 rows += [row] * rng.choice([1, 1, 1, 3])
     chain = [f"c{number:02d}" for number in rng.sample(range(20), 20)]
     rows += [reading(user_name=user, device=f"link{n + side}") for n, user in enumerate(chain) for side in (0, 1)]
+    extremes = [datetime(1, 1, 2), datetime(1582, 10, 10), datetime(9999, 12, 30)]
+    rows += [reading(creation_time=made, arrival_time=came) for made, came in zip(extremes, reversed(extremes))]
     return [*rows, reading(user_name="alone", device=None), reading(4 * DAY, x=0.0, y=float("nan"), id=""), {}, {}]
 
 
@@ -123,6 +125,8 @@ def _messages(rng: random.Random, records: list[tuple[float, dict]]) -> list[dic
     broken = [None, b"\xff\xfe{}", b'[{"id":"r1"}]', b'{"_corrupt_record":"x"}', *map(str.encode, BROKEN_TEXT)]
     sent += [(rng.choice(sent)[0], body) for body in broken]
     sent += [(seconds, record(seconds, Device="daily")) for seconds in (0, DAY, 2 * DAY + 0.001)]
+    sent += [(0, record(Arrival_Time=limit, Creation_Time=limit)) for limit in (2**63 - 1, -(2**63))]
+    sent += [(0, record(Device=device, z=1e150)) for device in ("nul\0a", "nul\0b")]
     messages, numbers = [], [0, 0, 65_500]
     for seconds, body in sent:
         partition = rng.choice([0, 0, 1, 2])
