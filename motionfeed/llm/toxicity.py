@@ -28,7 +28,9 @@ SEVERITY_SHARES = (0.025, 0.1)
 _PRIOR_DOCUMENTS = 4
 _LEAST_RELEVANCE = 0.3
 _ABUSIVE_RELEVANCE = 0.55
-_FEATURE_SCALE = 50
+_FEATURE_SCALE = 20
+_SATURATING_SHARE = 0.02
+_FIRST_GAPS = 10
 _LEARNING_RATE = 0.5
 
 
@@ -50,7 +52,7 @@ class ToxicityModel:
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         shares = word_shares(texts)
-        features = SparseRows(shares.offsets, self.words.get_indexer(shares.indices), np.sqrt(shares.values))
+        features = SparseRows(shares.offsets, self.words.get_indexer(shares.indices), _strength(shares.values))
         above = sigmoid(features.dot(np.append(self.weights, 0))[:, None] - self.thresholds)
         exactly = -np.diff(above, axis=1, prepend=1, append=0)
         probabilities = to_lists(exactly.ravel(), np.arange(len(texts) + 1) * exactly.shape[1])
@@ -86,7 +88,7 @@ def train_toxicity(
     # Scaling a feature down keeps its weight small, which spares the model the words that lean by chance.
     scales = _FEATURE_SCALE * relevance
     start = np.zeros((2, len(words) + top_grade))
-    start[0] = 1
+    start[0] = np.append(np.ones(len(words) + 1), np.full(top_grade - 1, _FIRST_GAPS))
     parameters = train_online(examples, start, partial(_update, words, scales), epochs)[0]
     return ToxicityModel(words, parameters[: len(words)] * scales, _thresholds(parameters[len(words) :]))
 
@@ -97,6 +99,11 @@ def grade_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.select("doc_id", (F.col("found.grade") > 0).alias("toxic"), "found.*")
 
 
+def _strength(shares: np.ndarray) -> np.ndarray:
+    """Let rare words count in proportion to their share, so that a score does not depend on a text's length."""
+    return np.log1p(shares / _SATURATING_SHARE)
+
+
 def _telling_words(examples: DataFrame) -> tuple[pd.Index, np.ndarray]:
     """Return the hashed words that lean most to toxic examples, and how far: from 0 (not at all) to 1.
 
@@ -130,7 +137,7 @@ def _update(
     parameters, squares = state
     found = words.get_indexer(indices)
     used, cuts = found[found >= 0], parameters[len(words) :]
-    features = np.sqrt(shares[found >= 0]) * scales[used]
+    features = _strength(shares[found >= 0]) * scales[used]
     grade = max(grade, 0)
     below = np.concatenate([[0], sigmoid(_thresholds(cuts) - np.sum(parameters[used] * features)), [1]])
     by_threshold = np.zeros(len(below))
