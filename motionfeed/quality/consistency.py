@@ -4,27 +4,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionfeed.functions.rows import present
-from motionfeed.functions.times import to_micros
 from motionfeed.sources.datasets import read_dataset
 
 
 def count_corrections(readings: DataFrame) -> DataFrame:
     """Count how often the label that a reading first arrived with is later replaced by another.
 
-    ``share`` relates that to all readings that first arrived with ``from_gt``, which tells how far
-    the label can be trusted. Of labels that arrive together, the smallest counts.
+    Where the two labels arrived in the same second, nothing tells which corrects which. Such ``ties``
+    are counted apart, with the smaller label as ``from_gt``. ``share`` relates corrections and ties to all
+    readings of ``from_gt``, which tells how far the label can be trusted.
     """
-    arrived = F.col("arrival_time")
-    per_id = (
-        readings.where(present("id", "arrival_time", "gt"))
-        .groupBy("id")
-        .agg(
-            F.min(F.struct(arrived, "gt"))["gt"].alias("from_gt"),
-            F.min(F.struct(-to_micros(arrived), "gt"))["gt"].alias("to_gt"),
-        )
+    labels = readings.where(present("id", "arrival_time", "gt")).groupBy("id", "gt")
+    arrivals = labels.agg(F.struct(F.min("arrival_time").alias("time"), "gt").alias("arrival"))
+    per_id = arrivals.groupBy("id").agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+    is_tie = F.col("first.time") == F.col("last.time")
+    pairs = per_id.groupBy(F.col("first.gt").alias("from_gt"), F.col("last.gt").alias("to_gt")).agg(
+        F.count_if(~is_tie).alias("corrections"), F.count_if(is_tie).alias("ties")
     )
-    pairs = per_id.groupBy("from_gt", "to_gt").agg(F.count("*").alias("corrections"))
-    share = F.col("corrections") / F.sum("corrections").over(Window.partitionBy("from_gt"))
+    ids = F.col("corrections") + F.col("ties")
+    share = ids / F.sum(ids).over(Window.partitionBy("from_gt"))
     return pairs.withColumn("share", share).where(F.col("from_gt") != F.col("to_gt"))
 
 
@@ -35,9 +33,10 @@ def standard_cities(readings: DataFrame) -> DataFrame:
     matter. Ties go to the smallest spelling by code point.
     """
     spellings = readings.where(present("city")).groupBy("country", "state_province", "city").count()
-    same_city = Window.partitionBy("country", "state_province", F.collate(F.trim("city"), "UNICODE_CI"))
+    padding = F.lit(" \t\r\n")
+    same_city = Window.partitionBy("country", "state_province", F.collate(F.trim("city", padding), "UNICODE_CI"))
     commonest = F.first("city").over(same_city.orderBy(F.desc("count"), "city"))
-    return spellings.withColumn("standard_city", F.trim(commonest)).withColumnRenamed("count", "row_count")
+    return spellings.withColumn("standard_city", F.trim(commonest, padding)).withColumnRenamed("count", "row_count")
 
 
 def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionfeed.functions.rows import present
-from motionfeed.functions.times import HOUR, MINUTE, interval_micros, to_micros
+from motionfeed.functions.times import DAY, HOUR, MINUTE, floor_to, from_micros, interval_micros, to_micros
 from motionfeed.operators.joins import Lookup
 from motionfeed.operators.percentiles import exact_percentiles
 from motionfeed.operators.running import max_before
@@ -16,6 +16,8 @@ from motionfeed.workspace import materialize
 
 ALLOWANCES_IN_SECONDS = (0, 10, 60, 600, 3600, 86400)
 _CLOCK_TOLERANCE = MINUTE
+_LONGEST_DELAY = 60 * DAY
+_GATEWAY_CLOCK_SET = 365 * DAY
 
 
 def _delay() -> Column:
@@ -57,16 +59,42 @@ def clock_skew(readings: DataFrame) -> DataFrame:
 
 
 def correct_clocks(readings: DataFrame) -> DataFrame:
-    """Add ``corrected_time``: the creation time, moved by the median delay if the device's clock is off.
+    """Add ``corrected_time``, the creation time on the gateways' clock, and its ``clock_status``.
 
-    A reading that would then be measured more than a minute after it arrived was taken while the
-    clock was set differently. It keeps its time, as does one without an arrival time.
+    Clocks jump, so each hour on a device's clock has its own offset: the least delay in it. Where the
+    clock is months off, the ten minutes of arrival tell such stretches apart too, since it may restart.
+
+    - ``ok``: the reading or its stretch was prompt, so the time stays.
+    - ``corrected``: the time was moved by the offset.
+    - ``uncertain``: the time stays, but may be wrong. A slow clock looks like a late upload, so it counts
+      only if another recording shows the same offset. No reading is moved away from its arrival.
+    - ``unknown``: the reading lacks a device or a time, or the gateway's own clock was unset.
     """
-    offset, created = F.col("median_lag_us"), F.col("creation_time")
-    applies = (F.col("clock_state") != "ok") & (_delay() - offset >= -_CLOCK_TOLERANCE)
-    corrected = F.when(applies, F.timestamp_add("MICROSECOND", offset, created)).otherwise(created)
-    compared = _clocks(_device_delays(readings)).attach(readings, how="left")
-    return compared.select(*readings.columns, corrected.alias("corrected_time"))
+    delay, offset = _delay(), F.col("_offset")
+    arrived, created = to_micros(F.col("arrival_time")), to_micros(F.col("creation_time"))
+    is_timed = present("device", "creation_time") & (arrived >= _GATEWAY_CLOCK_SET)
+    arrival_slot = F.when(F.abs(delay) > _LONGEST_DELAY, floor_to(arrived, 10 * MINUTE)).otherwise(0)
+    stretch = F.struct("device", floor_to(created, HOUR).alias("hour"), arrival_slot.alias("arrival_slot"))
+    placed = readings.withColumn("_stretch", F.when(is_timed, stretch))
+    stretches = placed.where(is_timed).groupBy("_stretch")
+    stretches = stretches.agg(F.min(delay).alias("_offset"), F.count("*").alias("_rows"))
+
+    in_time, hour = Window.partitionBy("_stretch.device").orderBy("_stretch"), F.col("_stretch.hour")
+    is_certain = (offset < 0) | (offset > _LONGEST_DELAY)
+    for distance in (-2, -1, 1, 2):
+        is_apart = F.abs(F.lag(hour, distance).over(in_time) - hour) > HOUR
+        is_certain |= is_apart & (F.abs(F.lag(offset, distance).over(in_time) - offset) <= _CLOCK_TOLERANCE)
+    offsets = Lookup(stretches.withColumn("_is_certain", is_certain), ["_stretch"], weight="_rows")
+
+    status = (
+        F.when(offset.isNull(), "unknown")
+        .when(F.least(F.abs(delay), F.abs(offset)) <= _CLOCK_TOLERANCE, "ok")
+        .when(F.col("_is_certain") & (delay - offset < F.abs(delay)), "corrected")
+        .otherwise("uncertain")
+    )
+    corrected = F.when(status == "corrected", from_micros(created + offset)).otherwise(F.col("creation_time"))
+    compared = offsets.attach(placed, how="left")
+    return compared.select(*readings.columns, corrected.alias("corrected_time"), status.alias("clock_status"))
 
 
 def lateness(readings: DataFrame, allowances: Sequence[int] = ALLOWANCES_IN_SECONDS) -> DataFrame:
