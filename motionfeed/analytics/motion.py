@@ -17,7 +17,7 @@ SIGNALS = (*AXES, "magnitude")
 WINDOW_STATISTICS = tuple(f"{statistic}_{signal}" for statistic in ("mean", "std") for signal in SIGNALS)
 
 WINDOW_LENGTH = "5 seconds"
-_MIN_WINDOW_SAMPLES = 8
+MIN_WINDOW_SAMPLES = 8
 
 
 def motion_samples(readings: DataFrame) -> DataFrame:
@@ -25,15 +25,18 @@ def motion_samples(readings: DataFrame) -> DataFrame:
     return readings.where(present("device", "creation_time") & magnitude().isNotNull())
 
 
+def window_start() -> Column:
+    return F.window("creation_time", WINDOW_LENGTH)["start"].alias("window_start")
+
+
 def motion_windows(readings: DataFrame) -> DataFrame:
     """Describe each device's five-second windows that hold at least eight distinct readings.
 
     A window has the mean and deviation of each axis and of the magnitude, and its commonest label.
     """
     distinct = motion_samples(readings).select(*SAMPLE_COLUMNS).distinct().withColumn("magnitude", magnitude())
-    window_start = F.window("creation_time", WINDOW_LENGTH)["start"].alias("window_start")
     # Counting by label and pooling afterwards stays in generated code, which a mode would not.
-    by_label = distinct.groupBy("device", window_start, "gt").agg(
+    by_label = distinct.groupBy("device", window_start(), "gt").agg(
         F.count("*").alias("samples"),
         *[F.struct(F.avg(signal).alias("mean"), F.var_pop(signal).alias("var")).alias(signal) for signal in SIGNALS],
     )
@@ -56,7 +59,7 @@ def motion_windows(readings: DataFrame) -> DataFrame:
             *[without_noise(F.max(mean)).alias(mean) for mean in means],
             *[without_noise(pooled_deviation(signal)).alias(f"std_{signal}") for signal in SIGNALS],
         )
-        .where(samples >= _MIN_WINDOW_SAMPLES)
+        .where(samples >= MIN_WINDOW_SAMPLES)
     )
 
 

@@ -1,20 +1,25 @@
 """Every job that runs on a data folder: a function of (spark, data_dir) that returns a DataFrame."""
 
-from motionfeed.analytics import activity, calibration, motion, places, sharing, sketches
+from motionfeed.analytics import activity, calibration, drift, motion, places, rhythm, sharing, sketches
 from motionfeed.learning import clusters, recognition
 from motionfeed.plans import (
     archive,
     browse,
     consume,
     daily,
+    deployment,
     end_to_end,
     export,
     follow,
     ingest,
+    layers,
+    mirror,
     publish,
     recovery,
     relay,
     rescue,
+    retention,
+    star,
     subscriptions,
     upsert,
     validate,
@@ -43,6 +48,12 @@ _QUERIES = (
     publish.republish_after_reset,
     consume.consume_topic_to_table,
     consume.decode_message_bodies,
+    deployment.run_configured_deployment,
+    layers.refine_topic_in_layers,
+    recovery.recover_lost_checkpoint,
+    mirror.mirror_topic_for_replay,
+    star.load_star_schema,
+    retention.expire_old_readings,
     consume.consume_rate_limited,
     export.load_warehouse,
     export.merge_into_warehouse,
@@ -94,6 +105,8 @@ _QUERIES = (
     motion.motion_window_features,
     motion.resample_to_seconds,
     motion.motion_spikes,
+    drift.motion_distribution_shift,
+    rhythm.motion_dominant_frequency,
     sketches.approx_daily_distincts,
     sketches.approx_weekly_active_devices,
     sketches.approx_magnitude_quantiles,

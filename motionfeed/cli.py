@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from motionfeed.catalog import QUERIES
 from motionfeed.config import Deployment
 from motionfeed.plans.consume import consume_activity
+from motionfeed.plans.deployment import run_streams
 from motionfeed.plans.export import export_new_rows, export_table, merge_readings
 from motionfeed.plans.ingest import ingest_activity
 from motionfeed.plans.publish import publish_staged, stage_bodies
@@ -28,7 +29,7 @@ class Stages:
         self._spark = spark
         self._site = deployment
         self._timeout = timeout
-        self._topic = open_topic(deployment.topic.format, deployment.topic.options)
+        self._topic = deployment.topic and open_topic(deployment.topic.format, deployment.topic.options)
 
     def ingest(self) -> None:
         """Append newly landed sensor files to the sensor table."""
@@ -39,7 +40,7 @@ class Stages:
             site.sensor_table,
             stream.checkpoint,
             name=stream.name,
-            max_files=site.max_files,
+            max_files=site.plan("ingest").max_files,
             trigger=stream.trigger,
             timeout=self._timeout,
         )
@@ -51,8 +52,8 @@ class Stages:
     def publish(self, replay: bool = False) -> None:
         """Publish the staged bodies that have not been published yet."""
         site = self._site
-        settings, fmt = site.stream("publish"), site.table_format
-        query = publish_staged(self._spark, site.staging_table, self._topic, settings, fmt, site.max_files, replay)
+        settings, fmt, max_files = site.stream("publish"), site.table_format, site.plan("publish").max_files
+        query = publish_staged(self._spark, site.staging_table, self._topic, settings, fmt, max_files, replay)
         run_for(query, self._timeout)
 
     def republish(self) -> None:
@@ -62,9 +63,9 @@ class Stages:
     def consume(self) -> None:
         """Append the topic's new messages to the table of readings."""
         site = self._site
-        settings, fmt = site.stream("consume"), site.table_format
+        settings, fmt, plan = site.stream("consume"), site.table_format, site.plan("consume")
         table = consume_activity(
-            self._spark, self._topic, site.readings_table, settings, fmt, max_events=site.max_events
+            self._spark, self._topic, site.readings_table, settings, fmt, plan.start, plan.max_events
         )
         run_for(table.query, self._timeout)
 
@@ -100,6 +101,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         stages = Stages(spark, Deployment.load(arguments.config), arguments.timeout)
         for stage in arguments.stages:
             getattr(stages, stage)()
+    elif arguments.command == "deploy":
+        run_streams(spark, Deployment.load(arguments.config), arguments.keep_running)
     elif arguments.out:
         QUERIES[arguments.name](spark, arguments.data_dir).write.parquet(arguments.out)
     else:
@@ -116,6 +119,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the tables, each as TABLE.parquet")
     query.add_argument("--out", help="write the result to this new Parquet folder, instead of showing 20 rows")
 
+    deploy = commands.add_parser("deploy", help="run the streams of a settings file side by side")
+    deploy.add_argument("config", metavar="CONFIG", help="the deployment's TOML file")
+    deploy.add_argument("--keep-running", action="store_true", help="do not stop once all streams have caught up")
+
     stages = "\n".join(f"  {name:10} {_summary(getattr(Stages, name))}" for name in STAGES)
     run = commands.add_parser(
         "run",

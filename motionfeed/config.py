@@ -3,13 +3,17 @@
 import os
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from motionfeed.sources.positions import EARLIEST, StartPosition, start_position
 from motionfeed.sources.topics import DEFAULT_MAX_EVENTS
 from motionfeed.streaming.control import AVAILABLE_NOW, StreamSettings
 
+# What each kind of stream can show in a live view.
+PREVIEWS = {"files": ("rows",), "topic": ("bodies", "rows")}
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -19,37 +23,69 @@ class Connection:
     options: Mapping[str, str] = field(repr=False)
 
 
+@dataclass(frozen=True)
+class StreamPlan:
+    """A ``[streams.NAME]`` section: a stream from the sensor ``files`` or the ``topic`` into a table of its own.
+
+    A section without a source only tunes the stage of its name. Trigger and limits default to the deployment's.
+    """
+
+    trigger: str
+    max_files: int
+    max_events: int
+    source: str | None = None
+    table: str | None = None
+    start: StartPosition = EARLIEST
+    previews: Sequence[str] = ()
+
+    def __post_init__(self):
+        if self.source is not None and (self.source not in PREVIEWS or not self.table):
+            raise ValueError(f"a stream needs a table, and one of the sources {list(PREVIEWS)}")
+        if not set(self.previews) <= set(PREVIEWS.get(self.source, ())):
+            raise ValueError(f"each source has its own previews: {PREVIEWS}")
+
+
 @dataclass(frozen=True)
 class Deployment:
-    """Where each stage reads and writes, and how much it takes in a batch."""
-
-    sensor_files: str
-    sensor_table: str
-    located_files: str
-    staging_table: str
-    readings_table: str
-    unmatched_table: str
-    warehouse_table: str
+    """Where each stage reads and writes, and how much it takes in a batch. Only what is used need be set."""
+
     checkpoints: str
-    topic: Connection
-    warehouse: Connection
+    sensor_files: str | None = None
+    sensor_table: str | None = None
+    located_files: str | None = None
+    staging_table: str | None = None
+    readings_table: str | None = None
+    unmatched_table: str | None = None
+    warehouse_table: str | None = None
+    topic: Connection | None = None
+    warehouse: Connection | None = None
     warehouse_columns: Mapping[str, str] = field(default_factory=dict)
     table_format: str = "parquet"
     trigger: str = AVAILABLE_NOW
     max_files: int = 1
     max_events: int = DEFAULT_MAX_EVENTS
+    streams: Mapping[str, Mapping] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> "Deployment":
-        """Read a TOML file. ``${NAME}`` in an option stands for that environment variable."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        for name in ("topic", "warehouse"):
+        return cls.parse(Path(path).read_text(encoding="utf-8"))
+
+    @classmethod
+    def parse(cls, text: str) -> "Deployment":
+        """Read TOML. ``${NAME}`` in an option stands for that environment variable."""
+        settings = tomllib.loads(text)
+        for name in settings.keys() & {"topic", "warehouse"}:
             options = {key: _with_environment(str(value)) for key, value in settings[name]["options"].items()}
             settings[name] = Connection(settings[name]["format"], options)
         return cls(**settings)
 
+    def plan(self, name: str) -> StreamPlan:
+        own = self.streams.get(name, {})
+        shared = {"trigger": self.trigger, "max_files": self.max_files, "max_events": self.max_events}
+        return StreamPlan(**{**shared, **own, "start": start_position(**own.get("start", {}))})
+
     def stream(self, name: str) -> StreamSettings:
-        return StreamSettings(f"{self.checkpoints}/{name}", name, self.trigger)
+        return StreamSettings(f"{self.checkpoints}/{name}", name, self.plan(name).trigger)
 
 
 def _with_environment(value: str) -> str:

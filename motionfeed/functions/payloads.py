@@ -12,6 +12,7 @@ JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
     "enableDateTimeParsingFallback": "false",
+    "allowSingleQuotes": "false",
 }
 
 
@@ -39,7 +40,16 @@ def is_blank(text: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True for a well-formed JSON object, whatever its keys; false for all else, null too."""
     parsed = F.from_json(text, *capture_corrupt(StructType()))
-    return parsed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(CORRUPT_RECORD)))
+    return parsed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(CORRUPT_RECORD))) & ~has_bare_constant(text)
+
+
+def has_bare_constant(text: Column) -> Column:
+    """True for text with an unquoted NaN or infinity, which is no JSON.
+
+    Spark's reader can only accept these together with the quoted ones, so the rare suspects are parsed again.
+    """
+    is_suspect = text.contains("NaN") | text.contains("Infinity") | text.contains("INF")
+    return is_suspect & F.try_parse_json(text).isNull()
 
 
 def was_json_object(corrupt_record: Column) -> Column:

@@ -21,21 +21,18 @@ def all_null(*columns: str) -> Column:
     return all_of(F.col(name).isNull() for name in columns)
 
 
-def without_negative_zero(value: Column) -> Column:
-    """Turn -0.0 into 0.0, for stream state that compares doubles by their bytes."""
-    return value + 0.0
-
-
 def content_digest(columns: Sequence[str]) -> Column:
     """Aggregate rows to their count and a 128-bit checksum that ignores their order.
 
     Groups with the same rows equally often get the same digest, so two tables can be compared
     without shuffling either. Null equals null, NaN equals NaN and 0.0 equals -0.0.
     """
+    sums = [F.sum(checksum.cast("decimal(38, 0)")) for checksum in row_checksums(columns)]
+    return F.struct(F.count("*").alias("rows"), *[total.alias(f"checksum_{n}") for n, total in enumerate(sums, 1)])
+
+
+def row_checksums(columns: Sequence[str]) -> list[Column]:
+    """Return two independent 64-bit hashes of a row."""
     # The hash skips nulls, so flags tell (null, "a") from ("a", null).
     parts = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    checksums = [
-        F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(38, 0)")).alias(f"checksum_{seed}")
-        for seed in (1, 2)
-    ]
-    return F.struct(F.count("*").alias("rows"), *checksums)
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]

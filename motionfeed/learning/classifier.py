@@ -1,7 +1,7 @@
 """A linear discriminant classifier of motion windows.
 
 All that it needs of the training windows are their counts, sums and sums of products per label.
-Spark gathers those in one aggregation, whatever the number of windows, and sums for separate
+Spark gathers those in one aggregation over a sample of bounded size, and sums for separate
 groups add up, so many training sets can be fitted from a single pass. Prediction is a column
 expression that works on streams too.
 """
@@ -9,12 +9,14 @@ expression that works on streams too.
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from motionfeed.analytics.motion import SIGNALS, WINDOW_STATISTICS
+from motionfeed.analytics.motion import SIGNALS, WINDOW_KEY, WINDOW_STATISTICS
 from motionfeed.operators.projections import evaluate_once
 from motionfeed.storage import Folder
 
@@ -25,8 +27,9 @@ FEATURES = (
     *[f"ln(least(std_{signal}, 200D) + 0.1D)" for signal in SIGNALS],
 )
 
-# Bounds the sums that are gathered in one place, and the weights that go out with each task.
-MAX_LABEL_GROUPS = 20_000
+MAX_TRAINING_WINDOWS = 50_000
+MIN_LABEL_SHARE = 0.001
+
 _RIDGE = 1e-3
 _PAIRS = np.triu_indices(len(FEATURES) + 1)
 _CLASSES = "array<struct<label string, weights array<double>>>"
@@ -37,15 +40,29 @@ def _inputs() -> Column:
     return F.expr(f"array(1D, {', '.join(FEATURES)})")
 
 
-def label_sums(windows: DataFrame, *groups: str) -> list[Row]:
-    """Return the number of ``windows`` and their ``sums`` for each label within ``groups``."""
+def label_sums(
+    windows: DataFrame, *groups: str, max_windows: int = MAX_TRAINING_WINDOWS, min_share: float = MIN_LABEL_SHARE
+) -> list[Row]:
+    """Return the number of ``windows`` and their ``sums`` for each label within ``groups``.
+
+    At most ``max_windows`` labelled windows, chosen by hash, are learnt from. Labels are free text, so
+    one that has less than ``min_share`` of those is taken for a slip and not for an activity.
+    """
     products = ", ".join(f"sum(inputs[{i}] * inputs[{j}])" for i, j in zip(*_PAIRS))
-    labelled = windows.where(F.col("gt").isNotNull()).withColumn("inputs", _inputs())
-    sums = labelled.groupBy(*groups, "gt").agg(F.count("*").alias("windows"), F.expr(f"array({products}) AS sums"))
-    rows = sums.take(MAX_LABEL_GROUPS + 1)
-    if len(rows) > MAX_LABEL_GROUPS:
-        raise ValueError(f"the windows have over {MAX_LABEL_GROUPS} groups of labels, too many to be activities")
-    return sorted(rows)
+    labelled = windows.where(F.col("gt").isNotNull()).orderBy(F.xxhash64(*WINDOW_KEY)).limit(max_windows)
+    labelled = labelled.withColumn("inputs", _inputs()).groupBy(*groups, "gt")
+    rows = labelled.agg(F.count("*").alias("windows"), F.expr(f"array({products}) AS sums")).collect()
+    totals = _totals(rows)
+    least = min_share * sum(row.windows for row in rows)
+    return sorted(row for row in rows if totals[row.gt][0] >= least)
+
+
+def _totals(sums: Iterable[Row]) -> dict[str, np.ndarray]:
+    """Add up the sums of each label. The first of them is its count."""
+    totals = {}
+    for row in sums:
+        totals[row.gt] = totals.get(row.gt, 0) + np.array(row.sums)
+    return totals
 
 
 @dataclass(frozen=True)
@@ -108,15 +125,18 @@ def predict_held_out(windows: DataFrame, group: str) -> DataFrame:
     One pass over the windows trains all the classifiers, and one more applies them.
     """
     sums = label_sums(windows, group)
-    groups, labels = {row[group] for row in sums}, {row.gt for row in sums}
-    if len(groups) * len(labels) > MAX_LABEL_GROUPS:
-        raise ValueError(f"{len(groups)} classifiers of {len(labels)} labels are too large to send to every task")
-    classes = {
-        held_out: ActivityClassifier.fit(row for row in sums if row[group] != held_out).classes()
-        for held_out in groups
-    }
-    by_group = F.from_json(F.lit(json.dumps(classes)), f"map<string, {_CLASSES}>")
-    return _predict(windows, by_group[F.col(group).cast("string")])
+    totals, trained = _totals(sums), []
+    for held_out, rows in groupby(sums, key=lambda row: row[group]):
+        own = _totals(rows)
+        others = [Row(gt=label, sums=total - own.get(label, 0)) for label, total in totals.items()]
+        classifier = ActivityClassifier.fit(row for row in others if row.sums[0] > 0)
+        trained.append({"_group": str(held_out), "_classes": json.dumps(classifier.classes())})
+    table = pa.Table.from_pylist(trained, pa.schema({"_group": pa.string(), "_classes": pa.string()}))
+    classifiers = windows.sparkSession.createDataFrame(table).withColumn("_classes", F.from_json("_classes", _CLASSES))
+    rows = windows.withColumn("_group", F.col(group).cast("string")).join(classifiers, "_group", "left")
+    # A group of which no window was learnt from is held out of the overall classifier already.
+    overall = F.from_json(F.lit(json.dumps(ActivityClassifier.fit(sums).classes())), _CLASSES)
+    return _predict(rows, F.coalesce("_classes", overall)).drop("_group", "_classes")
 
 
 def _predict(windows: DataFrame, classes: Column) -> DataFrame:

@@ -1,21 +1,18 @@
 """Recognizing the activity from motion alone: training, evaluating, and scoring the live topic."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionfeed.analytics.motion import SAMPLE_COLUMNS, WINDOW_KEY, WINDOW_LENGTH, motion_samples, motion_windows
+from motionfeed.analytics.motion import SAMPLE_COLUMNS, WINDOW_KEY, motion_samples, motion_windows, window_start
 from motionfeed.functions.rows import present
 from motionfeed.learning.classifier import ActivityClassifier, label_sums, predict_held_out
 from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.readings import decode_messages
-from motionfeed.schemas import AXES
-from motionfeed.sinks.batches import for_each_batch
+from motionfeed.sinks.batches import BatchTable, for_each_batch, touched
 from motionfeed.sinks.upserts import UpsertTable
 from motionfeed.sources.datasets import read_dataset, stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import with_event_time
+from motionfeed.streaming.state import hour_of
 from motionfeed.workspace import Workspace, materialize
 
 
@@ -57,27 +54,29 @@ def doubtful_labels(readings: DataFrame, max_probability: float = 0.001, folds:
     return predictions.select(*WINDOW_KEY, "gt", "gt_probability", "predicted_gt", "confidence")
 
 
-def score_messages(
-    messages: DataFrame, model_path: str, dest: str, settings: StreamSettings, allowed_lateness: timedelta | None = None
-) -> LiveTable:
+def score_messages(messages: DataFrame, model_path: str, dest: str, settings: StreamSettings) -> LiveTable:
     """Start predicting each window's activity with a saved classifier, revising it for late messages.
 
-    State holds the distinct readings of each five seconds of a device, with copies combined before
-    the shuffle. The windows that a batch changed are described by the same code as in training.
+    Samples are kept in a table in the checkpoint, of which a batch reads only its own hours. The
+    windows that it changed are described by the same code as in training.
     """
-    classifier = ActivityClassifier.load(messages.sparkSession, model_path)
-    samples = with_event_time(motion_samples(decode_messages(messages, SAMPLE_COLUMNS)), allowed_lateness)
-    gathered = samples.groupBy("device", F.window("measured", WINDOW_LENGTH)).agg(
-        F.collect_set(F.struct("creation_time", "gt", *AXES)).alias("readings")
-    )
+    spark = messages.sparkSession
+    classifier = ActivityClassifier.load(spark, model_path)
+    samples = decode_messages(messages, SAMPLE_COLUMNS).withColumn("hour", hour_of("creation_time"))
+    seen = BatchTable(spark, f"{settings.checkpoint}/samples", samples.schema)
+
+    def scored(readings: DataFrame) -> DataFrame:
+        return classifier.predict(motion_windows(readings)).select(*WINDOW_KEY, "samples", "gt", "predicted_gt")
+
+    table = UpsertTable(spark, dest, scored(samples).schema, WINDOW_KEY)
 
-    def scored(changed: DataFrame) -> DataFrame:
-        windows = motion_windows(changed.select("device", F.inline("readings")))
-        return classifier.predict(windows).select(*WINDOW_KEY, "samples", "gt", "predicted_gt")
+    def score_batch(batch: DataFrame, token: str) -> None:
+        seen.append(motion_samples(batch).distinct().sortWithinPartitions("hour"), token)
+        new = seen.read_last_commit()
+        near = seen.read().where(touched(new, "hour")).select("*", window_start())
+        table.upsert(scored(near.join(new.select("device", window_start()), list(WINDOW_KEY), "semi")), token)
 
-    table = UpsertTable(messages.sparkSession, dest, scored(gathered).schema, WINDOW_KEY)
-    query = for_each_batch(gathered, lambda batch, token: table.upsert(scored(batch), token), settings, "update")
-    return LiveTable(query, table.read)
+    return LiveTable(for_each_batch(samples, score_batch, settings), table.read)
 
 
 def train_activity_classifier(spark: SparkSession, data_dir: str, train_before: str = "2025-03-24") -> DataFrame:

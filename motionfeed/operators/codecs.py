@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionfeed.functions.payloads import capture_corrupt, utf8_text, was_json_object
+from motionfeed.functions.payloads import capture_corrupt, has_bare_constant, utf8_text, was_json_object
 from motionfeed.schemas import CORRUPT_RECORD
 
 _ENCODING_OPTIONS = {
@@ -28,13 +28,19 @@ def decode_body(df: DataFrame, column: str = "body") -> DataFrame:
 
 
 def parse_json(
-    df: DataFrame, schema: StructType, column: str = "body", out: str = "json", keep: Sequence[str] = ()
+    df: DataFrame,
+    schema: StructType,
+    column: str = "body",
+    out: str = "json",
+    keep: Sequence[str] = (),
+    corrupt: str = CORRUPT_RECORD,
 ) -> DataFrame:
     """Parse JSON text or bytes into the struct ``out``, beside the ``keep`` columns.
 
     No row is dropped. The struct is null for text that is no JSON object. A wrong-typed value
-    nulls only its own field, and leaves the whole text in the field ``_corrupt_record``.
+    nulls only its own field, and leaves the whole text in the field ``corrupt``.
     """
-    parsed = F.from_json(F.col(column).cast("string"), *capture_corrupt(schema))
-    record = F.when(was_json_object(F.col(out)[CORRUPT_RECORD]), F.col(out))
+    text = F.col(column).cast("string")
+    parsed = F.when(~has_bare_constant(text), F.from_json(text, *capture_corrupt(schema, corrupt)))
+    record = F.when(was_json_object(F.col(out)[corrupt]), F.col(out))
     return df.select(*keep, parsed.alias(out)).select(*keep, record.alias(out))

@@ -44,12 +44,20 @@ def latest_arrival_first() -> list[Column]:
     return [F.desc_nulls_last("arrival_time"), *others]
 
 
-def current_versions(readings: DataFrame, *tiebreak: Column) -> DataFrame:
+def current_version(*tiebreak: str) -> Column:
+    """Aggregate readings to the one that ``latest_arrival_first`` puts first, as a struct with its columns."""
+    order = [F.col("arrival_time").isNull().alias("is_undated"), (-to_micros(F.col("arrival_time"))).alias("age")]
+    for name in READING_COLUMNS:
+        order += F.col(name).isNull().alias(f"lacks_{name}"), F.col(name)
+    return F.min(F.struct(*order, *tiebreak))
+
+
+def current_versions(readings: DataFrame) -> DataFrame:
     """Keep the latest arrival of each non-null ``id``, so a correction replaces what it corrects.
 
     Spark applies this top-1 filter before the shuffle too, so even an id with a vast number of
     rows sends one row per input task.
     """
-    newest_first = Window.partitionBy("id").orderBy(*latest_arrival_first(), *tiebreak)
+    newest_first = Window.partitionBy("id").orderBy(*latest_arrival_first())
     numbered = readings.where(F.col("id").isNotNull()).withColumn("_version", F.row_number().over(newest_first))
     return numbered.where(F.col("_version") == 1).drop("_version")

@@ -9,9 +9,11 @@ With a millisecond clock and ten quiet seconds, an hour has at most 3.6 million
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,10 @@ def throttle(
         .agg(F.sort_array(F.collect_list(F.struct(time, *events.drop(*keys, time).columns))).alias("_events"))
     )
     paths = _per_row(_paths, "array<struct<first long, last long>>", quiet, times, start, start + width)
-    taken = (
-        sliced.select(*keys, F.explode(paths).alias("path"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-        .select(*keys, F.explode(_per_row(_taken, "array<long>", quiet, "paths.first", "paths.last")).alias("_first"))
-        .withColumn("_slice", floor_to(F.col("_first"), width))
-    )
+    # One row per slice, in order, so that a key's history streams past and is never held.
+    choices = sliced.select(*keys, "_slice", paths.alias("_paths")).repartition(*keys)
+    linked = choices.select(*keys, "_slice", start.alias("_first")).schema
+    taken = choices.sortWithinPartitions(*keys, "_slice").mapInArrow(partial(_taken, quiet, keys), linked)
     arguments = [times, F.col("_events")[weight], "_first", start + width]
     kept = _per_row(_kept, "array<struct<index int, total long>>", quiet, *arguments)
     return (
@@ -72,19 +71,29 @@ def _paths(quiet: int, times: np.ndarray, start: int, end: int) -> list[dict]:
     return [{"first": first, "last": last} for first, last in zip(times[firsts], times[lasts])]
 
 
-def _taken(quiet: int, firsts: np.ndarray, lasts: np.ndarray) -> list[int]:
-    """Link a key's paths end to start, and return the time at which each linked one begins."""
-    return [firsts[index] for index, _ in _chain(quiet, firsts, lasts, 0)]
+def _taken(quiet: int, keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each key's paths end to start, and give each slice the time at which its linked one begins."""
+    key, blocked_until = None, None
+    for batch in batches:
+        firsts, lasts = (column.to_numpy() for column in batch["_paths"].values.flatten())
+        offsets, rows, chosen = batch["_paths"].offsets.to_numpy(), [], []
+        for row, own_key in enumerate(batch.select(keys).to_pylist()):
+            path, end = offsets[row : row + 2]
+            if own_key == key:
+                path += np.searchsorted(firsts[path:end], blocked_until, side="right")
+            if path < end:
+                key, blocked_until = own_key, lasts[path] + quiet
+                rows.append(row)
+                chosen.append(path)
+        slices = batch.select([*keys, "_slice"]).take(pa.array(rows, pa.int64()))
+        yield slices.append_column("_first", pa.array(firsts[chosen]))
 
 
 def _kept(quiet: int, times: np.ndarray, weights: np.ndarray, first: int, end: int) -> list[dict]:
-    chain = _chain(quiet, times, times, np.searchsorted(times, first))
-    return [{"index": index, "total": weights[index:after].sum()} for index, after in chain if times[index] < end]
-
-
-def _chain(quiet: int, starts: np.ndarray, ends: np.ndarray, index: int) -> Iterator[tuple[int, int]]:
-    """From ``index`` on, hop to the first start more than ``quiet`` after the current end."""
-    while index < len(starts):
-        after = np.searchsorted(starts, ends[index] + quiet, side="right")
-        yield index, after
+    """From the event at ``first``, hop to the first one after each quiet period, as far as the slice goes."""
+    kept, index = [], np.searchsorted(times, first)
+    while index < len(times) and times[index] < end:
+        after = np.searchsorted(times, times[index] + quiet, side="right")
+        kept.append({"index": index, "total": weights[index:after].sum()})
         index = after
+    return kept

@@ -15,7 +15,7 @@ from motionfeed.sinks.tables import sink_table
 from motionfeed.sinks.views import sink_view
 from motionfeed.sources.datasets import read_dataset, stream_dataset
 from motionfeed.sources.positions import EARLIEST, StartPosition
-from motionfeed.sources.replay import captured_topic, replay_topic
+from motionfeed.sources.replay import PacedTopic, captured_topic
 from motionfeed.sources.topics import DEFAULT_MAX_EVENTS, Topic, subscribe
 from motionfeed.streaming.control import LiveTable, StreamSettings, active_streams, stop_streams
 from motionfeed.workspace import Workspace
@@ -58,11 +58,12 @@ def consume_rate_limited(spark: SparkSession, data_dir: str, max_events: int | N
     work = Workspace(spark, "rate_limited")
     captured = read_dataset(spark, data_dir, "topic_messages")
     max_events = max_events or max(DEFAULT_MAX_EVENTS, math.ceil(captured.count() / 10))
-    topic = replay_topic(captured, work.path("topic"), max_events, order=["sequence_number", "partition_id"])
-    settings = work.stream("consumer")
-    messages = subscribe(spark, topic, settings.checkpoint, max_events=max_events)
+    backlog, settings = PacedTopic(captured, work.path("topic"), max_events), work.stream("consumer", trigger=None)
+    messages = subscribe(spark, backlog.topic, settings.checkpoint, max_events=None)
     sizes = messages.select(*MESSAGE_POSITION, F.octet_length("body").cast("long").alias("body_bytes"))
-    return sink_numbered_batches(sizes, work.path("deliveries"), settings).finish()
+    with sink_numbered_batches(sizes, work.path("deliveries"), settings) as deliveries:
+        backlog.feed(deliveries.query)
+    return deliveries.read()
 
 
 def decode_message_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

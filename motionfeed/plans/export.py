@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motionfeed.functions.rows import all_null
-from motionfeed.operators.joins import join_per_key
+from motionfeed.functions.rows import all_null, row_checksums
 from motionfeed.operators.ordering import current_versions
 from motionfeed.schemas import READING, READING_COLUMNS
 from motionfeed.sinks.batches import for_each_batch
+from motionfeed.sinks.tables import append_table
 from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.sinks.warehouse import Warehouse, open_warehouse
 from motionfeed.sources.datasets import dataset_path, read_dataset
@@ -31,31 +31,35 @@ def export_new_rows(
 ) -> StreamingQuery:
     """Start appending to the warehouse only what the stored table has gained since the last run.
 
-    An external table cannot record which batches it holds. So its size before each batch is noted
-    in the checkpoint, and a batch that is retried finds out from that whether it got through.
-    Nothing else may write to the table in between.
+    A folder tags each load with its batch, so a retry finishes it. An external table cannot record
+    which batches it holds, but takes each whole or not at all. So its size before each batch is noted in
+    the checkpoint, and a retry finds out from that whether it got through. Nothing else may write to
+    such a table in between.
     """
     sizes = Folder(spark, f"{settings.checkpoint}/warehouse_sizes")
 
-    def append_once(batch: DataFrame, token: str) -> None:
-        size = warehouse.count()
-        loaded = size - int(sizes.remember(token, str(size)))
-        if loaded == 0:
-            warehouse.append(batch)
-        elif loaded != batch.count():
-            raise RuntimeError(f"an interrupted export left part of a batch, {loaded} rows, in the warehouse")
+    def append_if_not_grown(batch: DataFrame, token: str) -> None:
+        size = str(warehouse.count())
+        if sizes.remember(token, size) == size:
+            warehouse.append_whole(batch)
 
+    append_once = warehouse.append_once if isinstance(warehouse, VersionedTable) else append_if_not_grown
     return for_each_batch(stream_table(spark, src, fmt, schema=READING), append_once, settings)
 
 
 def merge_readings(readings: DataFrame, warehouse: Warehouse, without_id: str) -> None:
-    """Let the current row of each id replace all warehouse rows of that id.
+    """Let the current row of each id replace all warehouse rows of that id, unless it is just what is there.
 
     Rows without an id cannot be matched, and become the contents of the table ``without_id``.
     """
     VersionedTable(readings.sparkSession, without_id, READING).replace(readings.where(F.col("id").isNull()))
-    untouched = join_per_key(warehouse.read(), readings.select("id").distinct(), ["id"], "anti")
-    warehouse.replace(current_versions(readings).unionByName(untouched))
+    checksums = row_checksums(READING_COLUMNS)
+    stored = warehouse.read().groupBy("id").agg(F.array(F.count("*"), *map(F.max, checksums)).alias("stored"))
+    is_stored = F.col("stored").eqNullSafe(F.array(F.lit(1), *checksums))
+    changes = current_versions(readings).join(stored, "id", "left").where(~is_stored)
+    changes = materialize(changes.select(*READING_COLUMNS), "changes")
+    if not changes.isEmpty():
+        warehouse.replace_matching(changes, "id")
 
 
 def remove_copies(warehouse: Warehouse) -> DataFrame:
@@ -80,12 +84,15 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read()
 
 
-def export_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored table to a copy of the warehouse in two runs, of which the second adds nothing."""
+def export_new_readings(spark: SparkSession, data_dir: str, gained_from: str = "2025-03-17") -> DataFrame:
+    """Export the stored table to an empty warehouse before and after it gains its later arrivals."""
     work = Workspace(spark, "incremental_export")
-    warehouse = warehouse_copy(spark, data_dir, work)
-    for _ in range(2):
-        drain(export_new_rows(spark, dataset_path(data_dir, "readings"), warehouse, work.stream("export")))
+    warehouse = open_warehouse(spark, "readings", "parquet", {"path": work.path("warehouse")})
+    readings = read_dataset(spark, data_dir, "readings")
+    is_gained = F.coalesce(F.col("arrival_time") >= F.lit(gained_from).cast("timestamp_ntz"), F.lit(False))
+    for part in (~is_gained, is_gained):
+        append_table(readings.where(part), work.path("readings"))
+        drain(export_new_rows(spark, work.path("readings"), warehouse, work.stream("export")))
     return warehouse.read()
 
 

@@ -1,6 +1,5 @@
 """Ingesting the JSON-lines files that gateways drop into a landing folder."""
 
-import logging
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -19,11 +18,9 @@ from motionfeed.sources.files import stream_json
 from motionfeed.sources.replay import land_dataset, land_lines
 from motionfeed.sources.tables import read_table
 from motionfeed.storage import Folder
-from motionfeed.streaming.control import BatchProgress, StreamSettings, batch_progress, drain, run_for
+from motionfeed.streaming.control import BatchProgress, ProgressLog, StreamSettings, batch_progress, drain, run_for
 from motionfeed.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 _REPLAY_INTERVAL = "100 milliseconds"
 
 _PROGRESS = pa.schema(
@@ -69,12 +66,10 @@ def ingest_activity(
     ``until_caught_up``. The next run on the same checkpoint goes on where this one stopped.
     """
     settings = StreamSettings(checkpoint, name, trigger)
-    table = sink_parquet(stream_sensor_files(spark, src, max_files), dest, settings)
-    caught_up = drain(table.query, timeout=timeout) if until_caught_up else run_for(table.query, timeout)
-    progress = batch_progress(table.query)
-    for batch in progress:
-        log.info("%s: %s", name, batch)
-    return IngestRun(caught_up, progress, table.read())
+    with ProgressLog(spark, name) as progress:
+        table = sink_parquet(stream_sensor_files(spark, src, max_files), dest, settings)
+        caught_up = drain(table.query, timeout=timeout) if until_caught_up else run_for(table.query, timeout)
+        return IngestRun(caught_up, progress.batches(table.query), table.read())
 
 
 def ingest_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:

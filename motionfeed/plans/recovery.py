@@ -1,7 +1,8 @@
-"""A recovery drill, which shows on a cluster's own storage that the consumer survives a crash."""
+"""Bringing the consumer back after a crash or the loss of its checkpoint, with drills that show both."""
 
 import logging
 import math
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,60 @@ from pyspark.sql import functions as F
 
 from motionfeed.operators.readings import decode_messages
 from motionfeed.plans.consume import consume_activity
-from motionfeed.schemas import MESSAGE_POSITION
+from motionfeed.schemas import MESSAGE, MESSAGE_POSITION
 from motionfeed.sinks.tables import sink_table
 from motionfeed.sources.datasets import read_dataset
-from motionfeed.sources.replay import date_files_in_write_order, replay_topic
-from motionfeed.sources.topics import FolderTopic, subscribe
-from motionfeed.storage import Folder
+from motionfeed.sources.positions import StartPosition
+from motionfeed.sources.replay import PacedTopic, captured_topic
+from motionfeed.sources.tables import read_table
+from motionfeed.sources.topics import DEFAULT_MAX_EVENTS, Topic, stream_messages, subscribe
 from motionfeed.streaming.control import StreamSettings, batch_progress
 from motionfeed.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
+def position_after(rows: DataFrame) -> StartPosition:
+    """Return the position just after the rows' last message in each partition, and the start of all others."""
+    lasts = dict(rows.groupBy("partition_id").max("sequence_number").collect())
+    if list(lasts) == [None]:
+        raise ValueError("the rows were stored without the positions of their messages")
+    # Rows that a backfill added have no position.
+    lasts.pop(None, None)
+    return StartPosition(by_partition={str(partition): last + 1 for partition, last in lasts.items()})
+
+
+def resubscribe(
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_events: int | None = DEFAULT_MAX_EVENTS,
+) -> DataFrame:
+    """Stream, for a new checkpoint, the messages after those in a table that was filled with their positions.
+
+    Append them to it with ``sink_table(..., takes_over=True)``.
+    """
+    return subscribe(spark, topic, checkpoint, position_after(read_table(spark, table, fmt, MESSAGE)), max_events)
+
+
+def recover_lost_checkpoint(spark: SparkSession, data_dir: str, lost_at: str = "2025-04-03") -> DataFrame:
+    """Consume the captured topic up to a time, then go on from the table alone, noting each row's ``run_no``."""
+    work = Workspace(spark, "lost_checkpoint")
+    dest, replacement = work.path("readings"), work.stream("replacement")
+    topic, max_events = captured_topic(spark, data_dir, work.path("topic"))
+
+    def rows_of_run(messages: DataFrame, run_no: int) -> DataFrame:
+        return decode_messages(messages.withColumn("run_no", F.lit(run_no)), keep=[*MESSAGE_POSITION, "run_no"])
+
+    cut = position_after(topic.read(spark).where(F.col("enqueued_time") < F.lit(lost_at).cast("timestamp_ntz")))
+    before_cut = stream_messages(spark, topic, max_events=max_events).where(~cut.delivers())
+    sink_table(rows_of_run(before_cut, 1), dest, work.stream("lost")).finish()
+    rest = resubscribe(spark, topic, dest, replacement.checkpoint, max_events=max_events)
+    return sink_table(rows_of_run(rest, 2), dest, replacement, takes_over=True).finish()
+
+
 def consume_resume_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the consumer of the captured topic in mid-batch, restart it and return its table.
 
@@ -29,26 +72,21 @@ def consume_resume_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     work = Workspace(spark, "recovery_drill")
     dest, settings = work.path("readings"), work.stream("consumer")
     captured = read_dataset(spark, data_dir, "topic_messages")
-    max_events = max(1, math.ceil(captured.count() / 2))
-    topic = replay_topic(captured, work.path("topic"), max_events)
-    date_files_in_write_order(Folder(spark, topic.path))
-
-    _consume_until_last_message(spark, topic, dest, settings, max_events)
-    return consume_activity(spark, topic, dest, settings, max_events=max_events, keep=MESSAGE_POSITION).finish()
+    total, last = captured.agg(F.count("*"), F.max(F.array("sequence_number", "partition_id"))).first()
+    backlog = PacedTopic(captured, work.path("topic"), max(1, math.ceil(total / 2)))
+    _consume_until(spark, backlog, last, dest, replace(settings, trigger=None))
+    return consume_activity(spark, backlog.topic, dest, settings, max_events=None, keep=MESSAGE_POSITION).finish()
 
 
-def _consume_until_last_message(
-    spark: SparkSession, topic: FolderTopic, dest: str, settings: StreamSettings, max_events: int
-) -> None:
+def _consume_until(spark: SparkSession, backlog: PacedTopic, last: list, dest: str, settings: StreamSettings) -> None:
     """Fail on the last message, when earlier batches are committed and the last one is partly written."""
-    position = F.array(*MESSAGE_POSITION)
-    delivery_order = F.struct("_metadata.file_modification_time", "_metadata.row_index")
-    last_position = topic.read(spark).agg(F.max_by(position, delivery_order)).first()[0]
-    messages = subscribe(spark, topic, settings.checkpoint, max_events=max_events)
-    doomed = messages.where(F.assert_true(position != F.lit(last_position), "deliberate failure of a drill").isNull())
+    is_spared = F.array("sequence_number", "partition_id") != F.lit(last)
+    messages = subscribe(spark, backlog.topic, settings.checkpoint, max_events=None)
+    doomed = messages.where(F.assert_true(is_spared, "deliberate failure of a drill").isNull())
     table = sink_table(decode_messages(doomed, keep=MESSAGE_POSITION), dest, settings)
     try:
-        table.finish()
+        with table:
+            backlog.feed(table.query)
     except StreamingQueryException as failure:
         committed, cause = len(batch_progress(table.query)), str(failure).splitlines()[0]
         log.warning("%s failed after %d committed batches: %s", settings.name, committed, cause)

@@ -20,14 +20,15 @@ def flat_bodies(messages: DataFrame) -> DataFrame:
     return encode_json(flatten_records(parse_json(messages, MESSAGE_RECORD)))
 
 
-def relay_settings(source: Topic, target: Topic, settings: StreamSettings, interval: str) -> StreamSettings:
-    """Choose the lowest latency that both topics allow.
-
-    Spark runs record by record only between ``kafka`` topics. Anywhere else batches run back to
-    back, each with its own checkpoint entry.
-    """
-    record_by_record = isinstance(source, KafkaTopic) and isinstance(target, KafkaTopic)
-    return replace(settings, trigger=None, continuous=interval if record_by_record else None)
+def relay_settings(
+    source: Topic, target: Topic, settings: StreamSettings, interval: str, in_batches: bool = False
+) -> StreamSettings:
+    """Take a checkpoint every ``interval``: record by record, or if asked for ``in_batches``."""
+    if in_batches:
+        return replace(settings, trigger=interval, continuous=None)
+    if not (isinstance(source, KafkaTopic) and isinstance(target, KafkaTopic)):
+        raise ValueError("Spark runs record by record only between kafka topics; ask for batches instead")
+    return replace(settings, trigger=None, continuous=interval)
 
 
 def relay_topic(
@@ -36,20 +37,23 @@ def relay_topic(
     target: Topic,
     settings: StreamSettings,
     interval: str = "1 second",
-    max_events: int | None = None,
+    batch_events: int | None = None,
 ) -> StreamingQuery:
-    """Start relaying ``source`` to ``target``, with a checkpoint every ``interval`` if continuous.
+    """Start relaying ``source`` to ``target`` record by record, with a checkpoint every ``interval``.
 
-    Where batches are needed, ``max_events`` keeps a backlog from holding up its first records.
+    Given ``batch_events``, it runs a batch of at most that many messages every ``interval`` instead.
     """
-    bodies = flat_bodies(stream_messages(spark, source, max_events=max_events))
-    return sink_messages(bodies, target, relay_settings(source, target, settings, interval))
+    settings = relay_settings(source, target, settings, interval, in_batches=batch_events is not None)
+    return sink_messages(flat_bodies(stream_messages(spark, source, max_events=batch_events)), target, settings)
 
 
-def relay_topic_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay the captured topic to a new one, and return the readings that arrive there."""
+def relay_topic_continuously(spark: SparkSession, data_dir: str, batch_events: int = 500_000) -> DataFrame:
+    """Relay the captured topic to a new one, and return the readings that arrive there.
+
+    A capture is files, which Spark cannot read record by record. So this asks for a batch every second.
+    """
     work = Workspace(spark, "relay")
-    source, max_events = captured_topic(spark, data_dir, work.path("topic"))
+    source, _ = captured_topic(spark, data_dir, work.path("topic"), batch_events)
     target = FolderTopic(work.path("flat_topic"), segment_messages=None)
-    drain(relay_topic(spark, source, target, work.stream("relay"), max_events=max_events))
+    drain(relay_topic(spark, source, target, work.stream("relay"), batch_events=batch_events))
     return parse_json(target.read(spark), READING).select(*[f"json.{name}" for name in READING_COLUMNS])

@@ -1,22 +1,25 @@
 """Running named subscriptions from their start positions, and tallying what each receives."""
 
 import json
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from motionfeed.functions.times import to_micros
 from motionfeed.sinks.batches import sink_batches
-from motionfeed.sources.datasets import read_dataset, stream_dataset
-from motionfeed.sources.positions import StartPosition, start_position
+from motionfeed.sources.datasets import dataset_path, read_dataset
+from motionfeed.sources.positions import EARLIEST, StartPosition, start_position
+from motionfeed.sources.topics import FolderTopic, Topic, stream_messages
 from motionfeed.storage import Folder
 from motionfeed.streaming.control import StreamSettings
 from motionfeed.workspace import Workspace
 
-# Subscriptions are settings, and become part of the query plan.
-MAX_SUBSCRIPTIONS = 10_000
+# For each kind of position, the subscriptions' least values and names, in order.
+Ladders = dict[str | None, list[tuple[int, str]]]
 
 
 def subscription_start(subscription: Row) -> StartPosition:
@@ -30,17 +33,29 @@ def subscription_start(subscription: Row) -> StartPosition:
 
 
 def run_subscriptions(
-    messages: DataFrame, starts: Mapping[str, StartPosition], dest: str, settings: StreamSettings
+    spark: SparkSession,
+    topic: Topic,
+    starts: Mapping[str, StartPosition],
+    dest: str,
+    settings: StreamSettings,
+    max_events: int | None = None,
 ) -> DataFrame:
     """Let every subscription catch up with a topic, and total all its deliveries for each partition.
 
-    Subscriptions that are new in the same run form a group, which shares one checkpoint and reads
-    the topic once. Their positions are saved, so a later run resumes them whatever ``starts`` says.
+    Subscriptions that are new in the same run form a group, which shares one checkpoint and reads the
+    topic once, from its least position on. Positions are saved, so a later run resumes them whatever
+    ``starts`` says.
     """
     tallies = []
-    for group, members in _groups(Folder(messages.sparkSession, f"{settings.checkpoint}/groups"), starts).items():
+    for group, members in _groups(Folder(spark, f"{settings.checkpoint}/groups"), starts).items():
+        ladders = _ladders(members)
+        firsts = [StartPosition(column, ladder[0][0]) for column, ladder in ladders.items()]
+        messages = stream_messages(spark, topic, firsts[0] if len(firsts) == 1 else EARLIEST, max_events)
+        wanted = messages.where(reduce(operator.or_, [first.delivers() for first in firsts], F.lit(False)))
         own_checkpoint = replace(settings, checkpoint=f"{settings.checkpoint}/{group}")
-        tallies.append(sink_batches(messages, f"{dest}/{group}", own_checkpoint, partial(_tally, members)).finish())
+        delivered = sink_batches(wanted, f"{dest}/{group}", own_checkpoint, partial(_tally, ladders)).finish()
+        nothing = topic.partitions(spark).withColumn("subscription_name", F.explode(_array(members, "string")))
+        tallies.append(delivered.unionByName(nothing, allowMissingColumns=True))
     return (
         reduce(DataFrame.unionByName, tallies)
         .groupBy("subscription_name", "partition_id")
@@ -67,28 +82,51 @@ def _groups(folder: Folder, starts: Mapping[str, StartPosition]) -> dict[str, di
     return groups
 
 
-def _tally(starts: Mapping[str, StartPosition], batch: DataFrame) -> DataFrame:
-    """Count messages by the set of subscriptions that get them, then credit each member of the set."""
+def _ladders(starts: Mapping[str, StartPosition]) -> Ladders:
+    """Sort the subscriptions, leaving out those that start beyond any 64-bit position."""
+    ladders = {}
+    for name, start in starts.items():
+        if start.least < 2**63:
+            ladders.setdefault(start.column, []).append((max(start.least, -(2**63)), name))
+    return {column: sorted(ladder) for column, ladder in ladders.items()}
+
+
+def _tally(ladders: Ladders, batch: DataFrame) -> DataFrame:
+    """Count messages by how far up each ladder they reach, then credit the subscriptions up to there."""
     figures = {
         "messages": F.count("*"),
         "body_bytes": F.sum(F.octet_length("body")),
         "first_sequence": F.min("sequence_number"),
         "last_sequence": F.max("sequence_number"),
     }
-    receivers = F.array([start.delivers() for start in starts.values()]).cast("array<boolean>").alias("receivers")
-    counted = batch.groupBy("partition_id", receivers).agg(*[figure.alias(name) for name, figure in figures.items()])
-    by_name = F.map_from_arrays(F.lit(list(starts)).cast("array<string>"), "receivers")
-    return counted.select("*", F.explode(by_name).alias("subscription_name", "receives")).select(
-        "subscription_name", "partition_id", *[F.when(F.col("receives"), F.col(name)).alias(name) for name in figures]
-    )
+    heights, receivers = [], [_array([], "string")]
+    for column, ladder in ladders.items():
+        leasts, names = zip(*ladder)
+        value = to_micros(F.col(column)) if column == "enqueued_time" else F.col(column) if column else F.lit(0)
+        heights.append(_count_at_most(leasts, value).alias(f"by_{column}"))
+        receivers.append(F.slice(_array(names, "string"), 1, f"by_{column}"))
+    counted = batch.groupBy("partition_id", *heights).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return counted.select(F.explode(F.concat(*receivers)).alias("subscription_name"), "partition_id", *figures)
+
+
+def _count_at_most(ascending: Sequence[int], value: Column) -> Column:
+    """Search by halves, so that a message costs little more for a million subscriptions than for ten."""
+
+    def climb(count: Column, step: Column) -> Column:
+        return F.when(F.get(_array(ascending, "long"), count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(len(ascending).bit_length()))]
+    return F.aggregate(_array(steps, "int"), F.lit(0), climb)
+
+
+def _array(values: Iterable, element_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def consume_from_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the listed subscriptions on the captured topic, and report what each gets from each partition."""
-    subscriptions = read_dataset(spark, data_dir, "start_positions").take(MAX_SUBSCRIPTIONS + 1)
-    if len(subscriptions) > MAX_SUBSCRIPTIONS:
-        raise ValueError(f"one job runs at most {MAX_SUBSCRIPTIONS} subscriptions")
+    subscriptions = read_dataset(spark, data_dir, "start_positions").collect()
     starts = {subscription.subscription_name: subscription_start(subscription) for subscription in subscriptions}
     work = Workspace(spark, "subscriptions")
-    messages = stream_dataset(spark, data_dir, "topic_messages")
-    return run_subscriptions(messages, starts, work.path("deliveries"), work.stream("subscriptions"))
+    topic = FolderTopic(dataset_path(data_dir, "topic_messages"), segment_messages=None)
+    return run_subscriptions(spark, topic, starts, work.path("deliveries"), work.stream("subscriptions"))

@@ -1,52 +1,45 @@
 """Keeping one current row per reading id while replays and corrections stream in."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from motionfeed.operators.ordering import current_versions
+from motionfeed.functions.rows import present
+from motionfeed.operators.ordering import current_version
 from motionfeed.operators.readings import decode_messages
-from motionfeed.schemas import READING
-from motionfeed.sinks.batches import cached, for_each_batch
-from motionfeed.sinks.upserts import UpsertTable
-from motionfeed.sources.datasets import read_dataset, stream_dataset
+from motionfeed.schemas import READING, READING_COLUMNS
+from motionfeed.sinks.upserts import sink_upserts
+from motionfeed.sources.datasets import stream_dataset
+from motionfeed.sources.tables import stream_table
+from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings
 from motionfeed.workspace import Workspace
 
-CURRENT_READING = StructType([*READING.fields, StructField("outcome", StringType())])
-
 
 def upsert_messages(messages: DataFrame, history: DataFrame, dest: str, settings: StreamSettings) -> LiveTable:
-    """Start merging messages into a table that, when new, gets the current rows of ``history``.
+    """Start merging messages into a table that begins with the current rows of ``history``, a batch or a stream.
 
     The latest arrival of an id wins, in whatever order messages come. ``outcome`` says whether
-    the stream ``inserted`` or ``updated`` a row, or left it ``unchanged``.
+    the topic ``inserted`` or ``updated`` a row, or left it ``unchanged``. Each id's winner is in
+    Spark's state store, so a batch looks up its own ids and never reads the table.
     """
-    table = UpsertTable(messages.sparkSession, dest, CURRENT_READING, ["id"])
-    if table.is_new():
-        table.upsert(current_versions(history).withColumn("outcome", F.lit("unchanged")))
-
-    def merge(batch: DataFrame, token: str) -> None:
-        with cached(current_versions(batch)) as incoming:
-            # Counting fills the cache, which tells the planner whether the ids can be broadcast.
-            if incoming.count():
-                table.upsert(_changes(incoming, table.read(matching=incoming.select("id"))), token)
-
-    return LiveTable(for_each_batch(decode_messages(messages), merge, settings), table.read)
+    stored = (history if history.isStreaming else _saved_once(history, settings)).withColumn("is_sent", F.lit(False))
+    rows = stored.unionByName(decode_messages(messages).withColumn("is_sent", F.lit(True))).where(present("id"))
+    winners = rows.groupBy("id").agg(current_version("is_sent").alias("row"), F.min("is_sent").alias("is_new"))
+    outcome = F.when(F.col("is_new"), "inserted").when(F.col("row.is_sent"), "updated").otherwise("unchanged")
+    current = winners.select(*[f"row.{name}" for name in READING_COLUMNS], outcome.alias("outcome"))
+    return sink_upserts(current, dest, ["id"], settings)
 
 
-def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep the incoming rows that beat the stored row of their id. Each side has one at most."""
-    rivals = incoming.unionByName(stored, allowMissingColumns=True)
-    rivals = rivals.withColumn("_before", F.max("outcome").over(Window.partitionBy("id")))
-    winners = current_versions(rivals, F.asc_nulls_last("outcome")).where(F.col("outcome").isNull())
-    outcome = F.when(F.col("_before").isin("unchanged", "updated"), "updated").otherwise("inserted")
-    return winners.withColumn("outcome", outcome).drop("_before")
+def _saved_once(history: DataFrame, settings: StreamSettings) -> DataFrame:
+    checkpoint = Folder(history.sparkSession, settings.checkpoint)
+    if not checkpoint.has("history"):
+        checkpoint.publish("history", history.write.parquet)
+    return stream_table(history.sparkSession, checkpoint.child("history"), schema=READING)
 
 
 def upsert_topic_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the captured topic into the stored readings, and return one row per id."""
     work = Workspace(spark, "upsert")
     messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
-    history = read_dataset(spark, data_dir, "readings", spread=True)
+    history = stream_dataset(spark, data_dir, "readings", spread=True)
     return upsert_messages(messages, history, work.path("current"), work.stream("upsert")).finish()

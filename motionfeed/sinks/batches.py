@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,33 +14,51 @@ from motionfeed.streaming.control import LiveTable, StreamSettings, start_stream
 
 COMMIT = "commit"
 
+# Text formats would otherwise cut times to milliseconds.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 class BatchTable:
-    """A Parquet table with one folder, ``commit=NUMBER-TOKEN``, for each append.
+    """A table of plain files with one folder, ``commit=NUMBER-TOKEN``, for each append.
 
     A folder appears only when it is complete, and an append whose token is already there writes
-    nothing. One writer at a time is assumed.
+    nothing. One writer at a time is assumed, so a stream lists the table only for its first batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fmt: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
         self.folder.create()
+        self._fmt, self._options = fmt, options or {}
+        self._newest: tuple[int, str] | None = None
 
     def last_number(self, token: str = "*") -> int:
         """Return the number, from 0, of the newest commit whose token matches a glob, or -1."""
         name = self.folder.last_name(f"{COMMIT}=*-{token}")
-        return int(name.partition("=")[2].partition("-")[0]) if name else -1
+        return commit_number(name) if name else -1
 
-    def append(self, df: DataFrame, token: str | None = None, max_file_rows: int | None = None) -> None:
+    def append(self, df: DataFrame, token: str | None = None, max_file_rows: int | None = None) -> str | None:
+        """Return the name of the new commit, or None if the token has one already."""
         token = token or uuid4().hex
-        if self.last_number(token) >= 0:
+        follows_own = self._newest is not None and _is_next_batch(token, self._newest[1])
+        if not follows_own and self.last_number(token) >= 0:
             # A stateful stream saves its state only while a batch is computed, so that cannot be skipped.
             df.write.format("noop").mode("append").save()
-            return
-        writer = df.select(*self.schema.names).write.option("maxRecordsPerFile", max_file_rows or 0)
-        self.folder.publish(f"{COMMIT}={_padded(self.last_number() + 1)}-{token}", writer.parquet)
+            return None
+        number = (self._newest[0] if follows_own else self.last_number()) + 1
+        writer = df.select(*self.schema.names).write.format(self._fmt).options(**{**_EXACT_TIMES, **self._options})
+        name = f"{COMMIT}={_padded(number)}-{token}"
+        self.folder.publish(name, writer.option("maxRecordsPerFile", max_file_rows or 0).save)
+        self._newest = number, token
+        return name
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read all commits, or those with a number below ``before``."""
@@ -60,7 +78,26 @@ class BatchTable:
 
     def _load(self, paths: list[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(COMMIT, StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        return self.spark.read.load(paths, self._fmt, schema, basePath=self.folder.path, **self._options)
+
+
+def commit_number(name: str) -> int:
+    return int(name.partition("=")[2].partition("-")[0])
+
+
+def touched(batch: DataFrame, period: str) -> Column:
+    """Return a filter for the hours or dates that a batch has in the column ``period``.
+
+    It reaches the scan, which then skips the files and pages of a table's other periods.
+    """
+    periods = batch.select(period).distinct().toArrow()[period]
+    listed = F.col(period).isin(periods.drop_null().to_pylist())
+    return listed | F.col(period).isNull() if periods.null_count else listed
+
+
+def _is_next_batch(token: str, previous: str) -> bool:
+    writer, _, number = previous.rpartition(".")
+    return number.isdigit() and token == f"{writer}.{int(number) + 1}"
 
 
 def _padded(number: int) -> str:

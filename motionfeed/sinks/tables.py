@@ -1,8 +1,9 @@
 """Writing to tables stored under a path."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from motionfeed.sources.tables import read_table
+from motionfeed.sinks.batches import COMMIT, BatchTable, for_each_batch
+from motionfeed.sources.tables import FILE_FORMATS, read_table
 from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings, start_stream
 
@@ -16,21 +17,51 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Add rows to a table in one batch, creating it if need be."""
-    if Folder(df.sparkSession, path).has(_STREAM_LOG):
+    """Add rows to a table in one batch, creating it if need be. One that ``sink_table`` fills gets a commit."""
+    folder = Folder(df.sparkSession, path)
+    if folder.has(_STREAM_LOG):
         raise ValueError(f"{path} belongs to a file stream, whose readers would not see appended rows")
-    df.write.format(fmt).mode("append").save(path)
+    if folder.last_name(f"{COMMIT}=*"):
+        BatchTable(df.sparkSession, path, df.schema, fmt).append(df)
+    else:
+        df.write.format(fmt).mode("append").save(path)
 
 
-def sink_table(df: DataFrame, path: str, settings: StreamSettings, fmt: str = "parquet") -> LiveTable:
-    """Append a stream to a table, exactly once. Readers see committed batches only."""
-    has_batches = Folder(df.sparkSession, path).last_name(f"{_STREAM_LOG}/*")
-    if has_batches and not Folder(df.sparkSession, settings.checkpoint).has("offsets"):
+def sink_table(
+    df: DataFrame, path: str, settings: StreamSettings, fmt: str = "parquet", takes_over: bool = False
+) -> LiveTable:
+    """Append a stream to a table, exactly once. Readers see committed batches only.
+
+    A table that another checkpoint has filled is refused, unless this stream knowingly ``takes_over``.
+    """
+    spark = df.sparkSession
+    folder = Folder(spark, path)
+    if fmt not in FILE_FORMATS or folder.has(_STREAM_LOG):
+        return _sink_natively(df, path, settings, fmt)
+    if _has_own_files(folder):
+        raise ValueError(f"{path} holds files that were not written in commits, and cannot take a stream")
+    table = BatchTable(spark, path, df.schema, fmt)
+    if not takes_over and table.last_number("*.*") >= 0 and _is_new(spark, settings):
+        raise ValueError(f"{path} was filled from another checkpoint, and a new one would repeat its rows")
+    return LiveTable(for_each_batch(df, table.append, settings), table.read)
+
+
+def sink_parquet(df: DataFrame, path: str, settings: StreamSettings) -> LiveTable:
+    """Append a stream to a flat folder of Parquet files, which only that stream may write to."""
+    return _sink_natively(df, path, settings, "parquet")
+
+
+def _sink_natively(df: DataFrame, path: str, settings: StreamSettings, fmt: str) -> LiveTable:
+    spark = df.sparkSession
+    if Folder(spark, path).last_name(f"{_STREAM_LOG}/*") and _is_new(spark, settings):
         raise ValueError(f"{path} was filled from another checkpoint, and would skip a new one's first batches")
     query = start_stream(df, lambda writer: writer.format(fmt).option("path", path), settings)
-    return LiveTable(query, lambda: read_table(df.sparkSession, path, fmt, df.schema))
+    return LiveTable(query, lambda: read_table(spark, path, fmt, df.schema))
 
 
-def sink_parquet(df: DataFrame, path: str, settings: StreamSettings) -> LiveTable:
-    """Append a stream to a folder of Parquet files."""
-    return sink_table(df, path, settings, "parquet")
+def _is_new(spark: SparkSession, settings: StreamSettings) -> bool:
+    return not Folder(spark, settings.checkpoint).has("offsets")
+
+
+def _has_own_files(folder: Folder) -> bool:
+    return folder.listing("[^_.]*")[0] > folder.listing(f"{COMMIT}=*")[0]

@@ -1,5 +1,7 @@
 """Publishing a stream to a message topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from motionfeed.functions.times import from_instant
 from motionfeed.schemas import MESSAGE
 from motionfeed.session import hide_credentials
-from motionfeed.sinks.batches import BatchTable, for_each_batch
+from motionfeed.sinks.batches import BatchTable, batch_number, for_each_batch
+from motionfeed.sources.tables import FILE_FORMATS
 from motionfeed.sources.topics import FolderTopic, Topic
+from motionfeed.storage import Folder
 from motionfeed.streaming.control import StreamSettings, start_stream
 
 # monotonically_increasing_id() counts a task's rows in this many low bits.
@@ -24,9 +28,12 @@ def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> Stre
     if not isinstance(topic, FolderTopic):
         hide_credentials(df.sparkSession)
         payloads = df.select(body.alias(topic.payload_column))
-        return start_stream(payloads, lambda writer: writer.format(topic.fmt).options(**topic.options), settings)
+        options = topic.connector_options()
+        return start_stream(payloads, lambda writer: writer.format(topic.fmt).options(**options), settings)
+    if topic.fmt not in FILE_FORMATS:
+        return for_each_batch(df.select(body.alias("body")), partial(_append_to_table, topic), settings)
 
-    table = BatchTable(df.sparkSession, topic.path, MESSAGE)
+    table = BatchTable(df.sparkSession, topic.path, MESSAGE, topic.fmt, topic.options)
 
     def publish(batch: DataFrame, token: str) -> None:
         table.append(_with_positions(batch, table.last_number() + 1), token, topic.segment_messages)
@@ -34,6 +41,26 @@ def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> Stre
     return for_each_batch(df.select(body.alias("body")), publish, settings)
 
 
+def sink_mirror(messages: DataFrame, mirror: FolderTopic, settings: StreamSettings) -> StreamingQuery:
+    """Copy messages to a table exactly once, with their own positions, enqueue times and bytes."""
+    if mirror.fmt not in FILE_FORMATS:
+        options = {**mirror.options, "path": mirror.path, "maxRecordsPerFile": mirror.segment_messages or 0}
+        return start_stream(messages, lambda writer: writer.format(mirror.fmt).options(**options), settings)
+    table = BatchTable(messages.sparkSession, mirror.path, MESSAGE, mirror.fmt, mirror.options)
+    return for_each_batch(messages, partial(table.append, max_file_rows=mirror.segment_messages), settings)
+
+
+def _append_to_table(topic: FolderTopic, bodies: DataFrame, token: str) -> None:
+    """Publish to a format with its own log. One that knows the ``txn`` options ignores a repeated batch."""
+    spark = bodies.sparkSession
+    exists = Folder(spark, topic.path).last_name("*") is not None
+    last = topic.read(spark).agg(F.max("sequence_number")).first()[0] if exists else None
+    messages = _with_positions(bodies, 0 if last is None else (last >> _ROW_BITS) + 1).select(*MESSAGE.names)
+    once = {"txnAppId": token.rpartition(".")[0], "txnVersion": batch_number(token)}
+    writer = messages.write.options(**topic.options, **once, maxRecordsPerFile=topic.segment_messages or 0)
+    writer.save(topic.path, topic.fmt, mode="append")
+
+
 def _with_positions(bodies: DataFrame, commit_number: int) -> DataFrame:
     """Give messages positions that are unique and rising, though not gapless, without a shuffle."""
     row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS

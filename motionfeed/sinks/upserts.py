@@ -1,51 +1,79 @@
-"""Tables that hold one current row per key."""
+"""Tables that hold one current row per key. ``sources.tables.read_table`` reads them by their path."""
 
+import json
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motionfeed.operators.joins import join_null_safe
-from motionfeed.sinks.batches import COMMIT, BatchTable, for_each_batch
+from motionfeed.sinks.batches import COMMIT, BatchTable, commit_number, for_each_batch
+from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings
 
+# In a table that has this column, a row in which it is true deletes its key. Readers see neither.
+WITHDRAWN = "withdrawn"
+
+_DESCRIPTION = "_upserts.json"
 _SNAPSHOT = "snapshot"
 
 
 class UpsertTable:
     """Upserts on plain Parquet: changed rows are appended, and the newest row of a key counts.
 
-    An upsert costs as much as its own rows, however large the table is. Every ``compact_every``
-    upserts the current rows are written as a snapshot, after which older folders are not read.
+    An upsert costs as much as its own rows, however large the table is. Beyond ``compact_every``
+    commits the newest are rewritten as one snapshot, after which they are not read. An older
+    commit is taken in only once the later ones match its size, so each row is rewritten rarely.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 64
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 30
     ):
         self._log = BatchTable(spark, path, schema)
+        self._log.folder.remember(_DESCRIPTION, json.dumps({"schema": schema.jsonValue(), "keys": list(keys)}))
         self._keys = list(keys)
         self._compact_every = compact_every
+        self._live = self._live_commits()
 
-    def is_new(self) -> bool:
-        return self._log.last_number() < 0
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "UpsertTable | None":
+        """Open the table at a path, if it is of this kind."""
+        folder = Folder(spark, path)
+        if not folder.has(_DESCRIPTION):
+            return None
+        description = json.loads(folder.read_text(_DESCRIPTION))
+        return cls(spark, path, StructType.fromJson(description["schema"]), description["keys"])
 
     def upsert(self, df: DataFrame, token: str | None = None) -> None:
         """Insert or replace rows, at most one per key. A repeated ``token`` changes nothing."""
-        self._log.append(df, token)
-        if len(self._live_commits()) > self._compact_every:
-            self._log.append(self.read(), f"{_SNAPSHOT}.{uuid4().hex}")
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Read the current rows; only those that agree with a row of key columns in ``matching``."""
-
-        def rows_of(commits: list[str]) -> DataFrame:
-            rows = self._log.read_commits(commits)
-            return rows if matching is None else join_null_safe(rows, matching, matching.columns, "semi")
-
-        live = self._live_commits()
-        base, later = rows_of(live[:1]).drop(COMMIT), live[1:]
+        if name := self._log.append(df, token):
+            self._live.append(name)
+        if len(self._live) > self._compact_every:
+            self._compact()
+
+    def revise(self, standing: DataFrame, wanted: DataFrame, token: str) -> None:
+        """Turn some ``standing`` rows into the ``wanted`` ones, writing only the differences."""
+        values = F.struct(*[name for name in wanted.columns if name not in self._keys])
+        sides = wanted.select(*self._keys, values.alias("new")).unionByName(
+            standing.select(*self._keys, values.alias("old")), allowMissingColumns=True
+        )
+        both = sides.groupBy(self._keys).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        changed = both.where(~F.col("new").eqNullSafe(F.col("old")))
+        self.upsert(changed.select(*self._keys, "new.*", F.col("new").isNull().alias(WITHDRAWN)), token)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """Read the current rows. A condition on key columns is applied as each commit is scanned."""
+        rows = self._newest_rows(self._live_commits(), where)
+        return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN) if WITHDRAWN in rows.columns else rows
+
+    def _newest_rows(self, commits: list[str], where: Column | None = None) -> DataFrame:
+        def rows_of(names: list[str]) -> DataFrame:
+            rows = self._log.read_commits(names)
+            return rows if where is None else rows.where(where)
+
+        base, later = rows_of(commits[:1]).drop(COMMIT), commits[1:]
         if not later:
             return base
         changes = rows_of(later)
@@ -56,10 +84,27 @@ class UpsertTable:
             changes = newest.select(*self._keys, "values.*")
         return unchanged.unionByName(changes.drop(COMMIT))
 
+    def _compact(self) -> None:
+        sizes = [Folder(self._log.spark, self._log.folder.child(name)).size() for name in self._live]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        merged = self._live[min(next(outgrown, len(sizes)), len(sizes) - 2) :]
+        rows = self._newest_rows(merged).sortWithinPartitions(self._keys)
+        self._log.append(rows, f"{_SNAPSHOT}.{_first_covered(merged[0])}.{uuid4().hex}")
+        self._live = self._live_commits()
+
     def _live_commits(self) -> list[str]:
-        """The last snapshot, or else the first commit, and all commits after it."""
-        base = max(0, self._log.last_number(f"{_SNAPSHOT}.*"))
-        return self._log.recent_commits(self._log.last_number() - base + 1)
+        """Return the commits that no snapshot covers, oldest first."""
+        count, name_at = self._log.folder.listing(f"{COMMIT}=*")
+        live = []
+        while count:
+            live.append(name_at(count - 1))
+            count = _first_covered(live[-1])
+        return live[::-1]
+
+
+def _first_covered(commit: str) -> int:
+    """Return the number of the oldest commit that a snapshot stands for. Any other stands for itself."""
+    return int(commit.split(".")[1]) if f"-{_SNAPSHOT}." in commit else commit_number(commit)
 
 
 def sink_upserts(df: DataFrame, path: str, keys: Sequence[str], settings: StreamSettings) -> LiveTable:

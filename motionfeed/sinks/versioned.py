@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from motionfeed.storage import Folder
 
+_RECEIPTS = "_receipts"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -34,20 +37,46 @@ class VersionedTable:
         """Add rows, matching columns by name."""
         self._writer(df).mode("append").save(self._current())
 
-    def replace(self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+    def append_once(self, df: DataFrame, token: str) -> None:
+        """Add rows unless ``token`` has added them. They are written aside, so a retry can finish moving them in."""
+        loads, current = Folder(self.spark, f"{self.path}/_loads"), Folder(self.spark, self._current())
+        if self.partition_by:
+            raise ValueError(f"{self.path} is partitioned; replace its partitions instead")
+        if not loads.has(token):
+            loads.publish(token, self._writer(df).save)
+        load = Folder(self.spark, loads.child(token))
+        for name in load.names("part-*"):
+            current.move_in(load.child(name), name)
+
+    def replace_matching(self, df: DataFrame, key: str) -> None:
+        """Let ``df``, with one row per ``key``, replace all rows of its keys."""
+        self.replace(self.read().join(df.select(key), key, "anti").unionByName(df))
+
+    def replace(
+        self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None, receipt: DataFrame | None = None
+    ) -> None:
         """Make ``df``, which may derive from this table, its contents.
 
         ``verify`` is shown the written rows first, and can call off the replacement by raising.
+        A ``receipt`` is committed together with the rows, for a step that has to follow exactly once.
         """
 
         def write(path: str) -> None:
             self._writer(df).save(path)
+            if receipt is not None:
+                receipt.write.parquet(f"{path}/{_RECEIPTS}/{uuid4().hex}")
             if verify:
                 verify(self._load(path))
 
         folder = Folder(self.spark, self.path)
         folder.publish(folder.next_generation(), write)
 
+    def receipt(self) -> tuple[str, DataFrame] | None:
+        """Return the last replacement's receipt, if it had one, with a token that is its own."""
+        receipts = Folder(self.spark, f"{self._current()}/{_RECEIPTS}")
+        token = receipts.last_name("*")
+        return token and (token, self.spark.read.parquet(receipts.child(token)))
+
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace the partitions that have rows in ``df``, and leave all other files in place."""
         if not self.partition_by:

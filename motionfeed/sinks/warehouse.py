@@ -3,8 +3,10 @@
 Options often hold credentials; they are handed to Spark and never printed or logged.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,14 +15,19 @@ from motionfeed.operators.projections import project, rename_columns
 from motionfeed.schemas import READING
 from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.sources.tables import FILE_FORMATS
-from motionfeed.workspace import materialize
+
+# Spark refuses these together with a query.
+_PARTITION_OPTIONS = ("partitioncolumn", "lowerbound", "upperbound", "numpartitions")
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
     """A table behind ``jdbc``, or behind any other connector that takes a ``dbtable`` option.
 
-    ``column_names`` gives the table's own name for each column that it calls differently.
+    ``column_names`` gives the table's own name for each column that it calls differently. Rows are
+    replaced by loading a staging table and copying from it in one transaction, so a failure leaves
+    the table as it was. For a connector other than ``jdbc``, ``transaction`` must run such statements.
+    A large ``jdbc`` table needs Spark's partition options to be read by more than one task.
     """
 
     spark: SparkSession
@@ -29,32 +36,70 @@ class ConnectorTable:
     fmt: str
     options: Mapping[str, str] = field(repr=False)
     column_names: Mapping[str, str] = field(default_factory=dict)
+    transaction: Callable[[Sequence[str]], None] | None = None
 
     def read(self) -> DataFrame:
         columns = {name: self.column_names.get(name, name) for name in self.schema.names}
-        return project(self._load(dbtable=self.table), columns)
+        return project(self._load({**self.options, "dbtable": self.table}), columns)
 
     def count(self) -> int:
         """Let the database count, so that no rows are fetched."""
-        return int(self._load(query=f"SELECT count(*) AS row_count FROM {self.table}").first()[0])
+        options = {key: value for key, value in self.options.items() if key.lower() not in _PARTITION_OPTIONS}
+        return int(self._load({**options, "query": f"SELECT count(*) AS row_count FROM {self.table}"}).first()[0])
 
     def append(self, df: DataFrame) -> None:
-        self._write(df, "append")
-
-    def replace(self, df: DataFrame) -> None:
-        """Make ``df``, which may derive from this table, its contents.
+        self._write(self._renamed(df), self.table)
 
-        The new rows are saved on shared storage before the table is touched. Whether the swap
-        itself is atomic depends on the connector.
-        """
-        self._write(materialize(df, "warehouse_replacement"), "overwrite")
+    def append_whole(self, df: DataFrame) -> None:
+        """Add all rows or none, where ``append`` commits task by task."""
+        self._through_staging(df)
 
-    def _load(self, **source: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).options(**self.options, **source).load()
-
-    def _write(self, df: DataFrame, mode: str) -> None:
-        rows = rename_columns(df.select(*self.schema.names), self.column_names)
-        rows.write.format(self.fmt).options(**self.options).option("dbtable", self.table).mode(mode).save()
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df``, which may derive from this table, its contents."""
+        self._through_staging(df, "DELETE FROM {table}")
+
+    def replace_matching(self, df: DataFrame, key: str) -> None:
+        """Let ``df`` replace all rows of its keys, inside the database."""
+        column = self._quoted(self.column_names.get(key, key))
+        self._through_staging(df, f"DELETE FROM {{table}} WHERE {column} IN (SELECT {column} FROM {{staging}})")
+
+    def _through_staging(self, df: DataFrame, *first: str) -> None:
+        transaction = self.transaction or (self._jdbc_transaction if self.fmt == "jdbc" else None)
+        if transaction is None:
+            raise ValueError(f"a {self.fmt} table cannot be changed safely without a way to run a transaction")
+        names = {"table": self.table, "staging": f"{self.table}_{uuid4().hex[:8]}"}
+        in_table_order = self._load({**self.options, "dbtable": self.table}).columns
+        self._write(self._renamed(df).select(*in_table_order), names["staging"])
+        transaction([step.format(**names) for step in (*first, "INSERT INTO {table} SELECT * FROM {staging}")])
+        transaction(["DROP TABLE {staging}".format(**names)])
+
+    def _jdbc_transaction(self, statements: Sequence[str]) -> None:
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _quoted(self, column: str) -> str:
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.options["url"]).quoteIdentifier(column) if self.fmt == "jdbc" else column
+
+    def _renamed(self, df: DataFrame) -> DataFrame:
+        return rename_columns(df.select(*self.schema.names), self.column_names)
+
+    def _load(self, options: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.format(self.fmt).options(**options).load()
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        rows.write.format(self.fmt).options(**self.options).option("dbtable", table).mode("append").save()
 
 
 Warehouse = VersionedTable | ConnectorTable

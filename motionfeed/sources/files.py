@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motionfeed.functions.payloads import capture_corrupt, was_json_object
+from motionfeed.functions.payloads import is_blank
+from motionfeed.operators.codecs import parse_json
 from motionfeed.schemas import CORRUPT_RECORD
 from motionfeed.session import session_settings
-from motionfeed.sources.tables import rate_limit
+from motionfeed.sources.tables import file_stream, rate_limit
 
 # JSON keys that differ only in case are different fields. Spark needs this setting to keep both.
 CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
@@ -22,9 +23,8 @@ def read_json(
 
     Without a schema, one is inferred from all lines, which costs one more pass over the files.
     """
-    schema, options = capture_corrupt(infer_schema(spark, path) if schema is None else _as_struct(schema), corrupt)
-    reader = spark.read.schema(schema).options(**options)
-    return _null_if_malformed(reader.json(path, recursiveFileLookup=True), corrupt)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return _records(lines, infer_schema(spark, path) if schema is None else _as_struct(schema), corrupt)
 
 
 def stream_json(
@@ -37,9 +37,8 @@ def stream_json(
     """Stream the JSON-lines files that appear in a folder, ``max_files`` at a time."""
     if schema is None:
         raise ValueError("a file stream needs a declared schema")
-    schema, options = capture_corrupt(_as_struct(schema), corrupt)
-    reader = spark.readStream.schema(schema).options(**options, **rate_limit(max_files))
-    return _null_if_malformed(reader.json(path, recursiveFileLookup=True), corrupt)
+    lines = file_stream(spark).options(**rate_limit(max_files)).text(path, recursiveFileLookup=True)
+    return _records(lines, _as_struct(schema), corrupt)
 
 
 def infer_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -49,7 +48,7 @@ def infer_schema(spark: SparkSession, path: str) -> T.StructType:
     inference overlooks empty text and empty objects, and so would lose such values.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"^\s*\{"))
-    with session_settings(spark, CASE_SENSITIVE):
+    with session_settings(spark, CASE_SENSITIVE | {"spark.sql.variant.allowDuplicateKeys": "true"}):
         described = lines.agg(F.schema_of_variant_agg(F.try_parse_json("value"))).first()[0]
     # The description is DDL, except that it calls a struct an object. Quoted names stay as they are.
     merged = T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described))
@@ -70,11 +69,11 @@ def _readable(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
-def _null_if_malformed(records: DataFrame, corrupt: str) -> DataFrame:
-    """Leave nothing but its text of a line that is no JSON object."""
-    sound = F.when(was_json_object(F.col(corrupt)), F.struct("*"))
-    fields = records.select(sound.alias("record"), F.col(corrupt).alias("_text")).select("record.*", "_text")
-    return fields.withColumn(corrupt, F.col("_text")).drop("_text")
+def _records(lines: DataFrame, schema: T.StructType, corrupt: str) -> DataFrame:
+    """Parse lines by the same rule as messages. Of one that is no JSON object, only its text is left."""
+    parsed = parse_json(lines.where(~is_blank(F.col("value"))), schema, "value", keep=["value"], corrupt=corrupt)
+    faulty = F.when(F.col("json").isNull(), F.col("value")).otherwise(F.col("json")[corrupt])
+    return parsed.select("json.*", faulty.alias("_text")).withColumn(corrupt, F.col("_text")).drop("_text")
 
 
 def _as_struct(schema: T.StructType | str) -> T.StructType:

@@ -1,7 +1,9 @@
 """Where a new subscription to a topic begins."""
 
+import json
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -17,14 +19,19 @@ class StartPosition:
     """The least value of a message column that is delivered, the same in every partition.
 
     ``column`` is ``byte_offset``, ``sequence_number`` or ``enqueued_time``, whose ``least`` value
-    is in epoch microseconds. Without a column, the subscription begins at the topic's start.
+    is in epoch microseconds. Without a column, the subscription begins at the topic's start,
+    except in the partitions that ``by_partition`` gives a first sequence number, under their id as text.
     """
 
     column: str | None = None
     least: int = 0
+    by_partition: Mapping[str, int] = field(default_factory=dict)
 
     def delivers(self) -> Column:
         """True for the messages at or after this position."""
+        if self.by_partition:
+            firsts = F.from_json(F.lit(json.dumps(self.by_partition)), "map<string, long>")
+            return F.coalesce(F.col("sequence_number") >= firsts[F.col("partition_id").cast("string")], F.lit(True))
         if self.column is None:
             return F.lit(True)
         if self.least not in _LONG_RANGE:

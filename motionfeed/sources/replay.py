@@ -1,13 +1,12 @@
 """Putting captured lines and messages back, unchanged, where the streaming jobs pick them up."""
 
 import math
-import re
-import time
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from motionfeed.operators.running import sum_before
 from motionfeed.session import task_slots
 from motionfeed.sources.datasets import dataset_path, read_dataset
 from motionfeed.sources.topics import DEFAULT_MAX_EVENTS, FolderTopic
@@ -42,37 +41,44 @@ def segment_size(spark: SparkSession, max_events: int) -> int:
     return min(max_events // files, _MOST_SEGMENT_MESSAGES)
 
 
-def replay_topic(messages: DataFrame, path: str, max_events: int, order: Sequence[str] = ()) -> FolderTopic:
-    """Write messages as a new topic that delivers them in ``order``, ``max_events`` at a time."""
-    spark = messages.sparkSession
-    topic = FolderTopic(path, segment_size(spark, max_events))
-    ordered = messages.orderBy(*order) if order else messages
-    ordered.write.option("maxRecordsPerFile", topic.segment_messages).parquet(path)
-    if order:
-        date_files_in_write_order(Folder(spark, path))
-    return topic
-
-
-def captured_topic(spark: SparkSession, data_dir: str, scratch: str) -> tuple[FolderTopic, int]:
-    """Return a data folder's messages as a topic, and a message limit that suits its backlog.
+def captured_topic(
+    spark: SparkSession, data_dir: str, scratch: str, max_events: int | None = None
+) -> tuple[FolderTopic, int]:
+    """Return a data folder's messages as a topic, and a message limit: by default, one that suits its backlog.
 
     The capture is read where it lies, unless a file exceeds the limit and must be cut up first.
     """
-    messages = read_dataset(spark, data_dir, "topic_messages")
-    per_file = messages.groupBy("_metadata.file_path").count()
-    total, largest = per_file.agg(F.sum("count"), F.max("count")).fillna(1).first()
-    max_events = backlog_batch_size(spark, total)
-    if largest > max_events:
-        return replay_topic(messages, scratch, max_events), max_events
-    return FolderTopic(dataset_path(data_dir, "topic_messages"), largest), max_events
+    capture = FolderTopic(dataset_path(data_dir, "topic_messages"))
+    total, largest = capture.sizes(spark)
+    max_events = max_events or backlog_batch_size(spark, total)
+    if largest <= max_events:
+        return FolderTopic(capture.path, max(largest, 1), measured=True), max_events
+    topic = FolderTopic(scratch, segment_size(spark, max_events), measured=True)
+    capture.read(spark).write.option("maxRecordsPerFile", topic.segment_messages).parquet(scratch)
+    return topic, max_events
 
 
-def date_files_in_write_order(folder: Folder) -> None:
-    """Make a stream, which takes the oldest file first, deliver the rows of one write in their order."""
+class PacedTopic:
+    """A backlog in folders of at most ``max_events`` messages, which appear in ``topic`` one at a time.
 
-    def task_and_file_number(name: str) -> tuple[int, ...]:
-        return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))
+    Files have no order, so this is how a folder keeps that of each partition's messages.
+    """
 
-    names = sorted(folder.names("part-*"), key=task_and_file_number)
-    for second, name in enumerate(names, start=int(time.time()) - len(names)):
-        folder.set_modified(name, second * 1000)
+    def __init__(self, messages: DataFrame, path: str, max_events: int):
+        self._waiting, self._released = (Folder(messages.sparkSession, f"{path}/{name}") for name in ("waiting", "out"))
+        self._released.create()
+        self.topic = FolderTopic(self._released.path, segment_messages=None)
+        counts = messages.groupBy("sequence_number").count()
+        earlier = sum_before(counts, [], "sequence_number", "count", "earlier")
+        place = F.col("earlier") + F.row_number().over(Window.partitionBy("sequence_number").orderBy("partition_id"))
+        turn = F.lpad(F.floor((place - 1) / max_events).cast("string"), 19, "0").alias("turn")
+        paced = messages.join(earlier, "sequence_number").select(*messages.columns, turn)
+        paced.write.partitionBy("turn").parquet(self._waiting.path)
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Release each waiting folder, by one rename, and let the query work it off as one batch."""
+        for turn in self._waiting.names("turn=*"):
+            self._released.move_in(self._waiting.child(turn), turn)
+            # The first wait can end on a listing that was made just before the rename.
+            query.processAllAvailable()
+            query.processAllAvailable()

@@ -1,12 +1,15 @@
 """Tables stored under a path: Parquet by default, or any format whose connector is installed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from motionfeed.sinks.batches import COMMIT
+from motionfeed.sinks.upserts import UpsertTable
 from motionfeed.storage import Folder
 
 # Formats that are plain folders of files, without a transaction log of their own.
-FILE_FORMATS = ("parquet", "orc")
+FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
 
 def rate_limit(max_files: int | None = None, max_bytes: int | None = None) -> dict[str, str]:
@@ -15,14 +18,26 @@ def rate_limit(max_files: int | None = None, max_bytes: int | None = None) -> di
     return {option: str(limit) for option, limit in limits.items() if limit is not None}
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader that takes every new file, however old its modification time.
+
+    By default Spark skips files dated a week before the newest, as moved or copied ones often are.
+    """
+    return spark.readStream.option("maxFileAge", "3650000d")
+
+
 def read_table(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
-    """Read a table's committed rows. Given its schema, a folder without files reads as empty."""
-    reader = spark.read.format(fmt)
-    if schema is not None and fmt in FILE_FORMATS:
-        reader = reader.schema(schema)
-    return reader.load(path)
+    """Read a table's committed rows; of an upserted table, the current ones.
+
+    Given its schema, a folder without files reads as empty.
+    """
+    if fmt not in FILE_FORMATS:
+        return spark.read.format(fmt).load(path)
+    if upserted := UpsertTable.at(spark, path):
+        return upserted.read().select(*(schema.names if schema else ["*"]))
+    return spark.read.load(path, fmt, schema, recursiveFileLookup=not _is_partitioned(spark, path))
 
 
 def stream_table(
@@ -34,10 +49,13 @@ def stream_table(
     schema: StructType | None = None,
 ) -> DataFrame:
     """Replay a table as a stream, then follow what is appended to it."""
-    reader = spark.readStream.format(fmt).options(**rate_limit(max_files, max_bytes))
+    limits = rate_limit(max_files, max_bytes)
     if fmt not in FILE_FORMATS:
-        return reader.load(path)
-    return reader.schema(schema or read_table(spark, path, fmt).schema).load(streamable_path(spark, path))
+        return spark.readStream.load(path, fmt, **limits)
+    if UpsertTable.at(spark, path):
+        raise ValueError(f"{path} replaces rows, which a stream of appends cannot follow; merge it instead")
+    reader = file_stream(spark).options(recursiveFileLookup=not _is_partitioned(spark, path), **limits)
+    return reader.load(streamable_path(spark, path), fmt, schema or read_table(spark, path, fmt).schema)
 
 
 def streamable_path(spark: SparkSession, path: str) -> str:
@@ -46,3 +64,9 @@ def streamable_path(spark: SparkSession, path: str) -> str:
         return path
     parent, separator, name = path.rpartition("/")
     return f"{parent}{separator}{{{name}}}"
+
+
+def _is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Tell whether a table's subfolders stand for a column, as those of its commits do not."""
+    subfolder = Folder(spark, path).last_name("*=*")
+    return subfolder is not None and not subfolder.startswith(f"{COMMIT}=")

@@ -19,7 +19,7 @@ from motionfeed.functions.times import MILLISECOND, from_instant
 from motionfeed.schemas import MESSAGE
 from motionfeed.session import hide_credentials
 from motionfeed.sources.positions import EARLIEST, StartPosition
-from motionfeed.sources.tables import rate_limit, streamable_path
+from motionfeed.sources.tables import FILE_FORMATS, file_stream, rate_limit, streamable_path
 from motionfeed.storage import Folder
 
 DEFAULT_MAX_EVENTS = 100
@@ -27,33 +27,53 @@ DEFAULT_MAX_EVENTS = 100
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A Parquet folder of messages, for sites without a broker and for replaying captures.
+    """A table of messages in any format, for sites without a broker and for replaying captures.
 
-    A file stream reads whole files, so batches can be limited only if no file holds more than
-    ``segment_messages`` messages. None means that the files are of any size.
+    Publishers put at most ``segment_messages`` in a file; None means any number. A stream reads whole
+    files, so before it limits its batches it measures the files that are there, unless the caller has
+    just ``measured`` them.
     """
 
     path: str
     segment_messages: int | None = DEFAULT_MAX_EVENTS
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    measured: bool = field(default=False, compare=False)
 
-    def source_options(self, start: StartPosition, max_events: int | None) -> dict[str, str]:
-        if max_events is None:
-            return {"recursiveFileLookup": "true"}
-        if self.segment_messages is None or max_events < self.segment_messages:
-            raise ValueError(f"the files of {self.path} may hold more than {max_events} messages each")
-        return {"recursiveFileLookup": "true", **rate_limit(max_events // self.segment_messages)}
-
-    def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        return spark.readStream.schema(MESSAGE).options(**options).parquet(streamable_path(spark, self.path))
+    def stream(self, spark: SparkSession, start: StartPosition, max_events: int | None) -> DataFrame:
+        options = {**self.options, **rate_limit(max_events and self._files_per_batch(spark, max_events))}
+        if self.fmt not in FILE_FORMATS:
+            return spark.readStream.load(self.path, self.fmt, **options)
+        path = streamable_path(spark, self.path)
+        return file_stream(spark).load(path, self.fmt, MESSAGE, recursiveFileLookup=True, **options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read in batch the messages that the topic holds now."""
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        if self.fmt not in FILE_FORMATS:
+            return spark.read.load(self.path, self.fmt, **self.options)
+        return spark.read.load(self.path, self.fmt, MESSAGE, recursiveFileLookup=True, **self.options)
+
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark).select("partition_id").distinct()
+
+    def sizes(self, spark: SparkSession) -> tuple[int, int]:
+        """Count the messages of the whole topic, and those of its largest file."""
+        per_file = self.read(spark).groupBy("_metadata.file_path").count()
+        return tuple(per_file.agg(F.sum("count"), F.max("count")).fillna(0).first())
+
+    def _files_per_batch(self, spark: SparkSession, max_events: int) -> int:
+        largest = max(self.segment_messages or 1, 0 if self.measured else self.sizes(spark)[1])
+        if largest > max_events:
+            raise ValueError(f"the files of {self.path} may hold more than {max_events} messages each: {largest}")
+        return max_events // largest
 
 
 @dataclass(frozen=True)
 class BrokerTopic(ABC):
-    """A topic behind the Spark connector ``fmt``, which takes payloads in ``payload_column``."""
+    """A topic behind the Spark connector ``fmt``, which takes payloads in ``payload_column``.
+
+    The option ``partitions`` says how many the topic has. It is not handed to the connector.
+    """
 
     options: Mapping[str, str] = field(repr=False)
 
@@ -69,9 +89,21 @@ class BrokerTopic(ABC):
     def to_messages(records: DataFrame) -> DataFrame:
         """Convert the connector's rows to ``schemas.MESSAGE``."""
 
-    def stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    def stream(self, spark: SparkSession, start: StartPosition, max_events: int | None) -> DataFrame:
         hide_credentials(spark)
-        return self.to_messages(spark.readStream.format(self.fmt).options(**options).load())
+        reader = spark.readStream.format(self.fmt).options(**self.source_options(start, max_events))
+        return self.to_messages(reader.load())
+
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        return spark.range(self.partition_count()).toDF("partition_id")
+
+    def partition_count(self) -> int:
+        if "partitions" not in self.options:
+            raise ValueError("this needs the number of the topic's partitions, in the option 'partitions'")
+        return int(self.options["partitions"])
+
+    def connector_options(self) -> dict[str, str]:
+        return {key: value for key, value in self.options.items() if key != "partitions"}
 
 
 class KafkaTopic(BrokerTopic):
@@ -81,10 +113,14 @@ class KafkaTopic(BrokerTopic):
     payload_column = "value"
 
     def source_options(self, start: StartPosition, max_events: int | None) -> dict[str, str]:
-        options = {"subscribe" if key == "topic" else key: value for key, value in self.options.items()}
+        options = {"subscribe" if key == "topic" else key: value for key, value in self.connector_options().items()}
         if start.column == "enqueued_time":
             options["startingTimestamp"] = str(max(0, start.least // MILLISECOND))
             options["startingOffsetsByTimestampStrategy"] = "latest"
+        elif start.by_partition or start.least > 0:
+            # The connector wants every partition named, and takes -2 for the start of one.
+            firsts = dict.fromkeys(map(str, range(self.partition_count())), start.least or -2) | start.by_partition
+            options["startingOffsets"] = json.dumps({options["subscribe"]: firsts})
         else:
             options.setdefault("startingOffsets", "earliest")
         if max_events is not None:
@@ -104,14 +140,15 @@ class KafkaTopic(BrokerTopic):
 
 
 class HubTopic(BrokerTopic):
-    """A topic behind the ``eventhubs`` connector. ``options`` holds its connection string."""
+    """A topic behind the ``eventhubs`` connector. ``options`` holds its connection string and ``eventhubs.name``."""
 
     fmt = "eventhubs"
     payload_column = "body"
 
     def source_options(self, start: StartPosition, max_events: int | None) -> dict[str, str]:
         # The connector's JSON form of a position; these values mark each field as unused.
-        position = {"offset": None, "seqNo": -1, "enqueuedTime": None, "isInclusive": True}
+        unused = {"offset": None, "seqNo": -1, "enqueuedTime": None, "isInclusive": True}
+        position = dict(unused)
         if start.column == "enqueued_time":
             # The broker starts after the time that it is given, so ask for a moment earlier.
             time = datetime(1970, 1, 1) + timedelta(microseconds=start.least - MILLISECOND)
@@ -122,7 +159,13 @@ class HubTopic(BrokerTopic):
             position["seqNo"] = start.least
         else:
             position["offset"] = str(start.least)
-        options = {**self.options, "eventhubs.startingPosition": json.dumps(position)}
+        options = {**self.connector_options(), "eventhubs.startingPosition": json.dumps(position)}
+        own_positions = {
+            json.dumps({"ehName": options["eventhubs.name"], "partitionId": int(partition)}): unused | {"seqNo": first}
+            for partition, first in start.by_partition.items()
+        }
+        if own_positions:
+            options["eventhubs.startingPositions"] = json.dumps(own_positions)
         if max_events is not None:
             options["maxEventsPerTrigger"] = str(max_events)
         return options
@@ -142,20 +185,19 @@ Topic = FolderTopic | BrokerTopic
 
 
 def open_topic(fmt: str, options: Mapping[str, str]) -> Topic:
-    """Describe a topic by its format and options. ``parquet`` takes ``path`` and ``segment_messages``."""
-    if fmt == "parquet":
-        return FolderTopic(options["path"], int(options.get("segment_messages", DEFAULT_MAX_EVENTS)))
+    """Describe a topic: a broker, or else a table of that format, with a ``path`` and maybe ``segment_messages``."""
     for broker in (KafkaTopic, HubTopic):
         if fmt == broker.fmt:
             return broker(options)
-    raise ValueError(f"unknown topic format {fmt!r}; use parquet, kafka or eventhubs")
+    others = dict(options)
+    return FolderTopic(others.pop("path"), int(others.pop("segment_messages", DEFAULT_MAX_EVENTS)), fmt, others)
 
 
 def stream_messages(
     spark: SparkSession, topic: Topic, start: StartPosition = EARLIEST, max_events: int | None = None
 ) -> DataFrame:
     """Stream a topic's messages from ``start``, at most ``max_events`` in a batch."""
-    return topic.stream(spark, topic.source_options(start, max_events)).where(start.delivers())
+    return topic.stream(spark, start, max_events).where(start.delivers())
 
 
 def subscribe(

@@ -37,9 +37,13 @@ class Folder:
 
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """Return the names of the entries that match a glob, in order; only the ``last`` few if given."""
+        count, name_at = self.listing(pattern)
+        return [name_at(index) for index in range(0 if last is None else max(0, count - last), count)]
+
+    def listing(self, pattern: str) -> tuple[int, Callable[[int], str]]:
+        """List once, and return how many entries match a glob and a way to fetch just the names needed."""
         found = self._fs.globStatus(self._entry(pattern)) or []
-        first = 0 if last is None else max(0, len(found) - last)
-        return [found[index].getPath().getName() for index in range(first, len(found))]
+        return len(found), lambda index: found[index].getPath().getName()
 
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches a glob, or None."""
@@ -102,12 +106,5 @@ class Folder:
             self.write_text(name, text)
         return self.read_text(name)
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, or fail if the file system ignores the request."""
-        entry = self._entry(name)
-        self._fs.setTimes(entry, epoch_millis, -1)
-        if self._fs.getFileStatus(entry).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
-
     def _entry(self, name: str):
         return self._new_path(self.child(name))

@@ -1,16 +1,20 @@
 """Starting, watching and stopping streaming queries."""
 
+import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from motionfeed.operators.ordering import PREVIEW_ROWS, preview
 from motionfeed.session import is_local, session_settings, task_slots
 from motionfeed.storage import Folder
 
+log = logging.getLogger(__name__)
+
 ONCE = "once"
 AVAILABLE_NOW = "available_now"
 
@@ -120,18 +124,20 @@ def start_stream(
     )
     if settings.name:
         writer = writer.queryName(settings.name)
-    defaults = _stream_defaults(spark, settings.checkpoint)
+    defaults = _stream_defaults(spark, settings)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, unset):
         return writer.start()
 
 
-def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _stream_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     """Return the SQL settings that a stream gets unless the session has its own."""
     defaults = dict(_STATE_STORE)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(task_slots(spark))
-    if Folder(spark, checkpoint).scheme() == "file":
+    if settings.trigger == AVAILABLE_NOW:
+        defaults["spark.sql.streaming.numRecentProgressUpdates"] = str(2**31 - 1)
+    if Folder(spark, settings.checkpoint).scheme() == "file":
         defaults |= _MOUNTED_CHECKPOINTS
     return defaults
 
@@ -181,9 +187,51 @@ def stop_streams(spark: SparkSession, name: str | None = None) -> None:
 
 
 def batch_progress(query: StreamingQuery) -> list[BatchProgress]:
-    """Return rows and timing of the query's recent batches, leaving out idle triggers."""
+    """Return rows and timing of a query's batches, leaving out idle triggers.
+
+    A run that ends by itself keeps all reports. An open-ended one keeps the last 100; see ``ProgressLog``.
+    """
+    return _batches(query.recentProgress)
+
+
+class ProgressLog(StreamingQueryListener):
+    """Inside a ``with`` block, logs and records each batch of the stream called ``name`` as it ends."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._streams, self._name = spark.streams, name
+        self._recorded: dict[int, BatchProgress] = {}
+
+    def __enter__(self) -> "ProgressLog":
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._streams.removeListener(self)
+
+    def batches(self, query: StreamingQuery) -> list[BatchProgress]:
+        """Return all batches of the run, also those whose reports are still on their way."""
+        self._record(query.recentProgress)
+        return [batch for _, batch in sorted(self._recorded.items())]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self._name:
+            self._record([event.progress])
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def _record(self, reports: Iterable[StreamingQueryProgress]) -> None:
+        for batch in _batches(reports):
+            if self._recorded.setdefault(batch.batch_no, batch) is batch:
+                log.info("%s: %s", self._name, batch)
+
+
+def _batches(reports: Iterable[StreamingQueryProgress]) -> list[BatchProgress]:
     return [
         BatchProgress(report.batchId, report.numInputRows, report.batchDuration, report.processedRowsPerSecond)
-        for report in query.recentProgress
+        for report in reports
         if "addBatch" in report.durationMs
     ]

@@ -1,36 +1,36 @@
 """Storing each reading once, however often retries and republishing send it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from motionfeed.functions.rows import all_null, without_negative_zero
+from motionfeed.functions.rows import all_null
+from motionfeed.operators.joins import join_null_safe
 from motionfeed.operators.readings import decode_messages
-from motionfeed.schemas import AXES, READING_COLUMNS
-from motionfeed.sinks.batches import BatchTable, for_each_batch
+from motionfeed.schemas import READING_COLUMNS
+from motionfeed.sinks.batches import BatchTable, cached, for_each_batch, touched
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
+from motionfeed.streaming.state import hour_of
 from motionfeed.workspace import Workspace
 
 
 def store_distinct_readings(messages: DataFrame, dest: str, settings: StreamSettings) -> LiveTable:
     """Start appending each distinct decoded reading, in the batch that first brings it.
 
-    A stream's ``dropDuplicates`` sends every copy of a row to one task, so a retry storm would
-    stall it. An aggregation combines copies before the shuffle. It keeps the first and last batch
-    time of each reading, and the reading is new while the two are equal. Copies can be any time
-    apart, so the state never expires.
+    Copies can be any time apart, so stream state would have to hold every reading for ever. But they
+    share their creation time. The table keeps its ``creation_hour``, and a batch is compared with just
+    those hours. Copies within a batch are combined before the shuffle, so a retry storm stalls no task.
     """
-    readings = decode_messages(messages)
-    stamped = readings.withColumns(
-        {"batch_time": F.current_timestamp(), **{axis: without_negative_zero(F.col(axis)) for axis in AXES}}
-    )
-    seen = stamped.groupBy(*READING_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    readings = decode_messages(messages).withColumn("creation_hour", hour_of("creation_time"))
     table = BatchTable(messages.sparkSession, dest, readings.schema)
 
     def append_new(batch: DataFrame, token: str) -> None:
-        table.append(batch.where(F.col("is_new") & ~all_null(*READING_COLUMNS)), token)
+        with cached(batch):
+            stored = table.read().where(touched(batch, "creation_hour"))
+            new = join_null_safe(batch.where(~all_null(*READING_COLUMNS)).distinct(), stored, batch.columns, "anti")
+            table.append(new.sortWithinPartitions("creation_hour"), token)
 
-    return LiveTable(for_each_batch(seen, append_new, settings, mode="update"), table.read)
+    query = for_each_batch(readings, append_new, settings)
+    return LiveTable(query, lambda: table.read().drop("creation_hour"))
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,9 @@ from motionfeed.operators.readings import decode_messages
 from motionfeed.operators.throttle import throttle
 from motionfeed.schemas import AXES, ENQUEUE_ORDER, MESSAGE_POSITION
 from motionfeed.sinks.batches import BatchTable, for_each_batch
-from motionfeed.sinks.upserts import UpsertTable
+from motionfeed.sinks.upserts import WITHDRAWN, UpsertTable
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import without_withdrawn
 from motionfeed.workspace import Workspace
 
 
@@ -30,49 +29,48 @@ def alert_on_impacts(
     """Start raising an alert for each knock of at least ``threshold`` m/s², except in a quiet period.
 
     Knocks within ``quiet`` of the device's last alert are counted under it as ``held_back``. They
-    are kept in a table in the checkpoint, and each batch decides anew from its earliest knock on.
-    So a knock from a lagging partition still finds its place, and corrects the alerts after it.
+    are kept in a table in the checkpoint, and a batch decides anew for each of its devices, from that
+    device's earliest new knock on. So a knock from a lagging partition still finds its place, and
+    corrects the alerts after it.
     """
     readings = decode_messages(messages, ["device", *AXES], keep=ENQUEUE_ORDER).withColumn("magnitude", magnitude())
     knocks = readings.where(present("device") & (F.col("magnitude") >= threshold)).select(
         *MESSAGE_POSITION, "device", to_micros(F.col("enqueued_time")).alias("time"), "magnitude"
     )
-    spark = messages.sparkSession
+    spark, period = messages.sparkSession, quiet // timedelta(microseconds=1)
     seen = BatchTable(spark, f"{settings.checkpoint}/knocks", knocks.schema)
-    alert = knocks.withColumns({"knocks": F.lit(1).cast("long"), "withdrawn": F.lit(False)}).schema
+    alert = knocks.withColumns({"knocks": F.lit(1).cast("long"), WITHDRAWN: F.lit(False)}).schema
     alerts = UpsertTable(spark, dest, alert, ["time", *MESSAGE_POSITION])
 
     def decide(batch: DataFrame, token: str) -> None:
         seen.append(batch, token)
-        since = seen.read_last_commit().agg(F.min("time")).first()[0]
-        if since is not None:
-            standing = without_withdrawn(alerts.read())
-            alerts.upsert(_revisions(seen.read(), standing, since, quiet // timedelta(microseconds=1)), token)
+        new = seen.read_last_commit()
+        earliest = new.agg(F.min("time")).first()[0]
+        if earliest is not None:
+            since = new.groupBy("device").agg(F.min("time").alias("since"))
+            is_recent = F.col("time") >= earliest - period
+            standing = join_per_key(alerts.read(is_recent), since, ["device"])
+            standing = standing.where(F.col("time") >= F.col("since") - period)
+            alerts.revise(standing, _raised(seen.read().where(is_recent), since, standing, period), token)
 
     return LiveTable(for_each_batch(knocks, decide, settings), alerts.read).viewed(_report)
 
 
-def _revisions(knocks: DataFrame, standing: DataFrame, since: int, quiet: int) -> DataFrame:
-    """Work out again the alerts that knocks from ``since`` on can affect, and withdraw those that fall."""
-    time = F.col("time")
-    still_quiet = standing.where(time.between(since - quiet, since - 1)).select("device", time.alias("alerted"))
-    recent = join_per_key(knocks.where(time >= since - quiet), still_quiet, ["device"], "left")
+def _raised(knocks: DataFrame, since: DataFrame, standing: DataFrame, quiet: int) -> DataFrame:
+    """Work out each device's alerts from its ``since`` on, or from the standing alert that still held then."""
+    starts = since.union(standing.select("device", "time")).groupBy("device").agg(F.min("since").alias("start"))
     instants = (
-        recent.where(time >= F.coalesce("alerted", F.lit(since)))
+        join_per_key(knocks, starts, ["device"])
+        .where(F.col("time") >= F.col("start"))
+        .hint("rebalance")
         .groupBy("device", "time")
         .agg(F.min(F.struct(*MESSAGE_POSITION, "magnitude")).alias("first"), F.count("*").alias("knocks"))
     )
-    raised = throttle(instants.select("device", "time", "first.*", "knocks"), ["device"], "time", "knocks", quiet)
-    # A standing alert stays withdrawn unless it has been raised again.
-    versions = raised.withColumn("withdrawn", F.lit(False)).unionByName(
-        standing.where(time >= since).withColumn("withdrawn", F.lit(True))
-    )
-    details = F.struct("withdrawn", "device", "time", "magnitude", "knocks")
-    return versions.groupBy(*MESSAGE_POSITION).agg(F.min(details).alias("alert")).select(*MESSAGE_POSITION, "alert.*")
+    return throttle(instants.select("device", "time", "first.*", "knocks"), ["device"], "time", "knocks", quiet)
 
 
 def _report(alerts: DataFrame) -> DataFrame:
-    return without_withdrawn(alerts).select(
+    return alerts.select(
         *MESSAGE_POSITION,
         "device",
         from_micros(F.col("time")).alias("enqueued_time"),

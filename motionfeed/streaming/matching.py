@@ -1,21 +1,25 @@
 """Joining the file feed with the topic, to see which readings came both ways.
 
-Spark's stream-stream join keeps all copies of a reading in one task, and holds back a line without
-a match until both feeds have moved on. Here the feeds' keys are kept in a table in the checkpoint
-instead. Each batch is joined with the part of it that is near in time, by ordinary joins whose hot
-keys adaptive execution splits. Either feed may run any distance ahead.
+Spark's stream-stream join keeps all copies of a reading in one task. Here the feeds' keys are kept in
+a table in the checkpoint instead. Each batch is joined with the part of it that was measured in the same
+hours, by ordinary joins whose hot keys adaptive execution splits. Either feed may run any distance ahead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from motionfeed.functions.rows import present
 from motionfeed.functions.times import HOUR, SECOND, floor_to, to_micros
 from motionfeed.operators.readings import clean_sensor_lines, decode_messages
-from motionfeed.schemas import ENQUEUE_ORDER, LINE_POSITION, MESSAGE_POSITION
-from motionfeed.sinks.batches import BatchTable, cached, for_each_batch
+from motionfeed.schemas import ENQUEUE_ORDER, LINE, LINE_POSITION, MESSAGE, MESSAGE_POSITION, READING
+from motionfeed.sinks.batches import BatchTable, batch_number, for_each_batch, touched
 from motionfeed.sources.datasets import stream_dataset
+from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings
+from motionfeed.streaming.state import hour_of
 from motionfeed.workspace import Workspace
 
 # How far apart the feeds may put the measuring of one reading, and may deliver it.
@@ -27,31 +31,65 @@ _SLOT = 16 * SECOND
 _KEY = ("device", "reading_index")
 _FROM_LINE = (*LINE_POSITION, *_KEY, "recorded_at")
 _FROM_MESSAGE = (*MESSAGE_POSITION, "id")
-
-
-def match_feeds(lines: DataFrame, messages: DataFrame, dest: str, settings: StreamSettings) -> LiveTable:
+_MATCH = StructType(
+    [
+        *[LINE[name] for name in LINE_POSITION],
+        *[READING[name] for name in _KEY],
+        StructField("recorded_at", TimestampNTZType()),
+        *[MESSAGE[name] for name in MESSAGE_POSITION],
+        READING["id"],
+    ]
+)
+_SEEN = StructType([*_MATCH, *[StructField(name, LongType()) for name in ("measured", "delivered", "hour")]])
+
+
+def match_feeds(
+    lines: DataFrame, messages: DataFrame, dest: str, settings: StreamSettings, max_lag: timedelta | None = None
+) -> LiveTable:
     """Start appending each sensor line with every message that carries the same reading.
 
     The two agree in device and index, were measured within a second and were delivered within 72
-    hours of each other. A line without a match is appended with nulls, and that row is hidden
-    from readers if a later batch brings one.
+    hours of each other. Every row is final, so a line without a match waits. Given ``max_lag``, the most
+    that one partition may run behind another, it is appended with nulls once no match can follow.
+    ``close_feeds`` does that for all lines that still wait.
     """
     spark = lines.sparkSession
     feeds = _filed_readings(lines).unionByName(_sent_readings(messages), allowMissingColumns=True)
-    seen = BatchTable(spark, f"{settings.checkpoint}/seen", feeds.schema)
-    results = BatchTable(spark, dest, _matches(feeds, feeds, belated=False).schema)
+    seen = BatchTable(spark, f"{settings.checkpoint}/seen", _SEEN)
+    results, horizons = BatchTable(spark, dest, _MATCH), Folder(spark, f"{settings.checkpoint}/horizons")
+
+    def given_up(new: DataFrame, old: DataFrame, number: int) -> DataFrame:
+        """Return the unmatched lines that the topic has passed, with this batch or before they came."""
+        before = int(horizons.read_text(str(number - 1))) if horizons.has(str(number - 1)) else -(2**63)
+        passed = F.max("delivered") - _DELIVERED_WITHIN - max_lag // timedelta(microseconds=1)
+        now = new.where(present("partition_id")).agg(F.greatest(passed, F.lit(before))).first()[0]
+        horizons.remember(str(number), str(now))
+        due = new.union(old.where(F.col("delivered") >= before)).where(present("file_name"))
+        due = due.where(F.col("delivered") < now)
+        return _without(due, _matches(due, new.union(old).where(_is_near(due))))
 
     def join_batch(batch: DataFrame, token: str) -> None:
-        seen.append(batch, token)
-        new = seen.read_last_commit()
-        first, last = new.agg(F.min("delivered") - _DELIVERED_WITHIN, F.max("delivered") + _DELIVERED_WITHIN).first()
-        old = seen.read(before=seen.last_number()).where(F.col("delivered").between(first, last))
-        with cached(_matches(new, new.union(old), belated=False)) as matches:
-            unmatched = _without(new.where(present("file_name")).select(*_FROM_LINE), matches)
-            rows = matches.union(_matches(old, new, belated=True)).unionByName(unmatched, allowMissingColumns=True)
-            results.append(rows, token)
+        seen.append(batch.sortWithinPartitions("hour"), token)
+        new, old = seen.read_last_commit(), seen.read(before=seen.last_number())
+        near = old.where(_is_near(new))
+        rows = _matches(new, new.union(near)).union(_matches(near, new))
+        results.append(rows if max_lag is None else rows.union(given_up(new, old, batch_number(token))), token)
+
+    return LiveTable(for_each_batch(feeds, join_batch, settings), results.read)
+
 
-    return LiveTable(for_each_batch(feeds, join_batch, settings), results.read).viewed(_standing)
+def close_feeds(spark: SparkSession, dest: str, settings: StreamSettings) -> DataFrame:
+    """Once both feeds have ended, append the lines that have no row yet, and return the table."""
+    results = BatchTable(spark, dest, _MATCH)
+    lines = BatchTable(spark, f"{settings.checkpoint}/seen", _SEEN).read().where(present("file_name"))
+    results.append(_without(lines, results.read()))
+    return results.read()
+
+
+def _is_near(readings: DataFrame) -> Column:
+    """Return a filter for the hours of measuring in which the readings can have a match."""
+    hours = [floor_to(F.col("measured") + shift, HOUR) for shift in (-_MEASURED_WITHIN, _MEASURED_WITHIN)]
+    return touched(readings.select(F.explode(F.array(*hours)).alias("hour")), "hour")
 
 
 def _filed_readings(lines: DataFrame) -> DataFrame:
@@ -66,10 +104,10 @@ def _sent_readings(messages: DataFrame) -> DataFrame:
 
 def _timed(readings: DataFrame, columns: tuple[str, ...], measured: str, delivered: str) -> DataFrame:
     times = [to_micros(F.col(measured)).alias("measured"), to_micros(F.col(delivered)).alias("delivered")]
-    return readings.where(present(*_KEY, measured)).select(*columns, *times)
+    return readings.where(present(*_KEY, measured)).select(*columns, *times, hour_of(measured).alias("hour"))
 
 
-def _matches(with_lines: DataFrame, with_messages: DataFrame, belated: bool) -> DataFrame:
+def _matches(with_lines: DataFrame, with_messages: DataFrame) -> DataFrame:
     """Pair the lines among the first rows with the messages among the second."""
     measured, delivered = F.col("measured"), F.col("delivered")
     lines = with_lines.where(present("file_name")).drop(*_FROM_MESSAGE).withColumn("slot", floor_to(measured, _SLOT))
@@ -81,17 +119,12 @@ def _matches(with_lines: DataFrame, with_messages: DataFrame, belated: bool) ->
         lines.join(messages, [*_KEY, "slot"])
         .where(F.abs(measured - F.col("message.measured")) <= _MEASURED_WITHIN)
         .where(F.abs(delivered - F.col("message.delivered")) <= _DELIVERED_WITHIN)
-        .select(*_FROM_LINE, *_FROM_MESSAGE, F.lit(belated).alias("belated"))
+        .select(*_FROM_LINE, *_FROM_MESSAGE)
     )
 
 
 def _without(lines: DataFrame, matches: DataFrame) -> DataFrame:
-    return lines.join(matches.select(*LINE_POSITION).distinct(), list(LINE_POSITION), "anti")
-
-
-def _standing(results: DataFrame) -> DataFrame:
-    is_match = present("partition_id")
-    return results.where(is_match).union(_without(results.where(~is_match), results.where("belated"))).drop("belated")
+    return lines.join(matches.select(*LINE_POSITION).distinct(), list(LINE_POSITION), "anti").select(*_MATCH.names)
 
 
 def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +132,6 @@ def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "match_feeds")
     lines = stream_dataset(spark, data_dir, "sensor_lines", spread=True)
     messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
-    return match_feeds(lines, messages, work.path("matches"), work.stream("match_feeds")).finish()
+    dest, settings = work.path("matches"), work.stream("match_feeds")
+    match_feeds(lines, messages, dest, settings).finish()
+    return close_feeds(spark, dest, settings)

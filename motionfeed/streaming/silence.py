@@ -4,149 +4,56 @@ Time is the broker's, never the wall clock: the stream has reached the greatest
 it has seen. Messages may come in any order, and one that fills a silence withdraws its alert.
 """
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from functools import partial
-from itertools import pairwise
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from motionfeed.functions.times import MILLISECOND, floor_to, from_micros, to_micros
+from motionfeed.functions.rows import present
+from motionfeed.functions.times import floor_to, from_micros, to_micros
 from motionfeed.operators.readings import decode_messages
-from motionfeed.session import runs_on_executors, task_slots
-from motionfeed.sinks.upserts import sink_upserts
+from motionfeed.sinks.batches import for_each_batch
+from motionfeed.sinks.upserts import WITHDRAWN, UpsertTable
 from motionfeed.sources.datasets import stream_dataset
-from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import without_withdrawn
 from motionfeed.workspace import Workspace
 
-_FEWEST_SHARDS = 128
-_SHARDS_PER_TASK = 16
-
-# A device, and the first and last microsecond of a stretch in which it never fell silent.
-Span = tuple[str, int, int]
-# When each device was next heard, by the device and the end of one of its spans; None if not yet.
-Pauses = dict[tuple[str, int], int | None]
-
 
 def alert_on_silence(
-    messages: DataFrame,
-    dest: str,
-    settings: StreamSettings,
-    silence: timedelta = timedelta(hours=24),
-    shards: int | None = None,
+    messages: DataFrame, dest: str, settings: StreamSettings, silence: timedelta = timedelta(hours=24)
 ) -> LiveTable:
     """Start raising an alert when a device is not heard for longer than ``silence``.
 
-    A timer raises the alert, and the device's next message fills in ``resumed_at``. Messages are
-    reduced to spans of time before the shuffle, so a busy device costs no more than a quiet one,
-    and a device's state is one span for each time that it fell silent.
-
-    A call into Python costs milliseconds, so devices are hashed into ``shards`` that share a call
-    and a timer. Their number follows the cluster's size by default, and stays with the checkpoint.
+    State holds the first and last time of each device in each slot of that length, which is too short to
+    hide a silence. After each batch these spans are held against the stream's clock: any message can
+    raise an alert, and the device's next one fills in ``resumed_at``.
     """
-    spark = messages.sparkSession
-    shards = shards or max(_FEWEST_SHARDS, _SHARDS_PER_TASK * task_slots(spark))
-    shards = int(Folder(spark, settings.checkpoint).remember("shards", str(shards)))
-    limit = silence // timedelta(microseconds=1)
-    heard = decode_messages(messages, ["device"], keep=["enqueued_time"]).select(
-        "device", to_micros(F.col("enqueued_time")).alias("time")
-    )
-    # A slot is too short to hide a silence.
-    slotted = heard.withColumn("slot", floor_to(F.col("time"), limit))
-    spans = slotted.mapInArrow(_combine, "device string, first long, last long")
-    # Only the rows without a device carry the clock, so the watermark drops no device's span as late.
-    # It counts whole milliseconds, so the clock is moved up to the next one.
-    clock = F.when(F.col("device").isNull(), F.timestamp_micros(F.col("last") + (MILLISECOND - 1)))
-    changes = (
-        spans.withColumns({"clock": clock, "shard": F.pmod(F.xxhash64("device"), F.lit(shards))})
-        .withWatermark("clock", "0 seconds")
-        .groupBy("shard")
-        .applyInPandasWithState(
-            partial(_update, limit),
-            outputStructType="device string, last long, resumed long, withdrawn boolean",
-            stateStructType="spans array<struct<device string, first long, last long>>, clock long",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    alerts = changes.select(
+    spark, limit = messages.sparkSession, silence // timedelta(microseconds=1)
+    time = to_micros(F.col("enqueued_time"))
+    heard = decode_messages(messages, ["device"], keep=["enqueued_time"])
+    slots = heard.groupBy(floor_to(time, limit).alias("slot"), "device")
+    changed_spans = slots.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    spans = UpsertTable(spark, f"{settings.checkpoint}/spans", changed_spans.schema, ["slot", "device"])
+    alert = _silences(spans.read(), 0, limit).withColumn(WITHDRAWN, F.lit(False)).schema
+    alerts = UpsertTable(spark, dest, alert, ["device", "last_heard"])
+
+    def review(batch: DataFrame, token: str) -> None:
+        spans.upsert(batch, token)
+        known = spans.read()
+        alerts.revise(alerts.read(), _silences(known, known.agg(F.max("last")).first()[0], limit), token)
+
+    return LiveTable(for_each_batch(changed_spans, review, settings, mode="update"), alerts.read)
+
+
+def _silences(spans: DataFrame, clock: int | None, limit: int) -> DataFrame:
+    resumed = F.lead("first").over(Window.partitionBy("device").orderBy("slot"))
+    pauses = spans.where(present("device")).withColumn("resumed", resumed)
+    return pauses.where(F.coalesce("resumed", F.lit(clock)) - F.col("last") > limit).select(
         "device",
         from_micros(F.col("last")).alias("last_heard"),
         from_micros(F.col("last") + limit).alias("alert_at"),
         from_micros(F.col("resumed")).alias("resumed_at"),
-        "withdrawn",
     )
-    return sink_upserts(alerts, dest, ["device", "last_heard"], settings).viewed(without_withdrawn)
-
-
-@runs_on_executors
-def _combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce messages to one span per device and slot, and add a span of them all without a device."""
-    for chunk in chunks:
-        slots = pa.table(chunk).group_by(["device", "slot"], use_threads=False)
-        spans = slots.aggregate([("time", "min"), ("time", "max")]).select(["device", "time_min", "time_max"])
-        whole = pa.table([[None], [pc.min(chunk["time"])], [pc.max(chunk["time"])]], schema=spans.schema)
-        yield from pa.concat_tables([spans, whole]).rename_columns(["device", "first", "last"]).to_batches()
-
-
-@runs_on_executors
-def _update(limit: int, _shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a shard's new spans, or its timer, and emit the alerts that changed."""
-    saved, then = state.get if state.exists else ([], 0)
-    spans = old = [tuple(span) for span in saved]
-    for chunk in chunks:
-        new = [span for span in zip(chunk["device"], chunk["first"], chunk["last"]) if span[0] is not None]
-        spans = _merged(spans + new, limit)
-    now = state.getCurrentWatermarkMs()
-    state.update((spans, now))
-
-    pauses = _pauses(spans)
-    before, after = _alerts(_pauses(old), limit, then), _alerts(pauses, limit, now)
-    if pending := [_deadline(last, limit) for _, last in pauses.keys() - after.keys()]:
-        state.setTimeoutTimestamp(min(pending))
-    changed = [(*alert, resumed, False) for alert, resumed in after.items() - before.items()]
-    changed += [(*alert, None, True) for alert in before.keys() - after.keys()]
-    if changed:
-        yield pd.DataFrame(changed, columns=["device", "last", "resumed", "withdrawn"], dtype=object)
-
-
-def _merged(spans: Iterable[Span], limit: int) -> list[Span]:
-    """Sort spans, and join those of a device that no silence separates."""
-    merged = []
-    for device, first, last in sorted(spans):
-        if merged and merged[-1][0] == device and first - merged[-1][2] <= limit:
-            _, first, earlier_last = merged.pop()
-            last = max(last, earlier_last)
-        merged.append((device, first, last))
-    return merged
-
-
-def _pauses(spans: list[Span]) -> Pauses:
-    return {
-        (device, last): resumed if next_device == device else None
-        for (device, _, last), (next_device, resumed, _) in pairwise([*spans, (None, None, None)])
-    }
-
-
-def _alerts(pauses: Pauses, limit: int, clock_millis: int) -> Pauses:
-    """A pause between merged spans is a silence. One that goes on becomes a silence after its deadline."""
-    return {
-        (device, last): resumed
-        for (device, last), resumed in pauses.items()
-        if resumed is not None or _deadline(last, limit) < clock_millis
-    }
-
-
-def _deadline(last: int, limit: int) -> int:
-    """The epoch millisecond after which a device is silent. Timers must be positive."""
-    return max(1, (last + limit) // MILLISECOND)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionfeed.functions.times import to_instant
+from motionfeed.functions.times import HOUR, floor_to, to_instant, to_micros
 
 
 def with_event_time(readings: DataFrame, allowed_lateness: timedelta | None) -> DataFrame:
@@ -20,6 +20,6 @@ def with_event_time(readings: DataFrame, allowed_lateness: timedelta | None) ->
     return timed.withWatermark("measured", f"{allowed_lateness // timedelta(milliseconds=1)} milliseconds")
 
 
-def without_withdrawn(alerts: DataFrame) -> DataFrame:
-    """Hide the alerts that a message out of order has since proved wrong."""
-    return alerts.where(~F.col("withdrawn")).drop("withdrawn")
+def hour_of(time: str) -> Column:
+    """Return the start of a time's hour in microseconds, which unlike the time itself Parquet can filter by."""
+    return floor_to(to_micros(F.col(time)), HOUR)

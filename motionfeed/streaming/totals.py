@@ -1,7 +1,7 @@
 """Live totals per activity.
 
-Both jobs are streaming aggregations, which combine rows before they shuffle. Each batch writes
-only the groups that it changed.
+Both jobs are streaming aggregations, which combine rows before they shuffle. Each batch reads and
+writes only the groups, or the hours, that it changed.
 """
 
 from datetime import timedelta
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from motionfeed.functions.motion import magnitude
 from motionfeed.functions.times import from_instant
 from motionfeed.operators.readings import clean_sensor_lines, decode_messages
-from motionfeed.sinks.batches import cached, for_each_batch
+from motionfeed.sinks.batches import cached, for_each_batch, touched
 from motionfeed.sinks.tables import sink_table
 from motionfeed.sinks.upserts import UpsertTable, sink_upserts
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
-from motionfeed.streaming.state import with_event_time
+from motionfeed.streaming.state import hour_of, with_event_time
 from motionfeed.workspace import Workspace
 
 # A message is on time if it was enqueued within this span of being measured.
@@ -56,16 +56,18 @@ def keep_hourly_activity(
         .groupBy(F.window("measured", "1 hour"), "country", "gt", "device")
         .agg(F.count("*").alias("rows"), F.count(magnitude()).alias("finite"), F.sum(magnitude()).alias("total"))
         .withColumn("hour_start", from_instant(F.col("window.start")))
+        .withColumn("hour", hour_of("hour_start"))
         .drop("window")
     )
     spark = messages.sparkSession
-    devices = UpsertTable(spark, f"{settings.checkpoint}/device_hours", per_device.schema, [*_HOUR_KEY, "device"])
+    device_key = ["hour", "country", "gt", "device"]
+    devices = UpsertTable(spark, f"{settings.checkpoint}/device_hours", per_device.schema, device_key)
     hours = UpsertTable(spark, dest, _sum_devices(per_device).schema, _HOUR_KEY)
 
     def refresh_changed_hours(changed: DataFrame, token: str) -> None:
         with cached(changed):
-            devices.upsert(changed, token)
-            hours.upsert(_sum_devices(devices.read(matching=changed.select(*_HOUR_KEY).distinct())), token)
+            devices.upsert(changed.sortWithinPartitions("hour"), token)
+            hours.upsert(_sum_devices(devices.read(touched(changed, "hour"))), token)
 
     return LiveTable(for_each_batch(per_device, refresh_changed_hours, settings, mode="update"), hours.read)
 

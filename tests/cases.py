@@ -1,17 +1,21 @@
 """Every job whose result plain SQL can state, with the name of that SQL."""
 
-from motionfeed.analytics import activity, calibration, motion, places, sharing
+from motionfeed.analytics import activity, calibration, drift, motion, places, rhythm, sharing
 from motionfeed.plans import (
     archive,
     browse,
     consume,
     daily,
+    deployment,
     end_to_end,
     export,
     follow,
     ingest,
+    layers,
+    mirror,
     recovery,
     relay,
+    retention,
     subscriptions,
     upsert,
     validate,
@@ -74,7 +78,14 @@ SQL_CASES = {
     impacts.stream_impact_alerts: "impact_alerts",
     sharing.linked_user_groups: "user_groups",
     calibration.robust_device_baselines: "rest_baselines",
-    export.export_new_readings: "appended_warehouse",
+    deployment.run_configured_deployment: "deployed_streams",
+    layers.refine_topic_in_layers: "refined_totals",
+    recovery.recover_lost_checkpoint: "recovered_readings",
+    mirror.mirror_topic_for_replay: "mirrored_messages",
+    retention.expire_old_readings: "retention_tiers",
+    drift.motion_distribution_shift: "distribution_distances",
+    rhythm.motion_dominant_frequency: "dominant_frequencies",
+    export.export_new_readings: "stored_readings",
     topic.topic_outages: "outages",
     timing.correct_device_clocks: "corrected_readings",
     sensors.device_sampling_rates: "sampling_rates",

@@ -41,6 +41,17 @@ def test_a_deployment_exports_only_what_is_new(spark, tmp_path, config):
     assert warehouse.read().count() == 2
 
 
+def test_configured_streams_run_with_their_own_starts_and_previews(spark, tmp_path, config):
+    write_lines(tmp_path / "located_files", "a.json", record(id="a"), record(id="b"))
+    with open(config, "a") as settings:
+        print(f'\n[streams.later]\nsource = "topic"\ntable = "{tmp_path / "later"}"', file=settings)
+        print('start = { sequence_number = 0, inclusive = false }\npreviews = ["rows"]', file=settings)
+    main(["run", config, "stage", "publish"])
+    main(["deploy", config, "--keep-running"])
+    assert_same_rows(spark.table("later_rows").select("id"), [("b",)])
+    assert not spark.catalog.tableExists("later_bodies")
+
+
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     main(["query", "preview_latest_readings", odd_dir, "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20

@@ -7,7 +7,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, SimpleDataSourceStreamReader, WriterCommitMessage
@@ -17,7 +17,7 @@ from motionfeed.sinks.tables import sink_table
 from motionfeed.sinks.topics import sink_messages
 from motionfeed.sinks.warehouse import ConnectorTable, append_warehouse, open_warehouse
 from motionfeed.sources.datasets import stream_dataset
-from motionfeed.sources.positions import EARLIEST, start_position
+from motionfeed.sources.positions import EARLIEST, StartPosition, start_position
 from motionfeed.sources.topics import KafkaTopic, open_topic, stream_messages
 from motionfeed.streaming.control import drain
 from tests.builders import START
@@ -134,9 +134,50 @@ def test_a_connector_gets_the_table_and_options_but_nothing_shows_them(spark, mo
     assert SECRET not in repr(open_warehouse(spark, "readings", "jdbc", options))
 
 
-def test_a_connector_table_with_its_own_column_names_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
-    table = ConnectorTable(spark, "numbers", spark.range(0).schema, "json", {"path": str(tmp_path)}, {"id": "Number"})
+def test_brokers_are_asked_to_seek():
+    kafka, own = open_topic("kafka", {"topic": "readings", "partitions": "2"}), StartPosition(by_partition={"1": 7})
+    for start, offsets in ((start_position(offset=5), {"0": 5, "1": 5}), (own, {"0": -2, "1": 7})):
+        options = kafka.source_options(start, None)
+        assert json.loads(options.pop("startingOffsets")) == {"readings": offsets}
+        assert options == {"subscribe": "readings"}
+    hub = open_topic("eventhubs", {"eventhubs.name": "readings"}).source_options(own, None)
+    ((partition, position),) = json.loads(hub["eventhubs.startingPositions"]).items()
+    assert (json.loads(partition), position["seqNo"]) == ({"ehName": "readings", "partitionId": 1}, 7)
+
+
+class FolderStandIn(ConnectorTable):
+    """Keeps each table of the connector in a folder of its own."""
+
+    def _load(self, options):
+        return self.spark.read.parquet(options["dbtable"])
+
+    def _write(self, rows, table):
+        rows.write.mode("append").parquet(table)
+
+
+def test_a_connector_table_is_only_changed_in_a_transaction_after_staging(spark, tmp_path):
+    name, transaction = str(tmp_path / "numbers"), Mock()
+    table = FolderStandIn(spark, name, spark.range(0).schema, "other", {}, {"id": "Number"}, transaction)
     table.append(spark.range(3))
-    table.replace(table.read().where("id > 0"))
-    assert_same_rows(table.read(), [(1,), (2,)])
-    assert spark.read.json(str(tmp_path)).columns == ["Number"]
+    with pytest.raises(PySparkException, match="disk full"):
+        table.replace(table.read().where(F.assert_true(F.col("id") < 2, "disk full").isNull()))
+    with pytest.raises(ValueError, match="cannot be changed safely"):
+        replace(table, transaction=None).replace(spark.range(1))
+    transaction.assert_not_called()
+
+    table.replace_matching(table.read().where("id > 0"), "id")
+    (swap,), ([drop],) = (call.args for call in transaction.call_args_list)
+    staging = drop.removeprefix("DROP TABLE ")
+    assert swap == [
+        f"DELETE FROM {name} WHERE Number IN (SELECT Number FROM {staging})",
+        f"INSERT INTO {name} SELECT * FROM {staging}",
+    ]
+    assert_same_rows(spark.read.parquet(staging).select("Number"), [(1,), (2,)])
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+
+
+def test_counting_leaves_out_the_partition_options(spark, monkeypatch):
+    monkeypatch.setattr(ConnectorTable, "_load", Mock(return_value=spark.range(7, 8)))
+    options = {"url": "u", "partitionColumn": "x", "lowerBound": "0", "upperBound": "9", "numPartitions": "3"}
+    assert open_warehouse(spark, "readings", "jdbc", options).count() == 7
+    assert ConnectorTable._load.call_args.args[0].keys() == {"url", "query"}

@@ -41,6 +41,18 @@ def test_a_limit_that_cannot_be_kept_is_refused(spark, feed):
         stream_messages(spark, FolderTopic(feed.path, 2), max_events=1)
 
 
+def test_files_are_measured_before_a_limit_is_trusted(spark, feed):
+    feed.deliver(*[message(number, None) for number in range(6, 156)])
+    with pytest.raises(ValueError, match="more than 100 messages each: 150"):
+        stream_messages(spark, FolderTopic(feed.path), max_events=100)
+
+
+def test_any_number_of_subscriptions_share_a_scan(spark, feed, tmp_path, settings):
+    starts = {str(number): start_position(sequence_number=number) for number in range(12_000)}
+    totals = run_subscriptions(spark, FolderTopic(feed.path), starts, str(tmp_path / "deliveries"), settings)
+    assert_same_rows(totals.select("subscription_name", "messages"), [(name, max(0, 6 - int(name))) for name in starts])
+
+
 def test_a_capture_of_small_files_is_read_in_place(spark, feed, tmp_path):
     assert captured_topic(spark, str(tmp_path), str(tmp_path / "unused")) == (FolderTopic(feed.path, 2), 100)
 
@@ -54,10 +66,10 @@ def test_a_restart_ignores_a_new_start_position(spark, feed, tmp_path, settings)
     assert_same_rows(consume(start_position(sequence_number=99)).select("reading_index"), [(4,), (5,), (6,)])
 
 
-def test_subscriptions_resume_and_a_new_one_starts_where_it_asks(feed, tmp_path, settings):
+def test_subscriptions_resume_and_a_new_one_starts_where_it_asks(spark, feed, tmp_path, settings):
     def run(**first_numbers):
         starts = {name: start_position(sequence_number=number) for name, number in first_numbers.items()}
-        totals = run_subscriptions(feed.stream, starts, str(tmp_path / "deliveries"), settings)
+        totals = run_subscriptions(spark, FolderTopic(feed.path), starts, str(tmp_path / "deliveries"), settings)
         return totals.select("subscription_name", "messages", "first_sequence")
 
     assert_same_rows(run(old=4, idle=99), [("old", 2, 4), ("idle", 0, None)])
@@ -106,7 +118,10 @@ def test_a_number_given_as_text_in_any_file_is_null_in_all_rows(spark, tmp_path)
 
 def test_the_relay_runs_record_by_record_where_it_can(spark, settings):
     broker = KafkaTopic({})
-    assert relay_settings(FolderTopic("topic"), broker, settings, "1 second").continuous is None
+    with pytest.raises(ValueError, match="ask for batches"):
+        relay_settings(FolderTopic("topic"), broker, settings, "1 second")
+    batched = relay_settings(FolderTopic("topic"), broker, settings, "1 second", in_batches=True)
+    assert batched.trigger_arguments() == {"processingTime": "1 second"}
     continuous = replace(relay_settings(broker, broker, settings, "1 second"), name="relayed")
     assert continuous.trigger_arguments() == {"continuous": "1 second"}
 

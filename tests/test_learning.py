@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motionfeed.analytics.motion import WINDOW_KEY, WINDOW_STATISTICS, motion_windows
 from motionfeed.expected import expected_sql
-from motionfeed.learning.classifier import ActivityClassifier, label_sums
+from motionfeed.learning.classifier import ActivityClassifier, label_sums, predict_held_out
 from motionfeed.learning.clusters import cluster_motion_windows, cluster_windows
 from motionfeed.learning.recognition import (
     doubtful_labels,
@@ -147,3 +147,16 @@ def test_scoring_does_not_depend_on_batches(spark, odd, odd_dir, windows, tmp_pa
     in_batch = classifier.predict(motion_windows(decode_messages(read_dataset(spark, odd_dir, "topic_messages"))))
     assert not result.isEmpty()
     assert_same_rows(result, in_batch.select(result.columns).collect())
+
+
+def test_junk_labels_neither_stop_training_nor_become_activities(spark):
+    number = F.col("id")
+    windows = spark.range(26_000).select(
+        number.alias("device"),
+        F.lit(0).alias("window_start"),
+        (number % 3).alias("model"),
+        F.when(number < 1000, number % 2).otherwise(number).cast("string").alias("gt"),
+        *[(number % 2 + number % 7 / 100).alias(name) for name in WINDOW_STATISTICS],
+    )
+    predicted = predict_held_out(windows, "model")
+    assert predicted.where(F.col("predicted_gt") == (F.col("device") % 2).cast("string")).count() == 26_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from motionfeed.session import session_settings
 from motionfeed.sinks.batches import BatchTable, sink_split
-from motionfeed.sinks.tables import append_table, sink_table
+from motionfeed.sinks.tables import append_table, sink_parquet, sink_table
 from motionfeed.sinks.upserts import UpsertTable
 from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.sources.tables import read_table, stream_table
@@ -54,6 +54,17 @@ def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_p
     assert len(list(tmp_path.glob("*snapshot*"))) == 1
 
 
+def test_compaction_leaves_a_large_old_commit_alone(spark, tmp_path):
+    rows = spark.range(50_000).withColumn("value", F.hash("id"))
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["id"], compact_every=2)
+    table.upsert(rows)
+    for value in range(4):
+        table.upsert(spark.range(value, 4, numPartitions=1).withColumn("value", F.lit(value)))
+    assert {spark.read.parquet(str(snapshot)).count() for snapshot in tmp_path.glob("*snapshot*")} == {4}
+    current = read_table(spark, str(tmp_path))
+    assert (current.count(), current.where("id = value").count()) == (50_000, 4)
+
+
 def test_a_failed_or_refused_replacement_leaves_the_contents(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), spark.range(0).schema)
     table.append(spark.range(3))
@@ -65,10 +76,10 @@ def test_a_failed_or_refused_replacement_leaves_the_contents(spark, tmp_path):
     assert_same_rows(table.read(), [(1,), (2,)])
 
 
-def test_a_streamed_table_feeds_another_stream_but_takes_no_batch_appends(spark, tmp_path, settings):
+def test_a_streamed_folder_feeds_another_stream_but_takes_no_batch_appends(spark, tmp_path, settings):
     source, middle, end = (str(tmp_path / name) for name in ("source", "middle", "end"))
     append_table(spark.range(3), source, "orc")
-    sink_table(stream_table(spark, source, "orc"), middle, settings).finish()
+    sink_parquet(stream_table(spark, source, "orc"), middle, settings).finish()
     sink_table(stream_table(spark, middle), end, replace(settings, checkpoint=f"{end}_checkpoint")).finish()
     assert_same_rows(read_table(spark, end), [(0,), (1,), (2,)])
     with pytest.raises(ValueError, match="belongs to a file stream"):

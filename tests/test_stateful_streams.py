@@ -12,16 +12,17 @@ from motionfeed.operators.readings import clean_sensor_lines
 from motionfeed.plans.upsert import upsert_messages
 from motionfeed.plans.validate import quarantine_lines, validate_messages
 from motionfeed.sources.datasets import read_dataset, stream_dataset
+from motionfeed.sources.tables import read_table
 from motionfeed.streaming.baselines import alert_on_outliers, motion_baselines
 from motionfeed.streaming.dedupe import store_distinct_readings
 from motionfeed.streaming.device_state import keep_latest_readings
 from motionfeed.streaming.heavy_senders import FIELDS, approx_heavy_senders, track_heavy_senders
 from motionfeed.streaming.impacts import alert_on_impacts
-from motionfeed.streaming.matching import match_feeds
+from motionfeed.streaming.matching import close_feeds, match_feeds
 from motionfeed.streaming.silence import alert_on_silence
 from motionfeed.streaming.totals import keep_activity_totals, keep_hourly_activity, set_aside_late_messages
 from motionfeed.streaming.windows import keep_device_sessions, keep_sliding_motion
-from tests.builders import Feed, at, forget_last_commit, message, reading, record
+from tests.builders import Feed, at, forget_last_commit, line, message, reading, record
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_rows import DAY, HOUR
 
@@ -146,8 +147,27 @@ def test_feeds_match_whichever_runs_ahead(spark, odd, odd_dir, tmp_path, setting
         return match_feeds(*[feed.stream for feed in feeds.values()], str(tmp_path / "out"), settings)
 
     feeds[ahead].deliver(*odd[ahead])
-    result = run_with_restarts(start, feeds[behind], thirds(odd[behind]), settings)
-    assert_matches_sql(result, expected_sql("matched_feeds"), odd_dir)
+    matches = run_with_restarts(start, feeds[behind], thirds(odd[behind]), settings)
+    assert matches.where("partition_id IS NULL").isEmpty()
+    for _ in range(2):
+        close_feeds(spark, str(tmp_path / "out"), settings)
+    assert_matches_sql(read_table(spark, str(tmp_path / "out")), expected_sql("matched_feeds"), odd_dir)
+
+
+def test_a_line_is_given_up_once_the_topic_has_passed_it(spark, tmp_path, settings):
+    lines, topic = Feed(spark, tmp_path, "sensor_lines"), Feed(spark, tmp_path, "topic_messages")
+    lines.deliver(*[line(n, {"Recorded_At": at(0).isoformat(), "Device": "d1", "Index": n}) for n in (0, 1)])
+    steps = [(message(0, record(), 72 * HOUR), [(0, 0)]), (message(1, record(9), 73 * HOUR), [(0, 0), (1, None)])]
+    for sent, rows in steps:
+        topic.deliver(sent)
+        result = match_feeds(lines.stream, topic.stream, str(tmp_path / "out"), settings, timedelta(0)).finish()
+        assert_same_rows(result.select("line_no", "sequence_number"), rows)
+
+
+def test_exactly_a_day_is_no_silence_to_the_microsecond(spark, tmp_path, settings):
+    feed = Feed(spark, tmp_path, "topic_messages")
+    feed.deliver(message(0, record(), 0.0005), message(1, None, DAY + 0.0005))
+    assert alert_on_silence(feed.stream, str(tmp_path / "out"), settings).finish().isEmpty()
 
 
 def assert_heavy_senders(report, field, counts):
