@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionfeed.llm.arrays import offsets_of, ranges, run_starts
-from motionfeed.llm.frames import KEY, Columns, keyed_texts, map_groups, stored
+from motionfeed.llm.frames import BATCH_BYTES, KEY, Columns, keyed_texts, map_groups, stored
 from motionfeed.operators.joins import join_per_key
 
 # ``start`` counts in the units that windows are made of; ``offset`` and ``length`` are in bytes.
@@ -68,33 +68,36 @@ def winnow(hashes: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> S
     return Segments(row[heads], start[heads], windows, anchor[heads], np.diff(heads, append=len(moves)) > 1)
 
 
+def shared_segments(segments: DataFrame, segments_per_shard: int) -> DataFrame:
+    """Keep the segments whose anchor occurs again, and add the number of ``shards`` that the anchor needs."""
+    if segments_per_shard < 2:
+        raise ValueError("a shard must hold at least two segments")
+    uses = segments.groupBy("anchor").agg(F.sum(F.col("repeats").cast("int") + 1).alias("uses"))
+    shards = F.ceil(F.col("uses") / segments_per_shard).cast("int").alias("shards")
+    return join_per_key(segments.drop("repeats"), uses.where(F.col("uses") > 1).select("anchor", shards), ["anchor"])
+
+
+def cut_shared_segments(docs: DataFrame, segments: DataFrame, segments_per_shard: int) -> DataFrame:
+    """Join the documents on their anchors, and give each shared segment its ``text``, as binary."""
+    listed = F.collect_set(F.struct("anchor", "shards", "start", "offset", "length")).alias("segments")
+    wanted = shared_segments(stored(segments, "segments"), segments_per_shard).groupBy(KEY).agg(listed)
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary")).dropDuplicates(KEY)
+    cut = F.transform("segments", lambda one: one.withField("text", F.substring("text", one.offset + 1, one.length)))
+    return texts.join(stored(wanted, "shared-segments"), KEY).select(*KEY, F.inline(cut))
+
+
 def search_shards(
-    docs: DataFrame,
     segments: DataFrame,
     search: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     returns: str,
-    segments_per_shard: int,
-    batch_bytes: int,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Join the documents on their anchors, and store what ``search`` finds in each shard.
+    """Deal shared segments into shards, and store what ``search`` finds in each.
 
-    A shard holds the segments of one anchor in corpus order, as ``KEY``, ``start`` and ``text`` (binary). An
-    anchor with more than ``segments_per_shard`` is salted over several shards, whose rows are marked
-    ``crowded``. What such a shard cannot settle by itself, ``search`` must hand on for a second look.
+    A shard holds the segments of one anchor in corpus order, as ``KEY``, ``start`` and ``text``. A common
+    anchor is salted over several shards, whose rows are marked ``crowded``. What such a shard cannot settle
+    by itself, ``search`` must hand on for another look.
     """
-    wanted = stored(_shared_segments(stored(segments, "segments"), segments_per_shard), "shared-segments")
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary")).dropDuplicates(KEY)
-    cut = F.transform("segments", lambda one: one.withField("text", F.substring("text", one.offset + 1, one.length)))
-    pieces = texts.join(wanted, KEY).select(*KEY, F.inline(cut))
     salt = F.pmod(F.hash(*KEY, F.floor(F.col("start") / _LONGEST_RUN)), "shards").alias("salt")
-    shards = pieces.select("anchor", salt, (F.col("shards") > 1).alias("crowded"), *KEY, "start", "text")
+    shards = segments.select("anchor", salt, (F.col("shards") > 1).alias("crowded"), *KEY, "start", "text")
     return stored(map_groups(shards, ["anchor", "salt"], [*KEY, "start"], search, returns, batch_bytes), "findings")
-
-
-def _shared_segments(segments: DataFrame, segments_per_shard: int) -> DataFrame:
-    """List for each document the segments whose anchor occurs again, with the number of shards it needs."""
-    uses = segments.groupBy("anchor").agg(F.sum(F.col("repeats").cast("int") + 1).alias("uses"))
-    shards = F.ceil(F.col("uses") / segments_per_shard).cast("int").alias("shards")
-    shared = join_per_key(segments.drop("repeats"), uses.where(F.col("uses") > 1).select("anchor", shards), ["anchor"])
-    listed = F.collect_set(F.struct("anchor", "shards", "start", "offset", "length"))
-    return shared.groupBy(KEY).agg(listed.alias("segments"))

@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionfeed.llm.anchors import SEGMENT, SEGMENTS_PER_SHARD, anchor_positions, search_shards, winnow
+from motionfeed.llm.anchors import (
+    SEGMENT,
+    SEGMENTS_PER_SHARD,
+    anchor_positions,
+    cut_shared_segments,
+    search_shards,
+    winnow,
+)
 from motionfeed.llm.arrays import (
     mix,
     offsets_of,
@@ -57,7 +64,8 @@ def find_repeats(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     segments = map_batches(keyed_texts(docs), partial(_segments, min_words), SEGMENT)
-    found = search_shards(docs, segments, partial(_search, min_words), _FINDING, segments_per_shard, 2**20)
+    shared = cut_shared_segments(docs, segments, segments_per_shard)
+    found = search_shards(shared, partial(_search, min_words), _FINDING)
     matches = found.where(F.col("digest").isNull()).drop("digest")
     chained = merge_spans(matches.unionByName(_matches_across_shards(found)), *_SOURCE, "shift")
     return chained.select(*KEY, "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))

@@ -5,27 +5,34 @@ and Tanaka, SPIRE 1999), and neighbours in it with a long common prefix are the
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionfeed.llm.anchors import SEGMENT, SEGMENTS_PER_SHARD, search_shards, winnow
-from motionfeed.llm.arrays import offsets_of, ranges, row_numbers, window_hashes
+from motionfeed.llm.anchors import (
+    SEGMENT,
+    SEGMENTS_PER_SHARD,
+    Segments,
+    cut_shared_segments,
+    search_shards,
+    shared_segments,
+    winnow,
+)
+from motionfeed.llm.arrays import mix, offsets_of, ranges, row_numbers, window_hashes
 from motionfeed.llm.frames import KEY, Columns, as_documents, keyed_texts, map_batches, span_lists, with_findings
 from motionfeed.llm.words import from_bytes, octets, to_bytes
-from motionfeed.operators.joins import join_per_key
 
 MIN_BYTES = 200
 
 # Sorting takes about ``min_bytes`` of memory per byte, so shards are handed over a few at a time.
 _SORTED_BYTES = 2**16
-_FINDING = "doc_id long, version int, start int, end int, digest binary, repeated boolean"
+_FINDING = "doc_id long, version int, start int, end int, anchor long, repeats boolean, text binary"
 
 
 def repeated_byte_spans(
@@ -40,12 +47,16 @@ def repeated_byte_spans(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     segments = map_batches(keyed_texts(docs), partial(_segments, min_bytes), SEGMENT, batch_bytes=2**17)
-    found = search_shards(docs, segments, partial(_search, min_bytes), _FINDING, segments_per_shard, _SORTED_BYTES)
-    # Each shard of a crowded anchor names its distinct strings once. Those named twice are repeats as well.
-    named = found.where(F.col("digest").isNotNull())
-    twice = named.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    across = join_per_key(named.where(~F.col("repeated")), twice, ["digest"])
-    return span_lists(found.where(F.col("digest").isNull()).unionByName(across).select(*KEY, "start", "end"))
+    shared, spans = cut_shared_segments(docs, segments, segments_per_shard), []
+    # The shards of a crowded anchor hand on one copy of each of their strings, under a longer anchor. Once
+    # that is the whole string, each pass shrinks a crowd by the size of a shard.
+    for next_gram in chain([max(8, min_bytes - min_bytes // 12)], repeat(min_bytes)):
+        found = search_shards(shared, partial(_search, min_bytes, next_gram), _FINDING, _SORTED_BYTES)
+        spans.append(found.where(F.col("anchor").isNull()).select(*KEY, "start", "end"))
+        handed_on = found.where(F.col("anchor").isNotNull())
+        if not handed_on.count():
+            return span_lists(reduce(DataFrame.union, spans))
+        shared = shared_segments(handed_on, segments_per_shard)
 
 
 def cut_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, **tuning: int) -> DataFrame:
@@ -119,13 +130,19 @@ def _prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _segments(min_bytes: int, batch: pa.RecordBatch) -> Columns:
-    data, offsets = to_bytes(batch["text"])
-    chunks = max(1, min_bytes // 24)
-    found = winnow(window_hashes(octets(data).copy(), chunks, step=8), offsets, min_bytes, gram=8 * chunks)
+    found = _winnow(*to_bytes(batch["text"]), min_bytes, gram=8 * max(1, min_bytes // 24))
     return found.columns(batch, offset=found.start, length=found.windows + min_bytes - 1)
 
 
-def _search(min_bytes: int, batch: pa.RecordBatch, _shards: np.ndarray) -> Iterator[Columns]:
+def _winnow(data: np.ndarray, offsets: np.ndarray, min_bytes: int, gram: int) -> Segments:
+    chunks = mix(octets(data))
+    hashes = window_hashes(chunks, gram // 8, step=8)
+    if gram % 8:
+        hashes = hashes[: -(gram % 8)] + chunks[gram - 8 :]
+    return winnow(hashes, offsets, min_bytes, gram)
+
+
+def _search(min_bytes: int, next_gram: int, batch: pa.RecordBatch, _shards: np.ndarray) -> Iterator[Columns]:
     """Find the repeated strings of some shards, with one suffix array over their distinct segments."""
     encoded = batch["text"].dictionary_encode()
     segment_of_row = encoded.indices.to_numpy()
@@ -144,20 +161,33 @@ def _search(min_bytes: int, batch: pa.RecordBatch, _shards: np.ndarray) -> Itera
         shift = batch["start"].to_numpy()[rows] - offsets[segment[firsts]]
         return {key: batch[key].take(rows) for key in KEY} | {"start": firsts + shift, "end": lasts + shift + min_bytes}
 
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    firsts, lasts = edges[0::2], edges[1::2] - 1
+    firsts, lasts = _runs(repeated)
     first_runs = np.searchsorted(firsts, offsets)
     run_counts = np.diff(first_runs)[segment_of_row]
     runs = ranges(first_runs[segment_of_row], run_counts)
     settled = places(row_numbers(offsets_of(run_counts)), firsts[runs], lasts[runs])
-    yield settled | {"digest": pa.nulls(len(runs)), "repeated": np.ones(len(runs), bool)}
-
-    distinct = suffixes[is_first]
-    named = np.sort(distinct[batch["crowded"].to_numpy(zero_copy_only=False)[first_rows[segment[distinct]]]])
-    if len(named):
-        text = data.tobytes()
-        digests = [xxhash.xxh3_128_digest(text[start : start + min_bytes]) for start in named.tolist()]
-        yield places(first_rows[segment[named]], named, named) | {"digest": digests, "repeated": repeated[named]}
+    yield settled | dict.fromkeys(["anchor", "repeats", "text"], pa.nulls(len(runs)))
+
+    is_crowded = batch["crowded"].to_numpy(zero_copy_only=False)[first_rows]
+    if is_crowded.any():
+        is_original = np.zeros(len(data), bool)
+        is_original[np.minimum.reduceat(suffixes, np.flatnonzero(is_first))] = True
+        firsts, lasts = _runs(is_original & is_crowded[segment])
+        finer = _winnow(*_copy(data, firsts, lasts + min_bytes), min_bytes, next_gram)
+        firsts = firsts[finer.row] + finer.start
+        lasts = firsts + finer.windows - 1
+        own = {"anchor": finer.anchor.view(np.int64), "repeats": finer.repeats}
+        text = from_bytes(*_copy(data, firsts, lasts + min_bytes))
+        yield places(first_rows[segment[firsts]], firsts, lasts) | own | {"text": text}
+
+
+def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
+    return edges[0::2], edges[1::2] - 1
+
+
+def _copy(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return data[ranges(starts, ends - starts)], offsets_of(ends - starts)
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
