@@ -1,5 +1,6 @@
 """Publishing a stream to a message topic."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ _ROW_BITS = 33
 def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> StreamingQuery:
     """Publish each row's ``body`` as a message without a key.
 
-    A folder topic gets every message exactly once, and a broker at least once.
+    A folder topic gets every message exactly once, and a broker at least once. Each partition of a
+    folder topic is numbered without gaps. Only a run's first batch reads the whole topic to find the ends.
     """
     body = F.col("body").cast("binary")
     if not isinstance(topic, FolderTopic):
@@ -34,9 +36,12 @@ def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> Stre
         return for_each_batch(df.select(body.alias("body")), partial(_append_to_table, topic), settings)
 
     table = BatchTable(df.sparkSession, topic.path, MESSAGE, topic.fmt, topic.options)
+    ends = {}
 
     def publish(batch: DataFrame, token: str) -> None:
-        table.append(_with_positions(batch, table.last_number() + 1), token, topic.segment_messages)
+        if ends or table.last_number() >= 0:
+            ends.update(_partition_ends(table.read_last_commit() if ends else table.read()))
+        table.append(_with_positions(batch, ends), token, topic.segment_messages)
 
     return for_each_batch(df.select(body.alias("body")), publish, settings)
 
@@ -54,20 +59,25 @@ def _append_to_table(topic: FolderTopic, bodies: DataFrame, token: str) -> None:
     """Publish to a format with its own log. One that knows the ``txn`` options ignores a repeated batch."""
     spark = bodies.sparkSession
     exists = Folder(spark, topic.path).last_name("*") is not None
-    last = topic.read(spark).agg(F.max("sequence_number")).first()[0] if exists else None
-    messages = _with_positions(bodies, 0 if last is None else (last >> _ROW_BITS) + 1).select(*MESSAGE.names)
+    messages = _with_positions(bodies, _partition_ends(topic.read(spark)) if exists else {}).select(*MESSAGE.names)
     once = {"txnAppId": token.rpartition(".")[0], "txnVersion": batch_number(token)}
     writer = messages.write.options(**topic.options, **once, maxRecordsPerFile=topic.segment_messages or 0)
     writer.save(topic.path, topic.fmt, mode="append")
 
 
-def _with_positions(bodies: DataFrame, commit_number: int) -> DataFrame:
-    """Give messages positions that are unique and rising, though not gapless, without a shuffle."""
+def _partition_ends(messages: DataFrame) -> dict[int, int]:
+    """Return the next sequence number of each partition, of which there is one for each writing task."""
+    return dict(messages.groupBy("partition_id").agg(F.max("sequence_number") + 1).collect())
+
+
+def _with_positions(bodies: DataFrame, ends: Mapping[int, int]) -> DataFrame:
+    """Let each task continue the partition of its own number, without a shuffle."""
     row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
+    starts = F.lit([ends.get(partition, 0) for partition in range(max(ends, default=0) + 1)])
     positioned = bodies.withColumns(
         {
             "partition_id": F.spark_partition_id().cast("long"),
-            "sequence_number": row_in_task + (commit_number << _ROW_BITS),
+            "sequence_number": row_in_task + F.coalesce(F.get(starts, F.spark_partition_id()), F.lit(0)),
             "enqueued_time": from_instant(F.current_timestamp()),
         }
     )

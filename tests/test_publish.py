@@ -13,9 +13,10 @@ from motionfeed.plans.publish import (
     stage_bodies,
     stage_json_bodies,
 )
+from motionfeed.sinks.topics import sink_messages
 from motionfeed.sources.topics import FolderTopic
 from motionfeed.streaming.control import drain
-from tests.builders import read_rows, write_lines
+from tests.builders import Feed, forget_last_commit, message, read_rows, write_lines
 from tests.compare import assert_same_rows
 
 
@@ -87,3 +88,17 @@ def test_a_folder_topic_has_bounded_files_and_unique_positions(spark, tmp_path,
     assert_same_rows(decode_body(messages), [('{"a":1}',)] * 10)
     assert messages.select("partition_id", "sequence_number").distinct().count() == 10
     assert max(row["count"] for row in messages.groupBy("_metadata.file_path").count().collect()) == 2
+
+
+def test_partitions_are_numbered_without_gaps_across_batches_and_crashes(spark, tmp_path, settings):
+    feed, topic = Feed(spark, tmp_path, "topic_messages"), FolderTopic(str(tmp_path / "topic"))
+    stream = spark.readStream.schema(feed.stream.schema).option("maxFilesPerTrigger", 2).parquet(feed.path)
+    for sizes in [(3, 1, 2, 0, 4), (2, 2, 1)]:
+        for size in sizes:
+            feed.deliver(*[message(0, b"{}")] * size)
+        drain(sink_messages(stream, topic, settings))
+        forget_last_commit(settings)
+    positions = topic.read(spark).select("partition_id", "sequence_number")
+    sizes = Counter(row.partition_id for row in positions.collect())
+    assert sizes.total() == 15
+    assert_same_rows(positions, [(partition, number) for partition, size in sizes.items() for number in range(size)])
