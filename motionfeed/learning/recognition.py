@@ -8,7 +8,7 @@ from motionfeed.functions.rows import present
 from motionfeed.learning.classifier import ActivityClassifier, label_sums, predict_held_out
 from motionfeed.operators.joins import join_per_key
 from motionfeed.operators.readings import decode_messages
-from motionfeed.sinks.batches import BatchTable, for_each_batch, touched
+from motionfeed.sinks.batches import SMALL_PAGES, BatchTable, for_each_batch, touched
 from motionfeed.sinks.upserts import UpsertTable
 from motionfeed.sources.datasets import read_dataset, stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
@@ -63,7 +63,7 @@ def score_messages(messages: DataFrame, model_path: str, dest: str, settings: St
     spark = messages.sparkSession
     classifier = ActivityClassifier.load(spark, model_path)
     samples = decode_messages(messages, SAMPLE_COLUMNS).withColumn("hour", hour_of("creation_time"))
-    seen = BatchTable(spark, f"{settings.checkpoint}/samples", samples.schema)
+    seen = BatchTable(spark, f"{settings.checkpoint}/samples", samples.schema, options=SMALL_PAGES)
 
     def scored(readings: DataFrame) -> DataFrame:
         return classifier.predict(motion_windows(readings)).select(*WINDOW_KEY, "samples", "gt", "predicted_gt")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,10 @@ COMMIT = "commit"
 # Text formats would otherwise cut times to milliseconds.
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# Options for a table that is read through ``touched``. A page is the least that a scan can skip.
+SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+_MOST_RANGES = 64
+
 
 class BatchTable:
     """A table of plain files with one folder, ``commit=NUMBER-TOKEN``, for each append.
@@ -88,13 +93,31 @@ def commit_number(name: str) -> int:
 def touched(batch: DataFrame, period: str) -> Column:
     """Return a filter for the hours or dates that a batch has in the column ``period``.
 
-    It reaches the scan, which then skips the files and pages of a table's other periods.
+    It reaches the scan, which then skips the files and pages of a table's other periods. Parquet tests
+    pages against only the least and the greatest value of a list, which one stray clock sets decades
+    apart. So the periods are also given as ranges.
     """
     periods = batch.select(period).distinct().toArrow()[period]
-    listed = F.col(period).isin(periods.drop_null().to_pylist())
+    values = sorted(periods.drop_null().to_pylist())
+    listed = F.col(period).isin(values)
+    if values:
+        listed &= _in_any(F.col(period), _ranges(values))
     return listed | F.col(period).isNull() if periods.null_count else listed
 
 
+def _ranges(values: Sequence) -> list[tuple]:
+    """Cover ascending values with a bounded number of ranges, cut at the widest gaps."""
+    widest = sorted(range(1, len(values)), key=lambda index: values[index - 1] - values[index])
+    cuts = [0, *sorted(widest[: _MOST_RANGES - 1]), len(values)]
+    return [(values[start], values[end - 1]) for start, end in pairwise(cuts)]
+
+
+def _in_any(value: Column, ranges: Sequence[tuple]) -> Column:
+    """Join the ranges as a balanced tree, since Parquet's cost for a filter grows with its depth."""
+    middle = len(ranges) // 2
+    return _in_any(value, ranges[:middle]) | _in_any(value, ranges[middle:]) if middle else value.between(*ranges[0])
+
+
 def _is_next_batch(token: str, previous: str) -> bool:
     writer, _, number = previous.rpartition(".")
     return number.isdigit() and token == f"{writer}.{int(number) + 1}"

@@ -6,7 +6,7 @@ from motionfeed.functions.rows import all_null
 from motionfeed.operators.joins import join_null_safe
 from motionfeed.operators.readings import decode_messages
 from motionfeed.schemas import READING_COLUMNS
-from motionfeed.sinks.batches import BatchTable, cached, for_each_batch, touched
+from motionfeed.sinks.batches import SMALL_PAGES, BatchTable, cached, for_each_batch, touched
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.streaming.control import LiveTable, StreamSettings
 from motionfeed.streaming.state import hour_of
@@ -21,7 +21,7 @@ def store_distinct_readings(messages: DataFrame, dest: str, settings: StreamSett
     those hours. Copies within a batch are combined before the shuffle, so a retry storm stalls no task.
     """
     readings = decode_messages(messages).withColumn("creation_hour", hour_of("creation_time"))
-    table = BatchTable(messages.sparkSession, dest, readings.schema)
+    table = BatchTable(messages.sparkSession, dest, readings.schema, options=SMALL_PAGES)
 
     def append_new(batch: DataFrame, token: str) -> None:
         with cached(batch):

@@ -15,7 +15,7 @@ from motionfeed.functions.rows import present
 from motionfeed.functions.times import HOUR, SECOND, floor_to, to_micros
 from motionfeed.operators.readings import clean_sensor_lines, decode_messages
 from motionfeed.schemas import ENQUEUE_ORDER, LINE, LINE_POSITION, MESSAGE, MESSAGE_POSITION, READING
-from motionfeed.sinks.batches import BatchTable, batch_number, for_each_batch, touched
+from motionfeed.sinks.batches import SMALL_PAGES, BatchTable, batch_number, for_each_batch, touched
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.storage import Folder
 from motionfeed.streaming.control import LiveTable, StreamSettings
@@ -55,7 +55,7 @@ def match_feeds(
     """
     spark = lines.sparkSession
     feeds = _filed_readings(lines).unionByName(_sent_readings(messages), allowMissingColumns=True)
-    seen = BatchTable(spark, f"{settings.checkpoint}/seen", _SEEN)
+    seen = BatchTable(spark, f"{settings.checkpoint}/seen", _SEEN, options=SMALL_PAGES)
     results, horizons = BatchTable(spark, dest, _MATCH), Folder(spark, f"{settings.checkpoint}/horizons")
 
     def given_up(new: DataFrame, old: DataFrame, number: int) -> DataFrame:

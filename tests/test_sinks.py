@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from motionfeed.session import session_settings
-from motionfeed.sinks.batches import BatchTable, sink_split
+from motionfeed.sinks.batches import SMALL_PAGES, BatchTable, sink_split, touched
 from motionfeed.sinks.tables import append_table, sink_parquet, sink_table
 from motionfeed.sinks.upserts import UpsertTable
 from motionfeed.sinks.versioned import VersionedTable
@@ -117,3 +117,14 @@ def test_a_new_checkpoint_over_an_old_table_is_refused(spark, tmp_path, settings
     sink_table(feed.stream, dest, settings).finish()
     with pytest.raises(ValueError, match="another checkpoint"):
         sink_table(feed.stream, dest, replace(settings, checkpoint=str(tmp_path / "new")))
+
+
+def test_stray_clocks_do_not_make_a_batch_scan_all_hours(spark, tmp_path):
+    history = spark.range(100_000, numPartitions=1).select(F.floor(F.col("id") / 100).alias("hour"))
+    table = BatchTable(spark, str(tmp_path), history.schema, options=SMALL_PAGES)
+    table.append(history)
+    hours = [None, -(10**6), 3, *range(900, 980), 10**6]
+    near = table.read().where(touched(frame(spark, [{"hour": hour} for hour in hours], "hour long"), "hour"))
+    assert sorted(row.hour for row in near.collect()) == sorted(hours[2:-1] * 100)
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
