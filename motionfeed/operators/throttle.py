@@ -1,6 +1,9 @@
 """Throttling: let an event through, then hold back all others of its key for a quiet period.
 
-Each choice depends on the one before, yet a busy key need not pass through one task. The first
+After a gap longer than that period the next event always goes through. Most bursts between such gaps
+are over within one period, and window functions settle those.
+
+In a longer burst each choice depends on the one before, yet it need not pass through one task. The first
 event let through in a slice of time is one of the few at its start. So every slice works out, on
 its own, where the chain from each of those ends. A short pass over these paths finds the one that
 is really taken, and the slices then follow it, again on their own.
@@ -14,7 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionfeed.functions.times import HOUR, floor_to
@@ -29,6 +32,33 @@ def throttle(
     Events are one per key and ``time``, in microseconds. The ``weight`` of a kept event becomes the
     sum of its own and those of the events held back under it.
     """
+    bursts = _with_bursts(events, keys, time, weight, quiet, width)
+    is_short = F.col("_last") - F.col("_opening") <= quiet
+    settled = bursts.where(is_short & (F.col(time) == F.col("_opening"))).withColumn(weight, F.col("_total"))
+    chained = _follow_chains(bursts.where(~is_short).select(events.columns), keys, time, weight, quiet, width)
+    return chained.unionByName(settled.select(events.columns))
+
+
+def _with_bursts(events: DataFrame, keys: Sequence[str], time: str, weight: str, quiet: int, width: int) -> DataFrame:
+    """Give each event its burst's ``_opening`` and ``_last`` time and ``_total`` weight, as far as its slice sees.
+
+    A slice sees two periods beyond either end, which shows a short burst whole, and a long one to be long.
+    """
+    at, reach = F.col(time), 2 * quiet
+    slices = F.sequence(floor_to(at - reach, width), at + reach, F.lit(width))
+    order = Window.partitionBy(*keys, "_slice").orderBy(time)
+    follows = F.coalesce(at - F.lag(time).over(order) <= quiet, F.lit(False))
+    burst = Window.partitionBy(*keys, "_slice", "_opening")
+    return (
+        events.withColumn("_slice", F.explode(slices))
+        .withColumn("_opening", F.when(~follows, at))
+        .withColumn("_opening", F.max("_opening").over(order))
+        .withColumns({"_last": F.max(time).over(burst), "_total": F.sum(weight).over(burst)})
+        .where(floor_to(at, width) == F.col("_slice"))
+    )
+
+
+def _follow_chains(events: DataFrame, keys: Sequence[str], time: str, weight: str, quiet: int, width: int) -> DataFrame:
     slices = F.sequence(floor_to(F.col(time) - quiet, width), F.col(time), F.lit(width))
     start, times = F.col("_slice"), F.col("_events")[time]
     # A slice also borrows the events just after its end, which its last kept event may hold back.

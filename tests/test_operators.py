@@ -148,3 +148,11 @@ def test_sorting_delivers_the_newest_first_and_nulls_last(spark, odd, odd_dir):
 def test_a_stream_cannot_be_sorted(spark, odd_dir):
     with pytest.raises(AnalysisException, match="cannot be sorted"):
         sort_latest_first(stream_dataset(spark, odd_dir, "readings"), "creation_time")
+
+
+@pytest.mark.parametrize("width", [7, 1000])
+def test_throttle_tells_short_bursts_from_long_ones_at_the_edges_of_slices(spark, width):
+    bursts = {0: [0, 4, 10], 21: [21], 32: [32, 42], 43: [43, 53], 63: [63], 995: [995, 1005], 1006: [1006]}
+    rows = [{"key": "a", "time": time, "value": 1} for times in bursts.values() for time in times]
+    kept = throttle(frame(spark, rows, "key string, time long, value long"), ["key"], "time", "value", 10, width)
+    assert_same_rows(kept, [("a", first, len(times)) for first, times in bursts.items()])
