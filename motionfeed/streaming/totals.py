@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from motionfeed.functions.motion import magnitude
 from motionfeed.functions.times import from_instant
 from motionfeed.operators.readings import clean_sensor_lines, decode_messages
-from motionfeed.sinks.batches import cached, for_each_batch, touched
+from motionfeed.sinks.batches import cached, for_each_batch, sink_split, touched
 from motionfeed.sinks.tables import sink_table
 from motionfeed.sinks.upserts import UpsertTable, sink_upserts
 from motionfeed.sources.datasets import stream_dataset
+from motionfeed.sources.tables import stream_table
 from motionfeed.streaming.control import LiveTable, StreamSettings
 from motionfeed.streaming.state import hour_of, with_event_time
 from motionfeed.workspace import Workspace
@@ -23,6 +24,7 @@ from motionfeed.workspace import Workspace
 # A message is on time if it was enqueued within this span of being measured.
 _EARLIEST, _LATEST = timedelta(minutes=-1), timedelta(minutes=10)
 _HOUR_KEY = ("hour_start", "country", "gt")
+_COUNTED = ("creation_time", "device", "gt", "x", "y", "z", "country")
 
 
 def keep_activity_totals(readings: DataFrame, dest: str, settings: StreamSettings) -> LiveTable:
@@ -43,14 +45,18 @@ def _is_on_time() -> Column:
 def keep_hourly_activity(
     messages: DataFrame, dest: str, settings: StreamSettings, max_lag: timedelta | None = None
 ) -> LiveTable:
-    """Start counting on-time messages, and their exact devices, per event hour, country and activity.
+    """Start counting a topic's on-time messages as ``count_hours`` does, and pass over the others."""
+    on_time = decode_messages(messages, _COUNTED, keep=["enqueued_time"]).where(_is_on_time())
+    return count_hours(on_time, dest, settings, max_lag)
+
+
+def count_hours(on_time: DataFrame, dest: str, settings: StreamSettings, max_lag: timedelta | None = None) -> LiveTable:
+    """Start counting on-time readings, and their exact devices, per event hour, country and activity.
 
     State has one row per device, so it holds no large set and spreads a busy country over all
     tasks. Given ``max_lag``, the most that one partition may run behind another, an hour's state
     is dropped once no on-time message can follow.
     """
-    columns = ["creation_time", "device", "gt", "x", "y", "z", "country"]
-    on_time = decode_messages(messages, columns, keep=["enqueued_time"]).where(_is_on_time())
     per_device = (
         with_event_time(on_time, None if max_lag is None else max_lag + _LATEST - _EARLIEST)
         .groupBy(F.window("measured", "1 hour"), "country", "gt", "device")
@@ -59,7 +65,7 @@ def keep_hourly_activity(
         .withColumn("hour", hour_of("hour_start"))
         .drop("window")
     )
-    spark = messages.sparkSession
+    spark = on_time.sparkSession
     device_key = ["hour", "country", "gt", "device"]
     devices = UpsertTable(spark, f"{settings.checkpoint}/device_hours", per_device.schema, device_key)
     hours = UpsertTable(spark, dest, _sum_devices(per_device).schema, _HOUR_KEY)
@@ -86,6 +92,19 @@ def set_aside_late_messages(messages: DataFrame, dest: str, settings: StreamSett
     return sink_table(timed.where(~_is_on_time()), dest, settings)
 
 
+def split_by_lateness(messages: DataFrame, on_time: str, late: str, settings: StreamSettings) -> list[LiveTable]:
+    """Start sorting messages into on-time readings and whole late messages, returned in that order.
+
+    A job that needs both reads and parses the topic only once this way.
+    """
+    decoded = decode_messages(messages, _COUNTED, keep=messages.columns)
+    branches = {
+        on_time: lambda batch: batch.where(_is_on_time()).select(*_COUNTED),
+        late: lambda batch: batch.where(~_is_on_time()).select(*messages.columns, "creation_time"),
+    }
+    return sink_split(decoded.withColumn("body", F.when(~_is_on_time(), F.col("body"))), branches, settings)
+
+
 def stream_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captured sensor lines, and return the final totals."""
     work = Workspace(spark, "activity_totals")
@@ -97,5 +116,6 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captured topic, set its late messages aside and return the hourly table."""
     work = Workspace(spark, "hourly_activity")
     messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
-    with set_aside_late_messages(messages, work.path("late"), work.stream("late_messages")):
-        return keep_hourly_activity(messages, work.path("hours"), work.stream("hourly_activity")).finish()
+    on_time, _ = split_by_lateness(messages, work.path("on_time"), work.path("late"), work.stream("lateness"))
+    readings = stream_table(spark, work.path("on_time"), schema=on_time.finish().schema)
+    return count_hours(readings, work.path("hours"), work.stream("hourly_activity")).finish()

@@ -20,7 +20,12 @@ from motionfeed.streaming.heavy_senders import FIELDS, approx_heavy_senders, tra
 from motionfeed.streaming.impacts import alert_on_impacts
 from motionfeed.streaming.matching import close_feeds, match_feeds
 from motionfeed.streaming.silence import alert_on_silence
-from motionfeed.streaming.totals import keep_activity_totals, keep_hourly_activity, set_aside_late_messages
+from motionfeed.streaming.totals import (
+    keep_activity_totals,
+    keep_hourly_activity,
+    set_aside_late_messages,
+    split_by_lateness,
+)
 from motionfeed.streaming.windows import keep_device_sessions, keep_sliding_motion
 from tests.builders import Feed, at, forget_last_commit, line, message, reading, record
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -193,3 +198,16 @@ def test_heavy_senders_are_found_among_many_rare_ones_in_bounded_state(spark, tm
     report = run_with_restarts(lambda: track_heavy_senders(feed.stream, dest, settings), feed, deliveries, settings)
     assert_heavy_senders(report.collect(), "device", Counter(devices))
     assert max(row["count"] for row in spark.read.parquet(dest).groupBy("commit").count().collect()) <= 500
+
+
+def test_one_pass_sorts_each_message_by_lateness_once_despite_a_crash(spark, tmp_path, settings):
+    feed = Feed(spark, tmp_path, "topic_messages")
+    messages = [message(number, record(Device=str(delay)), delay) for number, delay in enumerate([-60, 600, -61, 601])]
+    messages.append(message(4, None))
+    feed.deliver(*messages)
+    for _ in range(2):
+        on_time, late = split_by_lateness(feed.stream, str(tmp_path / "on_time"), str(tmp_path / "late"), settings)
+        on_time.finish()
+        forget_last_commit(settings)
+    assert_same_rows(on_time.read().select("device"), [("-60",), ("600",)])
+    assert [row.body for row in late.read().orderBy("sequence_number").collect()] == [m["body"] for m in messages[2:]]
