@@ -2,15 +2,22 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
+from motionfeed.functions.times import SECOND
 from motionfeed.schemas import CORRUPT_RECORD
 
+_EXTENDED_TIME = "HH:mm[:ss[.SSSSSSSSS]][XXX][X]"
+_BASIC_TIME = "HHmm[ss[.SSSSSSSSS]][X]"
+
+# Spellings that Spark's reader takes for infinity. Only "Infinity" and "-Infinity" are.
+_LOOSE_INFINITIES = ("+INF", "-INF", "+Infinity")
+
 # Times are ISO 8601 and UTC unless they carry an offset. Spark's lenient fallback is off, as it
 # would read "12:30" as a time of the day on which the job happens to run.
 JSON_OPTIONS = {
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
+    "timestampFormat": f"[yyyy-MM-dd['T'{_EXTENDED_TIME}][ {_EXTENDED_TIME}]][yyyyMMdd'T'{_BASIC_TIME}]",
     "enableDateTimeParsingFallback": "false",
     "allowSingleQuotes": "false",
 }
@@ -52,6 +59,27 @@ def has_bare_constant(text: Column) -> Column:
     return is_suspect & F.try_parse_json(text).isNull()
 
 
+def may_be_misread(text: Column, schema: StructType) -> Column:
+    """A cheap test that is true for all text in which ``is_misread`` can find something."""
+    is_suspect = text.contains("INF") | text.contains("+Infinity")
+    has_times = any(field.dataType == TimestampType() for field in schema)
+    return is_suspect | text.rlike(r":\s*-?\d{13}") if has_times else is_suspect
+
+
+def is_misread(text: Column, field: StructField) -> Column:
+    """True if a key's value does not fit its field although Spark's reader accepts it.
+
+    That is a loose spelling of infinity, or so many epoch seconds that they wrap around to another time.
+    """
+    value = F.get_json_object(text, f"$['{field.name}']")
+    if field.dataType == DoubleType():
+        return value.isin(*_LOOSE_INFINITIES)
+    if field.dataType == TimestampType():
+        seconds = value.try_cast("long")
+        return seconds.isNotNull() & F.try_multiply(seconds, F.lit(SECOND)).isNull()
+    return F.lit(False)
+
+
 def was_json_object(corrupt_record: Column) -> Column:
     """Tell by a parsed record's corrupt-record column whether its text was a JSON object.
 

@@ -1,12 +1,21 @@
 """Turning rows into JSON message bodies and back, on batches and streams alike."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from motionfeed.functions.payloads import capture_corrupt, has_bare_constant, utf8_text, was_json_object
+from motionfeed.functions.payloads import (
+    capture_corrupt,
+    has_bare_constant,
+    is_misread,
+    may_be_misread,
+    utf8_text,
+    was_json_object,
+)
 from motionfeed.schemas import CORRUPT_RECORD
 
 _ENCODING_OPTIONS = {
@@ -41,6 +50,19 @@ def parse_json(
     nulls only its own field, and leaves the whole text in the field ``corrupt``.
     """
     text = F.col(column).cast("string")
-    parsed = F.when(~has_bare_constant(text), F.from_json(text, *capture_corrupt(schema, corrupt)))
-    record = F.when(was_json_object(F.col(out)[corrupt]), F.col(out))
-    return df.select(*keep, parsed.alias(out)).select(*keep, record.alias(out))
+    schema, options = capture_corrupt(schema, corrupt)
+    parsed = F.when(~has_bare_constant(text), F.from_json(text, schema, options))
+    rows = df.select(*keep, parsed.alias(out), F.when(may_be_misread(text, schema), text).alias("_suspect"))
+    record, suspect = F.col(out), F.col("_suspect")
+    checked = F.when(suspect.isNull(), record).otherwise(_without_misread(record, suspect, schema, corrupt))
+    return rows.select(*keep, F.when(was_json_object(record[corrupt]), checked).alias(out))
+
+
+def _without_misread(record: Column, text: Column, schema: StructType, corrupt: str) -> Column:
+    """Treat the values that Spark's reader should have refused like any wrong-typed one."""
+    misread = {field.name: is_misread(text, field) for field in schema}
+    # Fields are taken by position, since keys may differ only in case.
+    values = record.cast(StructType([StructField(str(index), field.dataType) for index, field in enumerate(schema)]))
+    fields = {name: F.when(misread[name], None).otherwise(values[str(index)]) for index, name in enumerate(misread)}
+    fields[corrupt] = F.when(reduce(or_, misread.values()), text).otherwise(record[corrupt])
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

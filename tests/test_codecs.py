@@ -1,5 +1,7 @@
 """Encoding, parsing and flattening. The corrupted bodies are made up for the tests."""
 
+from datetime import datetime
+
 import hypothesis
 import pytest
 from hypothesis import strategies as st
@@ -7,12 +9,14 @@ from pyspark.sql import functions as F
 
 from motionfeed.operators.codecs import decode_body, parse_json
 from motionfeed.operators.projections import drop_columns, flatten_struct, project, rename_columns
-from motionfeed.operators.readings import decode_messages, encode_archive, flatten_archive
+from motionfeed.operators.readings import clean_sensor_lines, decode_messages, encode_archive, flatten_archive
 from motionfeed.plans.archive import encode_archive_as_messages
-from motionfeed.schemas import ARCHIVED_READING, MESSAGE, MESSAGE_RECORD
+from motionfeed.plans.validate import check_messages
+from motionfeed.schemas import ARCHIVED_READING, LINE, MESSAGE, MESSAGE_RECORD
 from motionfeed.sinks.tables import sink_parquet
 from motionfeed.sources.datasets import read_dataset, stream_dataset
-from tests.builders import frame, message
+from motionfeed.sources.files import read_json
+from tests.builders import frame, line, message, record, write_lines
 from tests.compare import assert_same_rows
 
 
@@ -88,3 +92,25 @@ def test_projections(spark):
     flat = flatten_struct(df, ["s.t.c"])
     assert flat.columns == ["a", "b", "c"]
     assert_same_rows(flat, [(1, 2, 3), (None, None, None)])
+
+
+def test_only_the_standard_spellings_of_infinity_are_numbers(spark):
+    spellings = ["Infinity", "-Infinity", "+INF", "-INF", "+Infinity"]
+    messages = frame(spark, [message(0, record(x=spelling, id=spelling, gt="+INF")) for spelling in spellings], MESSAGE)
+    expected = [(spelling, float(spelling), 9.81, "+INF", None) for spelling in spellings[:2]]
+    expected += [(spelling, None, 9.81, "+INF", "wrong_type") for spelling in spellings[2:]]
+    assert set(map(tuple, check_messages(messages).select("id", "x", "z", "gt", "reason").collect())) == set(expected)
+
+
+def test_times_are_iso_8601_or_epoch_seconds_that_fit(spark):
+    noon = datetime(2025, 4, 1, 12)
+    readable = ["20250401T120000Z", "20250401T1400+0200", "2025-04-01 12:00", "2025-04-01T13:00:00+01:00", 1743508800]
+    unreadable = ["2025-04-0112:00", "20250401", "1743508800", "12:30", "", 18448487582510]
+    lines = [line(number, {"Recorded_At": time}) for number, time in enumerate(readable + unreadable)]
+    rows = clean_sensor_lines(frame(spark, lines, LINE), keep=["line_no"]).orderBy("line_no").collect()
+    assert [row.recorded_at for row in rows] == [noon] * len(readable) + [None] * len(unreadable)
+
+
+def test_keys_that_differ_in_case_are_read_in_any_session(spark, tmp_path):
+    records = read_json(spark, write_lines(tmp_path / "landing", "a.json", {"X": 1.5, "x": 2.5, "note": "+INF"}))
+    assert records.first().asDict() == {"X": 1.5, "note": "+INF", "x": 2.5, "_corrupt_record": None}
