@@ -12,7 +12,7 @@ from motionfeed.operators.codecs import decode_body, encode_json
 from motionfeed.schemas import CORRUPT_RECORD
 from motionfeed.session import session_settings, task_slots
 from motionfeed.sinks.tables import overwrite_table
-from motionfeed.sinks.topics import sink_messages
+from motionfeed.sinks.topics import end_of, partition_ends, sink_messages
 from motionfeed.sources.files import CASE_SENSITIVE, infer_schema, read_json
 from motionfeed.sources.replay import land_dataset
 from motionfeed.sources.tables import read_table, stream_table
@@ -104,7 +104,6 @@ def republish_after_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for run, replay in {"after_first": False, "after_restart": False, "after_reset": True}.items():
         drain(publish_staged(spark, staging, topic, settings, max_files=task_slots(spark), replay=replay))
-        # A folder topic numbers each batch above all earlier ones, in every partition.
-        topic_end = topic.read(spark).agg(F.max("sequence_number")).first()[0]
-        counts.append(F.count_if(F.col("sequence_number") <= topic_end).alias(run))
+        end = end_of(F.col("partition_id"), partition_ends(topic.read(spark)))
+        counts.append(F.count_if(F.col("sequence_number") < end).alias(run))
     return topic.read(spark).groupBy(utf8_text(F.col("body")).alias("body")).agg(*counts)

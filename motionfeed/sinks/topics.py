@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,7 +40,7 @@ def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> Stre
 
     def publish(batch: DataFrame, token: str) -> None:
         if ends or table.last_number() >= 0:
-            ends.update(_partition_ends(table.read_last_commit() if ends else table.read()))
+            ends.update(partition_ends(table.read_last_commit() if ends else table.read()))
         table.append(_with_positions(batch, ends), token, topic.segment_messages)
 
     return for_each_batch(df.select(body.alias("body")), publish, settings)
@@ -59,25 +59,30 @@ def _append_to_table(topic: FolderTopic, bodies: DataFrame, token: str) -> None:
     """Publish to a format with its own log. One that knows the ``txn`` options ignores a repeated batch."""
     spark = bodies.sparkSession
     exists = Folder(spark, topic.path).last_name("*") is not None
-    messages = _with_positions(bodies, _partition_ends(topic.read(spark)) if exists else {}).select(*MESSAGE.names)
+    messages = _with_positions(bodies, partition_ends(topic.read(spark)) if exists else {}).select(*MESSAGE.names)
     once = {"txnAppId": token.rpartition(".")[0], "txnVersion": batch_number(token)}
     writer = messages.write.options(**topic.options, **once, maxRecordsPerFile=topic.segment_messages or 0)
     writer.save(topic.path, topic.fmt, mode="append")
 
 
-def _partition_ends(messages: DataFrame) -> dict[int, int]:
+def partition_ends(messages: DataFrame) -> dict[int, int]:
     """Return the next sequence number of each partition, of which there is one for each writing task."""
     return dict(messages.groupBy("partition_id").agg(F.max("sequence_number") + 1).collect())
 
 
+def end_of(partition: Column, ends: Mapping[int, int]) -> Column:
+    """Look a partition up in ``partition_ends``. One without messages ends at 0."""
+    listed = F.lit([ends.get(number, 0) for number in range(max(ends, default=0) + 1)])
+    return F.coalesce(F.get(listed, partition.cast("int")), F.lit(0))
+
+
 def _with_positions(bodies: DataFrame, ends: Mapping[int, int]) -> DataFrame:
     """Let each task continue the partition of its own number, without a shuffle."""
     row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
-    starts = F.lit([ends.get(partition, 0) for partition in range(max(ends, default=0) + 1)])
     positioned = bodies.withColumns(
         {
             "partition_id": F.spark_partition_id().cast("long"),
-            "sequence_number": row_in_task + F.coalesce(F.get(starts, F.spark_partition_id()), F.lit(0)),
+            "sequence_number": row_in_task + end_of(F.spark_partition_id(), ends),
             "enqueued_time": from_instant(F.current_timestamp()),
         }
     )
