@@ -27,7 +27,7 @@ _CLOSES = {
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _TOKEN = re.compile(
     r"([^<]+)|<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
-    rf"|<(iframe|noscript|script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2[^>]*>|\Z)"
+    rf"|<(iframe|noscript|script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2(?=[\s/>])[^>]*>?|\Z)"
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?|(<)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )

@@ -54,6 +54,8 @@ def test_markup_tells_what_cannot_recur(spark):
         f"<div><h1>Title</h1><div>{body}</div></div><div><p>A reader writes</p></div>": f"Title {body}",
         f'<div><a href="/">Home</a> <a href="/x">More</a></div><p>{body}</p>': body,
         "<div>" * 5000 + "deep": "deep",
+        '<script>x="</scripture>code"</script >text': "text",
+        "text<script>" + "</script " * 200_000: "text",
         f"<main><p>{long}</p></main>": long,
     }
     pages = [(f"https://host{number}.example/", page) for number, page in enumerate(cases)]
