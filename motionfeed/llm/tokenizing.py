@@ -15,7 +15,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from motionfeed.llm.arrays import offsets_of, portions, ranges, run_starts, to_lists, to_structs
 from motionfeed.llm.frames import batch_udf
-from motionfeed.llm.transducers import END, Lexicon, MergeOrder, Normalizer
+from motionfeed.llm.transducers import END, Lexicon, MergeOrder, Normalizer, longest_of
 from motionfeed.llm.words import from_bytes, to_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -23,7 +23,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # Each distinct word of a batch is solved once, so large batches pay.
 _BATCH_BYTES = 4 * 2**20
 _LATTICE_BYTES = 2**16
+
+# What a unigram model charges for an unknown character beyond its rarest piece, and for a user-defined piece.
 _UNKNOWN_PENALTY = 10
+_USER_DEFINED_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ class Tokenizer:
     weights: np.ndarray
     merge_order: MergeOrder | None
     splits_at_spaces: bool
+    never_merged: bytes
     unknown: int
     byte_ids: np.ndarray
     spellings: pa.BinaryArray
@@ -58,6 +62,12 @@ class Tokenizer:
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & self.splits_at_spaces
         is_edge[origins] = True
+        if self.never_merged:
+            symbols = re.compile(self.never_merged)
+            for text in pairwise(origins.tolist()):
+                for start, end in (symbol.span() for symbol in symbols.finditer(data.data, *text)):
+                    is_edge[start:end] = False
+                    is_edge[start] = is_edge[end] = True
         edges = np.flatnonzero(is_edge)
         words = from_bytes(data, edges).dictionary_encode()
         parts = list(portions(pc.binary_length(words.dictionary).to_numpy(), _LATTICE_BYTES)) or [(0, 0)]
@@ -98,40 +108,46 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 def compile_tokenizer(serialized_model: bytes) -> Tokenizer:
-    """Compile a unigram or BPE model."""
+    """Compile a unigram or BPE model. User-defined pieces are not normalized, and BPE neither splits nor merges them."""
     model, Piece = ModelProto.FromString(serialized_model), ModelProto.SentencePiece
     trainer, spec = model.trainer_spec, model.normalizer_spec
     kinds = np.array([piece.type for piece in model.pieces])
     if (
         trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
-        or np.isin(kinds, [Piece.USER_DEFINED, Piece.UNUSED]).any()
+        or Piece.UNUSED in kinds
+        or any(" " in piece.piece for piece in model.pieces)
         or trainer.treat_whitespace_as_suffix
         or not spec.escape_whitespaces
     ):
-        raise ValueError("only unigram and BPE models with leading word marks and no user-defined pieces work")
+        raise ValueError("only unigram and BPE models with leading word marks and no disabled pieces work")
     names = [piece.piece.replace("▁", " ") for piece in model.pieces]
     scores, is_normal = np.array([piece.score for piece in model.pieces]), kinds == Piece.NORMAL
     pieces = {names[number]: number for number in np.flatnonzero(is_normal).tolist()}
     unknown = kinds.tolist().index(Piece.UNKNOWN)
+    user_defined = {names[number]: number for number in np.flatnonzero(kinds == Piece.USER_DEFINED).tolist()}
     if trainer.model_type == TrainerSpec.BPE:
         merge_order = MergeOrder(pieces, scores)
         pieces, weights = merge_order.reachable, np.ones(len(names))
     else:
         merge_order, weights = None, np.where(is_normal, -scores, _UNKNOWN_PENALTY - scores[is_normal].min())
+        weights[kinds == Piece.USER_DEFINED] = _USER_DEFINED_WEIGHT
+    pieces = pieces | user_defined
+    verbatim = longest_of(model.pieces[number].piece for number in user_defined.values())
     spellings = [bytes([int(name[1:-1], 16)]) if kind == Piece.BYTE else name for name, kind in zip(names, kinds)]
     spellings[unknown] = trainer.unk_surface
     trims_first = spec.add_dummy_prefix or spec.remove_extra_whitespaces
     return Tokenizer(
-        normalizer=Normalizer(spec.precompiled_charsmap, spec.remove_extra_whitespaces, spec.add_dummy_prefix),
+        normalizer=Normalizer(spec.precompiled_charsmap, verbatim, spec.remove_extra_whitespaces, spec.add_dummy_prefix),
         lexicon=Lexicon(pieces, unknown),
         weights=weights,
         merge_order=merge_order,
         splits_at_spaces=not any(" " in piece.lstrip(" ") for piece in pieces),
+        never_merged=longest_of(user_defined if merge_order else ()),
         unknown=unknown,
         byte_ids=np.flatnonzero(kinds == Piece.BYTE),
         spellings=pa.array(spellings, pa.binary()),
         is_spoken=kinds != Piece.CONTROL,
-        loses_space_if_first=is_normal & trims_first & [name.startswith(" ") for name in names],
+        loses_space_if_first=np.array([trims_first and name.startswith(" ") for name in names]),
     )
 
 

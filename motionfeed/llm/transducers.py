@@ -5,8 +5,10 @@ its shortest path in the tropical semiring. A unigram model weighs each piece by
 A BPE model is composed with ``MergeOrder`` as well, which leaves one path with a finite weight.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,13 +22,23 @@ from motionfeed.llm.words import to_bytes
 # Ends each input. No UTF-8 text holds this byte, so no transition reads it.
 END = b"\xff"
 _MEMO_BITS = 20
+_SIDE_BY_SIDE_BYTES = 512
+
+
+def longest_of(symbols: Iterable[str]) -> bytes:
+    """Return a pattern for the longest of some texts that starts at a place. It is empty if there are none."""
+    return b"|".join(map(re.escape, sorted(map(str.encode, symbols), key=len, reverse=True)))
 
 
 @dataclass(frozen=True)
 class Normalizer:
-    """A deterministic transducer that rewrites characters and then spaces. The word mark ▁ comes out as a space."""
+    """A deterministic transducer that rewrites characters and then spaces. The word mark ▁ comes out as a space.
+
+    What the pattern ``verbatim`` matches is not rewritten.
+    """
 
     charsmap: bytes
+    verbatim: bytes
     squeezes_spaces: bool
     adds_space: bool
 
@@ -52,12 +64,15 @@ class Normalizer:
             going = (labels[states ^ read] == read) & (read != END[0])
             starts, arcs, length = starts[going], (states ^ read)[going], length + 1
             states, final = arcs ^ jumps[arcs], is_final[arcs]
-            found = (units[states[final]] & 0x7FFFFFFF).tolist()
+            found = [outputs[at : outputs.index(0, at)] for at in (units[states[final]] & 0x7FFFFFFF).tolist()]
             matches.update((start, (length, output)) for start, output in zip(starts[final].tolist(), found))
         source, parts, done = data.tobytes(), [], 0
+        if self.verbatim:
+            symbols = re.finditer(b"(?=(%s))" % self.verbatim, source)
+            matches.update((symbol.start(), (len(symbol[1]), symbol[1])) for symbol in symbols)
         for start, (length, output) in sorted(matches.items()):
             if start >= done:
-                parts += source[done:start], outputs[output : outputs.index(0, output)]
+                parts += source[done:start], output
                 done = start + length
         return pa.array(b"".join([*parts, source[done:]]).split(END)[:-1], pa.string())
 
@@ -81,7 +96,8 @@ class Lattice:
         np.maximum.at(reach, self.sources, self.targets)
         is_cut = np.append(0, np.maximum.accumulate(reach)) <= np.arange(self.size + 1)
         depths = self.sources - run_origins(is_cut).astype(np.int32)[self.sources]
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        is_shallow = depths < _SIDE_BY_SIDE_BYTES
+        order = np.flatnonzero(is_shallow)[np.argsort(depths[is_shallow].astype(np.uint16), kind="stable")]
         distance, arrival = np.full(self.size + 1, np.inf), np.full(self.size + 1, -1)
         for first, end in pairwise([*np.flatnonzero(run_starts(depths[order])).tolist(), len(order)]):
             arcs = order[first:end]
@@ -91,13 +107,36 @@ class Lattice:
                 through += distance[sources] + (follow(self.pieces[arrival[sources]], pieces) if follow else 0)
             shorter = np.flatnonzero(through < distance[targets])
             distance[targets[shorter]], arrival[targets[shorter]] = through[shorter], arcs[shorter]
-        on_path, states = np.zeros(len(order), bool), np.flatnonzero(is_cut & (arrival >= 0))
+        self._relax_in_turn(np.flatnonzero(~is_shallow), weights, follow, distance.data, arrival.data)
+        on_path, states = np.zeros(len(depths), bool), np.flatnonzero(is_cut & (arrival >= 0))
         while len(states):
             on_path[arrival[states]] = True
             states = self.sources[arrival[states]]
             states = states[~is_cut[states]]
         return np.flatnonzero(on_path)
 
+    def _relax_in_turn(
+        self, arcs: np.ndarray, weights: np.ndarray, follow: Callable | None, distance: memoryview, arrival: memoryview
+    ) -> None:
+        """Go on through the few long stretches, such as rulers or genes, weighing each recurring choice once."""
+
+        @lru_cache(2**16)
+        def open_arcs(previous: int, choice: bytes) -> list[tuple[int, float]]:
+            offered = np.frombuffer(choice, self.pieces.dtype)
+            costs = weights[offered] + (follow(np.full(len(offered), previous), offered) if follow else 0)
+            return [(index, cost) for index, cost in enumerate(costs.tolist()) if cost < np.inf]
+
+        arcs = arcs[np.argsort(self.sources[arcs], kind="stable")]
+        edges = np.append(np.flatnonzero(run_starts(self.sources[arcs])), len(arcs))
+        choices, numbers = self.pieces[arcs].data, arcs.data
+        sources, targets, pieces = self.sources.data, self.targets.data, self.pieces.data
+        for first, end in pairwise(edges.data):
+            source = sources[numbers[first]]
+            for index, cost in open_arcs(pieces[arrival[source]], choices[first:end].tobytes()):
+                arc, through = numbers[first + index], distance[source] + cost
+                if through < distance[targets[arc]]:
+                    distance[targets[arc]], arrival[targets[arc]] = through, arc
+
 
 class Lexicon:
     """The closure of a trie from bytes to pieces, with a fallback arc for each character that is no piece."""

@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from motionfeed.llm.queries import document_tokens
 from motionfeed.llm.tokenizing import DEFAULT_MODEL, compile_tokenizer, load_tokenizer, tokenize_documents
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_by_id, sample_rows
 
+SYMBOLS = ["<sep>", "<sep>>", "▁<mask>", "[ＡＡ]", "\t\t", "(x▁y)", "𝔘"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -23,18 +26,34 @@ def library():
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
-@pytest.fixture(scope="module")
-def unigram():
-    """A hand-written model with NFKC rules and no byte fallback: ours, and the library's."""
+def unigram_model():
+    """A hand-written model with NFKC rules and no byte fallback."""
     model = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
     spec = model.normalizer_spec
     spec.add_dummy_prefix = spec.escape_whitespaces = spec.remove_extra_whitespaces = True
     model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
     for number, piece in enumerate(["▁", "a", "b", "é", "f", "i", "ab", "▁a", "▁ab", "fi", "bé", "ifa"]):
         model.pieces.add(piece=piece, score=-1 - 2 ** (number - 11))
+    return model
+
+
+def ours_and_library(model):
     return compile_tokenizer(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
+@pytest.fixture(scope="module")
+def unigram():
+    return ours_and_library(unigram_model())
+
+
+@pytest.fixture(scope="module", params=["unigram", "bpe"])
+def with_symbols(request, library):
+    model = unigram_model() if request.param == "unigram" else ModelProto.FromString(library.serialized_model_proto())
+    for symbol in SYMBOLS:
+        model.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    return ours_and_library(model)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text("ethina  .=-▁\n漢𝔘", max_size=80), min_size=1, max_size=5))
 def test_the_shortest_path_is_the_byte_pair_encoding(tokenizer, library, texts):
@@ -56,6 +75,23 @@ def test_any_ids_decode_as_in_the_library(tokenizer, library, ids):
     assert tokenizer.decode_batch(pa.array([ids])).to_pylist() == [library.decode(ids)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*SYMBOLS, "<mask>", "(x y)", "<se", "p>", *"abfi Ａ"])), min_size=1))
+def test_user_defined_pieces_stay_whole_as_in_the_library(with_symbols, parts):
+    (ours, library), texts = with_symbols, ["".join(text) for text in parts]
+    assert ours.encode_batch(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
+def test_long_stretches_without_a_certain_cut_agree_with_the_library(tokenizer, library, unigram):
+    genes = "".join(random.Random(0).choices("acgt", k=100_000))
+    texts = [genes, *(f"x{unit * count}y" for unit in ("a", " ", "ab", "=", "ifa") for count in (511, 513, 50_001))]
+    assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+    model = unigram_model()
+    model.pieces.add(piece="ba", score=-1.25)
+    ours, theirs = ours_and_library(model)
+    assert ours.encode_batch(pa.array(["f" + "ab" * 600])).to_pylist() == [theirs.encode("f" + "ab" * 600)]
+
+
 def test_odd_and_long_texts_make_the_round_trip(spark, tokenizer, library):
     texts = [*ODD_TEXTS, "<s> </s> <unk>", " " * 1000, prose(1, 2000).replace(" ", ""), prose(2, 100_000)]
     encoded = documents(spark, texts, clashing=True).select("doc_id", tokenizer.encode().alias("ids"))
