@@ -1,7 +1,7 @@
-"""Grading toxicity by cumulative-link ordinal regression (McCullagh, 1980) on hashed words.
+"""Grading toxicity by cumulative-link ordinal regression (McCullagh, 1980) on hashed words and their stems.
 
 All grades share one weight vector: P(grade > k) = sigmoid(features · weights - thresholds[k]). The expected
-severity is the sum of these probabilities.
+severity is the sum of these probabilities. Stems carry what is learnt about a word over to its other endings.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from motionfeed.llm.words import split_terms
 
 HASH_BITS = 30
 MAX_WORDS = 2**16
+STEM_BYTES = (4, 5, 6, 7)
 
 # For labels that only say yes or no: from these shares of abusive words on, a toxic text has grade 2 and 3.
 SEVERITY_SHARES = (0.025, 0.1)
@@ -36,7 +37,7 @@ _LEARNING_RATE = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of some hashed ``words``, and the ascending ``thresholds`` between the grades."""
+    """A weight for each of some hashed ``words`` and stems, and the ascending ``thresholds`` between the grades."""
 
     words: pd.Index
     weights: np.ndarray
@@ -60,8 +61,10 @@ class ToxicityModel:
 
 
 def word_shares(texts: pa.Array) -> SparseRows:
+    """Return the share of a text that each word makes up, in the even columns, and each stem, in the odd ones."""
     words = split_terms(texts)
-    return hashed_shares([(words.hashes(), words.offsets)], words.counts, HASH_BITS)
+    stems = [(hashes | 1, offsets) for hashes, offsets in map(words.stems, STEM_BYTES)]
+    return hashed_shares([(words.hashes() << 1, words.offsets), *stems], words.counts, HASH_BITS)
 
 
 def train_toxicity(
@@ -80,13 +83,14 @@ def train_toxicity(
     examples = labelled_examples(docs, labels, label, word_shares, max_examples)
     words, relevance = _telling_words(examples)
     if severity_shares:
-        steps = batch_udf(partial(_severity_steps, words[relevance >= _ABUSIVE_RELEVANCE], severity_shares), "int")
+        abusive = words[(relevance >= _ABUSIVE_RELEVANCE) & (words % 2 == 0)]
+        steps = batch_udf(partial(_severity_steps, abusive, severity_shares), "int")
         examples = examples.withColumn("label", (F.col("label") > 0).cast("int") * (1 + steps("indices", "values")))
         top_grade = len(severity_shares) + 1
     else:
         top_grade = examples.agg(F.greatest(F.max("label"), F.lit(1))).first()[0]
     # Scaling a feature down keeps its weight small, which spares the model the words that lean by chance.
-    scales = _FEATURE_SCALE * relevance
+    scales = _FEATURE_SCALE * relevance**2
     start = np.zeros((2, len(words) + top_grade))
     start[0] = np.append(np.ones(len(words) + 1), np.full(top_grade - 1, _FIRST_GAPS))
     parameters = train_online(examples, start, partial(_update, words, scales), epochs)[0]

@@ -68,6 +68,11 @@ class Words:
         np.add.at(hashes, word, mix(rest ^ mix(skipped)))
         return mix(hashes + mix(lengths))
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash the first ``length`` bytes, eight at most, of each longer word. Returns the hashes with offsets."""
+        is_longer = self.ends - self.starts > length
+        return mix(octets(self.data)[self.starts[is_longer]] & LOW_BYTES[length]), offsets_of(is_longer)[self.offsets]
+
     def codes(self) -> np.ndarray:
         """Number the words of this batch, such that just the equal ones get the same number."""
         return slices(self.data, self.starts, self.ends).dictionary_encode().indices.to_numpy()

@@ -87,6 +87,15 @@ def test_ordered_grades_are_learnt_with_one_weight_vector(spark):
         assert row["severity"] == pytest.approx(np.dot(row["probabilities"], range(4)))
 
 
+def test_an_insult_is_recognized_with_an_ending_never_seen(spark):
+    # The insults are made up for the test, and no two have the same ending.
+    texts = [prose(n, 100) + f" dunder{n}s dunder{n}ish" * (n % 5 == 0) for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(100, 400)], "doc_id long, grade int")
+    docs = documents(spark, texts)
+    found = rows_by_id(grade_documents(docs, train_toxicity(docs, labels)))
+    assert [n for n in range(100) if found[n]["toxic"]] == list(range(0, 100, 5))
+
+
 def test_without_examples_nothing_is_rejected(spark):
     none, docs = documents(spark, []), documents(spark, ["some text", "some text", None], [1, 1, None])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
