@@ -26,14 +26,15 @@ def open_summaries(spark: SparkSession, path: str) -> UpsertTable:
 def expire_readings(stored: VersionedTable, summaries: UpsertTable, cutoff: datetime) -> None:
     """Move the readings that arrived before a UTC time into their hours' summaries. Undated ones stay.
 
-    The remaining rows and a receipt, the sums of the expired ones, are committed together. The receipt
-    is then merged under its own token, so a run that fails in between is completed by the next one.
+    Only the files with expired rows are written anew. Their remaining rows and a receipt, the sums of the
+    expired ones, are committed together. The receipt is then merged under its own token, so a run that
+    fails in between is completed by the next one.
     """
     _merge_receipt(stored, summaries)
-    readings = stored.read()
     is_expired = F.coalesce(to_micros(F.col("arrival_time")) < datetime_to_micros(cutoff), F.lit(False))
-    if not readings.where(is_expired).isEmpty():
-        stored.replace(readings.where(~is_expired), receipt=hourly_sums(readings.where(is_expired)))
+    if files := stored.files_with(lambda rows: rows.where(is_expired)):
+        readings = stored.read_files(files)
+        stored.rewrite(files, readings.where(~is_expired), receipt=hourly_sums(readings.where(is_expired)))
         _merge_receipt(stored, summaries)
 
 

@@ -1,15 +1,18 @@
 """Replacing a table of plain files without ever leaving it unreadable."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motionfeed.storage import Folder
 
 _RECEIPTS = "_receipts"
+_INHERITED = "_inherited.json"
 
 
 @dataclass(frozen=True)
@@ -17,18 +20,21 @@ class VersionedTable:
     """A table whose contents are the newest of the numbered generations in its folder.
 
     A replacement is written beside the current generation and appears only when it is complete.
-    Earlier generations stay for running readers and for rollback; nothing here deletes them.
+    Earlier generations stay for running readers and for rollback; nothing here deletes them. After a
+    ``rewrite`` they also hold the files that it left alone, until the next ``replace``.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | None
     fmt: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        return self._load(self._current())
+        current = Folder(self.spark, self._current())
+        inherited = json.loads(current.read_text(_INHERITED)) if current.has(_INHERITED) else []
+        return self._load(current.path, *(f"{self.path}/{name}" for name in inherited))
 
     def count(self) -> int:
         return self.read().count()
@@ -40,8 +46,7 @@ class VersionedTable:
     def append_once(self, df: DataFrame, token: str) -> None:
         """Add rows unless ``token`` has added them. They are written aside, so a retry can finish moving them in."""
         loads, current = Folder(self.spark, f"{self.path}/_loads"), Folder(self.spark, self._current())
-        if self.partition_by:
-            raise ValueError(f"{self.path} is partitioned; replace its partitions instead")
+        self._require_unpartitioned()
         if not loads.has(token):
             loads.publish(token, self._writer(df).save)
         load = Folder(self.spark, loads.child(token))
@@ -49,30 +54,49 @@ class VersionedTable:
             current.move_in(load.child(name), name)
 
     def replace_matching(self, df: DataFrame, key: str) -> None:
-        """Let ``df``, with one row per ``key``, replace all rows of its keys."""
-        self.replace(self.read().join(df.select(key), key, "anti").unionByName(df))
+        """Let ``df``, with one row per ``key``, replace all rows of its keys.
 
-    def replace(
-        self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None, receipt: DataFrame | None = None
-    ) -> None:
-        """Make ``df``, which may derive from this table, its contents.
+        Only the files that hold such keys are written anew, unless the table is partitioned.
+        """
+        if self.partition_by:
+            self.replace(self.read().join(df.select(key), key, "anti").unionByName(df))
+            return
+        files = self.files_with(lambda rows: rows.join(df.select(key), key, "semi"))
+        self.rewrite(files, self.read_files(files).join(df.select(key), key, "anti").unionByName(df))
+
+    def files_with(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Name the files that hold any of the rows which ``choose`` lets through."""
+        rows = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+        return choose(rows).select("_file").distinct().toArrow()[0].to_pylist()
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        self._require_unpartitioned()
+        return self._load(*(f"{self.path}/{name}" for name in files)) if files else self.read().limit(0)
+
+    def rewrite(self, files: Sequence[str], df: DataFrame, receipt: DataFrame | None = None) -> None:
+        """Let ``df`` take the place of some files, in a new generation that inherits the others uncopied.
 
-        ``verify`` is shown the written rows first, and can call off the replacement by raising.
         A ``receipt`` is committed together with the rows, for a step that has to follow exactly once.
         """
+        self._require_unpartitioned()
+        inherited = {"/".join(path.split("/")[-2:]) for path in self.read().inputFiles()} - set(files)
 
-        def write(path: str) -> None:
-            self._writer(df).save(path)
+        def annotate(path: str) -> None:
+            Folder(self.spark, path).write_text(_INHERITED, json.dumps(sorted(inherited)))
             if receipt is not None:
                 receipt.write.parquet(f"{path}/{_RECEIPTS}/{uuid4().hex}")
-            if verify:
-                verify(self._load(path))
 
-        folder = Folder(self.spark, self.path)
-        folder.publish(folder.next_generation(), write)
+        self._publish(df, annotate)
+
+    def replace(self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+        """Make ``df``, which may derive from this table, its contents.
+
+        ``verify`` is shown the written rows first, and can call off the replacement by raising.
+        """
+        self._publish(df, lambda path: verify and verify(self._load(path)))
 
     def receipt(self) -> tuple[str, DataFrame] | None:
-        """Return the last replacement's receipt, if it had one, with a token that is its own."""
+        """Return the last rewrite's receipt, if it had one, with a token that is its own."""
         receipts = Folder(self.spark, f"{self._current()}/{_RECEIPTS}")
         token = receipts.last_name("*")
         return token and (token, self.spark.read.parquet(receipts.child(token)))
@@ -86,9 +110,21 @@ class VersionedTable:
     def _current(self) -> str:
         return Folder(self.spark, self.path).open_generation()
 
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).schema(self.schema).options(**self.options).load(path)
+    def _require_unpartitioned(self) -> None:
+        if self.partition_by:
+            raise ValueError(f"{self.path} is partitioned; replace its partitions instead")
+
+    def _publish(self, df: DataFrame, finish: Callable[[str], None]) -> None:
+        def write(path: str) -> None:
+            self._writer(df).save(path)
+            finish(path)
+
+        folder = Folder(self.spark, self.path)
+        folder.publish(folder.next_generation(), write)
+
+    def _load(self, *paths: str) -> DataFrame:
+        return self.spark.read.options(**self.options).load(list(paths), self.fmt, self.schema)
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
-        writer = df.select(*self.schema.names).write.format(self.fmt).options(**self.options)
-        return writer.partitionBy(*self.partition_by)
+        rows = df.select(*self.schema.names) if self.schema else df
+        return rows.write.format(self.fmt).options(**self.options).partitionBy(*self.partition_by)

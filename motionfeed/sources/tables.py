@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from motionfeed.sinks.batches import COMMIT
 from motionfeed.sinks.upserts import UpsertTable
+from motionfeed.sinks.versioned import VersionedTable
 from motionfeed.storage import Folder
 
 # Formats that are plain folders of files, without a transaction log of their own.
@@ -29,7 +30,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 def read_table(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
-    """Read a table's committed rows; of an upserted table, the current ones.
+    """Read a table's committed rows; of an upserted or a replaced table, the current ones.
 
     Given its schema, a folder without files reads as empty.
     """
@@ -37,6 +38,8 @@ def read_table(
         return spark.read.format(fmt).load(path)
     if upserted := UpsertTable.at(spark, path):
         return upserted.read().select(*(schema.names if schema else ["*"]))
+    if Folder(spark, path).last_generation():
+        return VersionedTable(spark, path, schema, fmt).read()
     return spark.read.load(path, fmt, schema, recursiveFileLookup=not _is_partitioned(spark, path))
 
 
@@ -52,7 +55,7 @@ def stream_table(
     limits = rate_limit(max_files, max_bytes)
     if fmt not in FILE_FORMATS:
         return spark.readStream.load(path, fmt, **limits)
-    if UpsertTable.at(spark, path):
+    if UpsertTable.at(spark, path) or Folder(spark, path).last_generation():
         raise ValueError(f"{path} replaces rows, which a stream of appends cannot follow; merge it instead")
     reader = file_stream(spark).options(recursiveFileLookup=not _is_partitioned(spark, path), **limits)
     return reader.load(streamable_path(spark, path), fmt, schema or read_table(spark, path, fmt).schema)

@@ -125,6 +125,30 @@ def test_a_second_merge_rewrites_no_file(spark, tmp_path, warehouse):
     assert warehouse.count() == 2
 
 
+def test_a_merge_rewrites_only_the_files_that_hold_its_ids(spark, tmp_path):
+    warehouse = VersionedTable(spark, str(tmp_path / "ware house"), READING)
+    for ids in ("ab", "cd"):
+        warehouse.append(frame(spark, [reading(id=name, gt="old") for name in ids], READING).coalesce(1))
+    expected = dict.fromkeys("abcd", "old")
+    for changed, rewritten in [("a", "ab"), ("e", "e"), ("d", "cd")]:
+        merge_readings(frame(spark, [reading(id=changed, gt="new")], READING), warehouse, str(tmp_path / "without_id"))
+        expected[changed] = "new"
+        newest = max(Path(warehouse.path).glob("generation-*"))
+        assert_same_rows(spark.read.parquet(str(newest)).select("id"), zip(rewritten))
+        assert_same_rows(read_table(spark, warehouse.path).select("id", "gt"), expected.items())
+    with pytest.raises(ValueError, match="replaces rows"):
+        stream_table(spark, warehouse.path)
+
+
+def test_an_expiry_leaves_the_files_of_recent_readings_alone(spark, tmp_path, warehouse):
+    warehouse.append(frame(spark, [reading(5), reading(arrival_time=None)], READING))
+    recent = set(warehouse.read().inputFiles())
+    warehouse.append(frame(spark, [reading(1), reading(3)], READING).coalesce(1))
+    expire_readings(warehouse, open_summaries(spark, str(tmp_path / "summaries")), at(2))
+    assert recent < set(warehouse.read().inputFiles())
+    assert_same_rows(warehouse.read().select("arrival_time"), [(at(3),), (at(5),), (None,)])
+
+
 def test_a_text_format_mirrors_bytes_and_times_exactly_once(spark, topic, tmp_path, settings):
     sent = [message(0, b"\xff\x00", 0.000123), message(1, b""), message(5, None)]
     topic.deliver(*sent)
