@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionfeed.llm.arrays import offsets_of, ranges, run_starts
-from motionfeed.llm.frames import BATCH_BYTES, KEY, Columns, keyed_texts, map_groups, stored
+from motionfeed.llm.frames import BATCH_BYTES, KEY, Columns, keyed_texts, map_groups, read_once, stored
 from motionfeed.operators.joins import join_per_key
 
 # ``start`` counts in the units that windows are made of; ``offset`` and ``length`` are in bytes.
@@ -82,8 +82,11 @@ def cut_shared_segments(docs: DataFrame, segments: DataFrame, segments_per_shard
     listed = F.collect_set(F.struct("anchor", "shards", "start", "offset", "length")).alias("segments")
     wanted = shared_segments(stored(segments, "segments"), segments_per_shard).groupBy(KEY).agg(listed)
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary")).dropDuplicates(KEY)
-    cut = F.transform("segments", lambda one: one.withField("text", F.substring("text", one.offset + 1, one.length)))
-    return texts.join(stored(wanted, "shared-segments"), KEY).select(*KEY, F.inline(cut))
+
+    def cut(text: Column) -> Column:
+        return F.transform("segments", lambda one: one.withField("text", F.substring(text, one.offset + 1, one.length)))
+
+    return texts.join(stored(wanted, "shared-segments"), KEY).select(*KEY, F.inline(read_once("text", cut)))
 
 
 def search_shards(

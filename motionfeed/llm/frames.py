@@ -70,6 +70,15 @@ def span_lists(spans: DataFrame) -> DataFrame:
     return merge_spans(spans).groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def read_once(data: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Return ``use(data)``, for an expression that takes many slices of a binary column.
+
+    Spark copies such a column whenever it is read, but not the variable of a lambda. Without this, the
+    work for a text would grow with the square of its length.
+    """
+    return F.transform(F.array(data), use)[0]
+
+
 def batch_udf(work: Callable[..., pa.Array], returns: str, batch_bytes: int = BATCH_BYTES) -> Callable[..., Column]:
     """Make a column function of ``work``, which maps Arrow arrays of about ``batch_bytes`` to one as long."""
     _bound_arrow_batches(SparkSession.active())

@@ -25,7 +25,16 @@ from motionfeed.llm.anchors import (
     winnow,
 )
 from motionfeed.llm.arrays import mix, offsets_of, ranges, row_numbers, window_hashes
-from motionfeed.llm.frames import KEY, Columns, as_documents, keyed_texts, map_batches, span_lists, with_findings
+from motionfeed.llm.frames import (
+    KEY,
+    Columns,
+    as_documents,
+    keyed_texts,
+    map_batches,
+    read_once,
+    span_lists,
+    with_findings,
+)
 from motionfeed.llm.words import from_bytes, octets, to_bytes
 
 MIN_BYTES = 200
@@ -63,16 +72,15 @@ def cut_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, **tuning: in
     """Return each document's ``doc_id``, ``n_bytes``, ``spans`` (maybe none) and the bytes that are ``kept``."""
     rows = _with_spans(docs.select("doc_id", "text"), repeated_byte_spans(docs, min_bytes, **tuning))
     n_bytes = F.length("data").cast("long").alias("n_bytes")
-    return rows.select("doc_id", n_bytes, "spans", _outside(F.col("spans")).cast("binary").alias("kept"))
+    kept = read_once("data", lambda data: _outside(data, F.col("spans")))
+    return rows.select("doc_id", n_bytes, "spans", kept.cast("binary").alias("kept"))
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, **tuning: int) -> DataFrame:
     """Return the documents without their repeats. A character that is partly repeated goes as a whole."""
     rows = _with_spans(docs, repeated_byte_spans(docs, min_bytes, **tuning))
-    widened = F.transform(
-        "spans", lambda span: F.struct(_boundary(span.start, -1).alias("start"), _boundary(span.end, 1).alias("end"))
-    )
-    return as_documents(rows, docs, F.when(F.size("spans") > 0, _outside(widened)).otherwise(F.col("text")))
+    kept = read_once("data", lambda data: _outside(data, F.transform("spans", lambda span: _widened(data, span))))
+    return as_documents(rows, docs, F.when(F.size("spans") > 0, kept).otherwise(F.col("text")))
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -195,14 +203,18 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return with_findings(docs, spans).withColumns({"data": data, "spans": F.coalesce("spans", F.array())})
 
 
-def _outside(spans: Column) -> Column:
+def _outside(data: Column, spans: Column) -> Column:
     """Concatenate the bytes of ``data`` before, between and after the spans."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("data"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring("data", start + 1, end - start).cast("string"))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
     return F.array_join(gaps, "")
 
 
-def _boundary(position: Column, direction: int) -> Column:
+def _widened(data: Column, span: Column) -> Column:
+    return F.struct(_boundary(data, span.start, -1).alias("start"), _boundary(data, span.end, 1).alias("end"))
+
+
+def _boundary(data: Column, position: Column, direction: int) -> Column:
     """Move a byte position, by three at most, until it is not inside a character of ``data``."""
-    inside = [F.substring("data", position + step * direction + 1, 1).between(b"\x80", b"\xbf") for step in range(3)]
+    inside = [F.substring(data, position + step * direction + 1, 1).between(b"\x80", b"\xbf") for step in range(3)]
     return position + direction * F.when(~inside[0], 0).when(~inside[1], 1).when(~inside[2], 2).otherwise(3)

@@ -59,5 +59,12 @@ def test_documents_keep_their_spacing_and_their_other_columns(spark):
     assert Counter(map(tuple, result.collect())) == Counter((doc_id, kept, *CLASHING) for doc_id, _, kept in rows)
 
 
+def test_a_copy_of_a_book_goes_as_one_span(spark):
+    book = prose(1, 300_000)
+    found = rows_by_id(cut_repeated_words(documents(spark, [book, f"{book} end"])))
+    assert found[0]["kept"] == book
+    assert (found[1]["spans"], found[1]["kept"]) == ([{"start": 0, "end": 300_000}], "end")
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cut_repeated_words(documents(spark, [])).collect() == []

@@ -70,5 +70,11 @@ def test_documents_keep_whole_characters_and_their_other_columns(spark):
     assert Counter(map(tuple, result.collect())) == Counter((doc_id, kept, *CLASHING) for doc_id, _, kept in rows)
 
 
+def test_a_book_keeps_what_lies_between_thousands_of_repeats(spark):
+    passages = [prose(seed, 60) for seed in range(2000)]
+    books = documents(spark, [mark.join(passages) for mark in "#@"])
+    assert sorted(map(tuple, remove_repeated_bytes(books).collect())) == [(0, "#" * 1999), (1, "@" * 1999)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cut_repeated_bytes(documents(spark, [])).collect() == []
