@@ -8,11 +8,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from motionfeed.llm.arrays import mix, row_numbers, run_starts
 from motionfeed.llm.frames import batch_udf
-from motionfeed.llm.training import MAX_EXAMPLES, SparseRows, hashed_shares, labelled_examples, sigmoid, train_online
+from motionfeed.llm.training import (
+    MAX_EXAMPLES,
+    SparseRows,
+    hashed_shares,
+    labelled_examples,
+    load_parameters,
+    save_parameters,
+    sigmoid,
+    train_online,
+)
 from motionfeed.llm.words import ngram_hashes, split_words
 
 HASH_BITS = 18
@@ -56,6 +65,14 @@ class QualityModel:
 
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        return cls(*load_parameters(spark, path, "ngram_weights"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later crawls are judged by the same standard."""
+        save_parameters(spark, path, ngram_weights=self.weights)
+
     def score(self, text: Column | str = "text") -> Column:
         """Return the probability that a text is good. One without words gets that of the intercept."""
 

@@ -11,12 +11,21 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.llm.arrays import from_lists, to_lists, to_structs
 from motionfeed.llm.frames import batch_udf
-from motionfeed.llm.training import MAX_EXAMPLES, SparseRows, hashed_shares, labelled_examples, sigmoid, train_online
+from motionfeed.llm.training import (
+    MAX_EXAMPLES,
+    SparseRows,
+    hashed_shares,
+    labelled_examples,
+    load_parameters,
+    save_parameters,
+    sigmoid,
+    train_online,
+)
 from motionfeed.llm.words import split_terms
 
 HASH_BITS = 30
@@ -43,6 +52,15 @@ class ToxicityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        words, weights, thresholds = load_parameters(spark, path, "words", "weights", "thresholds")
+        return cls(pd.Index(words), weights, thresholds)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later crawls are graded on the same scale."""
+        save_parameters(spark, path, words=self.words.to_numpy(), weights=self.weights, thresholds=self.thresholds)
+
     def assess(self, text: Column | str = "text") -> Column:
         """Return a struct of the expected ``severity``, the median ``grade`` and the grades' ``probabilities``.
 

@@ -9,7 +9,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.llm.arrays import from_lists, row_numbers, run_starts, to_lists, to_structs
@@ -104,6 +104,17 @@ def train_online(
     return state
 
 
+def save_parameters(spark: SparkSession, path: str, **parameters: np.ndarray) -> None:
+    """Write a model's arrays as a new Parquet table of one row. A path that exists is refused."""
+    row = {name: to_lists(values, np.array([0, len(values)])) for name, values in parameters.items()}
+    spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+
+def load_parameters(spark: SparkSession, path: str, *names: str) -> list[np.ndarray]:
+    row = spark.read.parquet(path).select(*names).toArrow()
+    return [from_lists(column.combine_chunks())[0] for column in row.columns]
+
+
 def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     for batch in batches:
         (indices, offsets), (values, _) = from_lists(batch["indices"]), from_lists(batch["values"])

@@ -2,13 +2,15 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from motionfeed.llm.quality import Ftrl, keep_good_documents, ngram_features, train_quality
+from motionfeed.llm.quality import Ftrl, QualityModel, keep_good_documents, ngram_features, train_quality
 from motionfeed.llm.queries import quality_scores, toxicity_grades
-from motionfeed.llm.toxicity import SEVERITY_SHARES, grade_documents, train_toxicity
+from motionfeed.llm.toxicity import SEVERITY_SHARES, ToxicityModel, grade_documents, train_toxicity
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, rows_by_id, sample_rows
 
 
@@ -96,6 +98,19 @@ def test_an_insult_is_recognized_with_an_ending_never_seen(spark):
     assert [n for n in range(100) if found[n]["toxic"]] == list(range(0, 100, 5))
 
 
+def test_saved_models_come_back_exactly_and_are_never_overwritten(spark, tmp_path):
+    quality = QualityModel(np.random.default_rng(0).normal(size=2**18 + 1))
+    quality.save(spark, str(tmp_path / "quality"))
+    assert np.array_equal(QualityModel.load(spark, str(tmp_path / "quality")).weights, quality.weights)
+    for words in ([], [7, 2]):
+        toxicity = ToxicityModel(pd.Index(words, np.int64), np.divide(words, 3), np.array([0.1, 2.5]))
+        path = str(tmp_path / f"toxicity-{len(words)}")
+        toxicity.save(spark, path)
+        assert all(map(np.array_equal, vars(ToxicityModel.load(spark, path)).values(), vars(toxicity).values()))
+    with pytest.raises(AnalysisException, match="already exists"):
+        quality.save(spark, path)
+
+
 def test_without_examples_nothing_is_rejected(spark):
     none, docs = documents(spark, []), documents(spark, ["some text", "some text", None], [1, 1, None])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
