@@ -1,6 +1,6 @@
 """Finding the training documents that leak benchmark items.
 
-The items are indexed with BM25 weights. Every passage of every document queries that index through ``wand``,
+The items' runs of words are indexed with BM25 weights. Every document queries that index through ``wand``,
 and each item that it retrieves is verified: how much of the question and of the answer does the document hold?
 The corpus is only scanned, never shuffled. Case and punctuation are ignored throughout.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from motionfeed.llm.arrays import offsets_of, ranges, row_numbers, window_hashes
 from motionfeed.llm.frames import Columns, batch_udf, map_batches, stored
 from motionfeed.llm.wand import InvertedIndex
-from motionfeed.llm.words import split_terms
+from motionfeed.llm.words import ngram_hashes, split_terms
 from motionfeed.operators.joins import join_per_key
 
 K1, B = 1.2, 0.75
@@ -29,18 +29,19 @@ _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, a
 class LeakSearch:
     """What counts as a leak.
 
-    Items are indexed in entries of at most ``entry_words``. Passages are twice as long and overlap by half, so
-    a copied entry lies whole in one. A passage retrieves the entries for which it gets ``min_score`` of the BM25
-    score of a full copy. The overlap of a question or an answer is the share of its words that lie in ``gram``-word
-    runs which the document has too. An item leaks if either overlap reaches ``min_overlap`` and ``min_words`` words
+    The overlap of a question or an answer is the share of its words that lie in ``gram``-word runs which the
+    document has too, anywhere. An item leaks if either overlap reaches ``min_overlap`` and ``min_words`` words
     overlap in all, or for a shorter item all its words.
 
+    The same runs are the terms of the index, in entries of at most ``entry_words``. An entry is retrieved from the
+    least BM25 score that a leak can have, so the leaks are those that verifying every item would find. A leak's
+    ``score`` is the greatest share that the document gets of an entry's full score.
+
     An index is broadcast for about ``index_bytes`` of item text, and never for more than one item beyond that.
     A larger benchmark takes several indexes, and as many scans, for the same result.
     """
 
     entry_words: int = 64
-    min_score: float = 0.4
     gram: int = 4
     min_overlap: float = 0.6
     min_words: int = 10
@@ -73,14 +74,23 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
     return _with_leaks(docs, items, search).where(F.size("leaks") == 0).select("row.*")
 
 
-def bm25_postings(items: DataFrame, entry_words: int) -> DataFrame:
-    """Weigh each ``term`` of each entry (``item``, ``part``). The ``impact`` is its share of the entry's ``total``."""
+def bm25_postings(items: DataFrame, entry_words: int, gram: int = 1) -> DataFrame:
+    """Weigh each ``term`` of each entry (``item``, ``part``). The ``impact`` is its share of the entry's ``total``.
+
+    A term is a run of ``gram`` words, or all of a shorter item. The entry has it ``uses`` times.
+    """
 
     def occurrences(batch: pa.RecordBatch) -> Columns:
         words = split_terms(batch["text"])
-        row = row_numbers(words.offsets)
-        part = ranges(0, words.counts) * -(-words.counts // entry_words)[row] // words.counts[row]
-        return {"item": batch["item"].take(row), "part": part, "term": words.hashes().view(np.int64)}
+        hashes, widths = words.hashes(), np.clip(words.counts, 1, gram)
+        runs = words.counts - widths + 1
+        row, starts = row_numbers(offsets_of(runs)), ranges(words.offsets[:-1], runs)
+        terms = np.zeros(len(row), np.uint64)
+        for width in np.unique(widths).tolist():
+            own = widths[row] == width
+            terms[own] = window_hashes(hashes, width)[starts[own]]
+        part = ranges(0, runs) * -(-runs // entry_words)[row] // runs[row]
+        return {"item": batch["item"].take(row), "part": part, "term": terms.view(np.int64)}
 
     uses = map_batches(items.select("item", "text"), occurrences, "item long, part long, term long")
     counts = stored(uses.groupBy("item", "part", "term").agg(F.count("*").alias("uses")), "term-counts")
@@ -91,7 +101,8 @@ def bm25_postings(items: DataFrame, entry_words: int) -> DataFrame:
     weight = F.ceil(_FULL_SCORE * rarity * F.col("uses") * (K1 + 1) / (F.col("uses") + damping))
     weighed = join_per_key(counts, counts.groupBy("term").count(), ["term"]).withColumn("weight", weight)
     impact = F.ceil(F.col("weight") / F.col("total") * _FULL_SCORE).alias("impact")
-    return weighed.withColumn("total", F.sum("weight").over(entry)).select("total", "item", "part", "term", impact)
+    totalled = weighed.withColumn("total", F.sum("weight").over(entry))
+    return totalled.select("total", "item", "part", "term", "uses", impact)
 
 
 def _with_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -99,12 +110,12 @@ def _with_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     text = F.concat_ws(" ", question, answer)
     items = items.select(F.col("item_id").cast("long"), question.alias("question"), text.alias("text"))
     items = stored(items.distinct().withColumn("item", F.xxhash64("*")), "items")
-    postings = stored(bm25_postings(items, search.entry_words), "postings")
+    postings = stored(bm25_postings(items, search.entry_words, search.gram), "postings")
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
     n_indexes = _count_indexes(items, search.index_bytes)
     for number in range(n_indexes):
         is_own = F.pmod("item", F.lit(n_indexes)) == number
-        indexed = _IndexedItems(items.where(is_own).toArrow().sort_by("item"), postings.where(is_own).toArrow())
+        indexed = _IndexedItems(items.where(is_own).toArrow().sort_by("item"), postings.where(is_own).toArrow(), search)
         found = batch_udf(partial(_leaks, indexed, search), _LEAKS)(F.make_valid_utf8("row.text"))
         # Storing the rows in between keeps a task from holding two indexes.
         rows = (stored(rows, "leaks") if number else rows).withColumn("leaks", F.concat("leaks", found))
@@ -124,9 +135,9 @@ def _count_indexes(items: DataFrame, index_bytes: int) -> int:
 
 
 class _IndexedItems:
-    """Some items with their words and their index."""
+    """Some items with their words, their index and the threshold of each entry."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, search: LeakSearch):
         # Entries of like total weight have like impacts. Side by side, they keep the block maxima tight.
         keys = np.column_stack([postings[name].to_numpy() for name in ("total", "item", "part")])
         entries, entry = np.unique(keys, axis=0, return_inverse=True)
@@ -135,12 +146,27 @@ class _IndexedItems:
         words = split_terms(items["text"].combine_chunks())
         self.ids, self.words, self.offsets = items["item_id"].to_pylist(), words.hashes(), words.offsets
         self.question_words = split_terms(items["question"].combine_chunks()).counts
+        self.widths = np.unique(np.minimum(words.counts[words.counts > 0], search.gram)).tolist()
+
+        # Some entry has an even share or more of a leak's runs, and none of them scores less than its cheapest.
+        runs = _least_runs(words.counts, self.question_words, search)[self.item_of_entry]
+        share = -(-runs // np.bincount(self.item_of_entry)[self.item_of_entry])
+        cheapest = np.full(len(entries), _FULL_SCORE)
+        np.minimum.at(cheapest, entry, postings["impact"].to_numpy() // postings["uses"].to_numpy())
+        self.thresholds = np.maximum(share * cheapest, 1)
+
+
+def _least_runs(words: np.ndarray, question_words: np.ndarray, search: LeakSearch) -> np.ndarray:
+    """Return for each item how many of its runs a document needs, at least, to leak it."""
+    shorter_part = np.minimum(question_words, words - question_words)
+    by_overlap = (search.min_overlap * np.where(shorter_part > 0, shorter_part, words)).astype(np.int64)
+    return -(-np.maximum(by_overlap, np.minimum(search.min_words, words)) // search.gram)
 
 
 def _leaks(items: _IndexedItems, search: LeakSearch, texts: pa.Array) -> pa.Array:
     words = split_terms(texts)
     hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
-    for row, scores in _retrieve(items, search, hashes, words.offsets).items():
+    for row, scores in _retrieve(items, hashes, words.offsets).items():
         own, grams = hashes[words.offsets[row] : words.offsets[row + 1]], {}
         for item, score in scores.items():
             wanted = items.words[items.offsets[item] : items.offsets[item + 1]]
@@ -159,17 +185,14 @@ def _leaks(items: _IndexedItems, search: LeakSearch, texts: pa.Array) -> pa.Arra
     return pa.array(leaks)
 
 
-def _retrieve(items: _IndexedItems, search: LeakSearch, hashes: np.ndarray, offsets: np.ndarray) -> dict[int, dict]:
-    """Query with every passage of some texts, and return each text's best score for each item retrieved."""
-    terms = items.index.vocabulary.get_indexer(hashes)
-    known = np.flatnonzero(terms >= 0)
-    row = row_numbers(offsets)[known]
-    half = (known - offsets[row]) // search.entry_words
-    passages = offsets_of(np.maximum((np.diff(offsets) - 1) // search.entry_words, 1))
-    opened, closed = np.minimum(passages[row] + half, passages[row + 1] - 1), passages[row] + np.maximum(half - 1, 0)
-    threshold = max(1, round(search.min_score * _FULL_SCORE))
-    row_of_passage, best = row_numbers(passages), {}
-    for passage, entry, score in items.index.retrieve(np.append(opened, closed), np.tile(terms[known], 2), threshold):
-        scores, item = best.setdefault(row_of_passage[passage], {}), items.item_of_entry[entry]
-        scores[item] = max(score, scores.get(item, 0))
+def _retrieve(items: _IndexedItems, hashes: np.ndarray, offsets: np.ndarray) -> dict[int, dict]:
+    """Query with the runs of each text, and return its best score for each item retrieved."""
+    best = {}
+    for width in items.widths:
+        runs, run_offsets = ngram_hashes(hashes, offsets, width)
+        terms = items.index.vocabulary.get_indexer(runs)
+        known = np.flatnonzero(terms >= 0)
+        for row, entry, score in items.index.retrieve(row_numbers(run_offsets)[known], terms[known], items.thresholds):
+            scores, item = best.setdefault(row, {}), items.item_of_entry[entry]
+            scores[item] = max(score, scores.get(item, 0))
     return best

@@ -33,11 +33,15 @@ class InvertedIndex:
         self.term_blocks = np.searchsorted(term[firsts], np.arange(len(vocabulary) + 1))
         self.n_blocks = self.block_numbers.max(initial=0) + 1
 
-    def retrieve(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> Iterator[tuple[int, int, int]]:
-        """Yield every (query, entry, score) with a score of ``threshold`` or more.
+    def retrieve(
+        self, queries: np.ndarray, terms: np.ndarray, threshold: int | np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """Yield every (query, entry, score) with a score of ``threshold`` or more. Each entry may have its own.
 
         Query ``queries[i]`` has the term with number ``terms[i]`` in the vocabulary. Each term counts once.
         """
+        thresholds = np.broadcast_to(threshold, self.entries.max(initial=-1) + 1)
+        lowest = np.minimum.reduceat(thresholds, np.arange(0, len(thresholds), BLOCK_ENTRIES))
         uses = np.sort(queries << 32 | terms)
         uses = uses[run_starts(uses)]
         queries, terms = uses >> 32, uses & (2**32 - 1)
@@ -48,18 +52,24 @@ class InvertedIndex:
             own = slice(offsets[first], offsets[last])
             blocks = ranges(self.term_blocks[terms[own]], counts[own])
             searches = np.repeat((query[own] - first) * self.n_blocks, counts[own]) + self.block_numbers[blocks]
-            live = np.flatnonzero((np.bincount(searches, self.block_maxima[blocks]) >= threshold)[searches])
-            for search, entry, score in self._walk(searches[live], blocks[live], threshold):
-                yield queries[offsets[first + search // self.n_blocks]], entry, score
+            bounds = np.bincount(searches, self.block_maxima[blocks])[searches]
+            live = np.flatnonzero(bounds >= lowest[self.block_numbers[blocks]])
+            for search, entry, score in self._walk(searches[live], blocks[live], lowest):
+                if score >= thresholds[entry]:
+                    yield queries[offsets[first + search // self.n_blocks]], entry, score
 
-    def _walk(self, searches: np.ndarray, blocks: np.ndarray, threshold: int) -> Iterator[tuple[int, int, int]]:
-        """Run WAND inside blocks. A search is one query in one range of entries, with a cursor for each term."""
+    def _walk(self, searches: np.ndarray, blocks: np.ndarray, lowest: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Run WAND inside blocks, each with the ``lowest`` threshold of its entries.
+
+        A search is one query in one range of entries, with a cursor for each term.
+        """
         cursors = self.block_offsets[blocks]
         while len(cursors):
             order = np.argsort(searches << 32 | self.entries[cursors])
             searches, blocks, cursors = searches[order], blocks[order], cursors[order]
             entries, is_first = self.entries[cursors], run_starts(searches)
             firsts, search = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+            threshold = lowest[self.block_numbers[blocks]]
 
             # The pivot is the first entry that the cursors up to it could lift to the threshold.
             bounds = np.append(0, np.cumsum(self.block_maxima[blocks]))
@@ -70,7 +80,7 @@ class InvertedIndex:
             # It is scored once no cursor lags behind it. Until then those that do skip ahead to it.
             scored = (entries == pivot) & (entries[firsts] == pivots)[search]
             scores = np.add.reduceat(self.impacts[cursors] * scored, firsts)
-            hits = scores >= threshold
+            hits = scores >= threshold[firsts]
             yield from zip(searches[firsts[hits]].tolist(), pivots[hits].tolist(), scores[hits].tolist())
             lagging = (entries < pivot) & (pivot < _NO_PIVOT)
             targets = self.postings[cursors[lagging]] + (pivot - entries)[lagging]

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -61,6 +62,61 @@ def test_leaks_are_verified_by_part_however_many_indexes_it_takes(spark):
     assert rows_by_id(find_leaks(docs, items, LeakSearch(index_bytes=1500))) == found
 
 
+def verify_every_item(text, parts, search):
+    words, leaks = text.split(), []
+    held = {tuple(words[at : at + width]) for width in range(1, search.gram + 1) for at in range(len(words))}
+    for item_id, question, answer in parts:
+        wanted, asked = f"{question} {answer}".split(), len(question.split())
+        width, covered = min(search.gram, len(wanted)), [False] * len(wanted)
+        for at in range(len(wanted) - width + 1):
+            if tuple(wanted[at : at + width]) in held:
+                covered[at : at + width] = [True] * width
+        overlaps = [sum(part) / max(len(part), 1) for part in (covered[:asked], covered[asked:])]
+        if sum(covered) >= min(search.min_words, len(wanted)) and max(overlaps) >= search.min_overlap:
+            leaks.append((item_id, *overlaps))
+    return leaks
+
+
+def leaks_of(spark, texts, parts, search):
+    found = rows_by_id(find_leaks(documents(spark, texts), spark.createDataFrame(parts, ITEMS), search))
+    leaks = (found[doc_id]["leaks"] for doc_id in range(len(texts)))
+    return [[(x["item_id"], x["question_overlap"], x["answer_overlap"]) for x in own] for own in leaks]
+
+
+def numbered(stem, count, first=0):
+    return " ".join(f"{stem}{number}" for number in range(first, first + count))
+
+
+def test_an_answer_or_a_short_question_leaks_alone_and_in_scattered_runs(spark):
+    parts = [(0, numbered("q", 48), numbered("a", 12)), (1, numbered("r", 10), numbered("b", 150))]
+    scattered = f" {numbered('filler', 200)} ".join(numbered("a", 4, first) for first in (0, 4, 8))
+    texts = [parts[0][2], parts[1][1], scattered, numbered("a", 9)]
+    expected = [[(0, 0, 1)], [(1, 1, 0)], [(0, 0, 1)], []]
+    assert [verify_every_item(text, parts, LeakSearch()) for text in texts] == expected
+    assert leaks_of(spark, texts, parts, LeakSearch()) == expected
+    kept = drop_contaminated(documents(spark, texts), spark.createDataFrame(parts, ITEMS))
+    assert [row.text for row in kept.collect()] == texts[3:]
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(entry_words=7, gram=3, min_overlap=0.3, min_words=5)])
+def test_the_leaks_are_those_that_verifying_every_item_finds(spark, search):
+    chance = random.Random(1)
+
+    def words(count, vocabulary):
+        return " ".join(f"w{chance.randrange(vocabulary)}" for _ in range(count))
+
+    lengths = [0, 1, 2, 5, 12, 40, 150]
+    shapes = [(asked, answered, size) for asked in lengths for answered in lengths for size in (3, 5000)]
+    parts = [(n, words(asked, size), words(answered, size)) for n, (asked, answered, size) in enumerate(shapes)]
+    texts = []
+    for _, question, answer in parts:
+        whole = f"{question} {answer}".split()
+        runs = [" ".join(whole[at : at + search.gram]) for at in range(0, len(whole), search.gram)]
+        some = [run for run in runs if chance.random() < search.min_overlap]
+        texts += [question, answer, f" {words(70, 5000)} ".join(some), " ".join(whole[-11:])]
+    assert leaks_of(spark, texts, parts, search) == [verify_every_item(text, parts, search) for text in texts]
+
+
 def test_a_text_is_parted_at_its_question_mark_or_two_thirds_in(spark):
     benchmark = spark.createDataFrame([(1, "Why? Who? He did"), (2, "a b\nc"), (3, None)], "item_id long, text string")
     assert list(map(tuple, as_items(benchmark).collect())) == [(1, "Why? Who?", "He did"), (2, "a b", "c"), (3, "", "")]
