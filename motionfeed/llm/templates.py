@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionfeed.llm.arrays import from_lists
@@ -39,9 +39,9 @@ _EXTRACTED = "struct<text: string, n_template_chars: long, n_markup_chars: long>
 class TemplateRules:
     """When a subtree is part of its host's template. Pages with the same main text count as one.
 
-    It must be on ``min_pages`` pages and on ``min_share`` of them. Articles quote the same lines now and then,
-    so their own paragraphs must reach ``prose_pages`` and ``prose_share``. Without ``use_markup``, the
-    template is all that is removed.
+    It must be on ``min_pages`` pages, and either on ``min_share`` of them or, like the box of one section of a
+    large host, on ``many_pages``. Articles quote the same lines now and then, so their own paragraphs must reach
+    ``prose_pages`` and ``prose_share``. Without ``use_markup``, the template is all that is removed.
     """
 
     min_pages: int = 3
@@ -49,27 +49,33 @@ class TemplateRules:
     prose_pages: int = 5
     prose_share: float = 0.7
     use_markup: bool = True
+    many_pages: int = 10
 
 
-def site_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Return for each ``host`` the digests of its ``recurring`` subtrees, and of those ``pervasive`` enough for prose.
+def page_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """Return for each ``host`` and hashed ``page`` the digests of the page's ``recurring`` subtrees.
 
-    However many pages a host has, it gets at most ``1 / min_share`` times as many digests as its average page.
+    Of those, the ``common`` ones reach ``min_share``, and the ``pervasive`` ones suffice for prose. However large
+    a host's template is, a row holds only digests of its own page.
     """
     outline = batch_udf(_outlines, "struct<article: long, digests: array<long>>")(F.make_valid_utf8("html"))
-    outlines = pages.select(host_of("url").alias("host"), "html").where(F.col("host") != "")
-    outlines = outlines.select("host", outline.alias("outline")).select("host", "outline.*")
-    articles = stored(outlines.groupBy("host", "article").agg(F.min("digests").alias("digests")), "outlines")
+    outlines = pages.select(*_page_key(), "html").where(F.col("host") != "")
+    outlines = stored(outlines.withColumn("outline", outline).select("host", "page", "outline.*"), "outlines")
+    articles = outlines.groupBy("host", "article").agg(F.min("digests").alias("digests"))
     counts = articles.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count()
     hosts = articles.groupBy("host").agg(F.count("*").alias("pages"))
     share = F.col("count") / F.col("pages")
-    common = join_per_key(counts.where(F.col("count") >= rules.min_pages), hosts, ["host"])
     is_pervasive = (F.col("count") >= rules.prose_pages) & (share >= rules.prose_share)
-    # Stored first, so that the join is free to split a large host.
-    recurring = stored(common.where(share >= rules.min_share).withColumn("is_pervasive", is_pervasive), "recurring")
-    return recurring.groupBy("host").agg(
-        F.collect_list("digest").alias("recurring"),
-        F.collect_list(F.when(F.col("is_pervasive"), F.col("digest"))).alias("pervasive"),
+    repeated = join_per_key(counts.where(F.col("count") >= rules.min_pages), hosts, ["host"])
+    repeated = repeated.withColumns({"is_common": share >= rules.min_share, "is_pervasive": is_pervasive})
+    recurring = stored(repeated.where(F.col("is_common") | (F.col("count") >= rules.many_pages)), "recurring")
+    subtrees = outlines.select("host", "page", F.explode("digests").alias("digest"))
+    # Stored first, so that the join is free to split a subtree that many pages have.
+    matches = stored(subtrees.join(recurring.drop("count", "pages"), ["host", "digest"]), "matches")
+    return matches.groupBy("host", "page").agg(
+        F.collect_set("digest").alias("recurring"),
+        F.collect_set(F.when(F.col("is_common"), F.col("digest"))).alias("common"),
+        F.collect_set(F.when(F.col("is_pervasive"), F.col("digest"))).alias("pervasive"),
     )
 
 
@@ -79,17 +85,23 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     References are decoded, and all white space within and between blocks becomes one space. A null page has
     the empty text. A page without a host has no template.
     """
-    hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    # Adaptive execution splits this join wherever one host has many pages.
-    rows = hosted.join(stored(site_templates(pages, rules), "templates"), "host", "left")
-    found = batch_udf(partial(_extract, rules), _EXTRACTED)(F.make_valid_utf8("html"), "recurring", "pervasive")
+    hosted = pages.select("page_id", "url", "html", *_page_key())
+    # Adaptive execution splits this join wherever one page has many copies.
+    rows = hosted.join(stored(page_templates(pages, rules), "templates"), ["host", "page"], "left")
+    extract = batch_udf(partial(_extract, rules), _EXTRACTED)
+    found = extract(F.make_valid_utf8("html"), "recurring", "common", "pervasive")
     return rows.select("page_id", "url", found.alias("found")).select("page_id", "url", "found.*")
 
 
+def _page_key() -> list[Column]:
+    """Know a page by its host and content, since ids may be null or repeated."""
+    return [host_of("url").alias("host"), F.xxhash64("html").alias("page")]
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
     outlines = []
     for page in map(Page, pages.to_pylist()):
-        article = _main_text(page, set(), set(), use_markup=True)["text"]
+        article = _main_text(page, set(), set(), set(), use_markup=True)["text"]
         digests = sorted({element.digest for element in page.elements} - {None})
         outlines.append({"article": xxhash.xxh3_64_intdigest(article.encode()) >> 1, "digests": digests})
     return pa.array(outlines)
@@ -98,16 +110,17 @@ def _outlines(pages: pa.Array) -> pa.Array:
 def _extract(rules: TemplateRules, pages: pa.Array, *templates: pa.ListArray) -> pa.Array:
     lists, results = [from_lists(template) for template in templates], []
     for row, html in enumerate(pages.to_pylist()):
-        recurring, pervasive = (set(digests[offsets[row] : offsets[row + 1]].tolist()) for digests, offsets in lists)
-        results.append(_main_text(Page(html), recurring, pervasive, rules.use_markup))
+        own = (set(digests[offsets[row] : offsets[row + 1]].tolist()) for digests, offsets in lists)
+        results.append(_main_text(Page(html), *own, rules.use_markup))
     return pa.array(results)
 
 
-def _main_text(page: Page, recurring: set[int], pervasive: set[int], use_markup: bool) -> dict:
+def _main_text(page: Page, recurring: set[int], common: set[int], pervasive: set[int], use_markup: bool) -> dict:
     repeated = [element for element in page.elements if element.digest in recurring]
     unlinked = _without(page.pieces, [element for element in page.elements if element.tag == "a"])
     asides = _asides(page, unlinked)
-    article = _article(page, _without(unlinked, asides), repeated)
+    # Text that a small share of the pages repeat, as versions of one story do, still shows where the article is.
+    article = _article(page, _without(unlinked, asides), [element for element in repeated if element.digest in common])
 
     def is_template(element: Element) -> bool:
         is_prose = article.parent is not None and article.holds(element) and element.tag in PROSE

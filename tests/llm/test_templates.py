@@ -36,6 +36,23 @@ def test_an_article_loses_the_sites_notice_but_not_what_some_articles_share(spar
     assert texts_of(spark, pages) == expected
 
 
+def test_a_sections_box_goes_however_large_its_host_is(spark):
+    bodies = [prose(number, 30) for number in range(1000)]
+    box, quote = "<div><h3>Gardening</h3><p>Tips every week</p></div>", "A line that some articles quote."
+    extras = [f"<p>{quote}</p>{box}" * (number < 15) for number in range(1000)]
+    pages = [("https://big.example/", f"<article><p>{body}</p>{more}</article>") for body, more in zip(bodies, extras)]
+    pages.append(("https://other.example/", pages[0][1]))
+    expected = [f"{body} {quote}" for body in bodies[:15]] + bodies[15:]
+    assert texts_of(spark, pages) == [*expected, f"{expected[0]} Gardening Tips every week"]
+
+
+def test_versions_of_a_story_on_a_large_host_keep_their_paragraphs(spark):
+    stories = [(f"v{number}", prose(max(number, 14), 60)) for number in range(1000)]
+    layout = "<div>Seen {0} times today</div><article><h1>{0}</h1><p>{1}</p></article>"
+    pages = [("https://big.example/", layout.format(*story)) for story in stories]
+    assert texts_of(spark, pages) == [" ".join(story) for story in stories]
+
+
 def test_markup_tells_what_cannot_recur(spark):
     body, long = prose(1, 40), prose(2, 100_000)
     # The broken markup is made up for the test.
