@@ -13,12 +13,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionfeed.analytics.motion import SIGNALS, WINDOW_KEY, WINDOW_STATISTICS
 from motionfeed.operators.projections import evaluate_once
 from motionfeed.storage import Folder
+from motionfeed.workspace import materialize
 
 # Statistics are held within the range of any real sensor, so that a wild value cannot swamp the
 # sums. Logarithms of the deviations tell the quiet activities apart.
@@ -29,6 +30,7 @@ FEATURES = (
 
 MAX_TRAINING_WINDOWS = 50_000
 MIN_LABEL_SHARE = 0.001
+MIN_LABEL_WINDOWS = 10
 
 _RIDGE = 1e-3
 _PAIRS = np.triu_indices(len(FEATURES) + 1)
@@ -41,20 +43,43 @@ def _inputs() -> Column:
 
 
 def label_sums(
-    windows: DataFrame, *groups: str, max_windows: int = MAX_TRAINING_WINDOWS, min_share: float = MIN_LABEL_SHARE
+    windows: DataFrame,
+    *groups: str,
+    max_windows: int = MAX_TRAINING_WINDOWS,
+    min_share: float = MIN_LABEL_SHARE,
+    min_windows: int = MIN_LABEL_WINDOWS,
 ) -> list[Row]:
-    """Return the number of ``windows`` and their ``sums`` for each label within ``groups``.
+    """Return the number of sampled ``windows`` and their ``sums`` for each label within ``groups``.
 
-    At most ``max_windows`` labelled windows, chosen by hash, are learnt from. Labels are free text, so
-    one that has less than ``min_share`` of those is taken for a slip and not for an activity.
+    Labels are free text, so one that has neither ``min_windows`` windows nor, in a small table, ``min_share``
+    of all is taken for a slip and not for an activity. The others share a sample of ``max_windows``, chosen
+    by hash, which grows only if that would leave a label less than ``min_windows``. The sums are scaled to
+    all windows of their label, so that a rare activity is learnt without seeming common.
     """
+    labelled = windows.where(F.col("gt").isNotNull())
+    labels = materialize(labelled.groupBy("gt").agg(F.count("*").alias("_size")), "labels")
+    total = labels.agg(F.sum("_size")).first()[0] or 0
+    labels = labels.where(F.col("_size") >= min(min_windows, min_share * total))
+    quota = max(_quota([row["_size"] for row in labels.collect()], max_windows), min_windows)
+
+    # Thinned to a safe margin above the quota first, so that no task sorts all windows of a common label.
+    draw = F.xxhash64(*WINDOW_KEY)
+    thinned = labelled.join(F.broadcast(labels), "gt").where(draw / 2.0**64 + 0.5 <= (2 * quota + 100) / F.col("_size"))
+    ranked = thinned.withColumn("_rank", F.row_number().over(Window.partitionBy("gt").orderBy(draw)))
+    sample = ranked.where(F.col("_rank") <= quota).withColumn("inputs", _inputs())
     products = ", ".join(f"sum(inputs[{i}] * inputs[{j}])" for i, j in zip(*_PAIRS))
-    labelled = windows.where(F.col("gt").isNotNull()).orderBy(F.xxhash64(*WINDOW_KEY)).limit(max_windows)
-    labelled = labelled.withColumn("inputs", _inputs()).groupBy(*groups, "gt")
-    rows = labelled.agg(F.count("*").alias("windows"), F.expr(f"array({products}) AS sums")).collect()
-    totals = _totals(rows)
-    least = min_share * sum(row.windows for row in rows)
-    return sorted(row for row in rows if totals[row.gt][0] >= least)
+    rows = sample.groupBy(*groups, "gt", "_size").agg(F.count("*").alias("windows"), F.expr(f"array({products}) sums"))
+    scaled = F.transform("sums", lambda value: value * F.greatest(F.col("_size") / quota, F.lit(1.0)))
+    return sorted(rows.select(*groups, "gt", "windows", scaled.alias("sums")).collect())
+
+
+def _quota(sizes: list[int], budget: int) -> int:
+    """Return how many windows each label may give. What the small labels leave of the budget goes to the others."""
+    for done, size in enumerate(sorted(sizes)):
+        if size > (even_share := budget // (len(sizes) - done)):
+            return even_share
+        budget -= size
+    return max(sizes, default=1)
 
 
 def _totals(sums: Iterable[Row]) -> dict[str, np.ndarray]:
@@ -111,7 +136,7 @@ class ActivityClassifier:
     def predict(self, windows: DataFrame) -> DataFrame:
         """Add ``predicted_gt``, its probability ``confidence``, and that of the window's own label.
 
-        All three are null if there was nothing to learn from.
+        All three are null if there was nothing to learn from, and the last if the label was not learnt.
         """
         return _predict(windows, F.from_json(F.lit(json.dumps(self.classes())), _CLASSES))
 
@@ -158,6 +183,6 @@ def _predict(windows: DataFrame, classes: Column) -> DataFrame:
     outcome = {
         "predicted_gt": best["label"],
         "confidence": F.try_divide(F.lit(1), odds(F.col("_scores"))),
-        "gt_probability": F.try_divide(odds(own_score), odds(F.col("_scores"))),
+        "gt_probability": F.when(F.size(own_score) > 0, F.try_divide(odds(own_score), odds(F.col("_scores")))),
     }
     return windows.withColumns(outcome).drop(*steps)

@@ -46,7 +46,8 @@ def doubtful_labels(readings: DataFrame, max_probability: float = 0.001, folds:
     """List the windows whose motion gives their own label at most ``max_probability``, with a likelier one.
 
     Devices are dealt into ``folds``, and each is predicted from the others. So a device that is
-    always labelled wrongly cannot teach its classifier to agree.
+    always labelled wrongly cannot teach its classifier to agree. A label that the other folds do not
+    teach cannot be judged, and its windows are not listed.
     """
     labelled = motion_windows(readings).where(present("gt"))
     windows = materialize(labelled.withColumn("fold", F.pmod(F.xxhash64("device"), F.lit(folds))), "windows")
@@ -98,7 +99,7 @@ def find_mislabelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stored readings, stream the captured topic and return its windows' predictions."""
     work = Workspace(spark, "score")
-    windows = motion_windows(read_dataset(spark, data_dir, "readings"))
+    windows = materialize(motion_windows(read_dataset(spark, data_dir, "readings")), "windows")
     ActivityClassifier.fit(label_sums(windows)).save(spark, work.path("classifier"))
     messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
     return score_messages(messages, work.path("classifier"), work.path("predictions"), work.stream("score")).finish()

@@ -160,3 +160,35 @@ def test_junk_labels_neither_stop_training_nor_become_activities(spark):
     )
     predicted = predict_held_out(windows, "model")
     assert predicted.where(F.col("predicted_gt") == (F.col("device") % 2).cast("string")).count() == 26_000
+
+
+def windows_with_a_rare_activity(spark):
+    number = F.col("id")
+    kind = F.when(number < 20, 2).otherwise(number % 2)
+    return spark.range(60_000).select(
+        number.alias("device"),
+        F.lit(0).alias("window_start"),
+        (number % 3).alias("model"),
+        kind.cast("string").alias("gt"),
+        *[(kind + number % 7 / 100).alias(name) for name in WINDOW_STATISTICS],
+    )
+
+
+def test_a_rare_activity_is_predicted_and_not_doubted(spark):
+    rare = predict_held_out(windows_with_a_rare_activity(spark), "model").where("gt = '2'")
+    assert_same_rows(rare.select("predicted_gt", F.col("gt_probability") > 0.5), [("2", True)] * 20)
+
+
+def test_the_sample_is_bounded_has_all_rare_windows_and_keeps_the_labels_frequencies(spark):
+    sums = label_sums(windows_with_a_rare_activity(spark), max_windows=1000)
+    assert [(row.gt, row.windows) for row in sums] == [("0", 490), ("1", 490), ("2", 20)]
+    assert [row.sums[0] for row in sums] == pytest.approx([29_990, 29_990, 20])
+
+
+def test_a_label_that_was_not_learnt_has_no_probability_and_is_not_doubted(spark):
+    known, unknown = window(0, 0, gt="still"), window(0, 5, gt="rowing", device="rower")
+    classifier = ActivityClassifier.fit(label_sums(motion_windows(frame(spark, known, READING))))
+    predicted = classifier.predict(motion_windows(frame(spark, known + unknown, READING)))
+    assert_same_rows(predicted.select("gt", "gt_probability"), [("still", 1.0), ("rowing", None)])
+    others = [row for number in range(20) for row in window(0, 0, gt="still", device=f"d{number}")]
+    assert doubtful_labels(frame(spark, others + unknown, READING)).isEmpty()
