@@ -1,52 +1,80 @@
 """The rhythm of motion, such as a step or pedal rate, from unevenly spaced samples."""
 
-import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionfeed.analytics.motion import MIN_WINDOW_SAMPLES, SAMPLE_COLUMNS, WINDOW_KEY, motion_samples, window_start
-from motionfeed.functions.times import SECOND, to_micros
+from motionfeed.functions.times import SECOND, interval_micros
 from motionfeed.schemas import AXES
+from motionfeed.session import runs_on_executors
 from motionfeed.sources.datasets import read_dataset
 
 # The frequencies that are tried, in tenths of a hertz.
-_CANDIDATES = range(5, 41)
+_CANDIDATES = np.arange(5, 41)
 _TIE = 1e-9
 _STILL = 1e-6
 
+_RHYTHM = "device string, window_start timestamp_ntz, samples long, frequency_hz double, amplitude double"
+
 
 def dominant_frequencies(readings: DataFrame) -> DataFrame:
     """Find the strongest frequency in each motion window, among those below half its sampling rate.
 
-    Fourier sums are taken over the samples as they are, without resampling. All steps share one
-    partitioning by window. A window without motion, or sampled too slowly, gets nulls.
+    Fourier sums are taken over the samples as they are, without resampling. A task sorts its samples
+    once and sums them as they pass, so it never holds the spectra of all its windows. A window without
+    motion, or sampled too slowly, gets nulls.
     """
     samples = motion_samples(readings).select(*SAMPLE_COLUMNS).distinct().select("*", window_start())
     whole, micros = Window.partitionBy(*WINDOW_KEY), F.col("micros")
-    timed = samples.withColumn("micros", to_micros(F.col("creation_time")) - to_micros(F.col("window_start")))
-    centred = timed.select(
+    timed = samples.withColumn("micros", interval_micros(F.col("creation_time") - F.col("window_start")))
+    in_order = whole.orderBy(micros)
+    ranked = timed.withColumns({"number": F.row_number().over(in_order), "instant": F.dense_rank().over(in_order)})
+    centred = ranked.select(
         *WINDOW_KEY,
         micros,
+        "number",
         F.count("*").over(whole).alias("samples"),
-        (F.size(F.collect_set(micros).over(whole)) - 1).cast("long").alias("intervals"),
+        (F.max("instant").over(whole) - 1).cast("long").alias("intervals"),
         (F.max(micros).over(whole) - F.min(micros).over(whole)).alias("span"),
         *[(F.col(axis) - F.avg(axis).over(whole)).alias(axis) for axis in AXES],
     ).where(F.col("samples") >= MIN_WINDOW_SAMPLES)
+    return centred.mapInArrow(_rhythms, _RHYTHM)
 
-    tenths, strength = F.col("tenths"), F.col("strength")
-    angle = 2 * math.pi * tenths / 10 * micros / SECOND
-    waves = centred.withColumn("tenths", F.explode(F.lit(list(_CANDIDATES))))
-    waves = waves.withColumns({"cos": F.cos(angle), "sin": F.sin(angle)})
-    power = sum(F.pow(F.sum(F.col(axis) * F.col(wave)), 2) for axis in AXES for wave in ("cos", "sin"))
-    is_visible = 2 * tenths * F.max("span") < F.max("intervals") * 10 * SECOND
-    spectrum = waves.groupBy(*WINDOW_KEY, "samples", tenths).agg(
-        F.when(is_visible, 2 * F.sqrt(power) / F.col("samples")).alias("strength")
-    )
-    peaks = spectrum.withColumn("peak", F.max(strength).over(whole))
-    is_best = (F.col("peak") >= _STILL) & (strength >= F.col("peak") - _TIE)
-    return peaks.groupBy(*WINDOW_KEY, "samples").agg(
-        (F.min(F.when(is_best, tenths)) / 10).alias("frequency_hz"), F.max(F.when(is_best, strength)).alias("amplitude")
+
+@runs_on_executors
+def _rhythms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce centred samples, which come window by window, to one row per window.
+
+    The sums of a window that goes on in the next batch are carried over, so it may be of any size.
+    """
+    carried = 0
+    for batch in batches:
+        is_last = batch["number"].to_numpy() == batch["samples"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, is_last[:-1]])
+        angles = np.outer(2 * np.pi * _CANDIDATES / 10, batch["micros"].to_numpy()) / SECOND
+        waves = np.array([np.cos(angles), np.sin(angles)])
+        sums = np.concatenate([np.add.reduceat(waves * batch[axis].to_numpy(), starts, axis=2) for axis in AXES]).T
+        sums[0] += carried
+        carried = 0 if is_last[-1] else sums[-1]
+        windows = batch.filter(is_last)
+        yield _strongest(windows, sums[: len(windows)])
+
+
+def _strongest(windows: pa.RecordBatch, sums: np.ndarray) -> pa.RecordBatch:
+    """Choose each window's frequency. ``sums`` has the axes' cosine and sine sums by window and candidate."""
+    samples, intervals, span = (windows[name].to_numpy()[:, None] for name in ("samples", "intervals", "span"))
+    is_visible = 2 * _CANDIDATES * span < intervals * 10 * SECOND
+    strengths = np.where(is_visible, 2 * np.sqrt(np.square(sums).sum(axis=2)) / samples, 0)
+    peaks = strengths.max(axis=1)
+    lowest = _CANDIDATES[np.argmax(strengths >= peaks[:, None] - _TIE, axis=1)]
+    return (
+        windows.select([*WINDOW_KEY, "samples"])
+        .append_column("frequency_hz", pa.array(lowest / 10, mask=peaks < _STILL))
+        .append_column("amplitude", pa.array(peaks, mask=peaks < _STILL))
     )
 
 
