@@ -7,11 +7,12 @@ from motionfeed.functions.rows import present
 from motionfeed.operators.ordering import current_version
 from motionfeed.operators.readings import decode_messages
 from motionfeed.schemas import READING, READING_COLUMNS
-from motionfeed.sinks.upserts import sink_upserts
+from motionfeed.sinks.batches import cached, for_each_batch
+from motionfeed.sinks.upserts import UpsertTable, sink_upserts
 from motionfeed.sources.datasets import stream_dataset
 from motionfeed.sources.tables import stream_table
 from motionfeed.storage import Folder
-from motionfeed.streaming.control import LiveTable, StreamSettings
+from motionfeed.streaming.control import ONCE, LiveTable, StreamSettings
 from motionfeed.workspace import Workspace
 
 
@@ -19,15 +20,42 @@ def upsert_messages(messages: DataFrame, history: DataFrame, dest: str, settings
     """Start merging messages into a table that begins with the current rows of ``history``, a batch or a stream.
 
     The latest arrival of an id wins, in whatever order messages come. ``outcome`` says whether
-    the topic ``inserted`` or ``updated`` a row, or left it ``unchanged``. Each id's winner is in
-    Spark's state store, so a batch looks up its own ids and never reads the table.
+    the topic ``inserted`` or ``updated`` a row, or left it ``unchanged``.
+
+    A stream of many batches keeps each id's winner in Spark's state store, so a batch looks up its
+    own ids and never reads the table. A run under the trigger "once" has a single batch, which it
+    joins with the table instead of copying all rows into state. A checkpoint stays with its first way.
     """
     stored = (history if history.isStreaming else _saved_once(history, settings)).withColumn("is_sent", F.lit(False))
     rows = stored.unionByName(decode_messages(messages).withColumn("is_sent", F.lit(True))).where(present("id"))
-    winners = rows.groupBy("id").agg(current_version("is_sent").alias("row"), F.min("is_sent").alias("is_new"))
+    versions = rows.withColumn("is_new", F.col("is_sent"))
+    checkpoint = Folder(messages.sparkSession, settings.checkpoint)
+    lookup = "table" if settings.trigger == ONCE and not checkpoint.has("state") else "state"
+    if checkpoint.remember("lookup", lookup) == "table":
+        return _merge_by_join(versions, dest, settings)
+    return sink_upserts(_winners(versions), dest, ["id"], settings)
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    winners = versions.groupBy("id").agg(current_version("is_sent").alias("row"), F.min("is_new").alias("is_new"))
     outcome = F.when(F.col("is_new"), "inserted").when(F.col("row.is_sent"), "updated").otherwise("unchanged")
-    current = winners.select(*[f"row.{name}" for name in READING_COLUMNS], outcome.alias("outcome"))
-    return sink_upserts(current, dest, ["id"], settings)
+    return winners.select(*[f"row.{name}" for name in READING_COLUMNS], outcome.alias("outcome"))
+
+
+def _merge_by_join(versions: DataFrame, dest: str, settings: StreamSettings) -> LiveTable:
+    """Let each batch compete with the rows that the table holds for its ids, and upsert the winners."""
+    table = UpsertTable(versions.sparkSession, dest, _winners(versions).schema, ["id"])
+    origin = {"is_sent": F.col("outcome") != "unchanged", "is_new": F.col("outcome") == "inserted"}
+
+    def merge(batch: DataFrame, token: str) -> None:
+        if not table.has_commits():
+            table.upsert(_winners(batch), token)
+            return
+        with cached(batch):
+            standing = table.read().join(batch.select("id"), "id", "semi").withColumns(origin).drop("outcome")
+            table.upsert(_winners(batch.unionByName(standing)), token)
+
+    return LiveTable(for_each_batch(versions, merge, settings), table.read)
 
 
 def _saved_once(history: DataFrame, settings: StreamSettings) -> DataFrame:
@@ -42,4 +70,4 @@ def upsert_topic_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "upsert")
     messages = stream_dataset(spark, data_dir, "topic_messages", spread=True)
     history = stream_dataset(spark, data_dir, "readings", spread=True)
-    return upsert_messages(messages, history, work.path("current"), work.stream("upsert")).finish()
+    return upsert_messages(messages, history, work.path("current"), work.stream("upsert", ONCE)).finish()
