@@ -8,7 +8,7 @@ here are epoch microseconds.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionfeed.functions.rows import all_of
@@ -50,7 +50,7 @@ def find_runs(
 ) -> DataFrame:
     """Group rows, one per key and time, as ``merge_spans`` does, into runs of at least ``min_samples``."""
     spans = rows.withColumns({"first": F.col(time), "last": F.col(time), "samples": F.lit(1)})
-    merger = _SpanMerger(keys, same, max_gap, {"samples": F.sum})
+    merger = _RunMerger(keys, same, max_gap, totals={})
     long_enough = F.col("samples") >= min_samples
     pieces = merger.within_slices(spans, width).where(long_enough | F.col("_slice").isNull())
     return merger.across_slices(pieces).where(long_enough)
@@ -101,6 +101,10 @@ class _SpanMerger:
                 "next_first": F.coalesce("next_first", F.lead("first").over(in_order)),
             }
         )
+        return self._collapse(marked, in_order)
+
+    def _collapse(self, marked: DataFrame, in_order: WindowSpec) -> DataFrame:
+        """Make one row of each piece that has a ``_start`` and the pieces without one that follow it."""
         run_start = F.max("_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         return (
             marked.withColumn("first", run_start)
@@ -114,6 +118,32 @@ class _SpanMerger:
         )
 
 
+class _RunMerger(_SpanMerger):
+    """Merges spans whose only total is their number of ``samples``, in the memory of a single sort."""
+
+    def _collapse(self, marked: DataFrame, in_order: WindowSpec) -> DataFrame:
+        """Keep the last piece of each run, with the samples that a running count has gained since its first.
+
+        Grouping would hold an entry for every run of a task, and in a lively signal each row is a run.
+        """
+        so_far, starts = in_order.rowsBetween(Window.unboundedPreceding, 0), F.col("_start").isNotNull()
+        counted = marked.withColumn("_seen", F.sum("samples").over(so_far))
+        before = F.max(F.when(starts, F.col("_seen") - F.col("samples"))).over(so_far)
+        runs = counted.withColumns(
+            {"first": F.max("_start").over(so_far), "_before": before, "_ends": F.lead(starts, 1, True).over(in_order)}
+        )
+        return runs.where("_ends").select(
+            *self.keys,
+            "_slice",
+            "first",
+            *self.same,
+            "last",
+            "next_first",
+            (F.col("_before") == 0).alias("_open"),
+            (F.col("_seen") - F.col("_before")).alias("samples"),
+        )
+
+
 def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str, length: int) -> DataFrame:
     """Add ``history``: count, mean and population deviation of ``value`` over ``[time - length, time)``.
 

@@ -66,7 +66,8 @@ def frozen_runs(readings: DataFrame, min_samples: int = 5) -> DataFrame:
         from_micros(F.col("first")).alias("run_start"),
         from_micros(F.col("last")).alias("run_end"),
         "samples",
-        *AXES,
+        # A run may mix 0.0 and -0.0. Adding zero reports both as 0.0.
+        *[(F.col(axis) + 0).alias(axis) for axis in AXES],
     )
 
 
