motion_spikes: copy samples for the next block after the shuffle

Symptom: motion_spikes shuffled 181 MB to read a 36 MB table of 2.2M readings.
Evidence: with_trailing_stats doubled every sample and added five helper columns before its exchange, which carried 4,198,718 rows and 142 MB.
Fix: Shuffle plain samples by device and ten-minute slice, over the session's partition count, and keep the second copy only for the one sort that needs it. Repeated readings are still combined first.
Effect: at 1 GB of input CPU 439 -> 405 s, shuffle 2.16 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1649 -> 1328 s, shuffle 13.38 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 463 -> 364 s, shuffle 2.17 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from motionfeed.functions.rows import all_of
 from motionfeed.functions.times import MINUTE, floor_to
+from motionfeed.session import shuffle_partitions
 
 SLICE = 10 * MINUTE
 
@@ -144,29 +145,35 @@ class _RunMerger(_SpanMerger):
         )
 
 
-def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str, length: int) -> DataFrame:
+def with_trailing_stats(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, length: int, width: int = SLICE
+) -> DataFrame:
     """Add ``history``: count, mean and population deviation of ``value`` over ``[time - length, time)``.
 
     Rows must be one per key and time. With time cut into blocks of ``length``, a history is the
     tail of the block before plus the head of the row's own. Both are running aggregates, so the
     work per row does not grow with the sampling rate, as it does with a sliding window frame.
+
+    Rows are shuffled by slice and only then lent to the next block, so just those within
+    ``length`` of the end of their slice are sent twice.
     """
+    width = max(width, length)
+    own_slice = floor_to(F.col(time), width)
+    slices = F.sequence(own_slice, F.col(time) + length, F.lit(width))
     copies = (
-        rows.withColumn("_lent", F.explode(F.array(F.lit(False), F.lit(True))))
+        rows.withColumn("_slice", F.explode_outer(slices))
+        # Without a count, Spark would merge partitions by the size that they have before their rows double.
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_slice")
+        .withColumn("_lent", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("_at", F.col(time) + F.when(F.col("_lent"), length).otherwise(0))
         .withColumn("_block", floor_to(F.col("_at"), length))
     )
-    block = Window.partitionBy(*keys, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    parts = {
-        "_head": (F.when(~F.col("_lent"), F.col(value)), block.orderBy("_at", "_lent")),
-        "_tail": (F.when(F.col("_lent"), F.col(value)), block.orderBy(F.desc("_at"), F.desc("_lent"))),
-    }
-    moments = {"n": F.count, "mean": F.avg, "var": F.var_pop}
-    measured = copies.withColumns(
-        {
-            part: F.struct(*[F.nvl(moment(values).over(frame), F.lit(0)).alias(m) for m, moment in moments.items()])
-            for part, (values, frame) in parts.items()
-        }
+    lent = F.col("_lent")
+    block = Window.partitionBy(*keys, "_slice", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    measured = (
+        copies.withColumn("_tail", _moments(F.when(lent, F.col(value)), block.orderBy(F.desc("_at"), lent.desc())))
+        .where(~lent)
+        .withColumn("_head", _moments(F.col(value), block.orderBy(time)))
     )
     # The pairwise rule of Chan, Golub and LeVeque, which subtracts no large sums from each other.
     head, tail = F.col("_head"), F.col("_tail")
@@ -176,4 +183,9 @@ def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value:
     history = F.struct(
         samples.alias("samples"), (tail["mean"] + share * shift).alias("mean"), F.sqrt(variance).alias("std")
     )
-    return measured.where(~F.col("_lent")).select(*rows.columns, history.alias("history"))
+    return measured.where(F.col("_slice").eqNullSafe(own_slice)).select(*rows.columns, history.alias("history"))
+
+
+def _moments(values: Column, frame: WindowSpec) -> Column:
+    moments = {"n": F.count, "mean": F.avg, "var": F.var_pop}
+    return F.struct(*[F.nvl(moment(values).over(frame), F.lit(0)).alias(m) for m, moment in moments.items()])

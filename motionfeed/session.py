@@ -57,6 +57,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return how many partitions the session gives a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_on_executors(function: Callable) -> Callable:
     """Send the code of a function's module along with its tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
