reconcile_warehouse: shuffle only the ids of days not yet exported

Symptom: reconcile_warehouse shuffled 229 MB to read 0.05 GB of tables with 3.0M rows.
Evidence: The first exchange carried all 15 columns of 2,898,951 rows, 196 MB, although over half of them arrived on days that the warehouse lacks and so can have no equal there.
Fix: List the warehouse's arrival days first, in at most 4,097 values. Stored rows of other days go straight to the count per id; the rest are still compared exactly, on every column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 398 s, shuffle 3.50 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.61 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 2053 -> 1390 s, shuffle 21.21 -> 11.69 GB, spill 6.37 -> 0.00 GB, read 3.03 -> 3.67 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 885 -> 805 MB; with hot keys, at 1 GB of input CPU 460 -> 434 s, shuffle 3.65 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.63 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -3,13 +3,16 @@
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionfeed.functions.motion import is_finite
 from motionfeed.schemas import READING_COLUMNS
 from motionfeed.sources.datasets import read_dataset
 
+# Days are told apart only within a cycle of this many, so their list stays short whatever times a table holds.
+_DAY_CYCLE = 4096
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Give each column's nulls, exact distinct values, largest group, widest text and non-finite numbers.
@@ -53,15 +56,24 @@ def reconcile(table: DataFrame, warehouse: DataFrame) -> DataFrame:
 
     An id is ``missing`` from the warehouse, ``extra`` in it, has ``different`` rows there, or has
     the same rows in other numbers (``count_only``). Both sides are counted together, with no join.
+
+    A stored row has no equal if the warehouse lacks its day of arrival, so only its id is shuffled.
+    Telling those rows apart takes one more scan of each side, of one or two columns.
     """
-    sides = table.withColumn("stored", F.lit(True)).unionByName(warehouse.withColumn("stored", F.lit(False)))
+    has_id, may_match = F.col("id").isNotNull(), _on_days_of(warehouse)
+    candidates = table.where(may_match)
+    sides = candidates.withColumn("stored", F.lit(True)).unionByName(warehouse.withColumn("stored", F.lit(False)))
     table_rows, warehouse_rows = F.col("table_rows"), F.col("warehouse_rows")
     per_row = (
-        sides.where(F.col("id").isNotNull())
+        sides.where(has_id)
         .groupBy(*READING_COLUMNS)
         .agg(F.count_if("stored").alias("table_rows"), F.count_if(~F.col("stored")).alias("warehouse_rows"))
     )
-    per_id = per_row.groupBy("id").agg(
+    unmatched = table.where(has_id & ~may_match).select(
+        "id", F.lit(1).alias("table_rows"), F.lit(0).alias("warehouse_rows")
+    )
+    counted = per_row.select(*unmatched.columns).unionByName(unmatched)
+    per_id = counted.groupBy("id").agg(
         F.bool_or((table_rows == 0) | (warehouse_rows == 0)).alias("one_sided"),
         F.bool_or(table_rows != warehouse_rows).alias("disagrees"),
         F.sum(table_rows).alias("table_rows"),
@@ -76,6 +88,12 @@ def reconcile(table: DataFrame, warehouse: DataFrame) -> DataFrame:
     return per_id.where("disagrees").select("id", status.alias("status"), table_rows, warehouse_rows)
 
 
+def _on_days_of(readings: DataFrame) -> Column:
+    """Return a filter that passes at least the days on which the readings arrived, with null as one more day."""
+    day = F.coalesce(F.pmod(F.unix_date(F.col("arrival_time").cast("date")), F.lit(_DAY_CYCLE)), F.lit(-1))
+    return day.isin([row[0] for row in readings.select(day).distinct().collect()])
+
+
 def profile_reading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column of the stored table."""
     return profile_columns(read_dataset(spark, data_dir, "readings", spread=True))
