@@ -12,7 +12,7 @@ from motionfeed.operators.codecs import decode_body, encode_json
 from motionfeed.schemas import CORRUPT_RECORD
 from motionfeed.session import session_settings, task_slots
 from motionfeed.sinks.tables import overwrite_table
-from motionfeed.sinks.topics import end_of, partition_ends, sink_messages
+from motionfeed.sinks.topics import TopicEnds, end_of, sink_messages
 from motionfeed.sources.files import CASE_SENSITIVE, infer_schema, read_json
 from motionfeed.sources.replay import land_dataset
 from motionfeed.sources.tables import read_table, stream_table
@@ -48,15 +48,17 @@ def publish_staged(
     fmt: str = "parquet",
     max_files: int | None = 1,
     replay: bool = False,
+    ends: TopicEnds | None = None,
 ) -> StreamingQuery:
     """Start publishing the staging table to a topic. A restart sends only what is new.
 
     ``replay`` sends everything again. It starts a new generation inside the checkpoint folder,
     which later runs resume, and leaves the old one and the topic's messages alone.
+    Runs that follow each other can share the topic's ``ends``, so that none reads it anew.
     """
     checkpoint = Folder(spark, settings.checkpoint).open_generation(new=replay)
     bodies = stream_table(spark, staging, fmt, max_files, schema=STAGED_BODY)
-    return sink_messages(bodies, topic, replace(settings, checkpoint=checkpoint))
+    return sink_messages(bodies, topic, replace(settings, checkpoint=checkpoint), ends)
 
 
 def publish_activity(
@@ -101,9 +103,11 @@ def republish_after_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     stage_bodies(spark, land_dataset(spark, data_dir, "geo_lines", work.path("landing")), staging)
     topic = FolderTopic(work.path("topic"), segment_messages=None)
 
-    counts = []
-    for run, replay in {"after_first": False, "after_restart": False, "after_reset": True}.items():
-        drain(publish_staged(spark, staging, topic, settings, max_files=task_slots(spark), replay=replay))
-        end = end_of(F.col("partition_id"), partition_ends(topic.read(spark)))
+    ends, counts = TopicEnds(spark, topic), []
+    for run in ("after_first", "after_restart"):
+        drain(publish_staged(spark, staging, topic, settings, max_files=task_slots(spark), ends=ends))
+        end = end_of(F.col("partition_id"), ends.current())
         counts.append(F.count_if(F.col("sequence_number") < end).alias(run))
+    drain(publish_staged(spark, staging, topic, settings, max_files=task_slots(spark), replay=True, ends=ends))
+    counts.append(F.count("*").alias("after_reset"))
     return topic.read(spark).groupBy(utf8_text(F.col("body")).alias("body")).agg(*counts)

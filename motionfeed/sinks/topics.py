@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,11 +20,32 @@ from motionfeed.streaming.control import StreamSettings, start_stream
 _ROW_BITS = 33
 
 
-def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> StreamingQuery:
+class TopicEnds:
+    """Follows the ``partition_ends`` of a topic of plain files from commit to commit."""
+
+    def __init__(self, spark: SparkSession, topic: FolderTopic):
+        self._table = BatchTable(spark, topic.path, MESSAGE, topic.fmt, topic.options)
+        self._ends: dict[int, int] = {}
+        self._last_read = -1
+
+    def current(self) -> dict[int, int]:
+        """Return the ends as they are now. The whole topic is read only at first, or if a commit was missed."""
+        newest = self._table.last_number()
+        if newest != self._last_read:
+            follows = self._ends and newest == self._last_read + 1
+            self._ends.update(partition_ends(self._table.read_last_commit() if follows else self._table.read()))
+            self._last_read = newest
+        return dict(self._ends)
+
+
+def sink_messages(
+    df: DataFrame, topic: Topic, settings: StreamSettings, ends: TopicEnds | None = None
+) -> StreamingQuery:
     """Publish each row's ``body`` as a message without a key.
 
     A folder topic gets every message exactly once, and a broker at least once. Each partition of a
-    folder topic is numbered without gaps. Only a run's first batch reads the whole topic to find the ends.
+    folder topic is numbered without gaps. Only a run's first batch reads the whole topic to find the ends,
+    and runs that share the topic's ``ends`` are spared that too.
     """
     body = F.col("body").cast("binary")
     if not isinstance(topic, FolderTopic):
@@ -36,12 +57,10 @@ def sink_messages(df: DataFrame, topic: Topic, settings: StreamSettings) -> Stre
         return for_each_batch(df.select(body.alias("body")), partial(_append_to_table, topic), settings)
 
     table = BatchTable(df.sparkSession, topic.path, MESSAGE, topic.fmt, topic.options)
-    ends = {}
+    ends = ends or TopicEnds(df.sparkSession, topic)
 
     def publish(batch: DataFrame, token: str) -> None:
-        if ends or table.last_number() >= 0:
-            ends.update(partition_ends(table.read_last_commit() if ends else table.read()))
-        table.append(_with_positions(batch, ends), token, topic.segment_messages)
+        table.append(_with_positions(batch, ends.current()), token, topic.segment_messages)
 
     return for_each_batch(df.select(body.alias("body")), publish, settings)
 

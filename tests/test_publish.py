@@ -13,10 +13,11 @@ from motionfeed.plans.publish import (
     stage_bodies,
     stage_json_bodies,
 )
-from motionfeed.sinks.topics import sink_messages
+from motionfeed.sinks.topics import TopicEnds, partition_ends, sink_messages
 from motionfeed.sources.topics import FolderTopic
+from motionfeed.storage import Folder
 from motionfeed.streaming.control import drain
-from tests.builders import Feed, forget_last_commit, message, read_rows, write_lines
+from tests.builders import Feed, forget_last_commit, line, message, read_rows, write_lines, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -102,3 +103,44 @@ def test_partitions_are_numbered_without_gaps_across_batches_and_crashes(spark,
     sizes = Counter(row.partition_id for row in positions.collect())
     assert sizes.total() == 15
     assert_same_rows(positions, [(partition, number) for partition, size in sizes.items() for number in range(size)])
+
+
+def test_republishing_searches_no_file_twice_for_the_ends_of_the_topic(spark, data_dir, monkeypatch):
+    frame_type, searched = type(spark.range(0)), Counter()
+    collect = frame_type.collect
+
+    def noting_files(df):
+        searched.update(path for path in df.inputFiles() if "/topic/" in path)
+        return collect(df)
+
+    monkeypatch.setattr(frame_type, "collect", noting_files)
+    monkeypatch.setattr("motionfeed.plans.publish.task_slots", lambda spark: 1)
+    counted = republish_after_reset(spark, data_dir).inputFiles()
+    assert set(searched.values()) == {1}
+    assert 1 < len(searched) < len(counted)
+
+
+def test_a_restart_that_sends_again_shows_in_the_counts(spark, tmp_path, monkeypatch):
+    open_generation = Folder.open_generation
+    monkeypatch.setattr(Folder, "open_generation", lambda folder, new: open_generation(folder, new=True))
+    folder = write_tables(tmp_path, geo_lines=[line(1, {"a": 1})])
+    assert_same_rows(republish_after_reset(spark, folder), [('{"a":1}', 1, 2, 3)])
+
+
+def test_republishing_counts_repeated_empty_and_corrupt_lines(spark, tmp_path):
+    texts = [{"id": "r1"}, {"id": "r1"}, {"id": None}, "{}", "{oops", " ", "", None]
+    folder = write_tables(tmp_path, geo_lines=[line(number, text) for number, text in enumerate(texts, 1)])
+    expected = [('{"id":"r1"}', 2, 2, 4), ("{}", 2, 2, 4), ('{"_corrupt_record":"{oops"}', 1, 1, 2)]
+    assert_same_rows(republish_after_reset(spark, folder), expected)
+
+
+def test_shared_ends_catch_up_with_runs_that_did_not_share_them(spark, tmp_path, settings):
+    feed, topic = Feed(spark, tmp_path, "topic_messages"), FolderTopic(str(tmp_path / "topic"))
+    shared = TopicEnds(spark, topic)
+    for files, ends in [(1, shared), (1, shared), (3, None), (1, None), (3, shared)]:
+        for _ in range(files):
+            feed.deliver(message(0, b"{}"))
+        drain(sink_messages(feed.stream, topic, settings, ends))
+    messages = topic.read(spark)
+    assert shared.current() == partition_ends(messages)
+    assert messages.select("partition_id", "sequence_number").distinct().count() == sum(shared.current().values()) == 9
